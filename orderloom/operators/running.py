@@ -1,0 +1,33 @@
+"""Ranks and running totals over a whole table, without moving it into one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderloom.operators.frames import project, summarise
+from orderloom.sources.folders import staged
+
+
+def with_running_total(frame: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
+    """Add each row's ``rank`` from 1, the ``running_total`` up to it, and the ``grand_total``.
+
+    Rows are cut into ranges of the order. Each range is ranked on its own and shifted by what the
+    earlier ranges hold. Range bounds come from a sample, so the cut is staged to keep it fixed.
+    The order must have no ties, and the amount no nulls.
+    """
+    ranged = staged(frame.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    offsets = project(
+        summarise(ranged, ["range_no"], range_rows="count(*)", range_total=f"sum({amount})"),
+        "range_no",
+        rows_before="sum(range_rows) OVER (ORDER BY range_no) - range_rows",
+        total_before="sum(range_total) OVER (ORDER BY range_no) - range_total",
+        grand_total="sum(range_total) OVER ()",
+    )
+    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(offsets, "range_no").select(
+        *frame.columns,
+        (F.col("rows_before") + F.row_number().over(so_far)).alias("rank"),
+        (F.col("total_before") + F.sum(amount).over(so_far)).alias("running_total"),
+        "grand_total",
+    )
