@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orderloom.functions.labels import names_where
-from orderloom.operators.frames import project, summarise, sums
+from orderloom.operators.frames import constant_rows, project, summarise, sums
 
 LEVEL = "grouped_by"
+GRAND_TOTAL = 0
 
 
 def subtotals(
@@ -38,8 +39,11 @@ def subtotals(
     else:
         parts = project(frame, "*", varying="0", level="0")
     reduced = summarise(parts, ["varying", "level", *by], **totals)
-    served = f"filter({_array(masks)}, mask -> (mask & varying) = level)"
-    result = summarise(_at_levels(reduced, by, served), ["level", *by], **totals)
+    copies = _at_levels(reduced, by, f"filter({_array(masks)}, mask -> (mask & varying) = (level & varying))")
+    if GRAND_TOTAL in masks:
+        always_listed = constant_rows(frame.sparkSession, [{"level": str(GRAND_TOTAL)}])
+        copies = copies.unionByName(always_listed, allowMissingColumns=True)
+    result = summarise(copies, ["level", *by], **totals)
     label = names_where({column: _has_bit("level", bit) for bit, column in enumerate(by)})
     return result.selectExpr(f"{label} AS {LEVEL}", *by, *totals)
 
@@ -64,7 +68,10 @@ def _once_per_entity(
     differences = [f"if({column} <=> anchor.{column}, 0, {1 << bit})" for bit, column in enumerate(by)]
     anchored = project(frame, "*", anchor=f"first(struct({', '.join(by)})) {own_rows}")
     marked = project(anchored, *frame.columns, varying=f"bit_or({' + '.join(differences)}) {own_rows}")
-    levels_needed = [_array(sorted({mask & varying for mask in masks})) for varying in range(1 << len(by))]
+    every_column = (1 << len(by)) - 1
+    levels_needed = [
+        _array(sorted({mask | (every_column - varying) for mask in masks})) for varying in range(every_column + 1)
+    ]
     return summarise(
         _at_levels(marked, by, f"{_array(levels_needed)}[varying]"),
         [entity, "varying", "level", *by],

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.labels import names_where, translated
@@ -41,20 +41,28 @@ def missing_references(
     key. The small dimensions are all probed in one pass, and only faulty rows are aggregated.
     """
     aggregates = {"row_count": "count(*)", **aggregates}
-    equals = "<=>" if null_is_a_key else "="
-    parts, probed, probes = [], rows, []
-    for column, dimension in table.foreign_keys.items():
-        keys = project(star[dimension.name], **{f"{column}_match": dimension.key, f"{column}_found": "true"})
-        matches = F.expr(f"{column} {equals} {column}_match")
-        if dimension.grows:
-            missing = summarise(rows, [column], **aggregates).join(keys, matches, "left_anti")
-            parts.append(project(missing, *aggregates, source_column=f"'{column}'", missing_key=column))
-        else:
-            probed = probed.join(keys, matches, "left")
-            probes.append({"source_column": f"'{column}'", "missing_key": column, "found": f"{column}_found"})
-    faulty = probed.where(" OR ".join(f"{probe['found']} IS NULL" for probe in probes))
-    faults = stack(faulty, probes, *rows.columns).where("found IS NULL")
-    return union_all([summarise(faults, ["source_column", "missing_key"], **aggregates), *parts])
+
+    def members(dimension: Table) -> DataFrame:
+        return project(star[dimension.name], member=dimension.key)
+
+    def is_member(value: Column) -> Column:
+        return value.eqNullSafe(F.col("member")) if null_is_a_key else value == F.col("member")
+
+    def reduced_first(column: str, dimension: Table) -> DataFrame:
+        values = summarise(rows, [f"{column} AS missing_key"], **aggregates)
+        missing = values.join(members(dimension), is_member(F.col("missing_key")), "left_anti")
+        return project(missing, "*", source_column=f"'{column}'")
+
+    small = {column: dimension for column, dimension in table.foreign_keys.items() if not dimension.grows}
+    lacks = {
+        f"lacks_{column}": ~members(dimension).where(is_member(F.col(f"source.{column}").outer())).exists()
+        for column, dimension in small.items()
+    }
+    faulty = rows.alias("source").withColumns(lacks).where(" OR ".join(lacks))
+    probes = [{"source_column": f"'{column}'", "missing_key": column, "lacks": f"lacks_{column}"} for column in small]
+    faults = stack(faulty, probes, *rows.columns).where("lacks")
+    growing = [reduced_first(column, dimension) for column, dimension in table.foreign_keys.items() if dimension.grows]
+    return union_all([summarise(faults, ["source_column", "missing_key"], **aggregates), *growing])
 
 
 def integrity_summary(star: Tables) -> DataFrame:
