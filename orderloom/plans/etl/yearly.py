@@ -1,6 +1,6 @@
 """The fact in one folder per order year, so that reports read, and reloads replace, single years."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
@@ -33,10 +33,8 @@ def stored_years(target: Warehouse) -> DataFrame:
 def store_fact_by_year(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Store the fact by order year, reload the latest year, and total what is stored for each."""
     star, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
-    seen = Observation()
-    lines = with_order_year(star).observe(seen, F.max("order_year").alias("latest_year"))
-    target.write_partitions(FACT_BY_YEAR, lines, "order_year")
-    reload_year(star, target, seen.get["latest_year"])
+    target.write_partitions(FACT_BY_YEAR, with_order_year(star), "order_year")
+    reload_year(star, target, summarise(stored_years(target), latest="max(order_year)").first().latest)
 
     stored = stored_years(target)
     expect_equal("stored fact rows", stored.count(), star[FACT.name].count())
