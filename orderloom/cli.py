@@ -7,7 +7,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from orderloom.jobs import ConsistencyError, Job, all_jobs
+from orderloom.errors import ConsistencyError
+from orderloom.jobs import Job, all_jobs
 from orderloom.plans.quality.gate import require_passed
 from orderloom.semantic.measures import MEASURES
 from orderloom.session import build_session

@@ -1,4 +1 @@
-"""Row-level rules, written as Spark SQL expression text.
-
-Text serves ``selectExpr``, ``where`` and the published SQL views alike, so each rule exists once.
-"""
+"""Column expressions. All are built from Spark's own functions, so no row passes through Python."""

@@ -4,48 +4,63 @@ Spark's CSV reader binds fields by position and needs one layout for all files,
 file brings its own header. These expressions split a line without knowing its layout.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A field with its closing comma: quoted, bare or empty. Possessive, so long text cannot overflow the stack.
 FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),'
 QUOTED_PATTERN = r'\A"([^"]*+(?:""[^"]*+)*+)"'
 DOUBLE_PATTERN = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
+# No line holds a line feed, so it can stand for the end of one among its fields.
+END_MARK = "\n"
+
 # Remarks in raw header names, with what is left of them in the column name.
 HEADER_REMARKS = {"(DateOrders)": "", "(real)": "real", "(scheduled)": "scheduled"}
 
 
-def tokens(line: str) -> str:
-    """The fields of a line, still quoted, followed by a line feed if every quote was closed."""
-    return f"regexp_extract_all(concat({line}, ',\\n,'), r'{FIELD_PATTERN}', 1)"
+def tokens(line: Column | str) -> Column:
+    """The fields of a line, still quoted, followed by the end mark if every quote was closed."""
+    return F.regexp_extract_all(F.concat(line, F.lit(f",{END_MARK},")), F.lit(FIELD_PATTERN), 1)
 
 
-def quotes_closed(line_tokens: str) -> str:
+def quotes_closed(line_tokens: Column | str) -> Column:
     """Whether splitting reached the end of the line."""
-    return f"(try_element_at({line_tokens}, -1) <=> '\\n')"
+    return F.try_element_at(line_tokens, F.lit(-1)).eqNullSafe(END_MARK)
 
 
-def unquoted(field: str) -> str:
+def unquoted(field: Column) -> Column:
     """A field's text without its outer quotes, and with doubled inner quotes made single."""
-    inner = f"regexp_replace({field}, r'{QUOTED_PATTERN}', '$1')"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    inner = F.replace(F.regexp_replace(field, QUOTED_PATTERN, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def header_names(line: str) -> str:
+def header_names(line: Column | str) -> Column:
     """The raw names in a header line, blanks included."""
-    return f"transform(array_remove({tokens(line)}, '\\n'), field -> {unquoted('field')})"
+    return F.transform(F.array_remove(tokens(line), END_MARK), unquoted)
 
 
-def column_name(raw_name: str) -> str:
-    """The lower-case, underscore-separated column name for a raw header name."""
+def column_name(raw_name: Column | str) -> Column:
+    """The lower-case, underscore-separated column name for a raw header name, or for one name per line."""
     for remark, rest in HEADER_REMARKS.items():
-        raw_name = f"replace({raw_name}, '{remark}', '{rest}')"
-    return f"lower(array_join(regexp_extract_all({raw_name}, '[A-Za-z0-9]+', 0), '_'))"
+        raw_name = F.replace(raw_name, F.lit(remark), F.lit(rest))
+    separated = F.regexp_replace(raw_name, r"[^A-Za-z0-9\n]+", "_")
+    return F.translate(F.regexp_replace(separated, "(?m)^_|_$", ""), ascii_uppercase, ascii_lowercase)
+
+
+def column_names(header: Column | str) -> Column:
+    """The column names of a header line. They are converted together, which is faster than one by one."""
+    return F.split(column_name(F.array_join(header_names(header), "\n")), "\n")
 
 
-def typed(text: str, sql_type: str) -> str:
+def typed(text: Column, sql_type: str) -> Column:
     """A field's text as a value of its type; null if unreadable.
 
     A plain cast to double would also take words and Java literals such as ``inf`` and ``3d``.
     """
-    if sql_type == "double":
-        return f"CASE WHEN {text} RLIKE r'{DOUBLE_PATTERN}' THEN try_cast({text} AS DOUBLE) END"
-    return f"try_cast({text} AS {sql_type})"
+    if sql_type == "string":
+        return text
+    value = text.try_cast(sql_type)
+    return F.when(text.rlike(DOUBLE_PATTERN), value) if sql_type == "double" else value

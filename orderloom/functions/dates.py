@@ -1,40 +1,49 @@
 """Export dates and calendar attributes, independent of the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # M/d/yyyy H:mm with optional leading zeros. There is no year 0.
 EXPORT_DATE_PATTERN = r"\A(\d{1,2})/(\d{1,2})/((?!0000)\d{4}) (\d{1,2}:\d{2})\z"
 
 
-def export_timestamp(text: str) -> str:
+def export_timestamp(text: Column | str) -> Column:
     """An export date as a timestamp without zone; null for other text and impossible dates.
 
     ``try_to_timestamp`` would move times that fall into a daylight saving gap, and it raises on
     text that only its legacy parser accepts. So the text is put into ISO order and cast. The second
     branch of the pattern empties all other text, which then fails the cast.
     """
-    iso = f"regexp_replace({text}, r'{EXPORT_DATE_PATTERN}|(?s).+', '$3-$1-$2 $4')"
-    return f"try_cast({iso} AS TIMESTAMP_NTZ)"
+    iso = F.regexp_replace(text, f"{EXPORT_DATE_PATTERN}|(?s).+", "$3-$1-$2 $4")
+    return iso.try_cast("timestamp_ntz")
 
 
-def date_key(moment: str) -> str:
+def date_key(moment: Column | str) -> Column:
     """The yyyymmdd number of a date or timestamp."""
-    return f"bigint(year({moment}) * 10000 + month({moment}) * 100 + day({moment}))"
+    return (F.year(moment) * 10000 + F.month(moment) * 100 + F.day(moment)).cast("bigint")
 
 
-def month_label(year: str, month: str) -> str:
+def month_label(year: str = "year", month: str = "month") -> Column:
     """A year and month as yyyy-MM; null without a year."""
-    return f"CASE WHEN {year} IS NOT NULL THEN format_string('%04d-%02d', {year}, {month}) END"
+    return F.when(F.isnotnull(year), F.format_string("%04d-%02d", year, month))
+
+
+def week_start(moment: Column | str) -> Column:
+    """The Monday of a date's or timestamp's week."""
+    return F.date_sub(moment, F.weekday(moment))
 
 
-def calendar_attributes(day: str) -> dict[str, str]:
+def calendar_attributes(day: Column) -> dict[str, Column]:
     """The columns of the date dimension for a day. Spark's month and day names are always English."""
+    midnight = day.cast("timestamp_ntz")
     return {
         "date_key": date_key(day),
         "full_date": day,
-        "year": f"year({day})",
-        "quarter": f"quarter({day})",
-        "month": f"month({day})",
-        "month_name": f"date_format(CAST({day} AS TIMESTAMP_NTZ), 'MMMM')",
-        "day": f"day({day})",
-        "day_of_week": f"date_format(CAST({day} AS TIMESTAMP_NTZ), 'EEEE')",
-        "is_weekend": f"weekday({day}) >= 5",
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month": F.month(day),
+        "month_name": F.date_format(midnight, "MMMM"),
+        "day": F.day(day),
+        "day_of_week": F.date_format(midnight, "EEEE"),
+        "is_weekend": F.weekday(day) >= 5,
     }

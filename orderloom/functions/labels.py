@@ -1,21 +1,24 @@
-"""Matching and producing fixed words. The words come from the code and hold no quotes."""
+"""Matching and producing fixed words."""
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def one_of(column: str, words: Iterable[str]) -> str:
-    """Whether a text column holds one of the given words."""
-    listed = ", ".join(f"'{word}'" for word in words)
-    return f"coalesce({column} IN ({listed}), false)"
 
+def one_of(column: str, words: Iterable[str]) -> Column:
+    """Whether a text column holds one of the given words; false for null."""
+    return F.coalesce(F.col(column).isin(*words), F.lit(False))
 
-def names_where(conditions: Mapping[str, str]) -> str:
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, separated by commas; empty text if none does."""
-    names = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
-    return f"concat_ws(',', {names})" if conditions else "''"
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
-def translated(column: str, values: Mapping[str | int, str | int]) -> str:
-    """The value that is listed for a column's word or number; null for any other."""
-    branches = " ".join(f"WHEN {word!r} THEN {value!r}" for word, value in values.items())
-    return f"CASE {column} {branches} END"
+def translated(column: str, values: Mapping) -> Column:
+    """The value that a short mapping lists for a column's content, or null. ``None`` may be a key."""
+    listed = {key: value for key, value in values.items() if key is not None}
+    as_map = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values())))
+    looked_up = F.try_element_at(as_map, column) if listed else F.lit(None)
+    return F.nvl2(column, looked_up, F.lit(values[None])) if None in values else looked_up

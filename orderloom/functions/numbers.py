@@ -1,62 +1,49 @@
-"""Arithmetic that gives the same figures however the rows are partitioned."""
+"""Arithmetic that gives the same figures however the rows are partitioned.
 
+Amounts are summed as decimals and become doubles only at the end.
+"""
 
-def total(amount: str) -> str:
-    """The exact sum of an amount as a double, 0 without values."""
-    return f"double(coalesce(sum({amount}), 0))"
+import math
 
-
-def ratio(numerator: str, denominator: str) -> str:
-    """An unrounded quotient, null on division by zero."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def mean(value: str) -> str:
-    """The mean of the non-null values. Unlike ``avg``, it is not cut to a decimal's scale."""
-    return ratio(f"sum({value})", f"count({value})")
+def as_double(value: Column | str) -> Column:
+    """A column, or the column of that name, as a double."""
+    return (F.col(value) if isinstance(value, str) else value).cast("double")
 
 
-def rounded_ratio(numerator: str, denominator: str, digits: int) -> str:
-    """The exact quotient of two counts or amounts, rounded half away from zero.
-
-    Dividing doubles can land on the wrong side of a tie, and dividing decimals rounds twice. Integer
-    division with one spare digit does neither, and it cannot produce a negative zero.
-    """
-    scale = 10 ** (digits + 1)
-    dividend = f"CAST({numerator} AS DECIMAL(30, 2)) * {scale}"
-    divisor = f"nullif(CAST({denominator} AS DECIMAL(30, 2)), 0)"
-    return f"(round({dividend} DIV {divisor}, -1) / {scale})"
+def or_zero(value: Column | str) -> Column:
+    """A number, with 0 for null."""
+    return F.coalesce(value, F.lit(0))
 
 
-def rounded_percent(part: str, whole: str, digits: int = 1) -> str:
-    """A part as a percentage of a whole, rounded exactly."""
-    return rounded_ratio(f"100 * ({part})", whole, digits)
+def total(amount: Column | str) -> Column:
+    """An aggregate: the exact sum of an amount as a double, 0 without values."""
+    return as_double(or_zero(F.sum(amount)))
 
 
-def percent_of_rows(condition: str, digits: int = 1) -> str:
-    """The percentage of a group's rows that meet a condition, rounded exactly."""
-    return rounded_percent(f"count_if({condition})", "count(*)", digits)
-
-
-def rounded_mean(value: str, digits: int) -> str:
-    """The mean of the non-null values, rounded exactly; null without values."""
-    return rounded_ratio(f"sum({value})", f"count({value})", digits)
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """An unrounded quotient, null on division by zero."""
+    return F.try_divide(as_double(numerator), denominator)
 
 
-def rounded_sum(amount: str) -> str:
-    """The sum of an amount in whole currency units; null without values."""
-    return f"double(round(sum({amount})))"
+def mean(value: Column | str) -> Column:
+    """An aggregate: the mean of the non-null values. Unlike ``avg``, it is not cut to a decimal's scale."""
+    return ratio(F.sum(value), F.count(value))
 
 
-def equal_to_the_cent(left: str, right: str) -> str:
+def equal_to_the_cent(left: Column, right: Column) -> Column:
     """Whether two doubles agree after rounding half to even to two decimals. NaN equals nothing.
 
     Rounding is slow, so only values that are close but not identical are rounded.
     """
-    rounds_alike = f"abs({left} - {right}) < 0.02 AND bround({left}, 2) = bround({right}, 2)"
-    return f"(NOT isnan({left}) AND ({left} = {right} OR ({rounds_alike})))"
+    round_alike = (F.abs(left - right) < 0.02) & (F.bround(left, 2) == F.bround(right, 2))
+    return ~F.isnan(left) & ((left == right) | round_alike)
 
 
-def finite_or_zero(value: str) -> str:
+def finite_or_zero(column: str) -> Column:
     """A number as a double, with 0 for null, NaN and infinity."""
-    return f"if(abs(double({value})) < double('inf'), double({value}), 0D)"
+    value = as_double(column)
+    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)

@@ -1,10 +1,14 @@
 """What the business means by late, loss, settled and a discount band.
 
-Text is compared exactly. The conditions are never null: an unknown value fails them.
+Text is compared exactly. The conditions are never null: an unknown value fails them. Rules that the
+SQL views use too are written once as SQL text, so that views and DataFrame jobs cannot drift apart.
 """
 
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from orderloom.functions.labels import one_of
 
 # Delivery statuses.
@@ -17,29 +21,69 @@ SETTLED_STATUSES = ("COMPLETE", "CLOSED")
 UNSETTLED_STATUSES = ("PENDING", "PENDING_PAYMENT", "PROCESSING", "ON_HOLD", "PAYMENT_REVIEW")
 LOST_STATUSES = ("CANCELED", SUSPECTED_FRAUD)
 
-IS_LATE = f"(delivery_status <=> '{LATE}')"
-IS_CANCELED = f"(delivery_status <=> '{SHIPPING_CANCELED}')"
-IS_OVER_PROMISE = "coalesce(days_shipping_real > days_shipping_scheduled, false)"
-IS_LOSS = "coalesce(order_item_profit < 0, false)"
-IS_FRAUD = f"(order_status <=> '{SUSPECTED_FRAUD}')"
-IS_SETTLED = one_of("order_status", SETTLED_STATUSES)
-IS_UNSETTLED = one_of("order_status", UNSETTLED_STATUSES)
-
-# Positive when slower than promised. Widened, as the difference may not fit a smallint.
-GAP_DAYS = "(int(days_shipping_real) - days_shipping_scheduled)"
-
-# Whatever is neither settled nor waiting counts as lost, unknown statuses included.
-STATUS_BUCKET = f"if({IS_SETTLED}, 'Settled', if({IS_UNSETTLED}, 'Stuck in pipeline', 'Lost'))"
+IS_LATE_SQL = f"delivery_status <=> '{LATE}'"
+IS_LOSS_SQL = "coalesce(order_item_profit < 0, false)"
+IS_FRAUD_SQL = f"order_status <=> '{SUSPECTED_FRAUD}'"
+GAP_DAYS_SQL = "int(days_shipping_real) - days_shipping_scheduled"
+STATUS_BUCKET_SQL = f"""
+    CASE WHEN order_status IN {SETTLED_STATUSES} THEN 'Settled'
+         WHEN order_status IN {UNSETTLED_STATUSES} THEN 'Stuck in pipeline'
+         ELSE 'Lost' END"""
 
 # Discount bands with the test of their rate. The first that fits applies; TOP_BAND takes the rest.
 DISCOUNT_BANDS = {"0%": "= 0", "1-10%": "<= 0.10", "11-20%": "<= 0.20"}
 TOP_BAND = "21-25%"
-DISCOUNT_BAND = "CASE {} ELSE '{}' END".format(
+DISCOUNT_BAND_SQL = "CASE {} ELSE '{}' END".format(
     " ".join(f"WHEN order_item_discount_rate {test} THEN '{band}'" for band, test in DISCOUNT_BANDS.items()),
     TOP_BAND,
 )
 
 
+def is_late() -> Column:
+    """Whether a line's delivery status says that it was late."""
+    return F.expr(IS_LATE_SQL)
+
+
+def is_canceled() -> Column:
+    """Whether a line's shipment was cancelled."""
+    return F.col("delivery_status").eqNullSafe(SHIPPING_CANCELED)
+
+
+def gap_days() -> Column:
+    """Actual less promised days, as an int, since the difference may not fit a smallint."""
+    return F.expr(GAP_DAYS_SQL)
+
+
+def is_over_promise() -> Column:
+    """Whether a line took more days than were promised."""
+    return F.coalesce(gap_days() > 0, F.lit(False))
+
+
+def is_loss() -> Column:
+    """Whether a line lost money."""
+    return F.expr(IS_LOSS_SQL)
+
+
+def is_fraud() -> Column:
+    """Whether an order is flagged as suspected fraud."""
+    return F.expr(IS_FRAUD_SQL)
+
+
+def is_unsettled() -> Column:
+    """Whether an order is still waiting to be paid or processed."""
+    return one_of("order_status", UNSETTLED_STATUSES)
+
+
+def status_bucket() -> Column:
+    """An order's settlement bucket. Whatever is neither settled nor waiting is lost, unknown statuses too."""
+    return F.expr(STATUS_BUCKET_SQL)
+
+
+def discount_band() -> Column:
+    """A line's discount band. Negative rates fall into the second band, and unknown rates into the last."""
+    return F.expr(DISCOUNT_BAND_SQL)
+
+
 class Bound(NamedTuple):
     """The range that a column of an order line must stay in: from 0 up to an optional ceiling."""
 
@@ -47,11 +91,13 @@ class Bound(NamedTuple):
     fault: str
     ceiling: int | None = None
 
-    @property
-    def broken(self) -> str:
+    def is_broken(self) -> Column:
         """Whether the value is out of range. Null passes, and so does NaN, which Spark sorts last."""
-        above = f" OR ({self.column} > {self.ceiling} AND NOT isnan({self.column}))" if self.ceiling else ""
-        return f"({self.column} IS NOT NULL AND ({self.column} < 0{above}))"
+        value = F.col(self.column)
+        outside = value < 0
+        if self.ceiling is not None:
+            outside |= (value > self.ceiling) & ~F.isnan(value)
+        return value.isNotNull() & outside
 
 
 SALES_BOUND = Bound("sales", "negative_sales")

@@ -1,23 +1,34 @@
-"""Distinct-count sketches of a fixed size."""
+"""Aggregates of a fixed size that estimate distinct counts and frequent values."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # 2^14 buckets: at most 16 KB per sketch, and a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# With this many counters, a value's estimated count is off by less than COUNT_ERROR of all rows.
+TRACKED_VALUES = 5000
+COUNT_ERROR = 0.001
+
 
-def distinct_sketch(value: str) -> str:
-    """An aggregate: a mergeable HyperLogLog sketch of the non-null values."""
-    return f"hll_sketch_agg({value}, {SKETCH_BITS})"
+def distinct_sketch(value: Column | str) -> Column:
+    """A mergeable HyperLogLog sketch of the non-null values."""
+    return F.hll_sketch_agg(value, SKETCH_BITS)
 
 
-def merged_estimate(sketch: str) -> str:
-    """An aggregate: the estimated number of distinct values in the union of a group's sketches."""
-    return f"hll_sketch_estimate(hll_union_agg({sketch}))"
+def merged_estimate(sketch: Column | str) -> Column:
+    """The estimated number of distinct values in the union of a group's sketches."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
-def distinct_estimate(value: str) -> str:
-    """An aggregate: the estimated number of distinct non-null values of any type.
+def distinct_estimate(column: str) -> Column:
+    """The estimated number of distinct non-null values of any type.
 
     Values are hashed first, because the sketch takes no doubles and skips empty text.
     """
-    hashed = f"nvl2({value}, xxhash64({value}), NULL)"
-    return f"hll_sketch_estimate({distinct_sketch(hashed)})"
+    return F.hll_sketch_estimate(distinct_sketch(F.when(F.isnotnull(column), F.xxhash64(column))))
+
+
+def most_frequent(column: str, how_many: int) -> Column:
+    """An array of the commonest values, null among them, each as an ``item`` with its estimated ``count``."""
+    return F.call_function("approx_top_k", column, F.lit(how_many), F.lit(TRACKED_VALUES))

@@ -15,10 +15,6 @@ JOB_PACKAGES = ("orderloom.plans", "orderloom.prediction", "orderloom.streaming"
 _jobs: dict[str, Job] = {}
 
 
-class ConsistencyError(RuntimeError):
-    """A job's own check found that rows were lost, doubled or unfit to publish."""
-
-
 def job(function: JobFunction) -> JobFunction:
     """Mark a function of a session and a data folder, returning a DataFrame, as a job."""
     _jobs[function.__name__] = function
@@ -31,9 +27,3 @@ def all_jobs() -> dict[str, Job]:
         for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items(), key=lambda item: item[1].__module__))
-
-
-def expect_equal(what: str, found: int, expected: int) -> None:
-    """Stop a job whose own count is off."""
-    if found != expected:
-        raise ConsistencyError(f"{what}: found {found}, expected {expected}")

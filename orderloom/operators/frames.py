@@ -1,58 +1,41 @@
-"""Shorthands for aggregating, reshaping and writing DataFrames."""
+"""Shorthands for naming columns and reshaping DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import operator
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+def aliased(values: Mapping[str, object]) -> list[Column]:
+    """Columns or constants, each under its name."""
+    return [F.lit(value).alias(name) for name, value in values.items()]
 
 
-def summarise(frame: DataFrame, by: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
-    """Group by columns or aliased expressions, and compute named SQL aggregates."""
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return frame.groupBy(*map(F.expr, by)).agg(*columns)
+def sums(columns: Iterable[str]) -> list[Column]:
+    """Aggregates that add up partial totals under their own names."""
+    return [F.sum(column).alias(column) for column in columns]
 
 
-def project(frame: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
-    """Select the kept columns, followed by named SQL expressions."""
-    return frame.selectExpr(*kept, *(f"{expression} AS {name}" for name, expression in derived.items()))
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
 
 
-def sums(columns: Iterable[str]) -> dict[str, str]:
-    """Aggregates for ``summarise`` that add up partial totals under their own names."""
-    return {column: f"sum({column})" for column in columns}
+def stacked(rows: Iterable[Mapping[str, object]]) -> Column:
+    """A generator for ``select`` that turns each row into several, each given by its named columns.
 
-
-def stack(frame: DataFrame, rows: Iterable[Mapping[str, str]], *kept: str) -> DataFrame:
-    """Turn each row into several, each given as a mapping from column name to SQL expression.
-
-    If the expressions are aggregates, the whole frame is reduced first, in a single pass.
+    If the columns are aggregates, the whole frame is reduced first, in a single pass.
     """
-    structs = [", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows]
-    listed = ", ".join(f"named_struct({fields})" for fields in structs)
-    return frame.selectExpr(*kept, f"inline(array({listed}))")
+    return F.inline(F.array(*(F.struct(*aliased(row)) for row in rows)))
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, str]]) -> DataFrame:
-    """A few rows of SQL constants, such as the zero rows that keep a report complete."""
-    return stack(spark.range(1, numPartitions=1), rows)
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few rows of constants, such as those that keep a report complete when it has nothing to count."""
+    return spark.range(1, numPartitions=1).select(stacked(rows))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one independent Spark action per item, so that small jobs fill the gaps of large ones."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    """The rows of all frames, matched by column name, with null where a frame lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

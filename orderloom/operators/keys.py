@@ -4,43 +4,48 @@ These are aggregates rather than windows: each task reduces its rows to one per
 shuffle, so a key that holds a third of all rows costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
 
-from orderloom.operators.frames import summarise
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from orderloom.operators.frames import aliased
 
-def first_per_key(frame: DataFrame, key: str, position: str) -> DataFrame:
+
+def first_per_key(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Each key's whole row with the lowest position, nulls included. Null counts as one key."""
-    return _row_per_key(frame, key, position, "min_by")
+    return _row_per_key(frame, keys, position, F.min_by)
 
 
-def latest_per_key(frame: DataFrame, key: str, position: str, **aggregates: str) -> DataFrame:
+def latest_per_key(frame: DataFrame, keys: Sequence[str], position: str, **aggregates: Column) -> DataFrame:
     """Each key's whole row with the highest position, and any aggregates over all the key's rows."""
-    return _row_per_key(frame, key, position, "max_by", **aggregates)
+    return _row_per_key(frame, keys, position, F.max_by, **aggregates)
 
 
-def _row_per_key(frame: DataFrame, key: str, position: str, choose: str, **aggregates: str) -> DataFrame:
-    others = ", ".join(column for column in frame.columns if column != key)
-    per_key = summarise(frame, [key], chosen=f"{choose}(struct({others}), {position})", **aggregates)
-    return per_key.select(key, "chosen.*", *aggregates)
+def _row_per_key(
+    frame: DataFrame, keys: Sequence[str], position: str, choose: Callable[..., Column], **aggregates: Column
+) -> DataFrame:
+    others = F.struct(*(column for column in frame.columns if column not in keys))
+    per_key = frame.groupBy(*keys).agg(choose(others, position).alias("chosen"), *aliased(aggregates))
+    return per_key.select(*keys, "chosen.*", *aggregates)
 
 
 def repeated_keys(frame: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
-    return summarise(frame, [key], copies="count(*)").where("copies > 1")
+    return frame.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def repeated_versions(frame: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
-    """The distinct rows of the repeated keys, with the key's ``copies`` and how many are ``identical``.
+def distinct_versions(frame: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of rows that are ``identical`` to it.
 
-    Rows are grouped as one value. Grouped by their columns, they would stay partitioned by key, and
-    Spark could not split a hot key in the join.
+    Rows are grouped as one value. Grouped by their columns, they would keep the partitioning of a
+    preceding join, and Spark would then refuse to split that join's hot key.
     """
-    row = f"struct({', '.join(frame.columns)}) AS version"
-    versions = summarise(frame.join(repeated, key), [row, "copies"], identical="count(*)")
-    return versions.select("version.*", "copies", "identical")
+    versions = frame.groupBy(F.struct(*frame.columns).alias("version")).agg(F.count("*").alias("identical"))
+    return versions.select("version.*", "identical")
 
 
-def varies(column: str) -> str:
+def varies(column: str) -> Column:
     """An aggregate: whether a column takes more than one value in its group, null being a value."""
-    return f"(count({column}) > 0 AND (count({column}) < count(*) OR min({column}) != max({column})))"
+    value = F.struct(column)
+    return F.min(value) != F.max(value)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import project, summarise
 from orderloom.sources.folders import staged
 
 
@@ -17,12 +16,13 @@ def with_running_total(frame: DataFrame, order: Sequence[Column], amount: str) -
     The order must have no ties, and the amount no nulls.
     """
     ranged = staged(frame.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
-    offsets = project(
-        summarise(ranged, ["range_no"], range_rows="count(*)", range_total=f"sum({amount})"),
+    ranges = ranged.groupBy("range_no").agg(F.count("*").alias("range_rows"), F.sum(amount).alias("range_total"))
+    up_to_range = Window.orderBy("range_no")
+    offsets = ranges.select(
         "range_no",
-        rows_before="sum(range_rows) OVER (ORDER BY range_no) - range_rows",
-        total_before="sum(range_total) OVER (ORDER BY range_no) - range_total",
-        grand_total="sum(range_total) OVER ()",
+        (F.sum("range_rows").over(up_to_range) - F.col("range_rows")).alias("rows_before"),
+        (F.sum("range_total").over(up_to_range) - F.col("range_total")).alias("total_before"),
+        F.sum("range_total").over(Window.partitionBy()).alias("grand_total"),
     )
     so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.join(offsets, "range_no").select(

@@ -4,48 +4,55 @@
 all those copies are shuffled: 32 times the input for five columns. Here rows are reduced first and
 copied afterwards, when few are left.
 
-A level is a subset of the grouping columns, held as a bit mask with one bit per column.
+A set of grouping columns is held as a bit mask, with one bit per column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from orderloom.functions.labels import names_where
-from orderloom.operators.frames import constant_rows, project, summarise, sums
+from orderloom.functions.labels import translated
+from orderloom.operators.frames import constant_rows, sums, union_all
 
-LEVEL = "grouped_by"
-GRAND_TOTAL = 0
+# The name of each level, with the columns that it groups by.
+Levels = Mapping[str, Sequence[str]]
+
+LEVEL = "row_level"
+NO_COLUMNS = 0
 
 
 def subtotals(
     frame: DataFrame,
     by: Sequence[str],
-    levels: Sequence[Sequence[str]],
+    levels: Levels,
     amounts: Sequence[str],
     entity: str | None = None,
     entity_counts: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per level and combination of its columns' values; the other columns are null.
+    """One row per ``row_level`` and combination of its columns' values; the other columns are null.
 
-    ``grouped_by`` lists the level's columns, separated by commas. ``amounts`` are summed over rows.
-    Each of ``entity_counts`` is 1 on the rows whose ``entity`` it counts and null on the others. It
-    counts an entity once per result row, however many input rows the entity has there.
+    ``amounts`` are summed over rows. Each of ``entity_counts`` is 1 on the rows whose ``entity`` it
+    counts and null on the others, and counts an entity once per result row. A level without columns
+    has its row even if the frame is empty.
     """
-    masks = sorted({sum(1 << by.index(column) for column in set(level)) for level in levels})
-    totals = sums([*amounts, *entity_counts])
+    names = {sum(1 << by.index(column) for column in set(columns)): name for name, columns in levels.items()}
+    masks = sorted(names)
+    totals = [*amounts, *entity_counts]
     if entity_counts:
         parts = _once_per_entity(frame, by, masks, amounts, entity, entity_counts)
     else:
-        parts = project(frame, "*", varying="0", level="0")
-    reduced = summarise(parts, ["varying", "level", *by], **totals)
-    copies = _at_levels(reduced, by, f"filter({_array(masks)}, mask -> (mask & varying) = (level & varying))")
-    if GRAND_TOTAL in masks:
-        always_listed = constant_rows(frame.sparkSession, [{"level": str(GRAND_TOTAL)}])
-        copies = copies.unionByName(always_listed, allowMissingColumns=True)
-    result = summarise(copies, ["level", *by], **totals)
-    label = names_where({column: _has_bit("level", bit) for bit, column in enumerate(by)})
-    return result.selectExpr(f"{label} AS {LEVEL}", *by, *totals)
+        parts = frame.withColumns({"varying": F.lit(NO_COLUMNS), "mask": F.lit(NO_COLUMNS)})
+    reduced = parts.groupBy("varying", "mask", *by).agg(*sums(totals))
+
+    def agrees_in_varying_columns(mask: Column) -> Column:
+        return mask.bitwiseXOR(F.col("mask")).bitwiseAND(F.col("varying")) == NO_COLUMNS
+
+    copies = _copied_per_mask(reduced, by, F.filter(F.lit(masks), agrees_in_varying_columns))
+    if NO_COLUMNS in masks:
+        copies = union_all([copies, constant_rows(frame.sparkSession, [{"mask": NO_COLUMNS}])])
+    result = copies.groupBy("mask", *by).agg(*sums(totals))
+    return result.select(translated("mask", names).alias(LEVEL), *by, *totals)
 
 
 def _once_per_entity(
@@ -64,33 +71,21 @@ def _once_per_entity(
 
     The frame must hold one row per entity and combination, which bounds an entity's window.
     """
-    own_rows = f"OVER (PARTITION BY {entity})"
-    differences = [f"if({column} <=> anchor.{column}, 0, {1 << bit})" for bit, column in enumerate(by)]
-    anchored = project(frame, "*", anchor=f"first(struct({', '.join(by)})) {own_rows}")
-    marked = project(anchored, *frame.columns, varying=f"bit_or({' + '.join(differences)}) {own_rows}")
-    every_column = (1 << len(by)) - 1
-    levels_needed = [
-        _array(sorted({mask | (every_column - varying) for mask in masks})) for varying in range(every_column + 1)
-    ]
-    return summarise(
-        _at_levels(marked, by, f"{_array(levels_needed)}[varying]"),
-        [entity, "varying", "level", *by],
-        **sums(amounts),
-        **{count: f"max({count})" for count in entity_counts},
+    own_rows = Window.partitionBy(entity)
+    differences = sum(
+        F.when(F.equal_null(column, f"anchor.{column}"), 0).otherwise(1 << bit) for bit, column in enumerate(by)
     )
+    anchored = frame.withColumn("anchor", F.first(F.struct(*by)).over(own_rows))
+    marked = anchored.withColumn("varying", F.bit_or(differences).over(own_rows))
 
-
-def _at_levels(frame: DataFrame, by: Sequence[str], masks: str) -> DataFrame:
-    """One copy of each row per mask in an array, with the columns outside that mask set to null."""
-    others = [column for column in frame.columns if column not in (*by, "level")]
-    copies = project(frame, *others, *by, level=f"explode({masks})")
-    blanked = {column: f"if({_has_bit('level', bit)}, {column}, NULL)" for bit, column in enumerate(by)}
-    return project(copies, *others, "level", **blanked)
-
-
-def _has_bit(mask: str, bit: int) -> str:
-    return f"getbit({mask}, {bit}) = 1"
+    all_columns = (1 << len(by)) - 1
+    masks_needed = [sorted({mask | (all_columns - varying) for mask in masks}) for varying in range(all_columns + 1)]
+    copies = _copied_per_mask(marked, by, F.get(F.lit(masks_needed), "varying"))
+    once = [F.max(count).alias(count) for count in entity_counts]
+    return copies.groupBy(entity, "varying", "mask", *by).agg(*sums(amounts), *once)
 
 
-def _array(items: Sequence[object]) -> str:
-    return f"array({', '.join(map(str, items))})"
+def _copied_per_mask(frame: DataFrame, by: Sequence[str], masks: Column) -> DataFrame:
+    """One copy of each row per mask in an array, with the columns outside that ``mask`` set to null."""
+    blanked = {column: F.when(F.getbit("mask", F.lit(bit)) == 1, F.col(column)) for bit, column in enumerate(by)}
+    return frame.withColumn("mask", F.explode(masks)).withColumns(blanked)

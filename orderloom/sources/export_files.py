@@ -5,23 +5,23 @@ record. Files come either as a table of deliveries, with each file's bytes in a
 as plain files of any size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.operators.frames import project, summarise
-from orderloom.operators.running import with_running_total
+from orderloom.operators.ranking import with_running_total
 from orderloom.schema.export import ENCODING, EXPORT_COLUMNS
+from orderloom.sources.folders import staged
 
 FIRST_LINE_PATTERN = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
-RECORD_POSITION = "struct(file_id, record_no)"
+RECORD_PLACE = ("file_id", "file_name", "record_no")
 RECORDS_PER_RUN = 256
 
 
 def delivered_headers(files: DataFrame) -> DataFrame:
-    """The header line of each delivery that has one."""
-    header = f"regexp_extract(decode(content, '{ENCODING}'), r'{FIRST_LINE_PATTERN}', 1)"
-    return project(files, "file_id", "file_name", header=f"explode(array_remove(array({header}), ''))")
+    """The ``header`` line of each delivery that has one."""
+    header = F.regexp_extract(F.decode("content", ENCODING), FIRST_LINE_PATTERN, 1)
+    return files.select("file_id", "file_name", F.explode(F.array_remove(F.array(header), "")).alias("header"))
 
 
 def delivered_records(files: DataFrame) -> DataFrame:
@@ -31,13 +31,15 @@ def delivered_records(files: DataFrame) -> DataFrame:
     and the 53 export columns. Lines are dealt out in short runs before they are parsed, so that one
     large file keeps the whole cluster busy instead of one task.
     """
-    all_lines = rf"array_remove(split(decode(content, '{ENCODING}'), r'\r?\n'), '')"
-    split = project(files, "file_id", "file_name", lines=all_lines)
-    data_lines = _with_layout(split, header="get(lines, 0)").selectExpr(
-        "file_id", "file_name", "layout", "posexplode(slice(lines, 2, size(lines))) AS (line_index, line)"
+    text = F.replace(F.decode("content", ENCODING), F.lit("\r\n"), F.lit("\n"))
+    split = files.withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
+    after_header = F.slice("lines", 2, F.size("lines"))
+    lines = (
+        _with_layout(split.withColumn("header", F.get("lines", 0)))
+        .select("file_id", "file_name", "layout", F.posexplode(after_header).alias("index", "line"))
+        .withColumn("record_no", F.col("index").cast("bigint") + 1)
     )
-    numbered = project(data_lines, "*", record_no="line_index + 1L")
-    return _parsed(numbered.repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_RUN}")))
+    return _parsed(lines.repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_RUN)))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -46,35 +48,23 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     Files are numbered in name order. Spark reads a large file in many splits, so a first pass finds
     each file's header and the number of lines before each split.
     """
-    text = project(
-        spark.read.text(path, lineSep="\n"),
-        file_name="_metadata.file_path",
-        split_start="_metadata.file_block_start",
-        read_order="monotonically_increasing_id()",
-        line=rf"regexp_replace(decode(binary(value), '{ENCODING}'), r'\r\z', '')",
-    ).where("line != ''")
-    splits = summarise(
-        text, ["file_name", "split_start"], lines="count(*)", first_line="min_by(line, read_order)"
+    text = F.decode(F.col("value").cast("binary"), ENCODING)
+    all_lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.regexp_replace(text, r"\r\z", "").alias("line"),
     )
-    files = summarise(splits, ["file_name"], lines="sum(lines)", header="min_by(first_line, split_start)")
-    numbered_files = with_running_total(files, [F.asc("file_name")], "lines")
-    layouts = project(_with_layout(numbered_files, header="header"), "file_name", "layout", file_id="rank")
-    offsets = project(
-        splits,
-        "file_name",
-        "split_start",
-        lines_before="sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines",
-    )
-    place_in_split = "row_number() OVER (PARTITION BY file_name, split_start ORDER BY read_order)"
-    placed = project(text, "*", place=place_in_split).join(
-        offsets.join(layouts, "file_name"), ["file_name", "split_start"]
-    )
-    return _parsed(project(placed, "*", record_no="lines_before + place - 1").where("record_no > 0"))
+    lines = all_lines.where("line != ''")
+    split = ["file_name", "split_start"]
+    placed = lines.withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
+    numbered = placed.join(_splits(lines), split).withColumn("record_no", F.col("lines_before") + F.col("place") - 1)
+    return _parsed(numbered.where("record_no > 0"))
 
 
 def malformed(records: DataFrame) -> DataFrame:
     """Where the malformed records are. Their text is left out, because it may hold personal data."""
-    return records.where("fault IS NOT NULL").select("file_id", "file_name", "record_no", "fault")
+    return records.where("fault IS NOT NULL").select(*RECORD_PLACE, "fault")
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -82,26 +72,46 @@ def well_formed(records: DataFrame) -> DataFrame:
     return records.where("fault IS NULL")
 
 
-def _with_layout(files: DataFrame, header: str) -> DataFrame:
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split of a plain file, the ``lines_before`` it and its file's ``file_id`` and ``layout``."""
+    splits = staged(
+        lines.groupBy("file_name", "split_start").agg(
+            F.count("*").alias("lines"), F.min_by("line", "read_order").alias("first_line")
+        )
+    )
+    files = splits.groupBy("file_name").agg(
+        F.sum("lines").alias("lines"), F.min_by("first_line", "split_start").alias("header")
+    )
+    numbered_files = _with_layout(with_running_total(files, [F.asc("file_name")], "lines"))
+    up_to_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    offsets = splits.select("file_name", "split_start", (up_to_split - F.col("lines")).alias("lines_before"))
+    return offsets.join(numbered_files.select("file_name", "layout", F.col("rank").alias("file_id")), "file_name")
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
     """Add, once per file, its header's width and each export column's index in it (-1 if absent)."""
-    names = f"transform({csv_text.header_names(header)}, raw -> {csv_text.column_name('raw')})"
-    wanted = ", ".join(f"'{column}'" for column in EXPORT_COLUMNS)
-    indexes = f"transform(array({wanted}), wanted -> int(array_position(names, wanted)) - 1)"
-    layout = f"named_struct('width', size(names), 'indexes', {indexes})"
-    return project(project(files, "*", names=names), "*", layout=layout)
+    names = F.col("names")
+    indexes = F.transform(F.lit(list(EXPORT_COLUMNS)), lambda wanted: F.array_position(names, wanted).cast("int") - 1)
+    layout = F.struct(F.size(names).alias("width"), indexes.alias("indexes"))
+    return files.withColumn("names", csv_text.column_names("header")).withColumn("layout", layout)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    place = ("file_id", "file_name", "record_no")
-    fault = f"""
-        CASE WHEN NOT {csv_text.quotes_closed("tokens")} THEN 'open_quote'
-             WHEN size(tokens) - 1 < layout.width THEN 'too_few_fields'
-             WHEN size(tokens) - 1 > layout.width THEN 'too_many_fields' END"""
-    judged = project(project(lines, *place, "layout", tokens=csv_text.tokens("line")), "*", fault=fault)
-    ordered = f"transform(layout.indexes, position -> {csv_text.unquoted('get(tokens, position)')})"
-    fields = project(judged, *place, "fault", fields=f"if(fault IS NULL, {ordered}, NULL)")
-    values = {
-        column: csv_text.typed(f"nullif(fields[{index}], '')", sql_type)
-        for index, (column, sql_type) in enumerate(EXPORT_COLUMNS.items())
-    }
-    return project(fields, *place, "fault", **values)
+    """Split each line, judge it against its file's layout, and pick and type the export columns."""
+    field_count, width = F.size("tokens") - 1, F.col("layout.width")
+    fault = (
+        F.when(~csv_text.quotes_closed("tokens"), "open_quote")
+        .when(field_count < width, "too_few_fields")
+        .when(field_count > width, "too_many_fields")
+    )
+    in_export_order = F.transform("layout.indexes", lambda index: csv_text.unquoted(F.get("tokens", index)))
+    split = (
+        lines.withColumn("tokens", csv_text.tokens("line"))
+        .withColumn("fault", fault)
+        .withColumn("fields", F.when(F.isnull("fault"), in_export_order))
+    )
+    values = [
+        csv_text.typed(F.nullif(F.get("fields", index), F.lit("")), sql_type)
+        for index, sql_type in enumerate(EXPORT_COLUMNS.values())
+    ]
+    return split.select(*RECORD_PLACE, "fault", *values).toDF(*RECORD_PLACE, "fault", *EXPORT_COLUMNS)

@@ -1,19 +1,20 @@
 """Star tables as UTF-8 CSV files with a header, for handing over to other systems and back."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.operators.frames import project
 from orderloom.schema.star import Table
 from orderloom.sources.folders import matching
 from orderloom.sources.warehouse import Warehouse
 
-# Inner quotes are doubled, and blanks belong to the value.
+# Inner quotes are doubled, blanks belong to the value, and times keep their microseconds.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 # Values may hold line breaks, so a file cannot be split when it is read. This keeps each one small.
@@ -23,7 +24,8 @@ RECORDS_PER_FILE = 500_000
 def write_csv(handover: Warehouse, table: Table, frame: DataFrame) -> None:
     """Write a table's CSV files, replacing earlier ones. Null and empty text both give an empty field."""
     writer = frame.select(*table.columns).write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(handover.next_version(table.name), lineSep="\n", emptyValue="")
+    with handover.new_version(table.name) as folder:
+        writer.csv(folder, lineSep="\n", emptyValue="")
 
 
 def read_csv(handover: Warehouse, table: Table) -> DataFrame:
@@ -40,4 +42,4 @@ def read_csv(handover: Warehouse, table: Table) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
-    return project(text, **{field.name: f"CAST({field.name} AS {field.sql_type})" for field in table.fields})
+    return text.select(*(F.col(field.name).cast(field.sql_type) for field in table.fields))

@@ -1,9 +1,10 @@
 """A folder of named Parquet tables.
 
 A table that was put there from outside is ``<root>/<name>.parquet``. A table that a job writes goes
-to a new numbered folder, ``<root>/<name>/v00000001``, and readers take the newest one that Spark has
-marked as finished. So a job that dies midway leaves the previous table in place, and a merge can read
-the table that it replaces. Earlier folders are never removed here; expiring them is up to the owner.
+to a new numbered folder, ``<root>/<name>/v00000001``, which gets a marker file once it is complete and
+checked. Readers take the newest marked folder. So a job that dies or fails its check leaves the
+previous table in place, and a merge can read the table that it replaces. Earlier folders are never
+removed here; expiring them is up to the owner.
 
 A partitioned table has one more level, ``v00000001/load=00000002/<column>=<value>``. A load replaces
 just the partitions that it holds. Each table may have one writer at a time.
@@ -12,17 +13,20 @@ just the partitions that it holds. Each table may have one writer at a time.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from posixpath import basename, dirname
 from typing import Protocol
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.operators.frames import concurrently
+from orderloom.concurrency import concurrently
+from orderloom.errors import expect_equal
 from orderloom.schema.export import EXPORT_FILES, EXPORT_FILES_DDL, ORDER_EXPORT, ORDER_EXPORT_DDL
 from orderloom.schema.star import STAR
-from orderloom.sources.folders import absolute, matching, scratch_folder
+from orderloom.sources.folders import absolute, matching, scratch_folder, touch
 
 DECLARED_SCHEMAS = {
     ORDER_EXPORT: ORDER_EXPORT_DDL,
@@ -30,6 +34,9 @@ DECLARED_SCHEMAS = {
     **{name: table.ddl for name, table in STAR.items()},
 }
 
+# The name of the marker file, up to the tag by which a writer can know its own work after a restart.
+MARKER = "_COMMITTED_"
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table name: a warehouse, or a plain dict."""
@@ -50,7 +57,7 @@ class Warehouse:
         self.database = database
 
     def __contains__(self, name: str) -> bool:
-        return bool(self._finished_writes(name) or matching(self.spark, f"{self.root}/{name}.parquet"))
+        return bool(self._markers(name) or matching(self.spark, f"{self.root}/{name}.parquet"))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its declared schema, or under its stored one if none is declared."""
@@ -62,17 +69,16 @@ class Warehouse:
 
     def read_partitions(self, name: str, schema: str) -> DataFrame:
         """A partitioned table with its partition column, so that filters on it skip whole folders."""
-        version = dirname(self._finished_writes(name)[-1])
-        reader = self.spark.read.schema(schema).option("basePath", version)
+        reader = self.spark.read.schema(schema).option("basePath", self._version(name))
         return reader.parquet(*self.folders(name)).drop("load")
 
     def folders(self, name: str) -> list[str]:
         """The paths that hold a table's current rows."""
-        writes = self._finished_writes(name)
+        writes = [dirname(marker) for marker in self._markers(name)]
         if not writes:
             return [f"{self.root}/{name}.parquet"]
-        loads = [write for write in writes if _is_load(write)]
-        newest = {basename(path): path for load in loads for path in matching(self.spark, f"{load}/*=*")}
+        partitions = [path for write in writes if _is_load(write) for path in matching(self.spark, f"{write}/*=*")]
+        newest = {basename(path): path for path in partitions}
         return list(newest.values()) or writes[-1:]
 
     def pattern(self, name: str) -> str:
@@ -80,34 +86,47 @@ class Warehouse:
         inside_root = ",".join(folder.removeprefix(f"{self.root}/") for folder in self.folders(name))
         return f"{self.root}/{{{inside_root}}}"
 
-    def is_partitioned(self, name: str) -> bool:
-        """Whether the table was last written with a partition column."""
-        return any(_is_load(write) for write in self._finished_writes(name))
-
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a table, and return it as stored."""
-        folder = self.next_version(name)
-        frame.write.parquet(folder)
-        self._follow(name)
-        return self.spark.read.schema(frame.schema).parquet(folder)
+    def is_partitioned_by(self, name: str, column: str) -> bool:
+        """Whether the table's rows lie in one folder per value of this column."""
+        return basename(self.folders(name)[0]).startswith(f"{column}=")
+
+    def tag(self, name: str) -> str | None:
+        """The tag of the table's last write, or None if no job has written it."""
+        markers = self._markers(name)
+        return unquote(basename(markers[-1]).removeprefix(MARKER)) if markers else None
+
+    @contextmanager
+    def new_version(self, name: str, tag: str = "") -> Iterator[str]:
+        """Give a folder to write to, which replaces the table if the block ends without an error."""
+        folder = self._next_numbered(f"{self.root}/{name}/v")
+        yield folder
+        self._commit(name, folder, tag)
+
+    def write(self, name: str, frame: DataFrame, expected_rows: int | None = None, tag: str = "") -> DataFrame:
+        """Replace a table, unless the rows written differ from those expected, and return it as stored."""
+        with self.new_version(name, tag) as folder:
+            frame.write.parquet(folder)
+            stored = self.spark.read.schema(frame.schema).parquet(folder)
+            if expected_rows is not None:
+                expect_equal(f"rows of {name}", stored.count(), expected_rows)
+        return stored
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as stored."""
         stored = concurrently(self.spark, lambda name: self.write(name, frames[name]), frames)
         return dict(zip(frames, stored))
 
-    def write_partitions(self, name: str, frame: DataFrame, column: str, keep_others: bool = False) -> None:
-        """Write one folder per value of a column, replacing the table or only those folders."""
-        if keep_others and self.is_partitioned(name):
-            version = dirname(self._finished_writes(name)[-1])
+    def write_partitions(
+        self, name: str, frame: DataFrame, column: str, keep_others: bool = False, tag: str = ""
+    ) -> None:
+        """Write one folder per value of a column, replacing the whole table or only those folders."""
+        if keep_others and self.is_partitioned_by(name, column):
+            version = self._version(name)
         else:
-            version = self.next_version(name)
-        frame.write.partitionBy(column).parquet(self._next_numbered(f"{version}/load="))
-        self._follow(name)
-
-    def next_version(self, name: str) -> str:
-        """The folder for a new version. It counts once it holds a ``_SUCCESS`` marker."""
-        return self._next_numbered(f"{self.root}/{name}/v")
+            version = self._next_numbered(f"{self.root}/{name}/v")
+        folder = self._next_numbered(f"{version}/load=")
+        frame.write.partitionBy(column).parquet(folder)
+        self._commit(name, folder, tag)
 
     def create_view(self, name: str, select: str) -> str:
         """Create or replace a SQL view, and return the name to query it by."""
@@ -127,17 +146,18 @@ class Warehouse:
         """Temporary views share one namespace, so their names carry a digest of the root."""
         return name if self.database else f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
-    def _follow(self, name: str) -> None:
+    def _commit(self, name: str, folder: str, tag: str) -> None:
+        touch(self.spark, f"{folder}/{MARKER}{quote(tag, safe='')}")
         if name in STAR and (self.database or self.spark.catalog.tableExists(self._sql_name(name))):
             self.expose(name)
 
-    def _finished_writes(self, name: str) -> list[str]:
-        """The newest finished version, or all finished loads of it, oldest first."""
-        markers = matching(self.spark, f"{self.root}/{name}/{{v*,v*/load=*}}/_SUCCESS")
-        writes = [dirname(marker) for marker in markers]
-        if writes and _is_load(writes[-1]):
-            return [write for write in writes if dirname(write) == dirname(writes[-1])]
-        return writes[-1:]
+    def _markers(self, name: str) -> list[str]:
+        """The markers of the newest version that has any: its own, or those of its loads, oldest first."""
+        markers = matching(self.spark, f"{self.root}/{name}/{{v*,v*/load=*}}/{MARKER}*")
+        return [marker for marker in markers if _version_of(marker) == _version_of(markers[-1])]
+
+    def _version(self, name: str) -> str:
+        return _version_of(self._markers(name)[-1])
 
     def _next_numbered(self, prefix: str) -> str:
         taken = matching(self.spark, prefix + "[0-9]" * 8)
@@ -158,5 +178,10 @@ def _is_load(folder: str) -> bool:
     return basename(folder).startswith("load=")
 
 
+def _version_of(marker: str) -> str:
+    folder = dirname(marker)
+    return dirname(folder) if _is_load(folder) else folder
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
