@@ -23,11 +23,6 @@ def date_key(moment: Column | str) -> Column:
     return (F.year(moment) * 10000 + F.month(moment) * 100 + F.day(moment)).cast("bigint")
 
 
-def month_label(year: str = "year", month: str = "month") -> Column:
-    """A year and month as yyyy-MM; null without a year."""
-    return F.when(F.isnotnull(year), F.format_string("%04d-%02d", year, month))
-
-
 def week_start(moment: Column | str) -> Column:
     """The Monday of a date's or timestamp's week."""
     return F.date_sub(moment, F.weekday(moment))

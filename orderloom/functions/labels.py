@@ -1,6 +1,6 @@
 """Matching and producing fixed words."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +17,19 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def translated(column: str, values: Mapping) -> Column:
-    """The value that a short mapping lists for a column's content, or null. ``None`` may be a key."""
-    listed = {key: value for key, value in values.items() if key is not None}
-    as_map = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values())))
-    looked_up = F.try_element_at(as_map, column) if listed else F.lit(None)
-    return F.nvl2(column, looked_up, F.lit(values[None])) if None in values else looked_up
+    """The value that a short mapping lists for a column's content, or null."""
+    if not values:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), column)
+
+
+def row_label(keys: Sequence[str]) -> Column:
+    """The text for a report row: "all" without keys, yyyy-MM for a year and month, or else its one key."""
+    match keys:
+        case []:
+            return F.lit("all")
+        case ["year", "month"]:
+            return F.when(F.isnotnull("year"), F.format_string("%04d-%02d", "year", "month"))
+        case [key]:
+            return F.col(key)
+    raise ValueError(f"there is no label for rows by {', '.join(keys)}")

@@ -1,21 +1,20 @@
 """Exactly rounded figures for the published reports, as SQL text, because views are stored as text."""
 
 
-def rounded_ratio(numerator: str, denominator: str, digits: int) -> str:
-    """The exact quotient of two counts or amounts, rounded half away from zero; null on division by zero.
+def rounded_ratio(numerator: str, denominator: str, digits: int, times: int = 1) -> str:
+    """The exact quotient of two whole numbers, rounded half away from zero; null on division by zero.
 
     Dividing doubles can land on the wrong side of a tie, and dividing decimals would round twice. Integer
     division with one spare digit does neither, and it cannot produce a negative zero.
     """
     scale = 10 ** (digits + 1)
-    dividend = f"CAST({numerator} AS DECIMAL(30, 2)) * {scale}"
-    divisor = f"nullif(CAST({denominator} AS DECIMAL(30, 2)), 0)"
-    return f"(round({dividend} DIV {divisor}, -1) / {scale})"
+    dividend = f"CAST({numerator} AS DECIMAL(38, 0)) * {times * scale}"
+    return f"(round({dividend} DIV nullif({denominator}, 0), -1) / {scale})"
 
 
 def rounded_percent(part: str, whole: str, digits: int = 1) -> str:
     """A part as a percentage of a whole."""
-    return rounded_ratio(f"100 * ({part})", whole, digits)
+    return rounded_ratio(part, whole, digits, times=100)
 
 
 def percent_of_rows(condition: str, digits: int = 1) -> str:
@@ -23,11 +22,16 @@ def percent_of_rows(condition: str, digits: int = 1) -> str:
     return rounded_percent(f"count_if({condition})", "count(*)", digits)
 
 
-def rounded_mean(value: str, digits: int) -> str:
+def rounded_mean(whole_number: str, digits: int) -> str:
     """An aggregate: the mean of the non-null values; null without values."""
-    return rounded_ratio(f"sum({value})", f"count({value})", digits)
+    return rounded_ratio(f"sum({whole_number})", f"count({whole_number})", digits)
 
 
-def rounded_sum(amount: str) -> str:
-    """An aggregate: the sum of an amount in whole currency units; null without values."""
-    return f"double(round(sum({amount})))"
+def summed_cents(amount: str) -> str:
+    """An aggregate: the sum of an amount in whole cents; null without values."""
+    return f"sum(bigint(rint(double({amount}) * 100)))"
+
+
+def whole_units(cents: str) -> str:
+    """Cents rounded to whole currency units."""
+    return rounded_ratio(cents, "100", 0)

@@ -9,7 +9,7 @@ from orderloom.functions.sketches import COUNT_ERROR, most_frequent
 
 # A key is hot from this share and this number of rows on, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 5 * COUNT_ERROR
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 100_000
 SALTS = 1024
 
 
@@ -21,17 +21,16 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int | No
     return {column: [key for key, count in top if count >= enough] for column, top in zip(columns, tops)}
 
 
-def salted_left_join(
-    rows: DataFrame, dimension: DataFrame, key: str, hot: Sequence[int | None], spread_by: str
-) -> DataFrame:
-    """A left join in which the rows of each hot key are spread over many tasks by another column.
+def salted_left_join(rows: DataFrame, dimension: DataFrame, key: str, hot: Sequence[int | None]) -> DataFrame:
+    """A left join in which the rows of each hot key are spread over many tasks.
 
-    Only the dimension rows of hot keys are copied, once per salt. The salt is a hash and not a random
-    number, so a task that is run again sends its rows where it sent them before.
+    Only the dimension rows of hot keys are copied, once per salt. A row's salt is the partition that
+    it comes from. Unlike a hash of the row, that spreads identical rows too. Unlike a random number,
+    it makes a task that is run again send its rows where it sent them before.
     """
     if not hot:
         return rows.join(dimension, key, "left")
     salts = F.when(F.col(key).isNull() | F.col(key).isin(*hot), SALTS).otherwise(1)
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
+    salted_rows = rows.withColumn("salt", F.spark_partition_id() % salts)
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(copies, [key, "salt"], "left").drop("salt")

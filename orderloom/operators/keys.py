@@ -1,4 +1,4 @@
-"""Choosing one row per key, and finding keys that repeat.
+"""Choosing one row per key, counting distinct keys, and finding keys that repeat.
 
 These are aggregates rather than windows: each task reduces its rows to one per key before the
 shuffle, so a key that holds a third of all rows costs no more than any other.
@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import aliased
+from orderloom.functions.numbers import or_zero
+from orderloom.operators.frames import aliased, sums
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -30,6 +31,18 @@ def _row_per_key(
     return per_key.select(*keys, "chosen.*", *aggregates)
 
 
+def count_distinct_ids(frame: DataFrame, by: Sequence[str], id_column: str, **totals: Column) -> DataFrame:
+    """Per group the exact number of ``distinct_ids``, null being one, beside totals that add up.
+
+    Ids travel as bits, 64 neighbours to a word. Serial ids thus need a 64th of the shuffle of a plain
+    distinct count, and scattered ids need no more rows than that does.
+    """
+    word_no = F.shiftright(id_column, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), or_zero(F.col(id_column).bitwiseAND(63)).cast("int"))
+    words = frame.groupBy(*by, word_no).agg(F.bit_or(bit).alias("word"), *aliased(totals))
+    return words.groupBy(*by).agg(F.sum(F.bit_count("word")).alias("distinct_ids"), *sums(totals))
+
+
 def repeated_keys(frame: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
     return frame.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")

@@ -22,6 +22,16 @@ LEVEL = "row_level"
 NO_COLUMNS = 0
 
 
+def with_total(by: Sequence[str]) -> Levels:
+    """The levels of a table that has one total row."""
+    return {"member": by, "total": []}
+
+
+def flag_total_row(table: DataFrame) -> DataFrame:
+    """Lead such a table by ``is_total`` instead of ``row_level``."""
+    return table.withColumn(LEVEL, F.col(LEVEL) == "total").withColumnRenamed(LEVEL, "is_total")
+
+
 def subtotals(
     frame: DataFrame,
     by: Sequence[str],

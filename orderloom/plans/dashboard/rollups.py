@@ -1,108 +1,112 @@
 """The shared measures at other grains: department, status, calendar role, store, order and customer."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
-from orderloom.functions.rules import IS_LATE
+from orderloom.functions.rules import is_late
 from orderloom.jobs import job
-from orderloom.operators.frames import stack, summarise
+from orderloom.operators.frames import aliased, stacked
+from orderloom.operators.subtotals import Levels
 from orderloom.schema.star import DIM_CUSTOMER, DIM_DATE, DIM_ORDER, FACT, Additivity
-from orderloom.semantic.evaluation import DATE_ROLES, evaluate
+from orderloom.semantic.context import DATE_ROLES, Filters
+from orderloom.semantic.evaluation import evaluate
 from orderloom.semantic.measures import MEASURES
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
+
+CUSTOMER_MEASURES = (
+    "order_lines",
+    "total_orders",
+    "total_sales",
+    "revenue_at_risk",
+    "unsettled_value",
+    "avg_order_value",
+    "late_rate",
+)
 
 
 @job
 def adhoc_measure_query(
     spark: SparkSession,
-    data_dir: str,
+    data: Input,
     measures: Sequence[str] = tuple(MEASURES),
     by: Sequence[str] = ("year", "market", "shipping_mode"),
-    filters: Mapping[str, object] | None = None,
+    filters: Filters | None = None,
     date_role: str = "order",
-    levels: Sequence[Sequence[str]] | None = None,
+    levels: Levels | None = None,
 ) -> DataFrame:
     """Evaluate any measures under any grouping, filters and date role; by default all 23."""
-    return evaluate(Warehouse(spark, data_dir), measures, by, filters, date_role, levels)
+    return evaluate(input_tables(spark, data), measures, by, filters, date_role, levels)
 
 
 @job
-def all_measures_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_measures_by_department_year(spark: SparkSession, data: Input) -> DataFrame:
     """Evaluate the 22 order-date measures together, per department and year."""
     measures = [name for name, one in MEASURES.items() if not any(part.date_role for part in one.totals)]
-    figures = evaluate(Warehouse(spark, data_dir), measures, ["department_name", "year"])
-    return figures.withColumn("year", figures["year"].cast("int"))
+    figures = evaluate(input_tables(spark, data), measures, ["department_name", "year"])
+    return figures.withColumn("year", F.col("year").cast("int"))
 
 
 @job
-def measures_by_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_delivery_status(spark: SparkSession, data: Input) -> DataFrame:
     """Evaluate the lateness measures by mode and delivery status, where their own filter wins.
 
     Every status row of a mode shows that mode's late lines and their sales, beside its own lines.
     """
     measures = ["order_lines", "total_sales", "late_deliveries", "revenue_at_risk"]
-    return evaluate(Warehouse(spark, data_dir), measures, ["shipping_mode", "delivery_status"])
+    return evaluate(input_tables(spark, data), measures, ["shipping_mode", "delivery_status"])
 
 
 @job
-def late_deliveries_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_deliveries_by_date_role(spark: SparkSession, data: Input) -> DataFrame:
     """Count all and late lines per month, once by order date and once by shipping date, in one pass."""
-    star = Warehouse(spark, data_dir)
-    day_pairs = summarise(star[FACT.name], list(DATE_ROLES.values()), lines="count(*)", late=f"count_if({IS_LATE})")
-    roles = [{"role": f"'{role}'", "date_key": key} for role, key in DATE_ROLES.items()]
-    days = stack(day_pairs, roles, "lines", "late").join(star[DIM_DATE.name], "date_key", "left")
-    counts = {
-        f"{count}_by_{role}_date": f"sum(if(role = '{role}', {count}, 0))"
+    star = input_tables(spark, data)
+    counts = {"lines": F.count("*"), "late": F.count_if(is_late())}
+    day_pairs = star[FACT.name].groupBy(*DATE_ROLES.values()).agg(*aliased(counts))
+    days = day_pairs.select(*counts, stacked({"role": role, "date_key": F.col(k)} for role, k in DATE_ROLES.items()))
+    per_role = {
+        f"{count}_by_{role}_date": F.sum(F.when(F.col("role") == role, F.col(count)).otherwise(0))
         for role in DATE_ROLES
-        for count in ("lines", "late")
+        for count in counts
     }
-    return summarise(days, ["int(year) AS year", "int(month) AS month"], **counts)
+    months = [F.col(part).cast("int").alias(part) for part in ("year", "month")]
+    return days.join(star[DIM_DATE.name], "date_key", "left").groupBy(*months).agg(*aliased(per_role))
 
 
 @job
-def store_origin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_origin_rollup(spark: SparkSession, data: Input) -> DataFrame:
     """Roll every numeric fact column up to the sending store: amounts summed, rates and days averaged."""
     summed = [f"sum_{field.name}" for field in FACT.fields if field.additivity is Additivity.ADDITIVE]
     averaged = [f"avg_{field.name}" for field in FACT.fields if field.additivity is Additivity.AVERAGE_ONLY]
     store = ["store_latitude", "store_longitude"]
-    return evaluate(Warehouse(spark, data_dir), ["order_lines", *summed, *averaged], store)
+    return evaluate(input_tables(spark, data), ["order_lines", *summed, *averaged], store)
 
 
 @job
-def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_rollup(spark: SparkSession, data: Input) -> DataFrame:
     """Roll the fact up to one row per order, with its value, profit and late lines."""
-    star = Warehouse(spark, data_dir)
+    star = input_tables(spark, data)
     figures = {
-        "order_lines": "count(*)",
-        "products": "count(DISTINCT product_card_id)",
-        "late_deliveries": f"count_if({IS_LATE})",
+        "order_lines": F.count("*"),
+        "products": F.count_distinct("product_card_id"),
+        "late_deliveries": F.count_if(is_late()),
         "order_value": total("sales"),
         "order_profit": total("order_item_profit"),
-        "revenue_at_risk": total(f"if({IS_LATE}, sales, NULL)"),
+        "revenue_at_risk": total(F.when(is_late(), F.col("sales"))),
     }
-    orders = summarise(star[FACT.name].where("order_id IS NOT NULL"), ["order_id"], **figures)
-    described = orders.join(star[DIM_ORDER.name], "order_id", "left")
-    return described.select("order_id", "market", "order_status", *figures)
+    orders = star[FACT.name].dropna(subset="order_id").groupBy("order_id").agg(*aliased(figures))
+    return orders.join(star[DIM_ORDER.name], "order_id", "left").select("order_id", "market", "order_status", *figures)
 
 
 @job
-def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rollup(spark: SparkSession, data: Input) -> DataFrame:
     """Roll the measures up to one row per customer, to see whose revenue is late or unsettled.
 
     The segment is joined last, when even the largest customer is a single row.
     """
-    star = Warehouse(spark, data_dir)
-    measures = [
-        "order_lines",
-        "total_orders",
-        "total_sales",
-        "revenue_at_risk",
-        "unsettled_value",
-        "avg_order_value",
-        "late_rate",
-    ]
-    customers = evaluate(star, measures, ["customer_id"]).where("customer_id IS NOT NULL")
+    star = input_tables(spark, data)
+    customers = evaluate(star, CUSTOMER_MEASURES, ["customer_id"]).where(F.isnotnull("customer_id"))
     described = customers.join(star[DIM_CUSTOMER.name], "customer_id", "left")
-    return described.select("customer_id", "customer_segment", *measures)
+    return described.select("customer_id", "customer_segment", *CUSTOMER_MEASURES)

@@ -1,23 +1,47 @@
 """The datasets behind the dashboard's cards, charts, map, matrix and slicers."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-
-from orderloom.functions.dates import month_label
-from orderloom.functions.labels import translated
-from orderloom.jobs import ConsistencyError, job
-from orderloom.operators.frames import concurrently, project, stack, union_all
-from orderloom.operators.subtotals import LEVEL
+from pyspark.sql import functions as F
+
+from orderloom.concurrency import concurrently
+from orderloom.errors import ConsistencyError
+from orderloom.functions.labels import row_label
+from orderloom.jobs import job
+from orderloom.operators.frames import union_all
+from orderloom.operators.subtotals import LEVEL, flag_total_row, with_total
 from orderloom.schema.star import DIM_CUSTOMER, DIM_DATE, FACT, Table
+from orderloom.semantic.context import Filters
 from orderloom.semantic.evaluation import evaluate
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Warehouse, input_tables, output_warehouse
 
 KPI_CARDS = ("on_time_rate", "total_sales", "total_profit", "net_margin", "revenue_at_risk", "loss_line_share")
 SLICERS = ("year", "market", "customer_segment", "shipping_mode", "category_name")
 
+# The counts and sums from which a dashboard can work out the KPI cards' rates itself.
+BASE_MEASURES = (
+    "order_lines",
+    "total_orders",
+    "late_deliveries",
+    "lines_at_loss",
+    "total_sales",
+    "total_profit",
+    "revenue_at_risk",
+)
+
+MATRIX_MEASURES = (
+    "order_lines",
+    "total_orders",
+    "total_sales",
+    "total_profit",
+    "net_margin",
+    "avg_order_value",
+    "late_rate",
+)
+
 DEFAULT_SELECTION = {
     "year": [2016, 2017],
     "market": ["Europe", "LATAM"],
@@ -28,19 +52,18 @@ DEFAULT_SELECTION = {
 
 
 class Visual(NamedTuple):
-    """The measures that a visual shows, the columns on its axis and the SQL for its axis label."""
+    """The measures that a visual shows, and the columns on its axis."""
 
     measures: Sequence[str]
     by: Sequence[str]
-    label: str
 
 
 VISUALS = {
-    "cards": Visual(KPI_CARDS, [], "'all'"),
-    "shipping_mode": Visual(["late_rate", "avg_promised_days", "avg_actual_days"], ["shipping_mode"], "shipping_mode"),
-    "month": Visual(["late_rate"], ["year", "month"], month_label("year", "month")),
-    "customer_segment": Visual(["revenue_at_risk"], ["customer_segment"], "customer_segment"),
-    "discount_band": Visual(["avg_profit_per_line"], ["discount_band"], "discount_band"),
+    "cards": Visual(KPI_CARDS, by=[]),
+    "shipping_mode": Visual(["late_rate", "avg_promised_days", "avg_actual_days"], by=["shipping_mode"]),
+    "month": Visual(["late_rate"], by=["year", "month"]),
+    "customer_segment": Visual(["revenue_at_risk"], by=["customer_segment"]),
+    "discount_band": Visual(["avg_profit_per_line"], by=["discount_band"]),
 }
 
 
@@ -62,66 +85,43 @@ def check_column_types(star: Warehouse, tables: Iterable[Table]) -> None:
 @job
 def refresh_dashboard(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Write one dataset for the KPI cards and one per chart, and show them all in long form."""
-    star = Warehouse(spark, data_dir)
+    star, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
     check_column_types(star, (FACT, DIM_CUSTOMER, DIM_DATE))
-    target = output_warehouse(spark, output)
 
     def refresh(name: str) -> DataFrame:
-        visual = VISUALS[name]
-        dataset = project(evaluate(star, visual.measures, visual.by), "*", label=visual.label)
-        values = [{"measure_name": f"'{measure}'", "measure_value": measure} for measure in visual.measures]
-        return stack(target.write(f"dashboard_{name}", dataset), values, f"'{name}' AS visual", "label")
+        measures, by = VISUALS[name]
+        dataset = evaluate(star, measures, by).withColumn("label", row_label(by))
+        stored = target.write(f"dashboard_{name}", dataset).withColumn("visual", F.lit(name))
+        return stored.unpivot(["visual", "label"], list(measures), "measure_name", "measure_value")
 
     return union_all(concurrently(spark, refresh, VISUALS))
 
 
 @job
-def sliced_kpi_cards(
-    spark: SparkSession, data_dir: str, selection: Mapping[str, object] = DEFAULT_SELECTION
-) -> DataFrame:
+def sliced_kpi_cards(spark: SparkSession, data: Input, selection: Filters = DEFAULT_SELECTION) -> DataFrame:
     """Evaluate the six KPI cards under a selection in the slicers."""
-    return evaluate(Warehouse(spark, data_dir), ["order_lines", *KPI_CARDS], filters=selection)
+    return evaluate(input_tables(spark, data), ["order_lines", *KPI_CARDS], filters=selection)
 
 
 @job
-def slicer_summary_table(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def slicer_summary_table(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Precompute the base measures, with exact order counts, for all 32 combinations of the slicers."""
-    measures = [
-        "order_lines",
-        "total_orders",
-        "late_deliveries",
-        "lines_at_loss",
-        "total_sales",
-        "total_profit",
-        "revenue_at_risk",
-    ]
-    subsets = [subset for size in range(len(SLICERS) + 1) for subset in combinations(SLICERS, size)]
-    cube = evaluate(Warehouse(spark, data_dir), measures, SLICERS, levels=subsets)
-    summary = cube.withColumnRenamed(LEVEL, "sliced_by").withColumn("year", cube["year"].cast("int"))
+    subsets = {",".join(subset): subset for size in range(len(SLICERS) + 1) for subset in combinations(SLICERS, size)}
+    cube = evaluate(input_tables(spark, data), BASE_MEASURES, SLICERS, levels=subsets)
+    summary = cube.withColumnRenamed(LEVEL, "sliced_by").withColumn("year", F.col("year").cast("int"))
     return output_warehouse(spark, output).write("slicer_summary", summary)
 
 
 @job
-def late_rate_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rate_by_geography(spark: SparkSession, data: Input) -> DataFrame:
     """Give the map its late rate per destination country, per market and overall."""
     levels = {"country": ["market", "order_country"], "market": ["market"], "total": []}
     measures = ["order_lines", "late_deliveries", "late_rate"]
-    rates = evaluate(Warehouse(spark, data_dir), measures, levels["country"], levels=list(levels.values()))
-    row_level = translated(LEVEL, {",".join(columns): name for name, columns in levels.items()})
-    return rates.selectExpr(f"{row_level} AS row_level", *levels["country"], *measures)
+    return evaluate(input_tables(spark, data), measures, levels["country"], levels=levels)
 
 
 @job
-def category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_matrix(spark: SparkSession, data: Input) -> DataFrame:
     """Give the category matrix, with a total row in which an order counts once."""
-    measures = [
-        "order_lines",
-        "total_orders",
-        "total_sales",
-        "total_profit",
-        "net_margin",
-        "avg_order_value",
-        "late_rate",
-    ]
-    matrix = evaluate(Warehouse(spark, data_dir), measures, ["category_name"], levels=[["category_name"], []])
-    return matrix.selectExpr(f"{LEVEL} = '' AS is_total", "category_name", *measures)
+    by = ["category_name"]
+    return flag_total_row(evaluate(input_tables(spark, data), MATRIX_MEASURES, by, levels=with_total(by)))

@@ -17,24 +17,23 @@ from orderloom.schema.export import (
     PROBED_COLUMNS,
     WAREHOUSE_NAMES,
 )
-from orderloom.schema.star import STAR, UNKNOWN_ZIPCODE
+from orderloom.schema.star import FIELDS, UNKNOWN_ZIPCODE
 from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_TYPES = {field.name: field.sql_type for table in STAR.values() for field in table.fields}
-
 
 def cleaned(export: DataFrame) -> DataFrame:
     """Drop personal, dead and duplicate columns, parse dates, add date keys and fill zip codes.
 
     No row is lost, and the columns to be dropped need not be there.
     """
+    zipcode = F.coalesce(F.col("customer_zipcode").try_cast("int"), F.lit(UNKNOWN_ZIPCODE))
     return (
         export.drop(*PERSONAL_COLUMNS, *DEAD_COLUMNS, *DUPLICATE_COLUMNS)
-        .withColumns({column: F.expr(export_timestamp(column)) for column in DATE_COLUMNS})
-        .withColumns({f"{column}_key": F.expr(date_key(column)) for column in DATE_COLUMNS})
-        .withColumn("customer_zipcode", F.expr(f"nvl(try_cast(customer_zipcode AS INT), {UNKNOWN_ZIPCODE})"))
+        .withColumns({column: export_timestamp(column) for column in DATE_COLUMNS})
+        .withColumns({f"{column}_key": date_key(column) for column in DATE_COLUMNS})
+        .withColumn("customer_zipcode", zipcode)
     )
 
 
@@ -45,13 +44,8 @@ def typed_lines(export: DataFrame) -> DataFrame:
     noise before any rate is compared with a band's edge. Numbers that do not fit become null.
     """
     lines = cleaned(export).withColumnsRenamed(WAREHOUSE_NAMES)
-    return lines.withColumns(
-        {
-            column: F.expr(f"try_cast({column} AS {WAREHOUSE_TYPES[column]})")
-            for column, export_type in lines.dtypes
-            if WAREHOUSE_TYPES.get(column, export_type) != export_type
-        }
-    )
+    retyped = [name for name, sql_type in lines.dtypes if name in FIELDS and FIELDS[name].sql_type != sql_type]
+    return lines.withColumns({name: F.col(name).try_cast(FIELDS[name].sql_type) for name in retyped})
 
 
 def proven_duplicates(export: DataFrame) -> list[str]:
@@ -72,7 +66,8 @@ def clean_export(spark: SparkSession, data_dir: str, output: Output = None) -> D
     export = Warehouse(spark, data_dir).read(ORDER_EXPORT)
     kept = cleaned(export).drop(*proven_duplicates(export))
     stored = output_warehouse(spark, output).write("cleaned_export", kept)
-    return stored.selectExpr(
+    dropped = {column: F.lit(None).cast("double") for column in PROBED_COLUMNS if column not in stored.columns}
+    return stored.withColumns(dropped).select(
         "export_row",
         "order_item_id",
         "order_date",
@@ -80,5 +75,5 @@ def clean_export(spark: SparkSession, data_dir: str, output: Output = None) -> D
         "order_date_key",
         "shipping_date_key",
         "customer_zipcode",
-        *(column if column in stored.columns else f"double(NULL) AS {column}" for column in PROBED_COLUMNS),
+        *PROBED_COLUMNS,
     )

@@ -3,18 +3,19 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.errors import expect_equal
 from orderloom.functions.numbers import equal_to_the_cent, mean, ratio, total
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import project, summarise
+from orderloom.jobs import job
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import star_table
 from orderloom.plans.quality.integrity import integrity_summary
 from orderloom.schema.export import EXPORT_FILES
 from orderloom.schema.star import FACT, STAR
-from orderloom.sources.export_files import RECORD_POSITION, csv_records, delivered_records, malformed, well_formed
+from orderloom.sources.export_files import csv_records, delivered_records, malformed, well_formed
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Warehouse, input_tables, output_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -25,31 +26,32 @@ def records_to_star(records: DataFrame, target: Warehouse) -> DataFrame:
     Also writes ``malformed_records``, the control figures ``etl_totals`` and ``etl_validation``. The
     files are parsed once, into a staged table that no longer holds personal data.
     """
-    probed = project(records, "*", repeats_sales=equal_to_the_cent("sales_per_customer", "sales"))
+    probed = records.withColumn("repeats_sales", equal_to_the_cent(F.col("sales_per_customer"), F.col("sales")))
     parsed = staged(typed_lines(probed))
-    lines = well_formed(parsed)
-    outputs = {name: star_table(lines, table, RECORD_POSITION) for name, table in STAR.items()}
-    outputs["malformed_records"] = malformed(parsed)
-    outputs["etl_totals"] = summarise(
-        lines,
-        well_formed_records="count(*)",
-        sales_per_customer_equals_sales=ratio("count_if(repeats_sales)", "count(*)"),
-        mean_late_flag=mean("late_delivery_risk"),
-        total_sales=total("sales"),
-        total_profit=total("order_item_profit"),
-    )
-    target.write_all(outputs)
+    lines = well_formed(parsed).withColumn("position", F.struct("file_id", "record_no"))
+    star = {name: star_table(lines, table, "position") for name, table in STAR.items()}
+    stored = target.write_all(star | {"malformed_records": malformed(parsed), "etl_totals": _control_totals(lines)})
 
-    totals = target.read("etl_totals", outputs["etl_totals"].schema).first()
+    totals = stored["etl_totals"].first()
     log.info("modelled the export: %s", totals.asDict())
-    expect_equal("fact rows", target[FACT.name].count(), totals.well_formed_records)
-    return target.write("etl_validation", integrity_summary(target))
+    expect_equal("fact rows", stored[FACT.name].count(), totals.well_formed_records)
+    return target.write("etl_validation", integrity_summary(stored))
+
+
+def _control_totals(lines: DataFrame) -> DataFrame:
+    return lines.agg(
+        F.count("*").alias("well_formed_records"),
+        ratio(F.count_if("repeats_sales"), F.count("*")).alias("sales_per_customer_equals_sales"),
+        mean("late_delivery_risk").alias("mean_late_flag"),
+        total("sales").alias("total_sales"),
+        total("order_item_profit").alias("total_profit"),
+    )
 
 
 @job
-def etl_files_to_star(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def etl_files_to_star(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Turn the delivered export files into the seven star tables, and validate keys and references."""
-    records = delivered_records(Warehouse(spark, data_dir)[EXPORT_FILES])
+    records = delivered_records(input_tables(spark, data)[EXPORT_FILES])
     return records_to_star(records, output_warehouse(spark, output))
 
 

@@ -1,80 +1,77 @@
 """Reading delivered export files, and auditing their headers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
 from orderloom.functions.dates import export_timestamp
-from orderloom.functions.labels import one_of
+from orderloom.functions.labels import translated
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise
 from orderloom.schema import export
-from orderloom.sources.export_files import delivered_headers, delivered_records, malformed
+from orderloom.sources.export_files import RECORD_PLACE, delivered_headers, delivered_records, malformed
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, input_tables, output_warehouse
 
-COLUMN_FATES = {
-    "personal": export.PERSONAL_COLUMNS,
-    "dead": export.DEAD_COLUMNS,
-    "duplicate": export.DUPLICATE_COLUMNS,
-    "probed": export.PROBED_COLUMNS,
-}
+MAIN_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "order_date",
+    "shipping_date",
+    "order_city",
+    "category_name",
+    "product_name",
+    "shipping_mode",
+    "days_for_shipping_real",
+    "order_item_quantity",
+    "sales",
+    "order_item_discount_rate",
+)
+
+# What cleaning does with the columns that it does not simply keep.
+COLUMN_FATES = (
+    dict.fromkeys(export.PERSONAL_COLUMNS, "personal")
+    | dict.fromkeys(export.DEAD_COLUMNS, "dead")
+    | dict.fromkeys(export.DUPLICATE_COLUMNS, "duplicate")
+    | dict.fromkeys(export.PROBED_COLUMNS, "probed")
+)
 
 
 @job
-def read_export_files(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def read_export_files(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Show the main columns of every delivered record, and set malformed records aside.
 
     A record is malformed if it leaves a quote open or has more or fewer fields than its header. It
     keeps its row, with null values, and its place is written to ``malformed_records``.
     """
-    records = delivered_records(Warehouse(spark, data_dir)[export.EXPORT_FILES])
-    shown = staged(
-        records.selectExpr(
-            "file_name",
-            "fault",
-            "file_id",
-            "record_no",
-            "fault IS NULL AS well_formed",
-            "order_item_id",
-            "order_id",
-            "customer_id",
-            *(f"{export_timestamp(column)} AS {column}" for column in export.DATE_COLUMNS),
-            "order_city",
-            "category_name",
-            "product_name",
-            "shipping_mode",
-            "days_for_shipping_real",
-            "order_item_quantity",
-            "sales",
-            "order_item_discount_rate",
-        )
-    )
-    output_warehouse(spark, output).write("malformed_records", malformed(shown))
-    return shown.drop("file_name", "fault")
+    records = delivered_records(input_tables(spark, data)[export.EXPORT_FILES])
+    dated = records.withColumns({column: export_timestamp(column) for column in export.DATE_COLUMNS})
+    parsed = staged(dated.select(*RECORD_PLACE, "fault", *MAIN_COLUMNS))
+    output_warehouse(spark, output).write("malformed_records", malformed(parsed))
+    return parsed.select("file_id", "record_no", F.isnull("fault").alias("well_formed"), *MAIN_COLUMNS)
 
 
 @job
-def export_header_audit(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def export_header_audit(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """List each raw header name with its column name, its fate in cleaning and its number of files.
 
     Files in which two headers get the same column name are written to ``header_collisions``, because
     only the first of the two is read.
     """
-    headers = staged(delivered_headers(Warehouse(spark, data_dir)[export.EXPORT_FILES]))
+    headers = staged(delivered_headers(input_tables(spark, data)[export.EXPORT_FILES]))
     output_warehouse(spark, output).write("header_collisions", header_collisions(headers))
 
-    layouts = summarise(headers, ["header"], files="count(*)")
-    names = project(layouts, "files", raw_header=f"explode(array_distinct({csv_text.header_names('header')}))")
-    counted = summarise(names, ["raw_header"], file_count="sum(files)")
-    fates = [f"WHEN {one_of('column_name', columns)} THEN '{fate}'" for fate, columns in COLUMN_FATES.items()]
-    return project(counted, "*", column_name=csv_text.column_name("raw_header")).selectExpr(
-        "raw_header", "column_name", f"CASE {' '.join(fates)} ELSE 'kept' END AS fate", "file_count"
-    )
+    layouts = headers.groupBy("header").agg(F.count("*").alias("files"))
+    names = layouts.select(F.explode(F.array_distinct(csv_text.header_names("header"))).alias("raw_header"), "files")
+    counted = names.groupBy("raw_header").agg(F.sum("files").alias("file_count"))
+    fate = F.coalesce(translated("column_name", COLUMN_FATES), F.lit("kept"))
+    named = counted.withColumn("column_name", csv_text.column_name("raw_header"))
+    return named.select("raw_header", "column_name", fate.alias("fate"), "file_count")
 
 
 def header_collisions(headers: DataFrame) -> DataFrame:
     """One row per file and column name that its header holds more than once."""
     layouts = headers.select("header").distinct()
-    names = project(layouts, "header", raw=f"explode({csv_text.header_names('header')})")
-    counted = summarise(names, ["header", f"{csv_text.column_name('raw')} AS column_name"], headers="count(*)")
-    return headers.join(counted.where("headers > 1"), "header").drop("header")
+    names = layouts.select("header", F.explode(csv_text.column_names("header")).alias("column_name"))
+    repeated = names.groupBy("header", "column_name").agg(F.count("*").alias("headers")).where("headers > 1")
+    return headers.join(repeated, "header").drop("header")

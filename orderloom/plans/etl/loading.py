@@ -4,12 +4,18 @@ Repeated keys and missing references are found on the key columns alone and stag
 rare, Spark measures those lists as small and broadcasts them, so the wide rows are never shuffled.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.concurrency import concurrently
+from orderloom.errors import expect_equal
 from orderloom.functions.labels import names_where
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import concurrently, constant_rows, project, summarise, sums, union_all
-from orderloom.operators.keys import repeated_keys, repeated_versions
+from orderloom.functions.numbers import cents, or_zero
+from orderloom.jobs import job
+from orderloom.operators.frames import aliased, constant_rows, union_all
+from orderloom.operators.keys import distinct_versions, repeated_keys
 from orderloom.plans.quality.integrity import missing_references
 from orderloom.schema.star import (
     DIM_CATEGORY,
@@ -24,84 +30,96 @@ from orderloom.schema.star import (
 )
 from orderloom.sources.folders import staged
 from orderloom.sources.handover import read_csv, write_csv
-from orderloom.sources.warehouse import Output, Tables, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 # Tables that can load side by side, because they refer only to tables of earlier steps.
 LOAD_STEPS = ((DIM_DATE, DIM_CATEGORY, DIM_DEPARTMENT, DIM_CUSTOMER), (DIM_PRODUCT, DIM_ORDER), (FACT,))
 
+# The reason against the extra copies of a row that is otherwise sound. One copy loads.
+REPEATED_ROW = "repeated_row"
+
+
+class Landed(NamedTuple):
+    """A table's rows as parsed from CSV, and the keys that repeat among them."""
+
+    table: Table
+    rows: DataFrame
+    repeated: DataFrame
+
+
+def land(handover: Warehouse, table: Table) -> Landed:
+    """Parse a table's CSV files once, for all later passes."""
+    rows = staged(read_csv(handover, table))
+    return Landed(table, rows, staged(repeated_keys(rows, table.key)))
+
+
+def rejected_rows(landed: Landed, loaded: Tables) -> DataFrame:
+    """Each distinct row that breaks a constraint, with its ``reason`` and its number of ``rejected_rows``."""
+    table, rows, repeated = landed
+    one = F.lit(1).cast("bigint")
+    single = rows.join(repeated, table.key, "left_anti").withColumns({"copies": one, "identical": one})
+    distinct = single.unionByName(distinct_versions(rows.join(repeated, table.key)))
 
-def distinct_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """Each distinct row once, with the number of ``identical`` rows and of ``copies`` of its key."""
-    repeated = staged(repeated_keys(rows, table.key))
-    single = project(rows.join(repeated, table.key, "left_anti"), "*", copies="1L", identical="1L")
-    return single.unionByName(repeated_versions(rows, table.key, repeated))
+    faults = {"null_key": F.isnull(table.key), "conflicting_key": F.col("identical") < F.col("copies")}
+    faults |= {f"null_{field.name}": F.isnull(field.name) for field in table.fields if field.required}
+    faults |= {f"too_long_{f.name}": F.length(f.name) > f.max_length for f in table.fields if f.max_length}
+    faults |= {f"unknown_{column}": F.col(f"unknown_{column}") for column in table.foreign_keys}
+    judged = _with_unknown_references(distinct, landed, loaded).withColumn("faults", names_where(faults))
 
+    sound = F.col("faults") == ""
+    return judged.select(
+        *table.columns,
+        F.when(sound, REPEATED_ROW).otherwise(F.col("faults")).alias("reason"),
+        (F.col("identical") - sound.cast("int")).alias("rejected_rows"),
+    ).where("rejected_rows > 0")
 
-def with_reasons(rows: DataFrame, table: Table, missing: DataFrame | None) -> DataFrame:
-    """Add the constraints that each distinct row breaks; ``reason`` is empty if it can load."""
-    faults = {"null_key": f"{table.key} IS NULL", "conflicting_key": "identical < copies"}
-    for field in table.fields:
-        if field.required:
-            faults[f"null_{field.name}"] = f"{field.name} IS NULL"
-        if field.max_length:
-            faults[f"too_long_{field.name}"] = f"length({field.name}) > {field.max_length}"
-    for column in table.foreign_keys:
-        fault = f"unknown_{column}"
-        unknown = project(missing.where(f"source_column = '{column}'"), **{column: "missing_key", fault: "true"})
-        rows = rows.join(unknown, column, "left")
-        faults[fault] = fault
-    return project(rows, *table.columns, "identical", reason=names_where(faults))
+
+def _with_unknown_references(rows: DataFrame, landed: Landed, loaded: Tables) -> DataFrame:
+    """Add ``unknown_<column>`` for each reference: true if it names a row that was not loaded."""
+    if not landed.table.foreign_keys:
+        return rows
+    missing = staged(missing_references(landed.rows, landed.table, loaded))
+    for column in landed.table.foreign_keys:
+        keys = missing.where(F.col("source_column") == column).select("missing_key", F.lit(True))
+        rows = rows.join(keys.toDF(column, f"unknown_{column}"), column, "left")
+    return rows
+
+
+def load_table(landed: Landed, target: Warehouse) -> DataFrame:
+    """Write a table and its ``rejected_<table>``, and return rows that add up to its line of the report."""
+    table, rows, _ = landed
+    rejected = target.write(f"rejected_{table.name}", rejected_rows(landed, target))
+    unobjected = rows.dropna(subset=table.key).join(rejected, table.key, "left_anti")
+    first_copies = rejected.where(F.col("reason") == REPEATED_ROW).select(*table.columns)
+    loaded = target.write(table.name, unobjected.unionByName(first_copies))
+
+    sales = {"sales_cents": cents("sales")} if table is FACT else {}
+    tallies = [
+        rows.select(F.lit(1).alias("source_rows")),
+        loaded.select(F.lit(1).alias("loaded_rows"), *aliased(sales)),
+        rejected.select("rejected_rows"),
+    ]
+    return union_all(tallies).withColumn("table_name", F.lit(table.name))
 
 
 def load_tables(handover: Warehouse, target: Warehouse) -> DataFrame:
     """Load the seven tables from CSV, dimensions first, and return the row counts.
 
     References are checked against what was loaded, so a rejected row takes the rows that refer to it
-    along. Rejected rows go to ``rejected_<table>``, each distinct row once, with its reason and the
-    number of rejected copies.
+    along. The job fails unless every source row was either loaded or rejected.
     """
     spark = target.spark
-
-    def land(table: Table) -> tuple[DataFrame, DataFrame]:
-        rows = staged(read_csv(handover, table))
-        return rows, distinct_rows(rows, table)
-
-    landed = dict(zip(STAR, concurrently(spark, land, STAR.values())))
-
-    def load(table: Table) -> DataFrame:
-        rows, distinct = landed[table.name]
-        missing = staged(missing_references(rows, table, target)) if table.foreign_keys else None
-        judged = with_reasons(distinct, table, missing)
-        rejected = project(
-            judged.where("reason != '' OR identical > 1"),
-            *table.columns,
-            rejected_rows="if(reason = '', identical - 1, identical)",
-            reason="if(reason = '', 'repeated_row', reason)",
-        )
-        accepted = judged.where("reason = ''").select(*table.columns)
-        stored = target.write_all({table.name: accepted, f"rejected_{table.name}": rejected})
-        return _tallies(table, rows, *stored.values())
-
-    tallies = union_all(tally for step in LOAD_STEPS for tally in concurrently(spark, load, step))
-    counts = sums(["source_rows", "loaded_rows", "rejected_rows"])
-    report = summarise(tallies, ["table_name"], **counts, loaded_sales="double(sum(sales))")
-    stored_report = target.write("load_report", report)
-    for row in stored_report.collect():
+    landed = dict(zip(STAR.values(), concurrently(spark, lambda table: land(handover, table), STAR.values())))
+    tallies = [constant_rows(spark, [{"table_name": name} for name in STAR])]
+    for step in LOAD_STEPS:
+        tallies += concurrently(spark, lambda table: load_table(landed[table], target), step)
+
+    counts = [or_zero(F.sum(count)).alias(count) for count in ("source_rows", "loaded_rows", "rejected_rows")]
+    totals = union_all(tallies).groupBy("table_name").agg(*counts, (F.sum("sales_cents") / 100).alias("loaded_sales"))
+    report = target.write("load_report", totals)
+    for row in report.collect():
         expect_equal(f"{row.table_name} rows accounted for", row.loaded_rows + row.rejected_rows, row.source_rows)
-    return stored_report
-
-
-def _tallies(table: Table, source: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows that add up to a table's line of the report. The first keeps an empty table listed."""
-    zero = {"table_name": f"'{table.name}'", "source_rows": "0L", "loaded_rows": "0L", "rejected_rows": "0L"}
-    return union_all(
-        [
-            constant_rows(source.sparkSession, [zero | {"sales": "NULL"}]),
-            project(source, **zero | {"source_rows": "1L"}, sales="NULL"),
-            project(loaded, **zero | {"loaded_rows": "1L"}, sales="sales" if table is FACT else "NULL"),
-            project(rejected, **zero | {"rejected_rows": "rejected_rows"}, sales="NULL"),
-        ]
-    )
+    return report
 
 
 def hand_over(star: Tables, handover: Warehouse) -> None:
@@ -110,11 +128,11 @@ def hand_over(star: Tables, handover: Warehouse) -> None:
 
 
 @job
-def load_warehouse(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Hand the star over as CSV files and load them into typed tables, rejecting rows that break a rule."""
     target = output_warehouse(spark, output)
     handover = Warehouse(spark, f"{target.root}/handover")
-    hand_over(Warehouse(spark, data_dir), handover)
+    hand_over(input_tables(spark, data), handover)
     return load_tables(handover, target)
 
 

@@ -1,15 +1,17 @@
 """Merging a new export into stored tables.
 
-The first merge copies a table from the data folder into the output, split into folders by key range.
-Later merges rewrite only the folders that hold a changed key, and these take effect together when the
+The first merge copies a table from the input into the output, split into folders by key range. Later
+merges rewrite only the folders that hold a changed key, and these take effect together when the
 write finishes. So a stopped merge changes nothing and can simply be run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import concurrently, project, summarise, union_all
+from orderloom.concurrency import concurrently
+from orderloom.errors import expect_equal
+from orderloom.jobs import job
+from orderloom.operators.frames import union_all
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import first_members
@@ -17,55 +19,59 @@ from orderloom.plans.quality.integrity import key_counts
 from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_ORDER, DIMENSIONS, FACT, Table
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.key_ranges import KEY_RANGE, in_touched_ranges, read_ranges, replace_ranges
+from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
-# Neighbouring keys share a folder. The ranges wrap around, so that sparse keys cannot make more folders.
-KEYS_PER_RANGE = 1 << 20
-MAX_FOLDERS = 4096
+# What a merge did with a row.
+ACTION = "merge_action"
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 # Orders change after they are stored, so they are merged instead of extended.
 EXTENDED_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension is not DIM_ORDER)
 
 
-def current_rows(table: Table, source: Warehouse, target: Warehouse) -> DataFrame:
+def current_rows(table: Table, source: Tables, target: Warehouse) -> DataFrame:
     """The table as earlier merges left it, or the source's table before the first merge."""
     return (target if table.name in target else source)[table.name]
 
 
-def upsert(table: Table, stored: DataFrame, changes: DataFrame, target: Warehouse) -> None:
-    """Write the table with each changed row in place of all stored rows of its key."""
-    key_range = F.expr(f"pmod({table.key} DIV {KEYS_PER_RANGE}, {MAX_FOLDERS})")
-    if target.is_partitioned(table.name):
-        touched = [row[0] for row in changes.select(key_range).distinct().collect()]
-        ranges = target.read_partitions(table.name, f"{table.ddl}, key_range bigint")
-        stored = ranges.where(F.col("key_range").isin(touched)).drop("key_range")
-    merged = stored.join(changes, table.key, "left_anti").unionByName(changes.select(*table.columns))
-    gathered = merged.withColumn("key_range", key_range).hint("rebalance", "key_range")
-    target.write_partitions(table.name, gathered, "key_range", keep_others=True)
+def upsert(table: Table, stored: DataFrame, changes: DataFrame, target: Warehouse) -> DataFrame:
+    """Write the table with its changes, and return it as written, with each row's ``merge_action``.
+
+    An updated row takes the place of all stored rows of its key. Only the updated keys are joined, and
+    they are staged to be measured: while they are few, the stored rows need no shuffle for the join.
+    """
+    rewritten = F.lit(True)
+    if target.is_partitioned_by(table.name, KEY_RANGE):
+        rewritten = in_touched_ranges(changes, table.key)
+        stored = read_ranges(target, table.name, table.ddl).where(rewritten)
+    updated_keys = staged(changes.where(F.col(ACTION) == UPDATED).select(table.key))
+    kept = stored.join(updated_keys, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias(ACTION))
+    replace_ranges(target, table.name, kept.unionByName(changes.select(*kept.columns)), table.key)
+
+    merged = read_ranges(target, table.name, f"{table.ddl}, {ACTION} string")
+    return merged.select(*table.columns, F.when(rewritten, F.col(ACTION)).otherwise(KEPT).alias(ACTION))
 
 
 def _latest_and_keyless(export: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     rows = typed_lines(export).select("export_row", *table.columns)
-    latest = latest_per_key(rows.where(f"{table.key} IS NOT NULL"), table.key, "export_row")
-    return latest, rows.where(f"{table.key} IS NULL")
+    return latest_per_key(rows.dropna(subset=table.key), [table.key], "export_row"), rows.where(F.isnull(table.key))
 
 
 def _merge(table: Table, stored: DataFrame, changes: DataFrame, keyless: DataFrame, target: Warehouse) -> DataFrame:
-    """Record the changes and the rows set aside, apply the changes, and label the merged rows."""
+    """Put the changes and the rows that are set aside on record, then apply the changes."""
     changes, _ = target.write_all({f"merged_into_{table.name}": changes, f"keyless_{table.name}": keyless}).values()
-    upsert(table, stored, changes, target)
-    merged = target[table.name].join(changes.select(table.key, "merge_action"), table.key, "left")
-    return merged.fillna({"merge_action": "kept"})
+    return upsert(table, stored, changes, target)
 
 
 @job
-def merge_export_into_fact(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def merge_export_into_fact(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Upsert the export into the fact: each line's latest row replaces all stored rows of its id."""
-    source, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
+    source, target = input_tables(spark, data), output_warehouse(spark, output)
     stored = current_rows(FACT, source, target)
     latest, keyless = _latest_and_keyless(source[ORDER_EXPORT], FACT)
-    known = project(stored.select(FACT.key).distinct(), "*", merge_action="'updated'")
-    changes = latest.join(known, FACT.key, "left").fillna({"merge_action": "inserted"})
+    known = stored.select(FACT.key).distinct().withColumn(ACTION, F.lit(UPDATED))
+    changes = latest.join(known, FACT.key, "left").fillna({ACTION: INSERTED})
     return _merge(FACT, stored, changes, keyless, target).select(
         "order_item_id",
         "order_id",
@@ -76,58 +82,57 @@ def merge_export_into_fact(spark: SparkSession, data_dir: str, output: Output =
         "days_shipping_real",
         "sales",
         "order_item_profit",
-        "merge_action",
+        ACTION,
     )
 
 
 @job
-def merge_export_into_orders(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def merge_export_into_orders(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Upsert each order's latest exported state, so that settlement reports see status changes.
 
     An order counts as updated only if one of its attributes differs from the stored row.
     """
-    source, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
+    source, target = input_tables(spark, data), output_warehouse(spark, output)
     stored = current_rows(DIM_ORDER, source, target)
     latest, keyless = _latest_and_keyless(source[ORDER_EXPORT], DIM_ORDER)
-    attributes = f"struct({', '.join(DIM_ORDER.attributes)})"
-    compared = latest.join(project(stored, "order_id", before=attributes), "order_id", "left")
-    changes = project(
-        compared.where(f"before IS DISTINCT FROM {attributes}"),
-        *latest.columns,
-        merge_action="if(before IS NULL, 'inserted', 'updated')",
+    attributes = F.struct(*DIM_ORDER.attributes)
+    compared = latest.join(stored.select("order_id", attributes.alias("before")), "order_id", "left")
+    changes = compared.where(~attributes.eqNullSafe(F.col("before"))).select(
+        *latest.columns, F.when(F.isnull("before"), INSERTED).otherwise(UPDATED).alias(ACTION)
     )
     return _merge(DIM_ORDER, stored, changes, keyless, target)
 
 
+def extend_dimension(table: Table, lines: DataFrame, stored: DataFrame, target: Warehouse) -> DataFrame:
+    """Add the members that only the lines name. Return the ``origin`` of every stored and exported member."""
+    exported = first_members(lines, table).dropna(subset=table.key)
+    members = staged(exported.join(stored.select(table.key, F.lit("known").alias("origin")), table.key, "left"))
+    added = members.where(F.isnull("origin")).select(*table.columns)
+    if table.grows:
+        upsert(table, stored, added.withColumn(ACTION, F.lit(INSERTED)), target)
+    else:
+        target.write(table.name, stored.unionByName(added))
+    origins = members.select("origin").fillna("added").union(stored.select(F.lit("stored")))
+    return origins.withColumn("table_name", F.lit(table.name))
+
+
 @job
-def add_new_dimension_members(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def add_new_dimension_members(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Add the export's new customers, products, categories, departments and days; change no known member."""
-    source, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
+    source, target = input_tables(spark, data), output_warehouse(spark, output)
     lines = typed_lines(source[ORDER_EXPORT])
 
     def extend(table: Table) -> DataFrame:
-        stored = current_rows(table, source, target)
-        exported = first_members(lines, table).where(f"{table.key} IS NOT NULL")
-        members = staged(exported.join(project(stored, table.key, known="true"), table.key, "left"))
-        added = members.where("known IS NULL").select(*table.columns)
-        if table.grows:
-            upsert(table, stored, added, target)
-        else:
-            target.write(table.name, stored.unionByName(added))
-        name = f"'{table.name}'"
-        return project(stored, table_name=name, origin="'stored'").unionByName(
-            project(members, table_name=name, origin="if(known, 'known', 'added')")
-        )
-
-    tallies = summarise(
-        union_all(concurrently(spark, extend, EXTENDED_DIMENSIONS)),
-        ["table_name"],
-        rows_before="count_if(origin = 'stored')",
-        known_keys="count_if(origin = 'known')",
-        added_rows="count_if(origin = 'added')",
+        return extend_dimension(table, lines, current_rows(table, source, target), target)
+
+    origins = union_all(concurrently(spark, extend, EXTENDED_DIMENSIONS))
+    tallies = origins.groupBy("table_name").agg(
+        F.count_if(F.col("origin") == "stored").alias("rows_before"),
+        F.count_if(F.col("origin") == "known").alias("known_keys"),
+        F.count_if(F.col("origin") == "added").alias("added_rows"),
     )
     counted = key_counts(target, EXTENDED_DIMENSIONS).join(tallies, "table_name", "left").fillna(0)
-    report = target.write("new_members_report", counted)
+    report = target.write("new_members_report", counted.withColumnRenamed("row_count", "rows_after"))
     for row in report.collect():
         expect_equal(f"repeated keys in {row.table_name}", row.duplicate_keys, 0)
-    return project(report, "table_name", "rows_before", "known_keys", "added_rows", rows_after="row_count")
+    return report.select("table_name", "rows_before", "known_keys", "added_rows", "rows_after")

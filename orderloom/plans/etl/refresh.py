@@ -8,14 +8,17 @@ tables are not touched before the quality gate has passed.
 import hashlib
 import logging
 from collections.abc import Callable
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.concurrency import concurrently
+from orderloom.errors import expect_equal
 from orderloom.functions.labels import names_where
+from orderloom.functions.numbers import or_zero
 from orderloom.functions.rules import VALUE_BOUNDS
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import concurrently, project, summarise
+from orderloom.jobs import job
+from orderloom.operators.frames import union_all
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import first_members
@@ -23,25 +26,20 @@ from orderloom.plans.quality.gate import gate_report, require_passed
 from orderloom.plans.reports.views import publish_views
 from orderloom.schema.export import DATE_COLUMNS, ID_COLUMNS, ORDER_EXPORT
 from orderloom.schema.star import DIMENSIONS, FACT, Table
-from orderloom.sources.folders import change_stamp, matching, touch
+from orderloom.sources.folders import change_stamp
 from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
 
 log = logging.getLogger(__name__)
 
-LINE_FAULTS = {
-    **{f"missing_{column}": f"{column} IS NULL" for column in ID_COLUMNS},
-    **{f"bad_{column}": f"{column} IS NULL" for column in DATE_COLUMNS},
-    **{bound.fault: bound.broken for bound in VALUE_BOUNDS},
-}
-
 
 def screened_lines(export: DataFrame) -> DataFrame:
     """Each line's latest row and all rows without a line id, with the ``reason`` against each, if any."""
     lines = typed_lines(export)
-    identified = lines.where("order_item_id IS NOT NULL")
-    latest = latest_per_key(identified, "order_item_id", "export_row", superseded_rows="count(*) - 1")
-    keyless = project(lines.where("order_item_id IS NULL"), "*", superseded_rows="0L")
-    return project(latest.unionByName(keyless), "*", reason=names_where(LINE_FAULTS))
+    latest = latest_per_key(lines.dropna(subset=FACT.key), [FACT.key], "export_row", superseded_rows=F.count("*") - 1)
+    faults = {f"missing_{column}": F.isnull(column) for column in ID_COLUMNS}
+    faults |= {f"bad_{column}": F.isnull(column) for column in DATE_COLUMNS}
+    faults |= {bound.fault: bound.is_broken() for bound in VALUE_BOUNDS}
+    return union_all([latest, lines.where(F.isnull(FACT.key))]).withColumn("reason", names_where(faults))
 
 
 class Refresh:
@@ -50,6 +48,7 @@ class Refresh:
     def __init__(self, export: DataFrame, target: Warehouse, run_id: str):
         self.export = export
         self.target = target
+        self.run_id = run_id
         self.work = Warehouse(target.spark, f"{target.root}/refresh_runs/{run_id}")
 
     def run(self) -> dict[str, str]:
@@ -75,11 +74,10 @@ class Refresh:
     def check(self, screened: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
         """Stop unless the quality gate passes and every export row is accounted for."""
         require_passed(self._once("gate_report", lambda: gate_report(star)))
-        outcomes = summarise(
-            screened,
-            loaded_rows="count_if(reason = '')",
-            superseded_rows="coalesce(sum(superseded_rows), 0)",
-            quarantined_rows="count_if(reason != '')",
+        outcomes = screened.agg(
+            F.count_if(F.col("reason") == "").alias("loaded_rows"),
+            or_zero(F.sum("superseded_rows")).alias("superseded_rows"),
+            F.count_if(F.col("reason") != "").alias("quarantined_rows"),
         )
         accounting = self._once("export_accounting", lambda: outcomes)
         expect_equal("export rows accounted for", sum(accounting.first()), self.export.count())
@@ -87,16 +85,8 @@ class Refresh:
 
     def load(self, tables: dict[str, DataFrame]) -> None:
         """Replace those tables of the warehouse whose current version is not from this run."""
-
-        def marker(name: str) -> str:
-            return f"{self.work.root}/loaded/{name}-{basename(self.target.folders(name)[0])}"
-
-        def load_table(name: str) -> None:
-            if not matching(self.work.spark, marker(name)):
-                self.target.write(name, tables[name])
-                touch(self.work.spark, marker(name))
-
-        concurrently(self.work.spark, load_table, tables)
+        outdated = {name: rows for name, rows in tables.items() if self.target.tag(name) != self.run_id}
+        self.target.write_all(outdated, tag=self.run_id)
 
     def publish(self) -> dict[str, str]:
         """Create or replace the reporting views."""
@@ -122,5 +112,5 @@ def refresh_end_to_end(
     if run_id is None:
         stamps = " ".join(change_stamp(spark, folder) for folder in source.folders(ORDER_EXPORT))
         run_id = hashlib.sha256(stamps.encode()).hexdigest()[:16]
-    views = Refresh(source[ORDER_EXPORT], output_warehouse(spark, output), run_id).run()
+    views = Refresh(source[ORDER_EXPORT], output_warehouse(spark, output), str(run_id)).run()
     return spark.table(views["v_monthly_delivery_trend"])

@@ -1,10 +1,11 @@
 """Cutting the fact and the dimensions from the flat export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import calendar_attributes
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import concurrently, project, summarise, union_all
+from orderloom.jobs import job
+from orderloom.operators.frames import union_all
 from orderloom.operators.keys import first_per_key
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.schema.export import DATE_COLUMNS, ORDER_EXPORT
@@ -18,25 +19,24 @@ from orderloom.schema.star import (
     FACT,
     Table,
 )
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, input_tables, output_warehouse
 
 LOOKUPS = (DIM_CATEGORY, DIM_DEPARTMENT)
 
 
 def calendar(lines: DataFrame) -> DataFrame:
     """The date dimension for the days on which lines were ordered or shipped. Gaps stay gaps."""
-    both_days = ", ".join(f"date({column})" for column in DATE_COLUMNS)
-    days = project(lines, seen=f"explode(array({both_days}))").where("seen IS NOT NULL").distinct()
-    attributes = calendar_attributes("seen")
-    return project(days, **{f.name: f"CAST({attributes[f.name]} AS {f.sql_type})" for f in DIM_DATE.fields})
+    both_days = F.array(*(F.to_date(column) for column in DATE_COLUMNS))
+    days = lines.select(F.explode(both_days).alias("seen")).dropna().distinct()
+    attributes = calendar_attributes(F.col("seen"))
+    return days.select(*(attributes[field.name].cast(field.sql_type).alias(field.name) for field in DIM_DATE.fields))
 
 
 def first_members(lines: DataFrame, dimension: Table, position: str = "export_row") -> DataFrame:
     """One row per key of a dimension, with the attributes of the first typed line that names it."""
     if dimension is DIM_DATE:
         return calendar(lines)
-    candidates = project(lines, *dimension.columns, position=position)
-    return first_per_key(candidates, dimension.key, "position").drop("position")
+    return first_per_key(lines.select(*dimension.columns, position), [dimension.key], position).drop(position)
 
 
 def star_table(lines: DataFrame, table: Table, position: str = "export_row") -> DataFrame:
@@ -52,55 +52,52 @@ def star_table(lines: DataFrame, table: Table, position: str = "export_row") ->
     return first_members(lines, table, position).orderBy(table.key)
 
 
-def _build(spark: SparkSession, data_dir: str, table: Table, output: Output) -> DataFrame:
-    lines = typed_lines(Warehouse(spark, data_dir)[ORDER_EXPORT])
+def _build(spark: SparkSession, data: Input, table: Table, output: Output) -> DataFrame:
+    lines = typed_lines(input_tables(spark, data)[ORDER_EXPORT])
     return output_warehouse(spark, output).write(table.name, star_table(lines, table))
 
 
 @job
-def build_lookup_dimensions(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def build_lookup_dimensions(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the category and department dimensions, and show which ids have more than one name."""
-    target = output_warehouse(spark, output)
-
-    def members(table: Table) -> DataFrame:
-        stored = _build(spark, data_dir, table, target).toDF("member_id", "member_name")
-        return stored.selectExpr(f"'{table.name}' AS table_name", "*")
-
-    pairs = union_all(concurrently(spark, members, LOOKUPS))
-    ids = summarise(pairs, ["table_name AS id_table", "member_id AS id"], key_is_unique="count(*) = 1")
-    same_id = (pairs.table_name == ids.id_table) & pairs.member_id.eqNullSafe(ids.id)
-    return pairs.join(ids, same_id).drop("id_table", "id")
+    lines = typed_lines(input_tables(spark, data)[ORDER_EXPORT])
+    stored = output_warehouse(spark, output).write_all({table.name: star_table(lines, table) for table in LOOKUPS})
+    members = union_all(
+        rows.select(F.lit(name), "*").toDF("table_name", "member_id", "member_name") for name, rows in stored.items()
+    )
+    # Within a struct, a null id equals itself.
+    keyed = members.withColumn("key", F.struct("table_name", "member_id"))
+    uniqueness = keyed.groupBy("key").agg((F.count("*") == 1).alias("key_is_unique"))
+    return keyed.join(uniqueness, "key").drop("key")
 
 
 @job
-def build_dim_customer(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def build_dim_customer(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the customer dimension, free of personal data, from each customer's first export row."""
-    return _build(spark, data_dir, DIM_CUSTOMER, output)
+    return _build(spark, data, DIM_CUSTOMER, output)
 
 
 @job
-def build_dim_product(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def build_dim_product(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the product dimension from each product's first export row."""
-    return _build(spark, data_dir, DIM_PRODUCT, output)
+    return _build(spark, data, DIM_PRODUCT, output)
 
 
 @job
-def build_dim_order(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def build_dim_order(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the order dimension from each order's first export row."""
-    return _build(spark, data_dir, DIM_ORDER, output)
+    return _build(spark, data, DIM_ORDER, output)
 
 
 @job
-def build_dim_date(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def build_dim_date(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the date dimension from the export's readable order and shipping dates."""
-    return _build(spark, data_dir, DIM_DATE, output)
+    return _build(spark, data, DIM_DATE, output)
 
 
 @job
-def build_fact_order_items(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def build_fact_order_items(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the fact with one row per export row, keeping ``export_row`` to trace each line back."""
-    export = Warehouse(spark, data_dir)[ORDER_EXPORT]
+    export = input_tables(spark, data)[ORDER_EXPORT]
     fact = typed_lines(export).select("export_row", *FACT.columns)
-    stored = output_warehouse(spark, output).write(FACT.name, fact)
-    expect_equal("fact rows", *concurrently(spark, DataFrame.count, [stored, export]))
-    return stored
+    return output_warehouse(spark, output).write(FACT.name, fact, expected_rows=export.count())

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import total
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import project, summarise
+from orderloom.errors import expect_equal
+from orderloom.functions.numbers import cents, from_cents
+from orderloom.jobs import job
+from orderloom.operators.keys import count_distinct_ids
 from orderloom.schema.star import DIM_DATE, FACT
-from orderloom.sources.warehouse import Output, Tables, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 FACT_BY_YEAR = "fact_by_year"
 
 
 def with_order_year(star: Tables) -> DataFrame:
     """The fact with each line's ``order_year``, null where the calendar lacks its day."""
-    years = project(star[DIM_DATE.name], order_date_key="date_key", order_year="int(year)")
-    return star[FACT.name].join(years, "order_date_key", "left").select(*FACT.columns, "order_year")
+    dated = star[FACT.name].join(star[DIM_DATE.name], F.col("order_date_key") == F.col("date_key"), "left")
+    return dated.select(*FACT.columns, F.col("year").cast("int").alias("order_year"))
 
 
 def reload_year(star: Tables, target: Warehouse, year: int | None) -> None:
@@ -30,19 +31,27 @@ def stored_years(target: Warehouse) -> DataFrame:
 
 
 @job
-def store_fact_by_year(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def store_fact_by_year(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Store the fact by order year, reload the latest year, and total what is stored for each."""
-    star, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
+    star, target = input_tables(spark, data), output_warehouse(spark, output)
     target.write_partitions(FACT_BY_YEAR, with_order_year(star), "order_year")
-    reload_year(star, target, summarise(stored_years(target), latest="max(order_year)").first().latest)
+    (latest_year,) = stored_years(target).agg(F.max("order_year")).first()
+    reload_year(star, target, latest_year)
 
     stored = stored_years(target)
     expect_equal("stored fact rows", stored.count(), star[FACT.name].count())
-    return summarise(
+    years = count_distinct_ids(
         stored,
         ["order_year"],
-        order_lines="count(*)",
-        line_ids="count(DISTINCT order_item_id)",
-        total_sales=total("sales"),
-        total_profit=total("order_item_profit"),
+        FACT.key,
+        order_lines=F.count("*"),
+        sales_cents=F.sum(cents("sales")),
+        profit_cents=F.sum(cents("order_item_profit")),
+    )
+    return years.select(
+        "order_year",
+        "order_lines",
+        F.col("distinct_ids").alias("line_ids"),
+        from_cents("sales_cents").alias("total_sales"),
+        from_cents("profit_cents").alias("total_profit"),
     )

@@ -1,18 +1,46 @@
 """The quality gate: eighteen checks that a star must pass before anyone reports on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.concurrency import concurrently
+from orderloom.errors import ConsistencyError
 from orderloom.functions.rules import VALUE_BOUNDS
-from orderloom.jobs import ConsistencyError, job
-from orderloom.operators.frames import concurrently, constant_rows, project, stack, summarise, union_all
+from orderloom.jobs import job
+from orderloom.operators.frames import aliased, constant_rows, stacked, sums, union_all
 from orderloom.plans.quality.integrity import key_counts, missing_references
 from orderloom.schema.export import PERSONAL_COLUMNS
 from orderloom.schema.star import FACT, STAR
 from orderloom.sources.warehouse import Tables, Warehouse
 
 
-def _finding(check_name: str, subject: str, violations: object) -> dict[str, str]:
-    return {"check_name": f"'{check_name}'", "subject": subject, "violations": f"bigint({violations})"}
+def _finding(check_name: str, subject: Column | str, violations: Column | int) -> dict[str, object]:
+    return {"check_name": check_name, "subject": subject, "violations": violations}
+
+
+def _repeated_keys(star: Tables) -> DataFrame:
+    finding = _finding("primary_key", F.col("table_name"), F.col("duplicate_keys"))
+    return key_counts(star, STAR.values()).select(*aliased(finding))
+
+
+def _broken_references(star: Tables) -> DataFrame:
+    fact = star[FACT.name]
+    finding = _finding("foreign_key", F.col("source_column"), F.col("row_count"))
+    even_if_sound = constant_rows(fact.sparkSession, [_finding("foreign_key", key, 0) for key in FACT.foreign_keys])
+    return missing_references(fact, FACT, star).select(*aliased(finding)).unionByName(even_if_sound)
+
+
+def _personal_data(star: Tables) -> DataFrame:
+    columns = sum(column in PERSONAL_COLUMNS for name in STAR for column in star[name].columns)
+    return constant_rows(star[FACT.name].sparkSession, [_finding("personal_data", "all_tables", columns)])
+
+
+def _broken_bounds(star: Tables) -> DataFrame:
+    findings = [
+        _finding("rate_bounds" if bound.ceiling else "negative_value", bound.column, F.count_if(bound.is_broken()))
+        for bound in VALUE_BOUNDS
+    ]
+    return star[FACT.name].select(stacked(findings))
 
 
 def gate_report(star: Tables) -> DataFrame:
@@ -20,20 +48,9 @@ def gate_report(star: Tables) -> DataFrame:
 
     Pass the tables with all their stored columns, or personal data among them goes unseen.
     """
-    fact = star[FACT.name]
-    keys = project(key_counts(star, STAR.values()), **_finding("primary_key", "table_name", "duplicate_keys"))
-    orphans = project(missing_references(fact, FACT, star), **_finding("foreign_key", "source_column", "row_count"))
-    bounds = [
-        _finding("rate_bounds" if bound.ceiling else "negative_value", f"'{bound.column}'", f"count_if({bound.broken})")
-        for bound in VALUE_BOUNDS
-    ]
-    personal = sum(column in PERSONAL_COLUMNS for name in STAR for column in star[name].columns)
-    always_listed = [
-        _finding("personal_data", "'all_tables'", personal),
-        *(_finding("foreign_key", f"'{column}'", 0) for column in FACT.foreign_keys),
-    ]
-    findings = union_all([keys, orphans, stack(fact, bounds), constant_rows(fact.sparkSession, always_listed)])
-    return summarise(findings, ["check_name", "subject"], violations="sum(violations)", passed="sum(violations) = 0")
+    findings = union_all(check(star) for check in (_repeated_keys, _broken_references, _personal_data, _broken_bounds))
+    report = findings.groupBy("check_name", "subject").agg(*sums(["violations"]))
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def require_passed(report: DataFrame) -> None:

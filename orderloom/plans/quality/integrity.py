@@ -6,33 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.labels import names_where, translated
-from orderloom.functions.numbers import total
+from orderloom.functions.numbers import or_zero, total
 from orderloom.jobs import job
-from orderloom.operators.frames import constant_rows, project, stack, summarise, union_all
-from orderloom.operators.keys import repeated_keys, repeated_versions, varies
+from orderloom.operators.frames import aliased, constant_rows, stacked, sums, union_all
+from orderloom.operators.keys import count_distinct_ids, distinct_versions, repeated_keys, varies
 from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Tables, Warehouse
+from orderloom.sources.warehouse import Input, Tables, input_tables
 
 
 def key_counts(star: Tables, tables: Iterable[Table]) -> DataFrame:
-    """Per table its ``row_count`` and ``duplicate_keys``: rows less distinct keys, null being one key."""
-    names = [table.name for table in tables]
-    keys = union_all(project(star[name], table_no=str(no), key=STAR[name].key) for no, name in enumerate(names))
-    per_key = summarise(keys, ["table_no", "key"], copies="count(*)").drop("key")
-    listed = constant_rows(keys.sparkSession, [{"table_no": str(no), "copies": "0L"} for no in range(len(names))])
-    counts = summarise(
-        per_key.unionByName(listed),
-        ["table_no"],
-        row_count="sum(copies)",
-        duplicate_keys="sum(greatest(copies - 1, 0))",
+    """Per ``table_name`` its ``row_count`` and ``duplicate_keys``: rows less distinct keys, null being one key."""
+    numbered = dict(enumerate(tables))
+    keys = union_all(star[t.name].select(F.lit(no), t.key).toDF("table_no", "key") for no, t in numbered.items())
+    counted = count_distinct_ids(keys, ["table_no"], "key", row_count=F.count("*"))
+    even_if_empty = [{"table_no": no, "distinct_ids": 0, "row_count": 0} for no in numbered]
+    listed = counted.unionByName(constant_rows(keys.sparkSession, even_if_empty))
+    return (
+        listed.groupBy(translated("table_no", {no: table.name for no, table in numbered.items()}).alias("table_name"))
+        .agg(*sums(["row_count"]), F.sum(F.col("row_count") - F.col("distinct_ids")).alias("duplicate_keys"))
     )
-    table_name = translated("table_no", dict(enumerate(names)))
-    return counts.selectExpr(f"{table_name} AS table_name", "row_count", "duplicate_keys")
 
 
 def missing_references(
-    rows: DataFrame, table: Table, star: Tables, null_is_a_key: bool = False, **aggregates: str
+    rows: DataFrame, table: Table, star: Tables, null_is_a_key: bool = False, **aggregates: Column
 ) -> DataFrame:
     """Per ``source_column`` and ``missing_key``, the ``row_count`` and aggregates of the rows that have it.
 
@@ -40,82 +37,74 @@ def missing_references(
     growing dimension, rows are reduced to one per value before the join, which also flattens a hot
     key. The small dimensions are all probed in one pass, and only faulty rows are aggregated.
     """
-    aggregates = {"row_count": "count(*)", **aggregates}
+    figures = aliased({"row_count": F.count("*"), **aggregates})
 
-    def members(dimension: Table) -> DataFrame:
-        return project(star[dimension.name], member=dimension.key)
+    def members(column: str) -> DataFrame:
+        dimension = table.foreign_keys[column]
+        return star[dimension.name].select(F.col(dimension.key).alias("member"))
 
     def is_member(value: Column) -> Column:
         return value.eqNullSafe(F.col("member")) if null_is_a_key else value == F.col("member")
 
-    def reduced_first(column: str, dimension: Table) -> DataFrame:
-        values = summarise(rows, [f"{column} AS missing_key"], **aggregates)
-        missing = values.join(members(dimension), is_member(F.col("missing_key")), "left_anti")
-        return project(missing, "*", source_column=f"'{column}'")
+    def reduced_first(column: str) -> DataFrame:
+        values = rows.groupBy(F.col(column).alias("missing_key")).agg(*figures)
+        missing = values.join(members(column), is_member(F.col("missing_key")), "left_anti")
+        return missing.withColumn("source_column", F.lit(column))
+
+    def probed_together(columns: list[str]) -> DataFrame:
+        lacks = {f"lacks_{c}": ~members(c).where(is_member(F.col(f"source.{c}").outer())).exists() for c in columns}
+        faulty = rows.alias("source").withColumns(lacks).where(" OR ".join(lacks))
+        probes = [{"source_column": c, "missing_key": F.col(c), "lacks": F.col(f"lacks_{c}")} for c in columns]
+        return faulty.select("*", stacked(probes)).where("lacks").groupBy("source_column", "missing_key").agg(*figures)
 
-    small = {column: dimension for column, dimension in table.foreign_keys.items() if not dimension.grows}
-    lacks = {
-        f"lacks_{column}": ~members(dimension).where(is_member(F.col(f"source.{column}").outer())).exists()
-        for column, dimension in small.items()
-    }
-    faulty = rows.alias("source").withColumns(lacks).where(" OR ".join(lacks))
-    probes = [{"source_column": f"'{column}'", "missing_key": column, "lacks": f"lacks_{column}"} for column in small]
-    faults = stack(faulty, probes, *rows.columns).where("lacks")
-    growing = [reduced_first(column, dimension) for column, dimension in table.foreign_keys.items() if dimension.grows]
-    return union_all([summarise(faults, ["source_column", "missing_key"], **aggregates), *growing])
+    growing = [column for column, dimension in table.foreign_keys.items() if dimension.grows]
+    small = [column for column in table.foreign_keys if column not in growing]
+    return union_all([probed_together(small), *map(reduced_first, growing)])
 
 
 def integrity_summary(star: Tables) -> DataFrame:
     """Per table its size, its repeated keys, and how many of the fact's references it lacks."""
-    targets = {column: dimension.name for column, dimension in FACT.foreign_keys.items()}
-    orphans = summarise(
-        missing_references(star[FACT.name], FACT, star, null_is_a_key=True),
-        [f"{translated('source_column', targets)} AS table_name"],
-        orphans="sum(row_count)",
-    )
-    column_count = translated("table_name", {name: len(star[name].columns) for name in STAR})
-    return (
-        key_counts(star, STAR.values())
-        .join(orphans, "table_name", "left")
-        .selectExpr(
-            "table_name",
-            "row_count",
-            f"{column_count} AS column_count",
-            "duplicate_keys",
-            f"if(table_name = '{FACT.name}', NULL, coalesce(orphans, 0)) AS orphan_references",
-        )
+    referred_table = translated("source_column", {column: table.name for column, table in FACT.foreign_keys.items()})
+    missing = missing_references(star[FACT.name], FACT, star, null_is_a_key=True)
+    orphans = missing.groupBy(referred_table.alias("table_name")).agg(F.sum("row_count").alias("orphans"))
+    counts = key_counts(star, STAR.values()).join(orphans, "table_name", "left")
+    return counts.select(
+        "table_name",
+        "row_count",
+        translated("table_name", {name: len(star[name].columns) for name in STAR}).alias("column_count"),
+        "duplicate_keys",
+        F.when(F.col("table_name") != FACT.name, or_zero("orphans")).alias("orphan_references"),
     )
 
 
 @job
-def star_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_inventory(spark: SparkSession, data: Input) -> DataFrame:
     """Count each star table's rows, columns and repeated keys, and the fact's references that it lacks."""
-    return integrity_summary(Warehouse(spark, data_dir))
+    return integrity_summary(input_tables(spark, data))
 
 
 @job
-def duplicate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_line_keys(spark: SparkSession, data: Input) -> DataFrame:
     """List repeated line ids, and tell plain repeats from versions that differ.
 
     The repeated ids are found on the key alone, so only their rows are compared in full.
     """
-    fact = Warehouse(spark, data_dir)[FACT.name]
-    return summarise(
-        repeated_versions(fact, FACT.key, staged(repeated_keys(fact, FACT.key))),
-        [FACT.key, "copies"],
-        versions="count(*)",
-        differing_columns=names_where({column: varies(column) for column in FACT.attributes}),
+    fact = input_tables(spark, data)[FACT.name]
+    versions = distinct_versions(fact.join(staged(repeated_keys(fact, FACT.key)), FACT.key))
+    return versions.groupBy(FACT.key, "copies").agg(
+        F.count("*").alias("versions"),
+        names_where({column: varies(column) for column in FACT.attributes}).alias("differing_columns"),
     )
 
 
 @job
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data: Input) -> DataFrame:
     """List the values that break a declared reference, with the rows and sales that carry them."""
-    star = Warehouse(spark, data_dir)
+    star = input_tables(spark, data)
 
     def orphans(table: Table) -> DataFrame:
-        sales = total("sales") if table is FACT else "double(NULL)"
-        missing = missing_references(star[table.name], table, star, affected_sales=sales)
-        return missing.selectExpr(f"'{table.name}' AS source_table", "*")
+        sales = {"affected_sales": total("sales")} if table is FACT else {}
+        missing = missing_references(star[table.name], table, star, **sales)
+        return missing.select(F.lit(table.name).alias("source_table"), "*")
 
     return union_all(orphans(table) for table in STAR.values() if table.foreign_keys)

@@ -1,15 +1,16 @@
 """Profiles of the flat export that back the modelling decisions: what to drop, and at which grain."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import equal_to_the_cent, ratio
+from orderloom.functions.numbers import equal_to_the_cent, or_zero, ratio
 from orderloom.functions.sketches import distinct_estimate
 from orderloom.jobs import job
-from orderloom.operators.frames import project, stack, summarise, union_all
+from orderloom.operators.frames import aliased, stacked, union_all
 from orderloom.schema.export import DUPLICATE_COLUMNS, DUPLICATE_SHARE, EXPORT_COLUMNS, ORDER_EXPORT, PROBED_COLUMNS
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
 
 # Per id column, the columns whose names or use suggest that they belong to that entity.
 GRAIN_CANDIDATES = {
@@ -27,81 +28,75 @@ GRAIN_CANDIDATES = {
 }
 
 
-def _without_nan(column: str) -> str:
-    return f"nanvl({column}, NULL)" if EXPORT_COLUMNS[column] == "double" else column
+def _without_nan(column: str) -> Column:
+    return F.nanvl(column, F.lit(None)) if EXPORT_COLUMNS[column] == "double" else F.col(column)
 
 
 @job
-def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_null_profile(spark: SparkSession, data: Input) -> DataFrame:
     """Measure how empty each export column is. Null, NaN and empty text count as missing."""
 
-    def filled(column: str) -> str:
-        return f"nullif({column}, '')" if EXPORT_COLUMNS[column] == "string" else _without_nan(column)
+    def filled_rows(column: str) -> Column:
+        return F.count_if(F.col(column) != "") if EXPORT_COLUMNS[column] == "string" else F.count(_without_nan(column))
 
-    counts = [{"column_name": f"'{column}'", "filled_rows": f"count({filled(column)})"} for column in EXPORT_COLUMNS]
-    return stack(Warehouse(spark, data_dir)[ORDER_EXPORT], counts, "count(*) AS all_rows").selectExpr(
+    counts = [{"column_name": column, "filled_rows": filled_rows(column)} for column in EXPORT_COLUMNS]
+    profile = input_tables(spark, data)[ORDER_EXPORT].select(F.count("*").alias("all_rows"), stacked(counts))
+    missing_rows = F.col("all_rows") - F.col("filled_rows")
+    return profile.select(
         "column_name",
-        "all_rows - filled_rows AS missing_rows",
+        missing_rows.alias("missing_rows"),
         "filled_rows",
-        f"{ratio('all_rows - filled_rows', 'all_rows')} AS missing_share",
-        "filled_rows = 0 AS all_missing",
+        ratio(missing_rows, "all_rows").alias("missing_share"),
+        (F.col("filled_rows") == 0).alias("all_missing"),
     )
 
 
 def duplicate_shares(export: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     """For pairs of export columns, how often the two agree: ids exactly, amounts to the cent."""
 
-    def equal(column: str, other: str) -> str:
-        return equal_to_the_cent(column, other) if EXPORT_COLUMNS[column] == "double" else f"{column} = {other}"
-
-    probes = [
-        {
-            "column_name": f"'{column}'",
-            "compared_with": f"'{other}'",
-            "equal_rows": f"count_if({equal(column, other)})",
-            "equal_share": ratio(f"count_if({equal(column, other)})", "count(*)"),
-        }
-        for column, other in pairs.items()
-    ]
-    return project(stack(export, probes), "*", is_duplicate=f"coalesce(equal_share > {DUPLICATE_SHARE}, false)")
+    def probe(column: str, other: str) -> dict[str, object]:
+        left, right = F.col(column), F.col(other)
+        equal_rows = F.count_if(equal_to_the_cent(left, right) if EXPORT_COLUMNS[column] == "double" else left == right)
+        share = ratio(equal_rows, F.count("*"))
+        return {"column_name": column, "compared_with": other, "equal_rows": equal_rows, "equal_share": share}
+
+    shares = export.select(stacked(probe(column, other) for column, other in pairs.items()))
+    return shares.withColumn("is_duplicate", or_zero("equal_share") > DUPLICATE_SHARE)
 
 
 @job
-def duplicate_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_column_probe(spark: SparkSession, data: Input) -> DataFrame:
     """Test which export columns only repeat another column and can be dropped."""
-    return duplicate_shares(Warehouse(spark, data_dir)[ORDER_EXPORT], DUPLICATE_COLUMNS | PROBED_COLUMNS)
+    return duplicate_shares(input_tables(spark, data)[ORDER_EXPORT], DUPLICATE_COLUMNS | PROBED_COLUMNS)
 
 
-@job
-def grain_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether columns vary within an order, customer or product, ignoring null and NaN.
+def variation_within(export: DataFrame, grain: str, columns: Sequence[str]) -> DataFrame:
+    """For each column, in how many entities of a grain it varies, ignoring null and NaN.
 
     A column varies exactly if its minimum and maximum differ, which needs no distinct count.
     """
-    export = Warehouse(spark, data_dir)[ORDER_EXPORT]
+    varying = {column: F.min(_without_nan(column)) != F.max(_without_nan(column)) for column in columns}
+    entities = export.dropna(subset=grain).groupBy(grain).agg(*aliased(varying))
+    counts = [
+        {"grain": grain, "column_name": column, "entities": F.count("*"), "varying_entities": F.count_if(column)}
+        for column in columns
+    ]
+    return entities.select(stacked(counts))
 
-    def probe(grain: str, columns: tuple[str, ...]) -> DataFrame:
-        varying = {column: f"min({_without_nan(column)}) != max({_without_nan(column)})" for column in columns}
-        entities = summarise(export.where(f"{grain} IS NOT NULL"), [grain], **varying)
-        counts = [
-            {"column_name": f"'{column}'", "entities": "count(*)", "varying_entities": f"count_if({column})"}
-            for column in columns
-        ]
-        return stack(entities, counts, f"'{grain}' AS grain")
 
-    probes = union_all(probe(grain, columns) for grain, columns in GRAIN_CANDIDATES.items())
-    return project(probes, "*", is_constant="varying_entities = 0")
+@job
+def grain_probe(spark: SparkSession, data: Input) -> DataFrame:
+    """Test whether columns vary within an order, customer or product, to tell measures from attributes."""
+    export = input_tables(spark, data)[ORDER_EXPORT]
+    probes = union_all(variation_within(export, grain, columns) for grain, columns in GRAIN_CANDIDATES.items())
+    return probes.withColumn("is_constant", F.col("varying_entities") == 0)
 
 
 @job
-def approx_export_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_export_cardinalities(spark: SparkSession, data: Input) -> DataFrame:
     """Estimate the distinct values of every export column in one pass, to spot keys and constants."""
     estimates = [
-        {
-            "column_name": f"'{column}'",
-            "non_null_rows": f"count({column})",
-            "approx_distinct": distinct_estimate(column),
-        }
+        {"column_name": column, "non_null_rows": F.count(column), "approx_distinct": distinct_estimate(column)}
         for column in EXPORT_COLUMNS
     ]
-    return stack(Warehouse(spark, data_dir)[ORDER_EXPORT], estimates)
+    return input_tables(spark, data)[ORDER_EXPORT].select(stacked(estimates))

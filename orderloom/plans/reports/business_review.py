@@ -3,110 +3,110 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_label
-from orderloom.functions.numbers import percent_of_rows, rounded_mean, rounded_percent, rounded_sum
-from orderloom.functions.rules import IS_LATE, IS_LOSS, IS_OVER_PROMISE
+from orderloom.concurrency import concurrently
+from orderloom.functions.labels import row_label
+from orderloom.functions.numbers import cents
+from orderloom.functions.rounding import percent_of_rows, rounded_mean, rounded_percent, whole_units
+from orderloom.functions.rules import IS_LATE_SQL, is_late, is_loss, is_over_promise
 from orderloom.jobs import Job, job
-from orderloom.operators.frames import concurrently, project, stack, summarise, union_all
-from orderloom.plans.reports.orders import LINE_TOTALS, month_before, monthly_totals
+from orderloom.operators.frames import aliased, sums, union_all
+from orderloom.plans.reports.orders import line_totals, month_before, monthly_totals
 from orderloom.plans.reports.views import view_discount_impact
 from orderloom.schema.star import DIM_CUSTOMER, FACT
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, input_tables, output_warehouse
 
 
 @job
-def delivery_signals_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_signals_overall(spark: SparkSession, data: Input) -> DataFrame:
     """Measure overall lateness three ways, so that no single column has to be trusted."""
-    return summarise(
-        Warehouse(spark, data_dir)[FACT.name],
-        risk_flag_pct=rounded_percent("sum(late_delivery_risk)", "count(late_delivery_risk)"),
-        status_late_pct=percent_of_rows(IS_LATE),
-        actual_over_promise_pct=percent_of_rows(IS_OVER_PROMISE),
+    lines = input_tables(spark, data)[FACT.name].withColumn("over_promise", is_over_promise())
+    return lines.agg(
+        F.expr(rounded_percent("sum(late_delivery_risk)", "count(late_delivery_risk)")).alias("risk_flag_pct"),
+        F.expr(percent_of_rows(IS_LATE_SQL)).alias("status_late_pct"),
+        F.expr(percent_of_rows("over_promise")).alias("actual_over_promise_pct"),
     )
 
 
 @job
-def lateness_by_shipping_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_by_shipping_mode(spark: SparkSession, data: Input) -> DataFrame:
     """Rank shipping modes by late rate, beside the days they promise and the days they take."""
-    modes = summarise(
-        Warehouse(spark, data_dir)[FACT.name],
-        ["shipping_mode"],
-        lines="count(*)",
-        promised_days=rounded_mean("days_shipping_scheduled", 1),
-        actual_days=rounded_mean("days_shipping_real", 1),
-        late_pct=percent_of_rows(IS_LATE),
+    lines = input_tables(spark, data)[FACT.name]
+    modes = lines.groupBy("shipping_mode").agg(
+        F.count("*").alias("lines"),
+        F.expr(rounded_mean("days_shipping_scheduled", 1)).alias("promised_days"),
+        F.expr(rounded_mean("days_shipping_real", 1)).alias("actual_days"),
+        F.expr(percent_of_rows(IS_LATE_SQL)).alias("late_pct"),
     )
     return modes.orderBy(F.desc("late_pct"))
 
 
 @job
-def monthly_late_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_late_rate_change(spark: SparkSession, data: Input) -> DataFrame:
     """Show each order month's late rate, the previous month's and the change in points.
 
-    The change is taken between the exact rates, over their common denominator, and rounded last.
+    The change is taken between the exact rates, over their common denominator, and rounded last. That
+    denominator is the product of two line counts, which may not fit a bigint.
     """
-    months = project(
-        monthly_totals(Warehouse(spark, data_dir)),
-        "*",
-        prev_lines=f"CAST({month_before('lines')} AS DECIMAL(17, 0))",
-        prev_late=f"CAST({month_before('late_lines')} AS DECIMAL(17, 0))",
-    )
-    return project(
-        months,
+    previous = {f"prev_{count}": month_before(count).cast("decimal(17,0)") for count in ("lines", "late_lines")}
+    months = monthly_totals(input_tables(spark, data)).withColumns(previous)
+    change = rounded_percent("late_lines * prev_lines - prev_late_lines * lines", "lines * prev_lines")
+    return months.select(
         "year",
         "month",
-        late_pct=rounded_percent("late_lines", "lines"),
-        prev_month_late_pct=rounded_percent("prev_late", "prev_lines"),
-        change_pts=rounded_percent("late_lines * prev_lines - prev_late * lines", "lines * prev_lines"),
+        F.expr(rounded_percent("late_lines", "lines")).alias("late_pct"),
+        F.expr(rounded_percent("prev_late_lines", "prev_lines")).alias("prev_month_late_pct"),
+        F.expr(change).alias("change_pts"),
     ).orderBy("year", "month")
 
 
 @job
-def segment_late_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_late_exposure(spark: SparkSession, data: Input) -> DataFrame:
     """Show how much of each customer segment's revenue sits on late deliveries.
 
     Lines are reduced to customers before the join, so the largest customer joins as one row.
     """
-    star = Warehouse(spark, data_dir)
-    customers = summarise(star[FACT.name], ["customer_id"], **LINE_TOTALS, late_sales=f"sum(if({IS_LATE}, sales, 0))")
-    segments = summarise(
-        customers.join(star[DIM_CUSTOMER.name], "customer_id"),
-        ["customer_segment"],
-        total_sales=rounded_sum("sales"),
-        sales_on_late_orders=rounded_sum("late_sales"),
-        late_pct=rounded_percent("sum(late_lines)", "sum(lines)"),
-    )
-    return segments.orderBy(F.desc_nulls_first("total_sales"))
+    star = input_tables(spark, data)
+    totals = line_totals() | {"late_cents": F.sum(F.when(is_late(), cents("sales")).otherwise(0))}
+    customers = star[FACT.name].groupBy("customer_id").agg(*aliased(totals))
+    segments = customers.join(star[DIM_CUSTOMER.name], "customer_id").groupBy("customer_segment").agg(*sums(totals))
+    return segments.select(
+        "customer_segment",
+        F.expr(whole_units("sales_cents")).alias("total_sales"),
+        F.expr(whole_units("late_cents")).alias("sales_on_late_orders"),
+        F.expr(rounded_percent("late_lines", "lines")).alias("late_pct"),
+    ).orderBy(F.desc_nulls_first("total_sales"))
 
 
 @job
-def profit_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_headline(spark: SparkSession, data: Input) -> DataFrame:
     """Give total sales, total profit, net margin and the share of lines that lose money."""
-    return summarise(
-        Warehouse(spark, data_dir)[FACT.name],
-        total_sales=rounded_sum("sales"),
-        total_profit=rounded_sum("order_item_profit"),
-        net_margin_pct=rounded_percent("sum(order_item_profit)", "sum(sales)"),
-        pct_lines_at_loss=percent_of_rows(IS_LOSS),
+    lines = input_tables(spark, data)[FACT.name]
+    return lines.agg(*aliased(line_totals()), F.count_if(is_loss()).alias("losing_lines")).select(
+        F.expr(whole_units("sales_cents")).alias("total_sales"),
+        F.expr(whole_units("profit_cents")).alias("total_profit"),
+        F.expr(rounded_percent("profit_cents", "sales_cents")).alias("net_margin_pct"),
+        F.expr(rounded_percent("losing_lines", "lines")).alias("pct_lines_at_loss"),
     )
 
 
 @job
-def loss_making_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_making_product_count(spark: SparkSession, data: Input) -> DataFrame:
     """Count the products that lose money overall, against all products sold."""
-    products = summarise(Warehouse(spark, data_dir)[FACT.name], ["product_card_id"], **LINE_TOTALS)
-    return summarise(products, loss_making_products="count_if(profit < 0)", total_products="count(*)")
+    products = input_tables(spark, data)[FACT.name].groupBy("product_card_id").agg(*aliased(line_totals()))
+    return products.agg(
+        F.count_if(F.col("profit_cents") < 0).alias("loss_making_products"), F.count("*").alias("total_products")
+    )
 
 
-# The reports of the review, with their key columns and the SQL that turns those into a label.
+# The reports of the review, with their key columns.
 REVIEW = {
-    delivery_signals_overall: ([], "'all'"),
-    lateness_by_shipping_mode: (["shipping_mode"], "shipping_mode"),
-    monthly_late_rate_change: (["year", "month"], month_label("year", "month")),
-    segment_late_exposure: (["customer_segment"], "customer_segment"),
-    profit_headline: ([], "'all'"),
-    loss_making_product_count: ([], "'all'"),
-    view_discount_impact: (["discount_band"], "discount_band"),
+    delivery_signals_overall: [],
+    lateness_by_shipping_mode: ["shipping_mode"],
+    monthly_late_rate_change: ["year", "month"],
+    segment_late_exposure: ["customer_segment"],
+    profit_headline: [],
+    loss_making_product_count: [],
+    view_discount_impact: ["discount_band"],
 }
 
 
@@ -116,10 +116,9 @@ def run_business_review(spark: SparkSession, data_dir: str, output: Output = Non
     target = output_warehouse(spark, output)
 
     def save(report: Job) -> DataFrame:
-        keys, label = REVIEW[report]
         saved = target.write(report.__name__, report(spark, data_dir))
-        metrics = [column for column in saved.columns if column not in keys]
-        values = [{"metric": f"'{metric}'", "metric_value": f"double({metric})"} for metric in metrics]
-        return stack(saved, values, f"'{report.__name__}' AS report", f"{label} AS label")
+        metrics = [column for column in saved.columns if column not in REVIEW[report]]
+        labelled = saved.withColumns({"report": F.lit(report.__name__), "label": row_label(REVIEW[report])})
+        return labelled.unpivot(["report", "label"], metrics, "metric", "metric_value")
 
     return union_all(concurrently(spark, save, REVIEW))

@@ -5,100 +5,109 @@ Every window here runs over counts per mode and day, never over lines.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.labels import translated
 from orderloom.functions.numbers import ratio
-from orderloom.functions.rules import GAP_DAYS, IS_CANCELED, IS_LATE, IS_OVER_PROMISE
+from orderloom.functions.rules import gap_days, is_canceled, is_late, is_over_promise
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise
-from orderloom.operators.subtotals import LEVEL, subtotals
-from orderloom.schema.star import DIM_DATE, FACT
-from orderloom.sources.warehouse import Warehouse
+from orderloom.operators.frames import aliased
+from orderloom.operators.subtotals import flag_total_row, subtotals, with_total
+from orderloom.plans.reports.orders import lines_by_order_day
+from orderloom.schema.star import FACT
+from orderloom.sources.warehouse import Input, input_tables
 
 PROPOSED_PROMISES = {"First Class": 2, "Second Class": 4}
-LINE_SHARE = "order_lines / sum(order_lines) OVER ()"
+
+
+def _line_share() -> Column:
+    return F.col("order_lines") / F.sum("order_lines").over(Window.partitionBy())
 
 
 @job
-def late_signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_signal_agreement(spark: SparkSession, data: Input) -> DataFrame:
     """Show where the risk flag, the delivery status and the day comparison disagree about lateness."""
-    signals = {"flag_late": "late_delivery_risk <=> 1", "status_late": IS_LATE, "days_late": IS_OVER_PROMISE}
-    lines = project(Warehouse(spark, data_dir)[FACT.name], "*", **signals)
-    combinations = summarise(lines, list(signals), order_lines="count(*)", canceled_lines=f"count_if({IS_CANCELED})")
-    return combinations.selectExpr(
+    lines = input_tables(spark, data)[FACT.name]
+    signals = {
+        "flag_late": F.col("late_delivery_risk").eqNullSafe(1),
+        "status_late": is_late(),
+        "days_late": is_over_promise(),
+    }
+    combinations = lines.groupBy(*aliased(signals)).agg(
+        F.count("*").alias("order_lines"), F.count_if(is_canceled()).alias("canceled_lines")
+    )
+    return combinations.select(
         *signals,
         "order_lines",
-        f"{LINE_SHARE} AS line_share",
+        _line_share().alias("line_share"),
         "canceled_lines",
-        "flag_late = status_late AND status_late = days_late AS signals_agree",
+        (F.least(*signals) == F.greatest(*signals)).alias("signals_agree"),
     )
 
 
 @job
-def delivery_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_gap_histogram(spark: SparkSession, data: Input) -> DataFrame:
     """Show by how many days lines miss or beat their promise."""
-    gaps = summarise(Warehouse(spark, data_dir)[FACT.name], [f"{GAP_DAYS} AS gap_days"], order_lines="count(*)")
-    return project(gaps, "*", line_share=LINE_SHARE)
+    lines = input_tables(spark, data)[FACT.name]
+    gaps = lines.groupBy(gap_days().alias("gap_days")).agg(F.count("*").alias("order_lines"))
+    return gaps.withColumn("line_share", _line_share())
 
 
 @job
 def promise_reset_what_if(
-    spark: SparkSession, data_dir: str, promises: Mapping[str, int] = PROPOSED_PROMISES
+    spark: SparkSession, data: Input, promises: Mapping[str, int] = PROPOSED_PROMISES
 ) -> DataFrame:
     """Recompute lateness as if some modes promised other days. Cancelled lines are never late."""
-    proposed = [F.when(F.col("shipping_mode") == mode, days) for mode, days in promises.items()]
-    new_promise = F.coalesce(*proposed, F.col("days_shipping_scheduled"))
+    new_promise = F.coalesce(translated("shipping_mode", promises), "days_shipping_scheduled")
+    lines = input_tables(spark, data)[FACT.name].withColumn("days_shipping_scheduled", new_promise)
     counts = {
-        "order_lines": "1L",
-        "late_now": f"bigint({IS_LATE})",
-        "late_after": f"bigint({IS_OVER_PROMISE} AND NOT {IS_CANCELED})",
+        "order_lines": F.lit(1),
+        "late_now": is_late().cast("int"),
+        "late_after": (is_over_promise() & ~is_canceled()).cast("int"),
     }
-    lines = Warehouse(spark, data_dir)[FACT.name].withColumn("days_shipping_scheduled", new_promise)
-    modes = subtotals(project(lines, "shipping_mode", **counts), ["shipping_mode"], [["shipping_mode"], []], counts)
-    return project(
-        modes,
-        f"{LEVEL} = '' AS is_total",
-        "shipping_mode",
-        *(f"coalesce({count}, 0) AS {count}" for count in counts),
-        late_rate_now=ratio("late_now", "order_lines"),
-        late_rate_after=ratio("late_after", "order_lines"),
+    by = ["shipping_mode"]
+    modes = subtotals(lines.withColumns(counts), by, with_total(by), list(counts)).fillna(0)
+    return flag_total_row(modes).withColumns(
+        {"late_rate_now": ratio("late_now", "order_lines"), "late_rate_after": ratio("late_after", "order_lines")}
     )
 
 
 @job
-def promise_attainment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def promise_attainment_curve(spark: SparkSession, data: Input) -> DataFrame:
     """Show per shipping mode what share of shipped lines each possible promise would have met."""
-    shipped = Warehouse(spark, data_dir)[FACT.name].where(f"days_shipping_real IS NOT NULL AND NOT {IS_CANCELED}")
-    days = summarise(shipped, ["shipping_mode", "int(days_shipping_real) AS promise_days"], order_lines="count(*)")
-    within = "sum(order_lines) OVER (PARTITION BY shipping_mode ORDER BY promise_days)"
-    all_lines = "sum(order_lines) OVER (PARTITION BY shipping_mode)"
-    return project(days, "*", lines_within=within, attained_share=f"{within} / {all_lines}")
+    shipped = input_tables(spark, data)[FACT.name].where(F.isnotnull("days_shipping_real") & ~is_canceled())
+    promise_days = F.col("days_shipping_real").cast("int").alias("promise_days")
+    days = shipped.groupBy("shipping_mode", promise_days).agg(F.count("*").alias("order_lines"))
+    mode = Window.partitionBy("shipping_mode")
+    within = F.sum("order_lines").over(mode.orderBy("promise_days"))
+    return days.withColumns({"lines_within": within, "attained_share": within / F.sum("order_lines").over(mode)})
 
 
 @job
-def shortest_reliable_promises(spark: SparkSession, data_dir: str, on_time_share: float = 0.9) -> DataFrame:
+def shortest_reliable_promises(spark: SparkSession, data: Input, on_time_share: float = 0.9) -> DataFrame:
     """Find per shipping mode the fewest days that could be promised and met for a given share of lines."""
-    return summarise(
-        promise_attainment_curve(spark, data_dir).where(F.col("attained_share") >= on_time_share),
-        ["shipping_mode"],
-        shipped_lines="max(lines_within)",
-        promise_days="min(promise_days)",
-        attained_share="min(attained_share)",
+    reliable = promise_attainment_curve(spark, data).where(F.col("attained_share") >= on_time_share)
+    return reliable.groupBy("shipping_mode").agg(
+        F.max("lines_within").alias("shipped_lines"),
+        F.min("promise_days").alias("promise_days"),
+        F.min("attained_share").alias("attained_share"),
     )
 
 
 @job
-def rolling_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_on_time_rate(spark: SparkSession, data: Input) -> DataFrame:
     """Track each shipping mode's on-time rate over the trailing 30 calendar days."""
-    star = Warehouse(spark, data_dir)
-    calendar = project(star[DIM_DATE.name], order_date_key="date_key", order_day="full_date")
-    days = summarise(
-        star[FACT.name].join(calendar, "order_date_key"),
-        ["shipping_mode", "order_day"],
-        order_lines="count(*)",
-        late_lines=f"count_if({IS_LATE})",
+    lines = lines_by_order_day(input_tables(spark, data))
+    days = lines.groupBy("shipping_mode", "order_day").agg(
+        F.count("*").alias("order_lines"), F.count_if(is_late()).alias("late_lines")
+    )
+    trailing = Window.partitionBy("shipping_mode").orderBy(F.unix_date("order_day")).rangeBetween(-29, 0)
+    rolled = days.select(
+        "shipping_mode",
+        "order_day",
+        "order_lines",
+        F.sum("order_lines").over(trailing).alias("lines_30d"),
+        F.sum("late_lines").over(trailing).alias("late_30d"),
     )
-    trailing = "OVER (PARTITION BY shipping_mode ORDER BY unix_date(order_day) RANGE 29 PRECEDING)"
-    rolled = project(days, "*", lines_30d=f"sum(order_lines) {trailing}", late_30d=f"sum(late_lines) {trailing}")
-    return project(rolled.drop("late_lines"), "*", on_time_rate_30d="1 - late_30d / lines_30d")
+    return rolled.withColumn("on_time_rate_30d", 1 - ratio("late_30d", "lines_30d"))

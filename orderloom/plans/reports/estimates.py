@@ -1,21 +1,19 @@
 """Estimates from sketches of a fixed size, for questions whose exact answer needs a large shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.rules import IS_LATE
-from orderloom.functions.sketches import distinct_sketch, merged_estimate
+from orderloom.functions.numbers import from_cents
+from orderloom.functions.rules import is_late
+from orderloom.functions.sketches import COUNT_ERROR, distinct_sketch, merged_estimate, most_frequent
 from orderloom.jobs import job
-from orderloom.operators.frames import project, stack, summarise
-from orderloom.plans.reports.orders import order_totals
-from orderloom.schema.star import DIM_DATE, FACT
-from orderloom.sources.warehouse import Output, Tables, Warehouse, output_warehouse
-
-PERIOD_LABELS = {
-    "day": "string(order_day)",
-    "month": "left(string(order_day), 7)",
-    "year": "left(string(order_day), 4)",
-    "total": "'all'",
-}
+from orderloom.operators.frames import stacked
+from orderloom.plans.reports.orders import lines_by_order_day, order_totals
+from orderloom.schema.star import FACT
+from orderloom.sources.warehouse import Input, Output, Tables, input_tables, output_warehouse
+
+# The date pattern of each level's period label.
+PERIOD_PATTERNS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy", "total": "'all'"}
 
 PERCENTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 # An estimated percentile's rank is off by at most one part in this many.
@@ -23,67 +21,60 @@ PERCENTILE_ACCURACY = 2000
 
 HOT_SPOT_COLUMNS = ("customer_id", "product_card_id")
 HOT_SPOT_SHARE = 0.01
-# With this many counters, a frequent-items sketch is off by less than COUNT_ERROR of all rows.
-TRACKED_IDS = 5000
-COUNT_ERROR = 0.001
 
 
 def daily_summaries(star: Tables) -> DataFrame:
     """Per order day its lines, and mergeable sketches of its orders and customers."""
-    calendar = project(star[DIM_DATE.name], order_date_key="date_key", order_day="full_date")
-    return summarise(
-        star[FACT.name].join(calendar, "order_date_key"),
-        ["order_day"],
-        order_lines="count(*)",
-        orders=distinct_sketch("order_id"),
-        customers=distinct_sketch("customer_id"),
+    lines = lines_by_order_day(star)
+    return lines.groupBy("order_day").agg(
+        F.count("*").alias("order_lines"),
+        distinct_sketch("order_id").alias("orders"),
+        distinct_sketch("customer_id").alias("customers"),
     )
 
 
 def period_estimates(summaries: DataFrame) -> DataFrame:
     """Lines and estimated distinct orders and customers per period, from the daily summaries alone."""
-    periods = [{"row_level": f"'{level}'", "period_label": label} for level, label in PERIOD_LABELS.items()]
-    return summarise(
-        stack(summaries, periods, *summaries.columns),
-        ["row_level", "period_label"],
-        order_lines="sum(order_lines)",
-        approx_orders=merged_estimate("orders"),
-        approx_customers=merged_estimate("customers"),
+    midnight = F.col("order_day").cast("timestamp_ntz")
+    periods = [
+        {"row_level": level, "period_label": F.date_format(midnight, pattern)}
+        for level, pattern in PERIOD_PATTERNS.items()
+    ]
+    in_each_period = summaries.select("*", stacked(periods))
+    return in_each_period.groupBy("row_level", "period_label").agg(
+        F.sum("order_lines").alias("order_lines"),
+        merged_estimate("orders").alias("approx_orders"),
+        merged_estimate("customers").alias("approx_customers"),
     )
 
 
 @job
-def approx_distinct_by_period(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def approx_distinct_by_period(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Store a summary per day, and estimate from it the orders and customers of each day, month and year."""
-    summaries = daily_summaries(Warehouse(spark, data_dir))
+    summaries = daily_summaries(input_tables(spark, data))
     return period_estimates(output_warehouse(spark, output).write("daily_summaries", summaries))
 
 
 @job
-def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_percentiles(spark: SparkSession, data: Input) -> DataFrame:
     """Estimate the spread of order values per market, beyond the average order value."""
-    fractions = ", ".join(map(str, PERCENTILES.values()))
-    markets = summarise(
-        order_totals(Warehouse(spark, data_dir)),
-        ["market"],
-        orders="count(*)",
-        estimates=f"percentile_approx(double(coalesce(sales, 0)), array({fractions}), {PERCENTILE_ACCURACY})",
+    orders = order_totals(input_tables(spark, data))
+    estimates = F.percentile_approx(from_cents("sales_cents"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    return orders.groupBy("market").agg(
+        F.count("*").alias("orders"), *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES))
     )
-    return project(markets, "market", "orders", **{name: f"estimates[{i}]" for i, name in enumerate(PERCENTILES)})
 
 
 @job
-def approx_late_line_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_late_line_hot_spots(spark: SparkSession, data: Input) -> DataFrame:
     """Find the customers and products with at least one percent of all late lines, in one pass.
 
     The cut-off is lowered by the sketch's error, so that no such id is missed.
     """
     cut_off = HOT_SPOT_SHARE - COUNT_ERROR
     most_that_can_pass = int(1 / (cut_off - COUNT_ERROR)) + 1
-    sketches = [
-        {"id_column": f"'{column}'", "top": f"approx_top_k({column}, {most_that_can_pass}, {TRACKED_IDS})"}
-        for column in HOT_SPOT_COLUMNS
-    ]
-    tops = stack(Warehouse(spark, data_dir)[FACT.name].where(IS_LATE), sketches, "count(*) AS all_late_lines")
-    candidates = tops.selectExpr("id_column", "inline(top) AS (id_value, approx_late_lines)", "all_late_lines")
-    return candidates.where(f"id_value IS NOT NULL AND approx_late_lines >= {cut_off}D * all_late_lines")
+    late_lines = input_tables(spark, data)[FACT.name].where(is_late())
+    sketches = [{"id_column": column, "top": most_frequent(column, most_that_can_pass)} for column in HOT_SPOT_COLUMNS]
+    tops = late_lines.select(F.count("*").alias("all_late_lines"), stacked(sketches))
+    candidates = tops.select("id_column", F.inline("top").alias("id_value", "approx_late_lines"), "all_late_lines")
+    return candidates.where(F.isnotnull("id_value") & (F.col("approx_late_lines") >= cut_off * F.col("all_late_lines")))

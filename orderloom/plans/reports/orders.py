@@ -4,39 +4,49 @@ The order dimension grows with the fact and cannot be broadcast. Reducing first
 order instead of one per line, flattens an outsized order, and shares its shuffle with the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from orderloom.functions.rules import IS_LATE
-from orderloom.operators.frames import summarise, sums
+from orderloom.functions.numbers import cents
+from orderloom.functions.rules import is_late
+from orderloom.operators.frames import aliased, sums
 from orderloom.schema.star import DIM_DATE, DIM_ORDER, FACT
 from orderloom.sources.warehouse import Tables
 
-# Spark prunes whichever of these a report does not use, together with the columns behind them.
-LINE_TOTALS = {
-    "lines": "count(*)",
-    "late_lines": f"count_if({IS_LATE})",
-    "sales": "sum(sales)",
-    "profit": "sum(order_item_profit)",
-}
+
+def line_totals() -> dict[str, Column]:
+    """Aggregates over lines that add up. Spark prunes those that a report does not use, and their columns."""
+    return {
+        "lines": F.count("*"),
+        "late_lines": F.count_if(is_late()),
+        "sales_cents": F.sum(cents("sales")),
+        "profit_cents": F.sum(cents("order_item_profit")),
+    }
 
 
 def order_totals(star: Tables, how: str = "inner") -> DataFrame:
     """One row per order with lines, with its totals and attributes; ``how="left"`` keeps unknown orders."""
-    return summarise(star[FACT.name], ["order_id"], **LINE_TOTALS).join(star[DIM_ORDER.name], "order_id", how)
+    orders = star[FACT.name].groupBy("order_id").agg(*aliased(line_totals()))
+    return orders.join(star[DIM_ORDER.name], "order_id", how)
 
 
 def dated_order_totals(star: Tables, how: str = "inner") -> DataFrame:
     """Order totals with the calendar attributes of the order's own date, not of its lines' keys."""
-    calendar = star[DIM_DATE.name].withColumnRenamed("date_key", "order_date_key")
-    return order_totals(star, how).join(calendar, "order_date_key", how)
+    return order_totals(star, how).join(star[DIM_DATE.name], F.col("order_date_key") == F.col("date_key"), how)
 
 
 def monthly_totals(star: Tables) -> DataFrame:
     """One row per order month, with its ``orders`` and line totals. Few enough for a global window."""
-    months = ["int(year) AS year", "int(month) AS month"]
-    return summarise(dated_order_totals(star), months, orders="count(*)", **sums(LINE_TOTALS))
+    months = [F.col(part).cast("int").alias(part) for part in ("year", "month")]
+    return dated_order_totals(star).groupBy(*months).agg(F.count("*").alias("orders"), *sums(line_totals()))
 
 
-def month_before(column: str) -> str:
+def month_before(column: str) -> Column:
     """A column of the preceding row of the monthly totals, even across missing months."""
-    return f"lag({column}) OVER (ORDER BY year, month)"
+    return F.lag(column).over(Window.orderBy("year", "month"))
+
+
+def lines_by_order_day(star: Tables) -> DataFrame:
+    """The lines whose own date key is in the calendar, with that ``order_day``."""
+    days = star[DIM_DATE.name].select("date_key", "full_date").toDF("order_date_key", "order_day")
+    return star[FACT.name].join(days, "order_date_key")

@@ -1,55 +1,52 @@
 """Where money is lost, and what discounts have to do with it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import mean, ratio, total
-from orderloom.functions.rules import IS_LOSS
+from orderloom.functions.numbers import cents, from_cents, mean, ratio, total
+from orderloom.functions.rules import is_loss
 from orderloom.jobs import job
-from orderloom.operators.frames import summarise
-from orderloom.operators.running import with_running_total
+from orderloom.operators.ranking import with_running_total
 from orderloom.schema.star import DIM_CATEGORY, DIM_PRODUCT, FACT
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
 
 
 @job
-def product_loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_loss_concentration(spark: SparkSession, data: Input) -> DataFrame:
     """Rank products by what their losing lines cost, to see whether losses sit in a few products."""
-    star = Warehouse(spark, data_dir)
-    products = summarise(
-        star[FACT.name],
-        ["product_card_id"],
-        net_profit=total("order_item_profit"),
-        lines_at_loss=f"count_if({IS_LOSS})",
-        loss=f"-sum(if({IS_LOSS}, order_item_profit, 0))",
+    star = input_tables(spark, data)
+    lines = star[FACT.name]
+    products = lines.groupBy("product_card_id").agg(
+        total("order_item_profit").alias("net_profit"),
+        F.count_if(is_loss()).alias("lines_at_loss"),
+        F.sum(F.when(is_loss(), -cents("order_item_profit")).otherwise(0)).alias("loss_cents"),
     )
-    ranked = with_running_total(products, [F.desc("loss"), F.asc_nulls_last("product_card_id")], "loss")
-    return ranked.join(star[DIM_PRODUCT.name], "product_card_id", "left").selectExpr(
+    ranked = with_running_total(products, [F.desc("loss_cents"), F.asc_nulls_last("product_card_id")], "loss_cents")
+    return ranked.join(star[DIM_PRODUCT.name], "product_card_id", "left").select(
         "product_card_id",
         "product_name",
         "net_profit",
         "lines_at_loss",
-        "double(loss) AS loss_amount",
-        "rank AS loss_rank",
-        f"{ratio('running_total', 'grand_total')} AS cumulative_loss_share",
+        from_cents("loss_cents").alias("loss_amount"),
+        F.col("rank").alias("loss_rank"),
+        ratio("running_total", "grand_total").alias("cumulative_loss_share"),
     )
 
 
 @job
-def discount_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_effect_by_category(spark: SparkSession, data: Input) -> DataFrame:
     """Estimate per category, by least squares, how profit and units per line move with the discount rate."""
-    star = Warehouse(spark, data_dir)
-    rate = "order_item_discount_rate"
-    complete = star[FACT.name].dropna(subset=["order_item_profit", "order_item_quantity"])
-
-    def slope(column: str) -> str:
-        return f"if(min({rate}) < max({rate}), regr_slope({column}, {rate}), NULL)"
-
-    return summarise(
-        complete.where(f"{rate} BETWEEN 0 AND 1").join(star[DIM_CATEGORY.name], "category_id", "left"),
-        ["category_name"],
-        order_lines="count(*)",
-        avg_discount_rate=mean(rate),
-        profit_slope=slope("order_item_profit"),
-        quantity_slope=slope("order_item_quantity"),
+    star = input_tables(spark, data)
+    rate = F.col("order_item_discount_rate")
+    usable = star[FACT.name].dropna(subset=["order_item_profit", "order_item_quantity"]).where(rate.between(0, 1))
+
+    def slope(column: str) -> Column:
+        return F.when(F.min(rate) < F.max(rate), F.regr_slope(column, rate))
+
+    lines = usable.join(star[DIM_CATEGORY.name], "category_id", "left")
+    return lines.groupBy("category_name").agg(
+        F.count("*").alias("order_lines"),
+        mean(rate).alias("avg_discount_rate"),
+        slope("order_item_profit").alias("profit_slope"),
+        slope("order_item_quantity").alias("quantity_slope"),
     )

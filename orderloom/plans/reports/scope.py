@@ -2,16 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import ratio, total
+from orderloom.functions.numbers import from_cents, or_zero, ratio
 from orderloom.jobs import job
-from orderloom.operators.frames import project, stack
-from orderloom.operators.subtotals import LEVEL
+from orderloom.operators.frames import stacked, union_all
 from orderloom.plans.reports.orders import dated_order_totals, month_before, monthly_totals
 from orderloom.semantic.evaluation import evaluate
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
+
+# The first and last order day of the window in which data capture was sound.
+CLEAN_FROM, CLEAN_TO = date(2015, 1, 1), date(2017, 9, 30)
 
 SCANNED_DIMENSIONS = ("market", "customer_segment", "category_name", "day_of_week")
 
@@ -24,64 +26,62 @@ SPREADS = {
 
 
 @job
-def volume_collapse_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_collapse_months(spark: SparkSession, data: Input) -> DataFrame:
     """Flag months whose orders fall by more than half. If nothing else moves, data capture is broken."""
-    months = project(monthly_totals(Warehouse(spark, data_dir)), "*", prev_orders=month_before("orders"))
-    return project(
-        months,
+    months = monthly_totals(input_tables(spark, data)).withColumn("prev_orders", month_before("orders"))
+    return months.select(
         "year",
         "month",
         "orders",
         "prev_orders",
-        volume_ratio="orders / prev_orders",
-        collapsed="coalesce(2 * orders < prev_orders, false)",
-        late_rate="late_lines / lines",
-        avg_order_value=ratio("coalesce(sales, 0)", "orders"),
+        ratio("orders", "prev_orders").alias("volume_ratio"),
+        (2 * F.col("orders") < or_zero("prev_orders")).alias("collapsed"),
+        ratio("late_lines", "lines").alias("late_rate"),
+        ratio(from_cents("sales_cents"), "orders").alias("avg_order_value"),
     )
 
 
 @job
 def clean_window_headline(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date | str = date(2015, 1, 1),
-    last_day: date | str = date(2017, 9, 30),
+    spark: SparkSession, data: Input, first_day: date | str = CLEAN_FROM, last_day: date | str = CLEAN_TO
 ) -> DataFrame:
     """Give the headline figures for the window of sound data capture, beside those of all lines."""
-    orders = dated_order_totals(Warehouse(spark, data_dir), how="left")
 
-    def figures(scope: str, condition: str) -> dict[str, str]:
-        lines, late, sales, profit, order_id = (
-            f"if({condition}, {column}, NULL)" for column in ("lines", "late_lines", "sales", "profit", "order_id")
-        )
+    def figures(scope: str, in_scope: Column) -> dict[str, object]:
+        def summed(column: str) -> Column:
+            return or_zero(F.sum(F.when(in_scope, F.col(column))))
+
         return {
-            "data_scope": f"'{scope}'",
-            "order_lines": f"coalesce(sum({lines}), 0)",
-            "orders": f"count({order_id})",
-            "total_sales": total(sales),
-            "total_profit": total(profit),
-            "net_margin": ratio(total(profit), total(sales)),
-            "late_rate": ratio(f"sum({late})", f"sum({lines})"),
+            "data_scope": scope,
+            "order_lines": summed("lines"),
+            "orders": F.count_if(in_scope & F.isnotnull("order_id")),
+            "total_sales": from_cents(summed("sales_cents")),
+            "total_profit": from_cents(summed("profit_cents")),
+            "net_margin": ratio(summed("profit_cents"), summed("sales_cents")),
+            "late_rate": ratio(summed("late_lines"), summed("lines")),
         }
 
-    marked = orders.withColumn("in_window", F.col("full_date").between(first_day, last_day))
-    return stack(marked, [figures("all_lines", "true"), figures("clean_window", "in_window")])
+    scopes = {"all_lines": F.lit(True), "clean_window": F.col("full_date").between(first_day, last_day)}
+    orders = dated_order_totals(input_tables(spark, data), how="left")
+    return orders.select(stacked(figures(scope, in_scope) for scope, in_scope in scopes.items()))
 
 
 @job
-def flatness_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatness_scan(spark: SparkSession, data: Input) -> DataFrame:
     """Test whether late rate, margin and discount rate vary by market, segment, category or weekday.
 
-    A spread is the highest less the lowest value among a dimension's known members.
+    A spread is the highest less the lowest value among a dimension's known members. Each dimension has
+    a narrow scan of its own, so that lines are reduced before any join that shuffles.
     """
-    measures = ["order_lines", *SPREADS]
-    one_at_a_time = [[dimension] for dimension in SCANNED_DIMENSIONS]
-    members = evaluate(Warehouse(spark, data_dir), measures, SCANNED_DIMENSIONS, levels=one_at_a_time).selectExpr(
-        f"{LEVEL} AS dimension_name", f"coalesce({', '.join(SCANNED_DIMENSIONS)}) AS member_name", *measures
-    )
+    star = input_tables(spark, data)
+
+    def members(dimension: str) -> DataFrame:
+        figures = evaluate(star, ["order_lines", *SPREADS], [dimension]).withColumnRenamed(dimension, "member_name")
+        return figures.select(F.lit(dimension).alias("dimension_name"), "*")
 
-    def spread(measure: str) -> str:
-        among_known = f"(nvl2(member_name, {measure}, NULL)) OVER (PARTITION BY dimension_name)"
-        return f"max{among_known} - min{among_known}"
+    def spread(measure: str) -> Column:
+        known, dimension = F.when(F.isnotnull("member_name"), F.col(measure)), Window.partitionBy("dimension_name")
+        return F.max(known).over(dimension) - F.min(known).over(dimension)
 
-    return project(members, "*", **{name: spread(measure) for measure, name in SPREADS.items()})
+    scan = union_all(map(members, SCANNED_DIMENSIONS))
+    return scan.withColumns({name: spread(measure) for measure, name in SPREADS.items()})

@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.labels import one_of, translated
-from orderloom.functions.numbers import mean, ratio, total
-from orderloom.functions.rules import IS_UNSETTLED, LOST_STATUSES, SETTLED_STATUSES, STATUS_BUCKET, UNSETTLED_STATUSES
+from orderloom.functions.labels import one_of
+from orderloom.functions.numbers import from_cents, mean, ratio
+from orderloom.functions.rules import LOST_STATUSES, SETTLED_STATUSES, UNSETTLED_STATUSES, is_unsettled, status_bucket
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise
+from orderloom.operators.frames import sums
 from orderloom.operators.subtotals import LEVEL, subtotals
 from orderloom.plans.reports.orders import order_totals
 from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_ORDER, FACT
-from orderloom.sources.warehouse import Tables, Warehouse
+from orderloom.sources.warehouse import Input, Tables, input_tables
 
 KNOWN_STATUSES = (*SETTLED_STATUSES, *UNSETTLED_STATUSES, *LOST_STATUSES)
 DEFAULT_AS_OF = date(2018, 1, 31)
@@ -26,106 +26,101 @@ OLDEST_BAND = "over 365 days"
 
 
 @job
-def settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_totals(spark: SparkSession, data: Input) -> DataFrame:
     """Show how much of the order book is settled, stuck or lost: by status, by bucket and in total."""
-    levels = {"status": ["status_bucket", "order_status"], "bucket": ["status_bucket"], "total": []}
-    orders = project(order_totals(Warehouse(spark, data_dir)), "*", status_bucket=STATUS_BUCKET, orders="1L")
-    rows = subtotals(orders, levels["status"], list(levels.values()), ["orders", "sales"]).selectExpr(
-        translated(LEVEL, {",".join(columns): name for name, columns in levels.items()}) + " AS row_level",
-        *levels["status"],
-        "coalesce(orders, 0) AS orders",
-        "coalesce(sales, 0) AS sales",
+    by = ["status_bucket", "order_status"]
+    levels = {"status": by, "bucket": ["status_bucket"], "total": []}
+    orders = order_totals(input_tables(spark, data)).withColumns({"status_bucket": status_bucket(), "orders": F.lit(1)})
+    rows = subtotals(orders, by, levels, ["orders", "sales_cents"]).fillna(0)
+
+    def share_within(*columns: str) -> Column:
+        return ratio("sales_cents", F.sum("sales_cents").over(Window.partitionBy(LEVEL, *columns)))
+
+    return rows.select(
+        LEVEL,
+        *by,
+        "orders",
+        from_cents("sales_cents").alias("order_value"),
+        share_within().alias("share_of_total"),
+        F.when(F.col(LEVEL) == "status", share_within("status_bucket")).alias("share_of_bucket"),
     )
-    of_bucket = ratio("sales", "sum(sales) OVER (PARTITION BY row_level, status_bucket)")
-    return project(
-        rows,
-        "*",
-        order_value="double(sales)",
-        share_of_total=ratio("sales", "sum(sales) OVER (PARTITION BY row_level)"),
-        share_of_bucket=f"if(row_level = 'status', {of_bucket}, NULL)",
-    ).drop("sales")
 
 
 @job
-def payment_status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_crosstab(spark: SparkSession, data: Input) -> DataFrame:
     """Count orders by payment type and status, to see whether fraud flags stick to one payment type."""
-    star = Warehouse(spark, data_dir)
-    payments = star[FACT.name].select("order_id", "payment_type").distinct()
-    return summarise(
-        payments.join(star[DIM_ORDER.name], "order_id"),
-        ["payment_type"],
-        **{status.lower(): f"count_if(order_status = '{status}')" for status in KNOWN_STATUSES},
-        other_status=f"count_if(NOT {one_of('order_status', KNOWN_STATUSES)})",
-        all_orders="count(*)",
+    star = input_tables(spark, data)
+    payments = star[FACT.name].select("order_id", "payment_type").distinct().join(star[DIM_ORDER.name], "order_id")
+    return payments.groupBy("payment_type").agg(
+        *(F.count_if(F.col("order_status") == status).alias(status.lower()) for status in KNOWN_STATUSES),
+        F.count_if(~one_of("order_status", KNOWN_STATUSES)).alias("other_status"),
+        F.count("*").alias("all_orders"),
     )
 
 
 def unsettled_by_age(star: Tables, as_of: date | str) -> DataFrame:
-    """The ``orders`` and their ``sales`` per unsettled status and ``age`` in days on a given day."""
-    aged = order_totals(star).where(IS_UNSETTLED).withColumn("age", F.datediff(F.lit(as_of), "order_date"))
-    return summarise(aged.where("age >= 0"), ["order_status", "age"], orders="count(*)", sales="sum(sales)")
+    """The ``orders`` and their ``sales_cents`` per unsettled status and ``age`` in days on a given day."""
+    unsettled = order_totals(star).where(is_unsettled())
+    aged = unsettled.withColumn("age", F.datediff(F.lit(as_of), "order_date")).where("age >= 0")
+    return aged.groupBy("order_status", "age").agg(F.count("*").alias("orders"), *sums(["sales_cents"]))
 
 
 @job
-def unsettled_order_ageing(spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+def unsettled_order_ageing(spark: SparkSession, data: Input, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     """Show how old the orders in each unsettled status are, and how much value they hold.
 
     The percentiles are exact. They are read off the order counts per day of age, so no status's
     orders are ever sorted in one place.
     """
-    ages = project(
-        unsettled_by_age(Warehouse(spark, data_dir), as_of),
-        "*",
-        up_to_age="sum(orders) OVER (PARTITION BY order_status ORDER BY age)",
-        in_status="sum(orders) OVER (PARTITION BY order_status)",
+    status = Window.partitionBy("order_status")
+    ages = unsettled_by_age(input_tables(spark, data), as_of).withColumns(
+        {"up_to_age": F.sum("orders").over(status.orderBy("age")), "in_status": F.sum("orders").over(status)}
     )
-    return summarise(
-        ages,
-        ["order_status"],
-        orders="sum(orders)",
-        order_value=total("sales"),
-        median_age_days="min(age) FILTER (WHERE 2 * up_to_age >= in_status)",
-        p90_age_days="min(age) FILTER (WHERE 10 * up_to_age >= 9 * in_status)",
-        max_age_days="max(age)",
-        value_weighted_age_days=ratio("sum(age * sales)", "sum(sales)"),
+
+    def age_percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to_age") >= percent * F.col("in_status"), F.col("age")))
+
+    cent_days = F.col("age") * F.col("sales_cents").cast("decimal(19,0)")
+    return ages.groupBy("order_status").agg(
+        F.sum("orders").alias("orders"),
+        from_cents(F.sum("sales_cents")).alias("order_value"),
+        age_percentile(50).alias("median_age_days"),
+        age_percentile(90).alias("p90_age_days"),
+        F.max("age").alias("max_age_days"),
+        ratio(F.sum(cent_days), F.sum("sales_cents")).alias("value_weighted_age_days"),
     )
 
 
 @job
-def unsettled_value_by_age_band(spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+def unsettled_value_by_age_band(spark: SparkSession, data: Input, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
     """Split each unsettled status's orders and value into ageing bands, to decide what to chase first."""
-    bands = " ".join(f"WHEN age <= {days} THEN '{band}'" for band, days in AGE_BANDS.items())
-    return summarise(
-        unsettled_by_age(Warehouse(spark, data_dir), as_of),
-        ["order_status", f"CASE {bands} ELSE '{OLDEST_BAND}' END AS age_band"],
-        orders="sum(orders)",
-        order_value=total("sales"),
+    fitting_bands = [F.when(F.col("age") <= days, band) for band, days in AGE_BANDS.items()]
+    ages = unsettled_by_age(input_tables(spark, data), as_of)
+    return ages.groupBy("order_status", F.coalesce(*fitting_bands, F.lit(OLDEST_BAND)).alias("age_band")).agg(
+        F.sum("orders").alias("orders"), from_cents(F.sum("sales_cents")).alias("order_value")
     )
 
 
 @job
-def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_dwell_times(spark: SparkSession, data: Input) -> DataFrame:
     """Measure from re-sent orders how long they stay in each status and how often they settle next.
 
     Rows are first reduced to one status per order and extract. So an order's window holds at most one
     row per extract, however many lines the order has.
     """
-    rows = Warehouse(spark, data_dir)[ORDER_EXPORT].dropna(subset=["order_id", "order_status"])
-    sightings = summarise(rows, ["order_id", "exported_at"], order_status="max_by(order_status, export_row)")
-    in_time = "OVER (PARTITION BY order_id ORDER BY exported_at)"
-    starts = project(sightings, "*", before=f"lag(order_status) {in_time}").where("NOT before <=> order_status")
-    stays = project(
-        starts,
-        "order_status",
-        next_status=f"lead(order_status) {in_time}",
-        length=f"timestampdiff(MICROSECOND, exported_at, lead(exported_at) {in_time})",
+    rows = input_tables(spark, data)[ORDER_EXPORT].dropna(subset=["order_id", "order_status"])
+    sightings = rows.groupBy("order_id", "exported_at").agg(F.max_by("order_status", "export_row").alias("status"))
+    in_time = Window.partitionBy("order_id").orderBy("exported_at")
+    starts = sightings.withColumn("changed", ~F.equal_null("status", F.lag("status").over(in_time))).where("changed")
+    stays = starts.select(
+        F.col("status").alias("order_status"),
+        F.lead("status").over(in_time).alias("next_status"),
+        F.timestamp_diff("MICROSECOND", "exported_at", F.lead("exported_at").over(in_time)).alias("length"),
     )
-    return summarise(
-        stays,
-        ["order_status"],
-        stays="count(*)",
-        ended_stays="count(next_status)",
-        settled_next=f"count_if({one_of('next_status', SETTLED_STATUSES)})",
-        avg_hours=f"{mean('CAST(length AS DECIMAL(20, 0))')} / {MICROSECONDS_PER_HOUR}",
-        max_hours=f"max(length) / {MICROSECONDS_PER_HOUR}",
+    return stays.groupBy("order_status").agg(
+        F.count("*").alias("stays"),
+        F.count("next_status").alias("ended_stays"),
+        F.count_if(one_of("next_status", SETTLED_STATUSES)).alias("settled_next"),
+        (mean(F.col("length").cast("decimal(19,0)")) / MICROSECONDS_PER_HOUR).alias("avg_hours"),
+        (F.max("length") / MICROSECONDS_PER_HOUR).alias("max_hours"),
     )

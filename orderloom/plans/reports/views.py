@@ -8,18 +8,28 @@ from collections.abc import Iterable
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import (
+from orderloom.concurrency import concurrently
+from orderloom.functions.numbers import as_double, or_zero
+from orderloom.functions.rounding import (
     percent_of_rows,
     rounded_mean,
     rounded_percent,
     rounded_ratio,
-    rounded_sum,
-    total,
+    summed_cents,
+    whole_units,
+)
+from orderloom.functions.rules import (
+    DISCOUNT_BAND_SQL,
+    GAP_DAYS_SQL,
+    IS_FRAUD_SQL,
+    IS_LATE_SQL,
+    IS_LOSS_SQL,
+    STATUS_BUCKET_SQL,
 )
-from orderloom.functions.rules import DISCOUNT_BAND, GAP_DAYS, IS_FRAUD, IS_LATE, IS_LOSS, STATUS_BUCKET
 from orderloom.jobs import job
-from orderloom.operators.frames import concurrently, summarise, union_all
+from orderloom.operators.frames import union_all
 from orderloom.sources.warehouse import Warehouse
 
 DELIVERY_BY_SHIPPING_MODE = f"""
@@ -27,15 +37,15 @@ DELIVERY_BY_SHIPPING_MODE = f"""
            count(*) AS order_lines,
            {rounded_mean("days_shipping_scheduled", 2)} AS avg_promised_days,
            {rounded_mean("days_shipping_real", 2)} AS avg_actual_days,
-           {rounded_mean(GAP_DAYS, 2)} AS avg_delivery_gap_days,
-           {percent_of_rows(IS_LATE)} AS late_rate_pct
+           {rounded_mean(GAP_DAYS_SQL, 2)} AS avg_delivery_gap_days,
+           {percent_of_rows(IS_LATE_SQL)} AS late_rate_pct
     FROM $fact_order_items
     GROUP BY ALL
 """
 
 MONTHLY_DELIVERY_TREND = f"""
     WITH per_order AS (
-        SELECT order_id, count(*) AS lines, count_if({IS_LATE}) AS late_lines, sum(sales) AS order_sales
+        SELECT order_id, count(*) AS lines, count_if({IS_LATE_SQL}) AS late_lines, {summed_cents("sales")} AS cents
         FROM $fact_order_items
         GROUP BY ALL
     )
@@ -43,7 +53,7 @@ MONTHLY_DELIVERY_TREND = f"""
            int(month) AS month,
            sum(lines) AS order_lines,
            {rounded_percent("sum(late_lines)", "sum(lines)")} AS late_rate_pct,
-           {rounded_sum("order_sales")} AS sales
+           {whole_units("sum(cents)")} AS sales
     FROM per_order
     JOIN $dim_order USING (order_id)
     JOIN $dim_date ON date_key = order_date_key
@@ -53,29 +63,29 @@ MONTHLY_DELIVERY_TREND = f"""
 CATEGORY_PERFORMANCE = f"""
     WITH per_name AS (
         SELECT category_name,
-               sum(sales) AS exact_sales,
-               sum(order_item_profit) AS exact_profit,
+               {summed_cents("sales")} AS sales_cents,
+               {summed_cents("order_item_profit")} AS profit_cents,
                count(DISTINCT order_id) AS orders,
-               {percent_of_rows(IS_LATE)} AS late_rate_pct
+               {percent_of_rows(IS_LATE_SQL)} AS late_rate_pct
         FROM $fact_order_items
         JOIN $dim_category USING (category_id)
         GROUP BY ALL
     )
     SELECT category_name,
-           double(round(exact_sales)) AS sales,
-           double(round(exact_profit)) AS profit,
-           {rounded_percent("exact_profit", "exact_sales")} AS net_margin_pct,
-           {rounded_ratio("exact_sales", "orders", 0)} AS avg_order_value,
+           {whole_units("sales_cents")} AS sales,
+           {whole_units("profit_cents")} AS profit,
+           {rounded_percent("profit_cents", "sales_cents")} AS net_margin_pct,
+           {rounded_ratio("sales_cents", "100 * orders", 0)} AS avg_order_value,
            late_rate_pct
     FROM per_name
 """
 
 ORDER_SETTLEMENT = f"""
-    WITH per_order AS (SELECT order_id, sum(sales) AS order_sales FROM $fact_order_items GROUP BY ALL)
+    WITH per_order AS (SELECT order_id, {summed_cents("sales")} AS cents FROM $fact_order_items GROUP BY ALL)
     SELECT order_status,
-           {STATUS_BUCKET} AS status_bucket,
+           {STATUS_BUCKET_SQL} AS status_bucket,
            count(*) AS orders,
-           {rounded_sum("order_sales")} AS order_value
+           {whole_units("sum(cents)")} AS order_value
     FROM per_order
     JOIN $dim_order USING (order_id)
     GROUP BY order_status
@@ -85,18 +95,19 @@ PAYMENT_FRAUD = f"""
     WITH payments AS (SELECT DISTINCT order_id, payment_type FROM $fact_order_items)
     SELECT payment_type,
            count(*) AS orders,
-           count_if({IS_FRAUD}) AS fraud_orders,
-           {percent_of_rows(IS_FRAUD, 2)} AS fraud_rate_pct
+           count_if({IS_FRAUD_SQL}) AS fraud_orders,
+           {percent_of_rows(IS_FRAUD_SQL, 2)} AS fraud_rate_pct
     FROM payments
     JOIN $dim_order USING (order_id)
     GROUP BY ALL
 """
 
 DISCOUNT_IMPACT = f"""
-    SELECT {DISCOUNT_BAND} AS discount_band,
+    SELECT {DISCOUNT_BAND_SQL} AS discount_band,
            count(*) AS order_lines,
-           {rounded_mean("order_item_profit", 2)} AS avg_profit_per_line,
-           {percent_of_rows(IS_LOSS)} AS pct_lines_at_loss
+           {rounded_ratio(summed_cents("order_item_profit"), "100 * count(order_item_profit)", 2)}
+               AS avg_profit_per_line,
+           {percent_of_rows(IS_LOSS_SQL)} AS pct_lines_at_loss
     FROM $fact_order_items
     GROUP BY ALL
 """
@@ -146,12 +157,11 @@ def publish_reporting_views(spark: SparkSession, data_dir: str, database: str |
 
     def control_figures(name: str) -> DataFrame:
         rows = spark.table(published[name])
-        return summarise(
-            rows,
-            view_name=f"'{name}'",
-            row_count="count(*)",
-            column_count=str(len(rows.columns)),
-            control_total=total(VIEWS[name].control_column),
+        return rows.agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            as_double(or_zero(F.sum(VIEWS[name].control_column))).alias("control_total"),
         )
 
     return union_all(concurrently(spark, control_figures, published))

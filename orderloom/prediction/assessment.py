@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.concurrency import concurrently
 from orderloom.jobs import job
-from orderloom.operators.frames import concurrently, project, summarise, union_all
+from orderloom.operators.frames import aliased, union_all
 from orderloom.prediction import metrics, models
 from orderloom.prediction.features import ORDER_TIME, FeatureSet
 from orderloom.prediction.weights import ranked_weights
-from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Warehouse, input_tables, output_warehouse
 
 # The logistic model is kept because it does about as well as the others and can be explained.
 KEPT_MODEL = "Logistic Regression"
@@ -23,83 +26,78 @@ WITH_ACTUAL_DAYS = FeatureSet(ORDER_TIME.text, (*ORDER_TIME.numbers, "days_shipp
 WITH_OUTCOMES = FeatureSet((*ORDER_TIME.text, "delivery_status"), WITH_ACTUAL_DAYS.numbers, allow_leaks=True)
 FEATURE_SETS = {"order_time": ORDER_TIME, "with_actual_days": WITH_ACTUAL_DAYS, "with_outcomes": WITH_OUTCOMES}
 
+MISS_COSTS = (0.5, 1, 2, 4)
+
+
+def _patterns(spark: SparkSession, data: Input, features: FeatureSet = ORDER_TIME) -> DataFrame:
+    return models.patterns(models.split_lines(input_tables(spark, data), features), features)
+
 
 def _logistic_test_scores(patterns: DataFrame, features: FeatureSet = ORDER_TIME) -> DataFrame:
     model = models.fit_on_training_side(models.logistic, patterns, features)
     return models.scored(model, patterns.where("held_out"))
 
 
-def _patterns(spark: SparkSession, data_dir: str, features: FeatureSet = ORDER_TIME) -> DataFrame:
-    return models.patterns(models.split_lines(Warehouse(spark, data_dir), features), features)
-
-
 @job
-def late_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_classification_report(spark: SparkSession, data: Input) -> DataFrame:
     """Report the logistic model's counts, precision, recall and F1 per class on the held-out orders."""
-    return metrics.class_report(metrics.confusion(_logistic_test_scores(_patterns(spark, data_dir))))
+    return metrics.class_report(metrics.confusion(_logistic_test_scores(_patterns(spark, data))))
 
 
 @job
 def late_threshold_sweep(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = metrics.SWEPT_THRESHOLDS
+    spark: SparkSession, data: Input, thresholds: Sequence[float] = metrics.SWEPT_THRESHOLDS
 ) -> DataFrame:
     """Show how precision and recall of the late flag move with the decision threshold."""
-    return metrics.threshold_sweep(_logistic_test_scores(_patterns(spark, data_dir)), thresholds)
+    return metrics.threshold_sweep(_logistic_test_scores(_patterns(spark, data)), thresholds)
 
 
 @job
-def cheapest_late_threshold(
-    spark: SparkSession, data_dir: str, miss_costs: Sequence[float] = (0.5, 1, 2, 4)
-) -> DataFrame:
+def cheapest_late_threshold(spark: SparkSession, data: Input, miss_costs: Sequence[float] = MISS_COSTS) -> DataFrame:
     """Tune the decision threshold to what a missed late line costs, measured in false alarms."""
-    return metrics.cheapest_thresholds(_logistic_test_scores(_patterns(spark, data_dir)), miss_costs)
+    return metrics.cheapest_thresholds(_logistic_test_scores(_patterns(spark, data)), miss_costs)
 
 
 @job
-def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def leakage_comparison(spark: SparkSession, data: Input) -> DataFrame:
     """Show how far outcome columns would inflate the model's accuracy, which is why they are left out."""
-    patterns = _patterns(spark, data_dir, WITH_OUTCOMES)
+    patterns = _patterns(spark, data, WITH_OUTCOMES)
 
     def assess(name: str) -> DataFrame:
         features = FEATURE_SETS[name]
-        return project(
-            metrics.confusion(_logistic_test_scores(patterns, features)),
-            feature_set=f"'{name}'",
-            feature_count=str(len(features.columns)),
-            leaks=str(bool(features.leaks)),
-            test_lines=metrics.ALL_LINES,
-            accuracy=metrics.ACCURACY,
-        )
+        counts = metrics.with_scores(metrics.confusion(_logistic_test_scores(patterns, features)))
+        described = {"feature_set": name, "feature_count": len(features.columns), "leaks": bool(features.leaks)}
+        test_lines = sum(map(F.col, metrics.CONFUSION_CELLS))
+        return counts.select(*aliased(described), test_lines.alias("test_lines"), "accuracy")
 
     return union_all(concurrently(spark, assess, FEATURE_SETS))
 
 
-@job
-def train_and_compare_late_models(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Fit three classifiers side by side, compare them on the same held-out orders, and keep the logistic one.
+def keep_model(target: Warehouse, model: PipelineModel, test_scores: DataFrame) -> None:
+    """Save a logistic model with its encodings, its per-class report, its weights and its threshold sweep."""
+    models.save_model(target, model)
+    target.write_all(
+        {
+            "late_class_report": metrics.class_report(metrics.confusion(test_scores)),
+            "late_model_weights": ranked_weights(target.spark, model),
+            "late_threshold_sweep": metrics.threshold_sweep(test_scores),
+        }
+    )
+
 
-    The kept model is saved with its encodings, per-class report, weights and threshold sweep.
-    """
+@job
+def train_and_compare_late_models(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+    """Fit three classifiers side by side, compare them on the same held-out orders, and keep the logistic one."""
     target = output_warehouse(spark, output)
-    patterns = _patterns(spark, data_dir)
-    base_rate = summarise(patterns, rate="sum(is_late * lines) / sum(lines)").first().rate
+    patterns = _patterns(spark, data)
+    (base_rate,) = patterns.agg(F.sum(F.col("is_late") * F.col("lines")) / F.sum("lines")).first()
 
     def assess(name: str) -> DataFrame:
         model = models.fit_on_training_side(COMPARED_MODELS[name], patterns)
-        scores = models.scored(model, patterns.where("held_out"))
-        counts = metrics.confusion(scores)
+        test_scores = models.scored(model, patterns.where("held_out"))
         if name == KEPT_MODEL:
-            models.save_model(target, model)
-            target.write("late_class_report", metrics.class_report(counts))
-            target.write("late_model_weights", ranked_weights(spark, model))
-            target.write("late_threshold_sweep", metrics.threshold_sweep(scores))
-        return project(
-            counts,
-            f"'{name}' AS model",
-            "*",
-            accuracy=metrics.ACCURACY,
-            **{f"late_{score}": formula for score, formula in metrics.LATE_SCORES.items()},
-            base_rate=f"{base_rate!r}D",
-        )
-
-    return target.write("late_model_comparison", union_all(concurrently(spark, assess, COMPARED_MODELS)))
+            keep_model(target, model, test_scores)
+        return metrics.confusion(test_scores).select(F.lit(name).alias("model"), "*")
+
+    comparison = metrics.with_scores(union_all(concurrently(spark, assess, COMPARED_MODELS)))
+    return target.write("late_model_comparison", comparison.withColumn("base_rate", F.lit(base_rate)))

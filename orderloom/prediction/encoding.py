@@ -4,19 +4,20 @@ Null is a level like any other, an unseen level sets no position, and an unusabl
 stock Spark ML stages are used, so a saved model loads anywhere, without this package.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import finite_or_zero
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise
+from orderloom.operators.frames import aliased
 from orderloom.prediction.features import ORDER_TIME, FeatureSet, labelled_lines
 from orderloom.schema.export import ORDER_EXPORT, WAREHOUSE_NAMES
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
 
 # Every task holds all levels and one weight for each, so their number is checked first.
 MAX_LEVELS = 100_000
@@ -25,35 +26,39 @@ MAX_LEVELS = 100_000
 TEXT_MARK, NULL_MARK = "=", "~"
 
 
+def _suffixed(columns: Sequence[str], suffix: str) -> list[str]:
+    return [f"{column}_{suffix}" for column in columns]
+
+
+def _preparation(features: FeatureSet) -> SQLTransformer:
+    """The stage that adds each text's marked ``_level`` and each number's finite ``_value``."""
+    levels = [f"coalesce('{TEXT_MARK}' || {c}, '{NULL_MARK}') AS {c}_level" for c in features.text]
+    values = [f"if(abs(double({c})) < double('Infinity'), double({c}), 0) AS {c}_value" for c in features.numbers]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(levels + values)} FROM __THIS__")
+
+
 def fit_encoder(rows: DataFrame, features: FeatureSet) -> PipelineModel:
     """Learn the rows' levels, by ascending code points with null last, as stages that add ``features``."""
-    level_count = " + ".join(f"approx_count_distinct({column})" for column in features.text)
-    size = summarise(rows, rows="count(*)", levels=level_count).first()
-    if not size.rows:
+    row_count, level_count = rows.agg(F.count("*"), sum(F.approx_count_distinct(c, 0.1) for c in features.text)).first()
+    if not row_count:
         raise ValueError("there are no lines to learn from")
-    if size.levels > MAX_LEVELS:
-        raise ValueError(f"the text features have about {size.levels} levels, too many for one-hot encoding")
+    if level_count > MAX_LEVELS:
+        raise ValueError(f"the text features have about {level_count} levels, too many for one-hot encoding")
 
-    def named(suffix: str, columns: tuple[str, ...] = features.text) -> list[str]:
-        return [f"{column}_{suffix}" for column in columns]
-
-    prepared = [f"coalesce('{TEXT_MARK}' || {column}, '{NULL_MARK}') AS {column}_level" for column in features.text]
-    prepared += [f"{finite_or_zero(column)} AS {column}_value" for column in features.numbers]
+    levels, indexes, vectors = (_suffixed(features.text, suffix) for suffix in ("level", "index", "hot"))
     stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"),
-        StringIndexer(
-            inputCols=named("level"), outputCols=named("index"), stringOrderType="alphabetAsc", handleInvalid="keep"
-        ),
+        _preparation(features),
+        StringIndexer(inputCols=levels, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"),
         # The last index stands for all unseen levels, and dropping it leaves them all zero.
-        OneHotEncoder(inputCols=named("index"), outputCols=named("hot"), dropLast=True),
-        VectorAssembler(inputCols=named("hot") + named("value", features.numbers), outputCol="features"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True),
+        VectorAssembler(inputCols=vectors + _suffixed(features.numbers, "value"), outputCol="features"),
     ]
     return Pipeline(stages=stages).fit(rows)
 
 
 def known_levels(model: PipelineModel) -> dict[str, list[str | None]]:
     """Each text feature's levels in a fitted encoder or model, in the order of the vector."""
-    indexer = model.stages[1]
+    _, indexer, *_ = model.stages
     return {
         column.removesuffix("_level"): [None if mark == NULL_MARK else mark.removeprefix(TEXT_MARK) for mark in marks]
         for column, marks in zip(indexer.getInputCols(), indexer.labelsArray)
@@ -62,32 +67,33 @@ def known_levels(model: PipelineModel) -> dict[str, list[str | None]]:
 
 def vector_positions(model: PipelineModel) -> list[tuple[str, str | None]]:
     """The feature and level behind each position of the vector. Numbers have no level."""
+    _, _, _, assembler, *_ = model.stages
     levels = known_levels(model)
-    numbers = model.stages[3].getInputCols()[len(levels) :]
-    text_positions = [(column, level) for column, known in levels.items() for level in known]
-    return text_positions + [(column.removesuffix("_value"), None) for column in numbers]
+    numbers = [(column.removesuffix("_value"), None) for column in assembler.getInputCols()[len(levels) :]]
+    return [(column, level) for column, known in levels.items() for level in known] + numbers
 
 
 @job
-def encode_export_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_export_features(spark: SparkSession, data: Input) -> DataFrame:
     """Encode every export row with the warehouse's levels, and show the vector positions that it sets."""
-    star = Warehouse(spark, data_dir)
+    star = input_tables(spark, data)
     combinations = staged(labelled_lines(star).select(*ORDER_TIME.text).distinct())
-    encoder = fit_encoder(project(combinations, "*", **dict.fromkeys(ORDER_TIME.numbers, "0")), ORDER_TIME)
+    encoder = fit_encoder(combinations.withColumns(dict.fromkeys(ORDER_TIME.numbers, F.lit(0))), ORDER_TIME)
+
     levels = known_levels(encoder)
     *starts, text_positions = accumulate(map(len, levels.values()), initial=0)
-    positions = {
-        f"{column}_position": f"if({column}_index < {len(known)}, int({column}_index) + {start}, NULL)"
-        for (column, known), start in zip(levels.items(), starts)
-    }
+    positions = {}
+    for (column, known), start in zip(levels.items(), starts):
+        index = F.col(f"{column}_index").cast("int")
+        positions[f"{column}_position"] = F.when(index < len(known), start + index)
+
     export = star[ORDER_EXPORT].withColumnsRenamed(WAREHOUSE_NAMES).select("export_row", *ORDER_TIME.columns)
-    return project(
-        encoder.transform(export),
+    return encoder.transform(export).select(
         "export_row",
-        vector_size=str(text_positions + len(ORDER_TIME.numbers)),
-        **positions,
-        promised_days="days_shipping_scheduled_value",
-        quantity="order_item_quantity_value",
-        discount_rate="order_item_discount_rate_value",
-        unit_price="order_item_product_price_value",
+        F.lit(text_positions + len(ORDER_TIME.numbers)).alias("vector_size"),
+        *aliased(positions),
+        F.col("days_shipping_scheduled_value").alias("promised_days"),
+        F.col("order_item_quantity_value").alias("quantity"),
+        F.col("order_item_discount_rate_value").alias("discount_rate"),
+        F.col("order_item_product_price_value").alias("unit_price"),
     )

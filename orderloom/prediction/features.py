@@ -3,21 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.rules import IS_LATE
-from orderloom.jobs import expect_equal, job
-from orderloom.operators.frames import project, summarise
+from orderloom.functions.rules import is_late
+from orderloom.jobs import job
+from orderloom.operators.joins import hot_keys, salted_left_join
 from orderloom.schema.star import DIM_CATEGORY, DIM_CUSTOMER, DIM_ORDER, FACT
-from orderloom.sources.warehouse import Output, Tables, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Tables, input_tables, output_warehouse
 
 log = logging.getLogger(__name__)
 
-LABEL = f"int({IS_LATE})"
-
 # These describe how a delivery went, so they do not exist yet when an order is placed.
 OUTCOME_COLUMNS = ("delivery_status", "days_shipping_real", "late_delivery_risk", "shipping_date_key")
 
+# The features that a line gets from a dimension.
+DIMENSION_FEATURES = {DIM_ORDER: "market", DIM_CUSTOMER: "customer_segment", DIM_CATEGORY: "category_name"}
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -46,43 +48,42 @@ ORDER_TIME = FeatureSet(
 )
 
 
-def labelled_lines(star: Tables, order_marks: DataFrame | None = None) -> DataFrame:
-    """Every fact row with ``is_late`` and its market, segment and category name, null where unknown.
+def label() -> Column:
+    """``is_late``: 1 for a line that was delivered late, 0 for any other."""
+    return is_late().cast("int").alias("is_late")
+
 
-    ``order_marks`` holds further columns per ``order_id``. They are added to the order dimension
-    first, so that the lines are shuffled by order only once.
+def labelled_lines(star: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """The lines, by default the fact's, with ``is_late`` and their market, segment and category name.
+
+    Each is null where the dimension lacks the line's key. Hot orders and customers are salted.
     """
-    orders = star[DIM_ORDER.name].select("order_id", "market")
-    if order_marks is not None:
-        orders = orders.join(order_marks, "order_id", "full")
-    return (
-        project(star[FACT.name], "*", is_late=LABEL)
-        .join(orders, "order_id", "left")
-        .join(star[DIM_CUSTOMER.name].select("customer_id", "customer_segment"), "customer_id", "left")
-        .join(star[DIM_CATEGORY.name], "category_id", "left")
-    )
+    fact = star[FACT.name]
+    hot = hot_keys(fact, [dimension.key for dimension in DIMENSION_FEATURES if dimension.grows])
+    lines = (fact if lines is None else lines).withColumn("is_late", label())
+    for dimension, feature in DIMENSION_FEATURES.items():
+        members = star[dimension.name].select(dimension.key, feature)
+        lines = salted_left_join(lines, members, dimension.key, hot.get(dimension.key, []))
+    return lines
 
 
 @job
-def late_feature_table(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def late_feature_table(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the label and the eight order-time features of every line, and log the late share."""
-    star = Warehouse(spark, data_dir)
-    features = labelled_lines(star).select("order_item_id", "order_id", *ORDER_TIME.columns, "is_late")
-    table = features.selectExpr(
+    star = input_tables(spark, data)
+    table = labelled_lines(star).select(
         "order_item_id",
         "order_id",
         "shipping_mode",
-        "int(days_shipping_scheduled) AS days_shipping_scheduled",
+        F.col("days_shipping_scheduled").cast("int"),
         "market",
         "customer_segment",
         "category_name",
         "order_item_quantity",
-        "double(order_item_discount_rate) AS order_item_discount_rate",
-        "double(order_item_product_price) AS order_item_product_price",
+        F.col("order_item_discount_rate").cast("double"),
+        F.col("order_item_product_price").cast("double"),
         "is_late",
     )
-    stored = output_warehouse(spark, output).write("late_features", table)
-    figures = summarise(stored, lines="count(*)", late_share="avg(is_late)").first()
-    expect_equal("feature rows", figures.lines, star[FACT.name].count())
-    log.info("late share of %d lines: %s", figures.lines, figures.late_share)
+    stored = output_warehouse(spark, output).write("late_features", table, expected_rows=star[FACT.name].count())
+    log.info("late share of the lines: %s", *stored.agg(F.avg("is_late")).first())
     return stored

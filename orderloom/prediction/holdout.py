@@ -2,36 +2,38 @@
 
 Lines of one order mostly share their outcome, so splitting by line would leak it into the test. A
 plain hash of the order id fails too, once a few orders hold many of the lines. So orders are hashed
-into a fixed number of cells per outcome, and whole cells are picked until both classes have their
-share. Only the cells' line counts are collected, however many orders there are.
+into a fixed number of cells, and whole cells are picked until both classes have their share. Only the
+cells' line counts are collected, however many orders there are.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.rules import IS_LATE
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise, sums
-from orderloom.prediction.features import LABEL
+from orderloom.operators.frames import sums
+from orderloom.operators.joins import hot_keys, salted_left_join
+from orderloom.prediction.features import label
 from orderloom.schema.star import FACT
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
 
 TEST_SHARE = 0.2
 SEED = 42
-CELLS_PER_OUTCOME = 512
+CELLS = 2048
+
+# By how much the held-out share of a class may miss before the cells are split by outcome.
+SHARE_TOLERANCE = 0.005
 
 
-def pick_cells(cells: Sequence[tuple[int, int, int]], share: float) -> list[int]:
-    """From rows of cell, late lines and other lines, pick cells that hold a share of both classes.
+def pick_cells(lines_per_cell: dict[int, np.ndarray], share: float) -> tuple[list[int], float]:
+    """From each cell's late and other lines, the cells that hold a share of both, and the larger miss.
 
-    The first pass takes every cell that still fits. The second takes cells that overshoot, where that
-    comes closer to the share, which matters only if there are few orders.
+    The first pass takes every cell that still fits. The second takes cells that overshoot in one class,
+    where that comes closer to the share on the whole.
     """
-    counts = {cell: np.array([late, other]) for cell, late, other in sorted(cells)}
-    class_sizes = sum(counts.values(), np.zeros(2))
+    remaining = dict(sorted(lines_per_cell.items()))
+    class_sizes = sum(remaining.values(), np.zeros(2))
     weights = 1 / np.maximum(class_sizes, 1)
     wanted = share * class_sizes
 
@@ -43,34 +45,44 @@ def pick_cells(cells: Sequence[tuple[int, int, int]], share: float) -> list[int]
 
     picked = []
     for acceptable in (fits, comes_closer):
-        for cell in list(counts):
-            if acceptable(counts[cell]):
-                wanted -= counts.pop(cell)
+        for cell in list(remaining):
+            if acceptable(remaining[cell]):
+                wanted -= remaining.pop(cell)
                 picked.append(cell)
-    return picked
+    return picked, np.abs(wanted * weights).max()
+
+
+def _test_cells(counts: DataFrame, share: float) -> tuple[list[int], float]:
+    cells = counts.groupBy("cell").agg(*sums(["late", "other"])).collect()
+    return pick_cells({cell: np.array(lines) for cell, *lines in cells}, share)
 
 
-def held_out_orders(fact: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """The ``order_id`` of each test order, with ``held_out`` true."""
+def with_side(fact: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """The fact with ``held_out``. Its unit is the order, or the line itself if it has no order.
+
+    As a rule the side follows from the unit's id alone, without any shuffle. An outsized order can tip
+    one class so far that no choice of mixed cells makes up for it. Then each cell is split in three by
+    its orders' outcomes, and the picked orders are joined to the lines.
+    """
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    per_order = summarise(fact, ["order_id"], late=f"count_if({IS_LATE})", other=f"count_if(NOT {IS_LATE})")
-    outcome = "CASE WHEN late = 0 THEN 0 WHEN other = 0 THEN 1 ELSE 2 END"
-    cell = f"3 * pmod(xxhash64({seed:d}L, order_id), {CELLS_PER_OUTCOME}) + {outcome}"
-    orders = staged(project(per_order.where("order_id IS NOT NULL"), "*", cell=cell))
-    picked = pick_cells(summarise(orders, ["cell"], **sums(["late", "other"])).collect(), share)
-    return project(orders.where(f"cell IN ({', '.join(map(str, picked)) or 'NULL'})"), "order_id", held_out="true")
-
+    lines = fact.withColumn("unit", F.coalesce("order_id", "order_item_id"))
+    cell = F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(CELLS))
+    counts = lines.select("unit", label().alias("late"), (1 - label()).alias("other"))
+    picked, miss = _test_cells(counts.withColumn("cell", cell), share)
+    if miss <= SHARE_TOLERANCE:
+        return lines.withColumn("held_out", cell.isin(picked)).drop("unit")
 
-def side(share: float = TEST_SHARE, seed: int = SEED) -> str:
-    """SQL for ``held_out`` after a left join to the test orders. A line without an order goes by its own id."""
-    by_line = f"pmod(xxhash64({seed:d}L, order_item_id), 1000000) < {share} * 1000000"
-    return f"if(order_id IS NULL, {by_line}, held_out IS NOT NULL)"
+    outcome = F.when(F.col("late") == 0, 0).when(F.col("other") == 0, 1).otherwise(2)
+    units = staged(counts.groupBy("unit").agg(*sums(["late", "other"])).withColumn("cell", 3 * cell + outcome))
+    picked, _ = _test_cells(units, share)
+    test_units = units.where(F.col("cell").isin(picked)).select("unit", F.lit(True).alias("held_out"))
+    marked = salted_left_join(lines, test_units, "unit", hot_keys(lines, ["unit"])["unit"])
+    return marked.fillna({"held_out": False}).drop("unit")
 
 
 @job
-def holdout_split(spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def holdout_split(spark: SparkSession, data: Input, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Mark every line as training or held out. The sides do not depend on row order or files."""
-    fact = Warehouse(spark, data_dir)[FACT.name]
-    lines = fact.join(held_out_orders(fact, share, seed), "order_id", "left")
-    return project(lines, "order_item_id", "order_id", is_late=LABEL, held_out=side(share, seed))
+    lines = with_side(input_tables(spark, data)[FACT.name], share, seed)
+    return lines.select("order_item_id", "order_id", label(), "held_out")

@@ -1,66 +1,67 @@
 """How good a model is, worked out from scored patterns. Late is the positive class."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import ratio
-from orderloom.operators.frames import constant_rows, project, stack, summarise, sums
-from orderloom.prediction.models import DECISION_THRESHOLD
+from orderloom.functions.numbers import as_double, or_zero, ratio
+from orderloom.operators.frames import constant_rows, stacked, sums
+from orderloom.prediction.models import predicted_late
 
 SWEPT_THRESHOLDS = (0.30, 0.35, 0.40, 0.45, 0.50, 0.55, 0.60)
+CONFUSION_CELLS = ("tp", "fp", "fn", "tn")
 
 
-def _share(part: str, whole: str) -> str:
-    return f"coalesce({ratio(part, whole)}, 0D)"
+def _share(part: Column, whole: Column) -> Column:
+    return or_zero(ratio(part, whole))
 
 
-def _class_scores(correct: str, predicted: str, support: str) -> dict[str, str]:
+def _class_scores(support: Column, predicted: Column, correct: Column) -> dict[str, Column]:
     return {
         "precision": _share(correct, predicted),
         "recall": _share(correct, support),
-        "f1": _share(f"2 * {correct}", f"{predicted} + {support}"),
+        "f1": _share(2 * correct, predicted + support),
     }
 
 
-ALL_LINES = "tp + fp + fn + tn"
-ACCURACY = _share("tp + tn", ALL_LINES)
-LATE_SCORES = _class_scores("tp", "tp + fp", "tp + fn")
-ON_TIME_SCORES = _class_scores("tn", "tn + fn", "tn + fp")
+def confusion(scored: DataFrame) -> DataFrame:
+    """One row with the lines in each cell of the confusion matrix."""
+    late, flagged = F.col("is_late") == 1, predicted_late()
+    cells = {"tp": late & flagged, "fp": ~late & flagged, "fn": late & ~flagged, "tn": ~late & ~flagged}
+    return scored.agg(*(or_zero(F.sum(F.when(test, F.col("lines")))).alias(name) for name, test in cells.items()))
 
 
-def confusion(scored: DataFrame) -> DataFrame:
-    """One row of ``tp``, ``fp``, ``fn`` and ``tn``. A probability above the decision threshold predicts late."""
-    flagged = f"late_probability > {DECISION_THRESHOLD}"
-    cells = {
-        "tp": f"is_late = 1 AND {flagged}",
-        "fp": f"is_late = 0 AND {flagged}",
-        "fn": f"is_late = 1 AND NOT {flagged}",
-        "tn": f"is_late = 0 AND NOT {flagged}",
-    }
-    return summarise(scored, **{name: f"coalesce(sum(if({test}, lines, 0)), 0)" for name, test in cells.items()})
+def with_scores(counts: DataFrame) -> DataFrame:
+    """Confusion counts with their ``accuracy`` and the late class's precision, recall and F1."""
+    tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
+    late_scores = {f"late_{name}": score for name, score in _class_scores(tp + fn, tp + fp, tp).items()}
+    return counts.withColumns({"accuracy": _share(tp + tn, tp + fp + fn + tn), **late_scores})
 
 
 def class_report(counts: DataFrame) -> DataFrame:
     """From confusion counts, the precision, recall and F1 of each class, and their two averages."""
+    tp, fp, fn, tn = map(F.col, CONFUSION_CELLS)
+    on_time = {"support": tn + fp, "predicted": tn + fn, "correct": tn}
+    late = {"support": tp + fn, "predicted": tp + fp, "correct": tp}
+    both = {name: on_time[name] + late[name] for name in late}
+    on_time_scores, late_scores = _class_scores(**on_time), _class_scores(**late)
 
-    def row(label: str, support: str, predicted: str, correct: str, late_weight: str) -> dict[str, str]:
+    def row(label: str, lines: dict[str, Column], late_weight: Column | float) -> dict[str, object]:
         scores = {
-            f"class_{name}": f"({late_weight}) * {late} + (1 - {late_weight}) * {ON_TIME_SCORES[name]}"
-            for name, late in LATE_SCORES.items()
+            f"class_{name}": late_weight * late_scores[name] + (1 - late_weight) * on_time_scores[name]
+            for name in late_scores
         }
-        counted = {"support": support, "predicted": predicted, "correct": correct}
-        return {"label": f"'{label}'", **counted, **scores, "accuracy": ACCURACY}
-
-    return stack(
-        counts,
-        [
-            row("on time", "tn + fp", "tn + fn", "tn", late_weight="0D"),
-            row("late", "tp + fn", "tp + fp", "tp", late_weight="1D"),
-            row("macro avg", ALL_LINES, ALL_LINES, "tp + tn", late_weight="0.5D"),
-            row("weighted avg", ALL_LINES, ALL_LINES, "tp + tn", late_weight=_share("tp + fn", ALL_LINES)),
-        ],
-    )
+        return {"label": label, **lines, **scores, "accuracy": _share(both["correct"], both["support"])}
+
+    rows = [
+        row("on time", on_time, late_weight=0),
+        row("late", late, late_weight=1),
+        row("macro avg", both, late_weight=0.5),
+        row("weighted avg", both, late_weight=_share(late["support"], both["support"])),
+    ]
+    return counts.select(stacked(rows))
 
 
 def confusion_by_threshold(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -69,26 +70,29 @@ def confusion_by_threshold(scored: DataFrame, thresholds: Sequence[float]) -> Da
     Each line is counted once, under the highest threshold that it reaches. Running sums over the
     thresholds then give every row, so more thresholds cost no more passes or copies.
     """
-    literals = [f"{float(threshold)!r}D" for threshold in sorted(set(thresholds), reverse=True)]
-    reached = " ".join(f"WHEN late_probability >= {literal} THEN {literal}" for literal in literals)
-    lines = project(scored, threshold=f"CASE {reached} END", late="is_late * lines", other="(1 - is_late) * lines")
-    listed = constant_rows(scored.sparkSession, [{"threshold": t, "late": "0L", "other": "0L"} for t in literals])
-    steps = summarise(lines.unionByName(listed), ["threshold"], **sums(["late", "other"]))
-    from_top = "OVER (ORDER BY threshold DESC NULLS LAST)"
-    return project(
-        steps,
+    steps = F.lit([float(threshold) for threshold in thresholds])
+    lines = scored.select(
+        F.array_max(F.filter(steps, lambda step: step <= F.col("late_probability"))).alias("threshold"),
+        (F.col("is_late") * F.col("lines")).alias("late"),
+        ((1 - F.col("is_late")) * F.col("lines")).alias("other"),
+    )
+    no_lines = constant_rows(scored.sparkSession, [{"late": 0, "other": 0}]).withColumn("threshold", F.explode(steps))
+    per_step = lines.unionByName(no_lines).groupBy("threshold").agg(*sums(["late", "other"]))
+
+    from_the_top = Window.orderBy(F.desc_nulls_last("threshold"))
+    below = from_the_top.rowsBetween(1, Window.unboundedFollowing)
+    return per_step.select(
         "threshold",
-        tp=f"sum(late) {from_top}",
-        fp=f"sum(other) {from_top}",
-        fn=f"sum(late) OVER () - sum(late) {from_top}",
-        tn=f"sum(other) OVER () - sum(other) {from_top}",
+        F.sum("late").over(from_the_top).alias("tp"),
+        F.sum("other").over(from_the_top).alias("fp"),
+        or_zero(F.sum("late").over(below)).alias("fn"),
+        or_zero(F.sum("other").over(below)).alias("tn"),
     ).where("threshold IS NOT NULL")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS) -> DataFrame:
     """Confusion counts, precision and recall per threshold."""
-    counts = confusion_by_threshold(scored, thresholds)
-    return project(counts, "*", late_precision=LATE_SCORES["precision"], late_recall=LATE_SCORES["recall"])
+    return with_scores(confusion_by_threshold(scored, thresholds)).drop("accuracy", "late_f1")
 
 
 def cheapest_thresholds(scored: DataFrame, miss_costs: Sequence[float]) -> DataFrame:
@@ -97,7 +101,8 @@ def cheapest_thresholds(scored: DataFrame, miss_costs: Sequence[float]) -> DataF
     Costs are compared as decimals, so that ties are real. They go to the highest threshold.
     """
     counts = confusion_by_threshold(scored, [step / 100 for step in range(101)])
-    costed = stack(counts, [{"miss_cost": f"{float(cost)!r}BD"} for cost in miss_costs], *counts.columns)
-    option = "struct(threshold, double(miss_cost * fn + fp) AS total_cost, tp, fp, fn, tn)"
-    best = summarise(costed, ["miss_cost"], best=f"min_by({option}, struct(miss_cost * fn + fp, -threshold))")
-    return best.selectExpr("double(miss_cost) AS miss_cost", "best.*")
+    options = counts.withColumn("miss_cost", F.explode(F.lit([Decimal(str(cost)) for cost in miss_costs])))
+    total_cost = F.col("miss_cost") * F.col("fn") + F.col("fp")
+    option = F.struct("threshold", as_double(total_cost).alias("total_cost"), *CONFUSION_CELLS)
+    best = options.groupBy("miss_cost").agg(F.min_by(option, F.struct(total_cost, -F.col("threshold"))).alias("best"))
+    return best.select(as_double("miss_cost").alias("miss_cost"), "best.*")

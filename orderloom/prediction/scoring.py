@@ -1,55 +1,52 @@
 """Giving lines their probability of being late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.jobs import job
-from orderloom.operators.frames import project
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.prediction import models
 from orderloom.prediction.features import ORDER_TIME
 from orderloom.schema.export import ORDER_EXPORT
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import Output, Tables, Warehouse, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Tables, input_tables, output_warehouse
 
 
 def scored_star(star: Tables, learner: models.Learner) -> DataFrame:
     """Fit on the training orders and score every line. The joined lines are staged to serve both."""
     lines = staged(models.split_lines(star))
     model = models.fit_on_training_side(learner, models.patterns(lines))
-    return project(
-        models.scored(model, lines).drop(*ORDER_TIME.columns),
-        "*",
-        predicted_late=f"int(late_probability > {models.DECISION_THRESHOLD})",
-    )
+    scores = models.scored(model, lines).drop(*ORDER_TIME.columns)
+    return scores.withColumn("predicted_late", models.predicted_late().cast("int"))
 
 
 @job
-def logistic_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_late_scores(spark: SparkSession, data: Input) -> DataFrame:
     """Score every line with a logistic regression on order-time features, the model that is kept."""
-    return scored_star(Warehouse(spark, data_dir), models.logistic)
+    return scored_star(input_tables(spark, data), models.logistic)
 
 
 @job
-def tree_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_late_scores(spark: SparkSession, data: Input) -> DataFrame:
     """Score every line with a decision tree of depth six on order-time features."""
-    return scored_star(Warehouse(spark, data_dir), models.decision_tree)
+    return scored_star(input_tables(spark, data), models.decision_tree)
 
 
 @job
-def forest_late_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_late_scores(spark: SparkSession, data: Input) -> DataFrame:
     """Score every line with a random forest of 100 trees on order-time features."""
-    return scored_star(Warehouse(spark, data_dir), models.random_forest)
+    return scored_star(input_tables(spark, data), models.random_forest)
 
 
 @job
 def score_export_lines(
-    spark: SparkSession, data_dir: str, output: Output = None, threshold: float = models.DECISION_THRESHOLD
+    spark: SparkSession, data: Input, output: Output = None, threshold: float = models.DECISION_THRESHOLD
 ) -> DataFrame:
     """Score newly exported lines with the output's saved model, and flag those that reach a threshold.
 
     If the output holds no model yet, one is fitted on the star and saved there first.
     """
-    source, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
+    source, target = input_tables(spark, data), output_warehouse(spark, output)
     lines = typed_lines(source[ORDER_EXPORT]).select("export_row", "order_item_id", "order_id", *ORDER_TIME.columns)
     scores = models.scored(models.kept_model(source, target), lines).drop(*ORDER_TIME.columns)
-    return target.write("scored_export_lines", scores.withColumn("flagged", scores.late_probability >= threshold))
+    return target.write("scored_export_lines", scores.withColumn("flagged", F.col("late_probability") >= threshold))

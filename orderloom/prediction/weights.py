@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.jobs import job
-from orderloom.operators.frames import project
 from orderloom.prediction.encoding import vector_positions
 from orderloom.prediction.features import labelled_lines
 from orderloom.prediction.models import fit, logistic, patterns
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Input, input_tables
 
 STRONGEST_FEATURES = 6
 
@@ -28,12 +28,12 @@ def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = S
         [*rows, ("intercept", None, regression.intercept, None)],
         "feature string, feature_level string, weight double, weight_rank int",
     )
-    first, last = f"weight_rank <= {strongest:d}", f"weight_rank > {len(rows) - strongest}"
-    return project(ranked, "*", driver=f"CASE WHEN {first} THEN 'late' WHEN {last} THEN 'on time' END")
+    rank = F.col("weight_rank")
+    return ranked.withColumn("driver", F.when(rank <= strongest, "late").when(rank > len(rows) - strongest, "on time"))
 
 
 @job
-def late_model_weights(spark: SparkSession, data_dir: str, strongest: int = STRONGEST_FEATURES) -> DataFrame:
+def late_model_weights(spark: SparkSession, data: Input, strongest: int = STRONGEST_FEATURES) -> DataFrame:
     """Fit the logistic model to convergence on all lines, and rank its weights. Positive pushes toward late."""
-    all_lines = patterns(labelled_lines(Warehouse(spark, data_dir)))
+    all_lines = patterns(labelled_lines(input_tables(spark, data)))
     return ranked_weights(spark, fit(partial(logistic, tolerance=WEIGHT_TOLERANCE), all_lines), strongest)

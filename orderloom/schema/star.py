@@ -29,6 +29,11 @@ class Field:
     references: Table | None = None
     additivity: Additivity = Additivity.DESCRIPTIVE
 
+    @property
+    def scale(self) -> int:
+        """The number of digits after the point; 0 for all types but decimals."""
+        return int(self.sql_type.rstrip(")").partition(",")[2] or 0)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -174,3 +179,6 @@ FACT = Table(
 # Each table comes after the tables it refers to.
 DIMENSIONS = (DIM_DATE, DIM_CATEGORY, DIM_DEPARTMENT, DIM_CUSTOMER, DIM_PRODUCT, DIM_ORDER)
 STAR = {table.name: table for table in (*DIMENSIONS, FACT)}
+
+# A column has the same type in every table that holds it.
+FIELDS = {field.name: field for table in STAR.values() for field in table.fields}

@@ -1,168 +1,131 @@
-"""Evaluating measures under a grouping, filters and a date role.
+"""Evaluating measures over the star.
 
 Every dimension is reached through the fact's own key, and only if one of its columns is used. A line
 whose dimension row is missing is kept, with nulls for that dimension.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.rules import DISCOUNT_BAND
-from orderloom.operators.frames import project, summarise, sums
-from orderloom.operators.subtotals import LEVEL, subtotals
-from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT, Table
+from orderloom.functions.rules import discount_band
+from orderloom.operators.frames import sums, union_all
+from orderloom.operators.joins import hot_keys, salted_left_join
+from orderloom.operators.subtotals import Levels, subtotals
+from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT, STAR, Table
+from orderloom.semantic.context import COLUMN_HOMES, DATE_ROLES, Context, Filters
 from orderloom.semantic.measures import Total, measure
 from orderloom.sources.warehouse import Tables
 
-# The fact's key into the calendar, for each role that the calendar can play.
-DATE_ROLES = {"order": "order_date_key", "ship": "shipping_date_key"}
+GROWING_KEYS = {table.key for table in STAR.values() if table.grows}
 
-# The table that supplies each column. The fact comes last, so that its own keys win.
-COLUMN_HOMES = {column: table for table in (*DIMENSIONS, FACT) for column in table.attributes}
-COLUMN_HOMES |= {FACT.key: FACT, "discount_band": FACT}
+# Counts the lines that pass every filter, including those that a total's own filter replaces.
+SELECTED_LINES = Total("selected_lines")
 
 
 def evaluate(
     star: Tables,
     measures: Sequence[str],
     by: Sequence[str] = (),
-    filters: Mapping[str, object] | None = None,
+    filters: Filters | None = None,
     date_role: str = "order",
-    levels: Sequence[Sequence[str]] | None = None,
+    levels: Levels | None = None,
 ) -> DataFrame:
     """One row per combination of the ``by`` columns that has lines, with a column per measure.
 
     ``filters`` maps a column to a value, a list of values (``None`` selects nulls),
     ``{"all_but": [...]}`` or ``{"between": [low, high]}``.
 
-    ``levels`` asks for subtotals: each level is a subset of ``by``, and the extra column
-    ``grouped_by`` names the level of each row.
+    ``levels`` asks for subtotals. It maps each level's name to a subset of ``by``, and the extra
+    column ``row_level`` holds that name.
     """
-    filters = filters or {}
-    _check_request(measures, by, filters, date_role, levels)
+    if not measures:
+        raise ValueError("name at least one measure")
+    context = Context(list(by), filters or {}, date_role, levels)
     chosen = {name: measure(name) for name in measures}
-    conditions = {column: _condition(column, selection) for column, selection in filters.items()}
+    totals = {total.name: total for one in chosen.values() for total in one.totals}
 
-    totals_by_role: dict[str, list[Total]] = {}
-    for total in dict.fromkeys(total for one in chosen.values() for total in one.totals):
-        totals_by_role.setdefault(total.date_role or date_role, []).append(total)
-    parts = [_Query(star, totals, by, conditions, role, levels).run() for role, totals in totals_by_role.items()]
+    # Totals that need not go through the orders get a pass of their own, which has no large shuffle.
+    passes = defaultdict(list)
+    for total in totals.values():
+        passes[total.date_role or date_role, _needs_orders(total, context)].append(total)
+    parts = [_Pass(star, some, replace(context, date_role=role)).run() for (role, _), some in passes.items()]
 
-    keys = [LEVEL, *by] if levels else list(by)
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    if len(parts) > 1:
-        combined = summarise(combined, keys, **sums(column for column in combined.columns if column not in keys))
-    return project(combined, *keys, **{name: one.over_totals() for name, one in chosen.items()})
+    groups = parts[0] if len(parts) == 1 else union_all(parts).groupBy(*context.keys).agg(*sums(totals))
+    return groups.select(*context.keys, *(one.value().alias(name) for name, one in chosen.items()))
 
 
-def _check_request(
-    measures: Sequence[str],
-    by: Sequence[str],
-    filters: Iterable[str],
-    date_role: str,
-    levels: Sequence[Sequence[str]] | None,
-) -> None:
-    if not measures:
-        raise ValueError("name at least one measure")
-    if unknown := [column for column in (*by, *filters) if column not in COLUMN_HOMES]:
-        raise ValueError(f"the star has no column {', '.join(unknown)}")
-    if date_role not in DATE_ROLES:
-        raise ValueError(f"the date role must be one of {', '.join(DATE_ROLES)}")
-    if levels and not (by and all(set(level) <= set(by) for level in levels)):
-        raise ValueError("each level must be a subset of the grouping columns")
-
-
-def _condition(column: str, selection: object) -> Column:
-    value = F.col(column)
-    match selection:
-        case {"between": [low, high]}:
-            return value.between(low, high)
-        case {"all_but": [*excluded]}:
-            return value.isNotNull() & ~_condition(column, excluded)
-        case {}:
-            raise ValueError(f"cannot read the filter on {column}: {selection}")
-        case [*selected]:
-            listed = value.isin([item for item in selected if item is not None])
-            return listed | value.isNull() if None in selected else listed
-        case _:
-            return _condition(column, [selection])
-
-
-# Counts the lines that pass every filter, including those that a measure's own filter replaces.
-_SELECTED_LINES = Total("selected_lines")
-
-
-@dataclass
-class _Query:
-    """The totals that share a date role, computed in one pass over the fact."""
-
-    star: Tables
-    totals: list[Total]
-    by: Sequence[str]
-    conditions: Mapping[str, Column]
-    date_role: str
-    levels: Sequence[Sequence[str]] | None
-
-    def __post_init__(self) -> None:
-        own_columns = [total.own_filter.column for total in self.totals if total.own_filter]
-        self.used_columns = list(dict.fromkeys([*self.by, *self.conditions, *own_columns]))
+def _needs_orders(total: Total, context: Context) -> bool:
+    columns = [*context.columns, total.own_filter.column] if total.own_filter else context.columns
+    return total.counts_orders or any(COLUMN_HOMES[column] is DIM_ORDER for column in columns)
+
+
+class _Pass:
+    """Totals that are computed together, in one pass over the fact."""
+
+    def __init__(self, star: Tables, totals: Sequence[Total], context: Context):
+        self.star = star
+        self.context = context
+        own_columns = [total.own_filter.column for total in totals if total.own_filter]
+        self.columns = list(dict.fromkeys([*context.columns, *own_columns]))
         # A filter that some total replaces cannot drop lines. It blanks the other totals instead.
-        self.replaced = [column for column in self.conditions if column in own_columns]
-        if self.replaced:
-            self.totals = [*self.totals, _SELECTED_LINES]
+        self.replaced = [column for column in context.filters if column in own_columns]
+        self.totals = [*totals, SELECTED_LINES] if self.replaced else totals
         self.amounts = [total.name for total in self.totals if not total.counts_orders]
         self.order_counts = [total.name for total in self.totals if total.counts_orders]
 
     def run(self) -> DataFrame:
         """One row per group, with a column per total."""
-        dimensions = [table for table in DIMENSIONS if self._columns_of(table)]
-        grain = self._reduction_grain(dimensions)
-        values = {total.name: total.value for total in self.totals}
-        rows = self._restricted(project(self.star[FACT.name], "*", discount_band=DISCOUNT_BAND, **values), FACT)
-        for dimension in dimensions:
-            if dimension is not grain:
+        per_line = {total.name: total.per_line() for total in self.totals}
+        rows = self._restricted(self.star[FACT.name].withColumns(per_line | {"discount_band": discount_band()}), FACT)
+        for dimension in DIMENSIONS:
+            if self._columns_of(dimension) and not dimension.grows:
                 rows = self._joined(rows, dimension)
-        if grain:
-            keys = dict.fromkeys([grain.key, *(column for column in self.by if COLUMN_HOMES[column] is not grain)])
-            once_per_order = {count: f"max({count})" for count in self.order_counts}
-            rows = summarise(rows, list(keys), **sums(self.amounts), **once_per_order)
-        if grain in dimensions:
-            rows = self._joined(rows, grain)
-        groups = self._across_own_columns(self._grouped(rows))
-        return groups.where(f"{_SELECTED_LINES.name} > 0") if self.replaced and self.by else groups
-
-    def _columns_of(self, table: Table) -> list[str]:
-        return [column for column in self.used_columns if COLUMN_HOMES[column] is table]
+        groups = self._across_own_columns(self._grouped(self._through_growing_dimensions(rows)))
+        return groups.where(F.col(SELECTED_LINES.name) > 0) if self.replaced and self.context.by else groups
 
-    def _reduction_grain(self, dimensions: Sequence[Table]) -> Table | None:
-        """The growing dimension to whose key the lines are reduced before it is joined, if any.
+    def _through_growing_dimensions(self, rows: DataFrame) -> DataFrame:
+        """Join the dimensions that cannot be broadcast, and reduce to orders if these are counted.
 
-        Counting orders needs that step anyway. Otherwise it pays if it shares its shuffle with the
-        join, or if the result is by that key. Both shrink the join and flatten a hot key. In the
-        remaining joins, adaptive execution splits hot partitions.
+        Before the last join, lines are reduced to that dimension's key, which shrinks the join and
+        flattens a hot key. Rows that still carry another growing key get a salted join instead.
         """
-        if self.order_counts:
-            return DIM_ORDER
-        growing = [table for table in dimensions if table.grows]
-        homes = {COLUMN_HOMES[column] for column in self.by}
-        return next((table for table in reversed(growing) if homes <= {table} or table.key in self.by), None)
+        needed = [
+            table
+            for table in DIMENSIONS
+            if table.grows and (self._columns_of(table) or (table is DIM_ORDER and self.order_counts))
+        ]
+        if not needed:
+            return rows
+        *earlier, last = needed
+        for dimension in earlier:
+            rows = self._joined(rows, dimension, salted=True)
+
+        carried = [column for column in self.context.by if COLUMN_HOMES[column] is not last and column != last.key]
+        once_per_order = [F.max(count).alias(count) for count in self.order_counts]
+        rows = rows.groupBy(last.key, *carried).agg(*sums(self.amounts), *once_per_order)
+        return self._joined(rows, last, salted=not GROWING_KEYS.isdisjoint(carried)) if self._columns_of(last) else rows
+
+    def _columns_of(self, table: Table) -> list[str]:
+        return [column for column in self.columns if COLUMN_HOMES[column] is table]
 
-    def _joined(self, rows: DataFrame, dimension: Table) -> DataFrame:
-        key = DATE_ROLES[self.date_role] if dimension is DIM_DATE else dimension.key
-        members = project(self.star[dimension.name], *self._columns_of(dimension), **{key: dimension.key})
-        return self._restricted(rows.join(members, key, "left"), dimension)
+    def _joined(self, rows: DataFrame, dimension: Table, salted: bool = False) -> DataFrame:
+        key = DATE_ROLES[self.context.date_role] if dimension is DIM_DATE else dimension.key
+        members = self.star[dimension.name].select(F.col(dimension.key).alias(key), *self._columns_of(dimension))
+        hot = hot_keys(self.star[FACT.name], [key])[key] if salted else []
+        return self._restricted(salted_left_join(rows, members, key, hot), dimension)
 
     def _restricted(self, rows: DataFrame, table: Table) -> DataFrame:
         """Apply the query's filters and the totals' own filters that concern one table's columns."""
         for column in self._columns_of(table):
-            if column in self.conditions and column not in self.replaced:
-                rows = rows.where(self.conditions[column])
-            tests = {total.name: self.conditions[column] for total in self.totals if column in self.replaced}
-            tests |= {total.name: F.expr(total.own_filter.sql) for total in self._filtering_on(column)}
+            tests = {total.name: total.own_filter.condition() for total in self._filtering_on(column)}
+            if column in self.replaced:
+                tests = {total.name: self.context.condition(column) for total in self.totals} | tests
+            elif column in self.context.filters:
+                rows = rows.where(self.context.condition(column))
             if tests:
                 rows = rows.withColumns({name: F.when(test, F.col(name)) for name, test in tests.items()})
         return rows
@@ -171,16 +134,15 @@ class _Query:
         return [total for total in self.totals if total.own_filter and total.own_filter.column == column]
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        if self.levels:
-            return subtotals(rows, self.by, self.levels, self.amounts, DIM_ORDER.key, self.order_counts)
-        return summarise(rows, self.by, **sums([*self.amounts, *self.order_counts]))
+        by, levels = self.context.by, self.context.levels
+        if levels:
+            return subtotals(rows, by, levels, self.amounts, DIM_ORDER.key, self.order_counts)
+        return rows.groupBy(*by).agg(*sums([*self.amounts, *self.order_counts]))
 
     def _across_own_columns(self, groups: DataFrame) -> DataFrame:
         """Show a total that filters on a grouping column in all rows that differ only in that column."""
-        keys = [LEVEL, *self.by] if self.levels else self.by
-        spread = {
-            total.name: F.sum(total.name).over(Window.partitionBy(*(key for key in keys if key != column)))
-            for column in self.by
-            for total in self._filtering_on(column)
-        }
-        return groups.withColumns(spread) if spread else groups
+        for column in self.context.by:
+            alike_otherwise = Window.partitionBy(*(key for key in self.context.keys if key != column))
+            for total in self._filtering_on(column):
+                groups = groups.withColumn(total.name, F.sum(total.name).over(alike_otherwise))
+        return groups

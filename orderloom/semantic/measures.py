@@ -5,121 +5,119 @@ formulas applied last, so a rate is never an average of rates. Rates and shares
 values, counts and sums are 0; a division by zero is null.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from orderloom.functions.numbers import ratio
-from orderloom.functions.rules import IS_FRAUD, IS_LATE, IS_LOSS, IS_UNSETTLED
-from orderloom.schema.star import FACT, Additivity, Field
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import or_zero, ratio, unscaled
+from orderloom.functions.rules import is_fraud, is_late, is_loss, is_unsettled
+from orderloom.schema.star import FACT, FIELDS, Additivity
 
-class Condition(NamedTuple):
-    """A SQL condition on one column."""
+
+class OwnFilter(NamedTuple):
+    """A total's condition on one column. It replaces a query's filter or grouping on that column."""
 
     column: str
-    sql: str
+    condition: Callable[[], Column]
 
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a value per line, or with ``counts_orders`` the number of distinct orders.
+    """The number of lines, or of lines that have a value, or of distinct orders, or the sum of a column.
 
-    An ``own_filter`` replaces whatever filter or grouping a query has on the same column. A
-    ``date_role`` replaces the query's.
+    Every total is carried as a whole number. A ``date_role`` replaces the query's.
     """
 
     name: str
-    value: str = "1L"
-    own_filter: Condition | None = None
+    sum_of: str | None = None
+    count_of: str | None = None
     counts_orders: bool = False
+    own_filter: OwnFilter | None = None
     date_role: str | None = None
 
+    @property
+    def scale(self) -> int:
+        return FIELDS[self.sum_of].scale if self.sum_of else 0
+
+    def per_line(self) -> Column:
+        """What a line contributes, before any filter."""
+        if self.sum_of:
+            return unscaled(self.sum_of, self.scale)
+        return (F.isnotnull(self.count_of) if self.count_of else F.lit(1)).cast("bigint")
+
+    def value(self) -> Column:
+        """The total as a number to show, from the column that holds it aggregated."""
+        return or_zero(self.name) / 10**self.scale if self.scale else or_zero(self.name)
+
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL formula in which each of its totals appears as ``{name}``."""
+    """A formula that takes the values of the measure's totals, in their order."""
 
-    formula: str
+    description: str
     totals: tuple[Total, ...]
-    description: str = ""
-
-    def over_totals(self) -> str:
-        """The measure as an expression over columns that hold its aggregated totals."""
-        return self.formula.format_map({total.name: f"coalesce({total.name}, 0)" for total in self.totals})
-
-
-def _count(total: Total, description: str = "") -> Measure:
-    return Measure(f"{{{total.name}}}", (total,), description)
-
-
-def _amount(total: Total, description: str = "") -> Measure:
-    return Measure(f"double({{{total.name}}})", (total,), description)
-
-
-def _quotient(numerator: Measure, denominator: Measure, description: str = "") -> Measure:
-    formula = ratio(numerator.formula, denominator.formula)
-    return Measure(formula, numerator.totals + denominator.totals, description)
-
-
-def _difference(left: Measure, right: Measure, description: str) -> Measure:
-    return Measure(f"({left.formula} - {right.formula})", left.totals + right.totals, description)
-
-
-def _mean(column: str, description: str = "") -> Measure:
-    values = Total(f"lines_with_{column}", f"nvl2({column}, 1L, 0L)")
-    return _quotient(_amount(Total(f"sum_{column}", column)), _count(values), description)
-
-
-LATE_LINES = Condition("delivery_status", IS_LATE)
-LOSING_LINES = Condition("order_item_profit", IS_LOSS)
-FRAUD_ORDERS = Condition("order_status", IS_FRAUD)
-UNSETTLED_ORDERS = Condition("order_status", IS_UNSETTLED)
-
-
-def _business_measures() -> dict[str, Measure]:
-    late_total = Total("late_deliveries", own_filter=LATE_LINES)
-    lines = _count(Total("order_lines"), "Order lines, repeats included.")
-    orders = _count(Total("total_orders", counts_orders=True), "Distinct orders; lines without one count as one.")
-    sales = _amount(Total("total_sales", "sales"), "Sales of all lines.")
-    profit = _amount(Total("total_profit", "order_item_profit"), "Profit of all lines.")
-    late = _count(late_total, "Lines that were delivered late.")
-    late_rate = _quotient(late, lines, "The share of lines that were late.")
-    promised = _mean("days_shipping_scheduled", "Promised shipping days per line.")
-    actual = _mean("days_shipping_real", "Actual shipping days per line.")
-    at_risk = _amount(Total("revenue_at_risk", "sales", LATE_LINES), "Sales of late lines.")
-    losing = _count(Total("lines_at_loss", own_filter=LOSING_LINES), "Lines with a profit below zero.")
-    fraud = _count(Total("fraud_orders", own_filter=FRAUD_ORDERS, counts_orders=True), "Orders flagged as fraud.")
-    return {
-        "order_lines": lines,
-        "late_deliveries": late,
-        "late_deliveries_by_ship_date": _count(
-            replace(late_total, name="late_deliveries_by_ship_date", date_role="ship"),
-            "Late lines, placed in the calendar by the day they were shipped.",
-        ),
-        "lines_at_loss": losing,
-        "total_orders": orders,
-        "fraud_orders": fraud,
-        "total_sales": sales,
-        "total_profit": profit,
-        "total_discount": _amount(Total("total_discount", "order_item_discount"), "Discounts given."),
-        "revenue_at_risk": at_risk,
-        "unsettled_value": _amount(Total("unsettled_value", "sales", UNSETTLED_ORDERS), "Sales not settled yet."),
-        "late_rate": late_rate,
-        "loss_line_share": _quotient(losing, lines, "The share of lines that lose money."),
-        "avg_profit_per_line": _quotient(profit, lines, "Profit divided by all lines."),
-        "net_margin": _quotient(profit, sales, "Profit as a share of sales."),
-        "revenue_at_risk_share": _quotient(at_risk, sales, "The share of sales that is on late lines."),
-        "fraud_rate": _quotient(fraud, orders, "The share of orders flagged as fraud."),
-        "avg_order_value": _quotient(sales, orders, "Sales per order."),
-        "on_time_rate": _difference(Measure("1", ()), late_rate, "The share of lines that were not late."),
-        "avg_promised_days": promised,
-        "avg_actual_days": actual,
-        "avg_discount_rate": _mean("order_item_discount_rate", "The unweighted mean discount rate."),
-        "delivery_gap_days": _difference(actual, promised, "Actual less promised days; positive is slower."),
-    }
-
-
-MEASURES = _business_measures()
+    formula: Callable[..., Column] = lambda value: value
+
+    def value(self) -> Column:
+        """The measure, from the columns that hold its aggregated totals."""
+        return self.formula(*(total.value() for total in self.totals))
+
+
+def _sum_and_count(column: str) -> tuple[Total, Total]:
+    return Total(f"sum_{column}", sum_of=column), Total(f"lines_with_{column}", count_of=column)
+
+
+ONLY_LATE = OwnFilter("delivery_status", is_late)
+
+LINES = Total("order_lines")
+LATE_LINES = Total("late_deliveries", own_filter=ONLY_LATE)
+LATE_SHIPMENTS = Total("late_deliveries_by_ship_date", own_filter=ONLY_LATE, date_role="ship")
+LOSING_LINES = Total("lines_at_loss", own_filter=OwnFilter("order_item_profit", is_loss))
+ORDERS = Total("total_orders", counts_orders=True)
+FRAUD_ORDERS = Total("fraud_orders", counts_orders=True, own_filter=OwnFilter("order_status", is_fraud))
+SALES = Total("total_sales", sum_of="sales")
+LATE_SALES = Total("revenue_at_risk", sum_of="sales", own_filter=ONLY_LATE)
+UNSETTLED_SALES = Total("unsettled_value", sum_of="sales", own_filter=OwnFilter("order_status", is_unsettled))
+PROFIT = Total("total_profit", sum_of="order_item_profit")
+DISCOUNTS = Total("total_discount", sum_of="order_item_discount")
+PROMISED_DAYS = _sum_and_count("days_shipping_scheduled")
+ACTUAL_DAYS = _sum_and_count("days_shipping_real")
+DISCOUNT_RATES = _sum_and_count("order_item_discount_rate")
+
+MEASURES = {
+    "order_lines": Measure("Order lines, repeats included.", (LINES,)),
+    "late_deliveries": Measure("Lines that were delivered late.", (LATE_LINES,)),
+    "late_deliveries_by_ship_date": Measure("Late lines, dated by the day they were shipped.", (LATE_SHIPMENTS,)),
+    "lines_at_loss": Measure("Lines with a profit below zero.", (LOSING_LINES,)),
+    "total_orders": Measure("Distinct orders; lines without one count as one.", (ORDERS,)),
+    "fraud_orders": Measure("Orders flagged as suspected fraud.", (FRAUD_ORDERS,)),
+    "total_sales": Measure("Sales of all lines.", (SALES,)),
+    "total_profit": Measure("Profit of all lines.", (PROFIT,)),
+    "total_discount": Measure("Discounts given.", (DISCOUNTS,)),
+    "revenue_at_risk": Measure("Sales of late lines.", (LATE_SALES,)),
+    "unsettled_value": Measure("Sales of orders that are not settled yet.", (UNSETTLED_SALES,)),
+    "late_rate": Measure("The share of lines that were late.", (LATE_LINES, LINES), ratio),
+    "loss_line_share": Measure("The share of lines that lose money.", (LOSING_LINES, LINES), ratio),
+    "avg_profit_per_line": Measure("Profit divided by all lines.", (PROFIT, LINES), ratio),
+    "net_margin": Measure("Profit as a share of sales.", (PROFIT, SALES), ratio),
+    "revenue_at_risk_share": Measure("The share of sales that is on late lines.", (LATE_SALES, SALES), ratio),
+    "fraud_rate": Measure("The share of orders flagged as suspected fraud.", (FRAUD_ORDERS, ORDERS), ratio),
+    "avg_order_value": Measure("Sales per order.", (SALES, ORDERS), ratio),
+    "on_time_rate": Measure(
+        "The share of lines that were not late.", (LATE_LINES, LINES), lambda late, lines: 1 - ratio(late, lines)
+    ),
+    "avg_promised_days": Measure("Promised shipping days per line.", PROMISED_DAYS, ratio),
+    "avg_actual_days": Measure("Actual shipping days per line.", ACTUAL_DAYS, ratio),
+    "avg_discount_rate": Measure("The unweighted mean discount rate.", DISCOUNT_RATES, ratio),
+    "delivery_gap_days": Measure(
+        "Actual less promised days; positive is slower.",
+        ACTUAL_DAYS + PROMISED_DAYS,
+        lambda actual, shipments, promised, promises: ratio(actual, shipments) - ratio(promised, promises),
+    ),
+}
 
 
 def measure(name: str) -> Measure:
@@ -130,16 +128,12 @@ def measure(name: str) -> Measure:
     if name in MEASURES:
         return MEASURES[name]
     function, _, column = name.partition("_")
-    field = next((field for field in FACT.fields if field.name == column), None)
-    if field is None or function not in ("sum", "avg"):
+    if function not in ("sum", "avg") or column not in FACT.columns:
         raise ValueError(f"unknown measure {name!r}; choose from {', '.join(MEASURES)}")
-    return _column_measure(function, field)
-
-
-def _column_measure(function: str, field: Field) -> Measure:
-    if function == "avg" and field.additivity is not Additivity.DESCRIPTIVE:
-        return _mean(field.name)
-    if function == "sum" and field.additivity is Additivity.ADDITIVE:
-        total = Total(f"sum_{field.name}", field.name)
-        return _amount(total) if field.sql_type.startswith("decimal") else _count(total)
-    raise ValueError(f"cannot take the {function} of {field.name}: it is {field.additivity.value}")
+    additivity = FIELDS[column].additivity
+    column_sum, column_count = _sum_and_count(column)
+    if function == "sum" and additivity is Additivity.ADDITIVE:
+        return Measure(f"The sum of {column}.", (column_sum,))
+    if function == "avg" and additivity is not Additivity.DESCRIPTIVE:
+        return Measure(f"The unweighted mean of {column}.", (column_sum, column_count), ratio)
+    raise ValueError(f"cannot take the {function} of {column}: it is {additivity.value}")

@@ -3,11 +3,10 @@
 Ids grow over time, so the rows of a new export fall into a few ranges of a large table.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import or_zero
 from orderloom.sources.warehouse import Warehouse
 
 KEY_RANGE = "key_range"
@@ -18,22 +17,20 @@ MAX_RANGES = 4096
 
 
 def key_range(key: str) -> Column:
-    """The number of the range that a whole-number key falls into."""
-    return F.pmod(F.shiftright(key, RANGE_BITS), F.lit(MAX_RANGES))
-
+    """The number of the range that a whole-number key falls into. Null goes with 0."""
+    return F.pmod(F.shiftright(or_zero(key), RANGE_BITS), F.lit(MAX_RANGES))
 
-def touched_ranges(rows: DataFrame, key: str) -> list[int]:
-    """The ranges that the rows' keys fall into; at most ``MAX_RANGES``."""
-    return [number for (number,) in rows.select(key_range(key)).distinct().collect()]
 
+def in_touched_ranges(changes: DataFrame, key: str) -> Column:
+    """Whether a stored row lies in a range that one of the changes falls into.
 
-def in_ranges(ranges: Sequence[int]) -> Column:
-    """Whether a row's stored ``key_range`` is one of these."""
-    return F.col(KEY_RANGE).isin(*ranges)
+    The ranges, at most ``MAX_RANGES``, are collected, so that Spark skips the other folders unread.
+    """
+    return F.col(KEY_RANGE).isin([number for (number,) in changes.select(key_range(key)).distinct().collect()])
 
 
 def read_ranges(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
-    """A table with its ``key_range`` column, on which ``in_ranges`` skips whole folders."""
+    """A table with its ``key_range`` column."""
     return warehouse.read_partitions(name, f"{schema}, {KEY_RANGE} bigint")
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from os import PathLike
 from posixpath import basename, dirname
 from typing import Protocol
 from urllib.parse import quote, unquote
@@ -111,9 +112,9 @@ class Warehouse:
                 expect_equal(f"rows of {name}", stored.count(), expected_rows)
         return stored
 
-    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, frames: Mapping[str, DataFrame], tag: str = "") -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as stored."""
-        stored = concurrently(self.spark, lambda name: self.write(name, frames[name]), frames)
+        stored = concurrently(self.spark, lambda name: self.write(name, frames[name], tag=tag), frames)
         return dict(zip(frames, stored))
 
     def write_partitions(
@@ -164,9 +165,15 @@ class Warehouse:
         return f"{prefix}{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
 
 
+Input = Tables | str
 Output = Warehouse | str | None
 
 
+def input_tables(spark: SparkSession, data: Input) -> Tables:
+    """What a job reads: the tables of a folder, or DataFrames by table name."""
+    return Warehouse(spark, data) if isinstance(data, str | PathLike) else data
+
+
 def output_warehouse(spark: SparkSession, output: Output) -> Warehouse:
     """Where a job writes: the given warehouse or folder, or else a new folder in scratch space."""
     if isinstance(output, Warehouse):

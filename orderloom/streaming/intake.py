@@ -1,38 +1,25 @@
 """Taking exports in as they arrive: loading files, and checking rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import export_timestamp
 from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import total
-from orderloom.functions.rules import IS_LATE, QUANTITY_BOUND, RATE_BOUND, SALES_BOUND
+from orderloom.functions.rules import QUANTITY_BOUND, RATE_BOUND, SALES_BOUND, is_late
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise
+from orderloom.operators.frames import any_of
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.schema.export import DATE_COLUMNS, EXPORT_FILES, ID_COLUMNS, ORDER_EXPORT, PERSONAL_COLUMNS
 from orderloom.schema.star import FACT
-from orderloom.sources.export_files import delivered_records, malformed, well_formed
+from orderloom.sources.export_files import RECORD_PLACE, delivered_records, malformed, well_formed
 from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
-from orderloom.streaming.running import (
-    FILES_PER_BATCH,
-    RunningTable,
-    append_batch,
-    appended_rows,
-    arriving,
-    persisted,
-    run_stream,
-)
+from orderloom.streaming.running import FILES_PER_BATCH, arriving, persisted, run_stream
+from orderloom.streaming.sinks import RunningTable, append_batch, appended_rows
 
 LOADED_DELIVERIES = "loaded_deliveries"
 LOADED_DELIVERIES_DDL = "digest string, file_id bigint"
 
-ROW_FAULTS = {
-    "missing_id": " OR ".join(f"{column} IS NULL" for column in ID_COLUMNS),
-    "bad_date": " OR ".join(f"{export_timestamp(column)} IS NULL" for column in DATE_COLUMNS),
-    "negative": f"{SALES_BOUND.broken} OR {QUANTITY_BOUND.broken}",
-    "bad_rate": RATE_BOUND.broken,
-}
-
 
 def new_deliveries(files: DataFrame, batch_id: int, target: Warehouse) -> DataFrame:
     """One file of the batch for each content that no earlier batch has loaded; these are put on record.
@@ -40,13 +27,13 @@ def new_deliveries(files: DataFrame, batch_id: int, target: Warehouse) -> DataFr
     Only digests are compared and shuffled, so any number of copies of one file costs next to nothing.
     """
 
-    def on_record(batches: str) -> DataFrame:
+    def on_record(batches: Column) -> DataFrame:
         return appended_rows(target, LOADED_DELIVERIES, LOADED_DELIVERIES_DDL).where(batches)
 
-    contents = summarise(files, ["sha2(content, 256) AS digest"], file_id="min(file_id)")
-    unseen = contents.join(on_record(f"batch < {batch_id}"), "digest", "left_anti")
+    contents = files.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("file_id").alias("file_id"))
+    unseen = contents.join(on_record(F.col("batch") < batch_id), "digest", "left_anti")
     append_batch(target, LOADED_DELIVERIES, unseen, batch_id)
-    return files.join(on_record(f"batch = {batch_id}"), "file_id", "left_semi")
+    return files.join(on_record(F.col("batch") == batch_id), "file_id", "left_semi")
 
 
 @job
@@ -58,47 +45,55 @@ def stream_files_to_fact(
 
     def load(files: DataFrame, batch_id: int) -> None:
         records = typed_lines(delivered_records(new_deliveries(files, batch_id, target)))
-        with persisted(records.select("file_id", "file_name", "record_no", "fault", *FACT.columns)) as parsed:
+        with persisted(records.select(*RECORD_PLACE, "fault", *FACT.columns)) as parsed:
             append_batch(target, FACT.name, well_formed(parsed).select(*FACT.columns), batch_id)
             append_batch(target, "malformed_records", malformed(parsed), batch_id)
 
     run_stream(arriving(Warehouse(spark, data_dir), EXPORT_FILES, files_per_batch), target, "files_to_fact", load)
-    return summarise(
-        appended_rows(target, FACT.name, FACT.ddl),
-        ["order_date_key"],
-        order_lines="count(*)",
-        late_lines=f"count_if({IS_LATE})",
-        total_sales=total("sales"),
+    fact = appended_rows(target, FACT.name, FACT.ddl)
+    return fact.groupBy("order_date_key").agg(
+        F.count("*").alias("order_lines"),
+        F.count_if(is_late()).alias("late_lines"),
+        total("sales").alias("total_sales"),
     )
 
 
+def row_faults() -> dict[str, Column]:
+    """The faults that an export row can have, judged on its values as they arrive."""
+    return {
+        "missing_id": any_of(F.isnull(column) for column in ID_COLUMNS),
+        "bad_date": any_of(export_timestamp(column).isNull() for column in DATE_COLUMNS),
+        "negative": SALES_BOUND.is_broken() | QUANTITY_BOUND.is_broken(),
+        "bad_rate": RATE_BOUND.is_broken(),
+    }
+
+
 @job
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Check arriving export rows, quarantine faulty ones without personal data, and count faults per day."""
     target = output_warehouse(spark, output)
+    rows = arriving(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch).drop(*PERSONAL_COLUMNS)
+    faults, is_faulty = row_faults(), F.col("reasons") != ""
     counts = {
-        "export_rows": "1",
-        **{f"{fault}_rows": f"int(find_in_set('{fault}', reasons) > 0)" for fault in ROW_FAULTS},
-        "quarantined_rows": "int(reasons != '')",
+        "export_rows": F.lit(True),
+        **{f"{fault}_rows": F.find_in_set(F.lit(fault), "reasons") > 0 for fault in faults},
+        "quarantined_rows": is_faulty,
     }
-    daily = RunningTable(target, "daily_faults", {"export_day": "date"}, dict.fromkeys(counts, ("bigint", "sum")))
-
-    rows = arriving(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch).drop(*PERSONAL_COLUMNS)
     # Sound rows shed their values here, so that little is left to hold between the two writes.
-    checked = project(
-        project(rows, "*", reasons=names_where(ROW_FAULTS)),
-        "reasons",
-        export_day="date(exported_at)",
-        faulty_row=f"if(reasons != '', struct({', '.join(rows.columns)}), NULL)",
+    checked = rows.withColumn("reasons", names_where(faults)).select(
+        F.to_date("exported_at").alias("export_day"),
+        *(counted.cast("int").alias(name) for name, counted in counts.items()),
+        F.when(is_faulty, F.struct(*rows.columns, "reasons")).alias("faulty_row"),
     )
+    daily = RunningTable(target, "daily_faults", checked, ["export_day"], {name: F.sum(name) for name in counts})
 
     def record(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            faulty = batch.where("reasons != ''").select("faulty_row.*", "reasons")
+            faulty = batch.where(F.isnotnull("faulty_row")).select("faulty_row.*")
             append_batch(target, "quarantined_export_rows", faulty, batch_id)
-            daily.merge(project(batch, "export_day", **counts), batch_id)
+            daily.merge(batch, batch_id)
 
-    run_stream(checked, target, "quality_monitor", record)
+    run_stream(checked, target, daily.name, record)
     return daily.current()

@@ -1,16 +1,14 @@
-"""Running a stream to the end of what has arrived, into tables that take each batch exactly once.
+"""Running a stream to the end of what has arrived.
 
 A job's checkpoint lies in its output. Running it again into the same output reads only the files that
 are new, and finishes any batch that was cut short.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from orderloom.operators.frames import project, summarise
 from orderloom.sources.warehouse import DECLARED_SCHEMAS, Warehouse
 
 FILES_PER_BATCH = 1000
@@ -47,57 +45,8 @@ def run_stream(stream: DataFrame, target: Warehouse, name: str, on_batch: Callab
 
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while it is written to several tables. Lost blocks are computed again."""
+    """Keep a batch at hand while it is used more than once. Lost blocks are computed again."""
     try:
         yield frame.persist()
     finally:
         frame.unpersist()
-
-
-def append_batch(target: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table. A repeated batch replaces its own folder, so nothing doubles."""
-    target.write_partitions(name, project(rows, "*", batch=str(batch_id)), "batch", keep_others=True)
-
-
-def appended_rows(target: Warehouse, name: str, schema: str) -> DataFrame:
-    """The rows appended so far, each with its ``batch``; no rows before the first batch."""
-    schema = f"{schema}, batch bigint"
-    if name in target:
-        return target.read_partitions(name, schema)
-    return target.spark.createDataFrame([], schema).limit(0)
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """One row per key, into which batches are merged by sum, minimum or maximum.
-
-    A batch writes only its own partial rows, and reading folds them per key. So an upsert costs as
-    much as the batch, not as much as the table. Now and then the partial rows are folded for good.
-
-    ``keys`` maps each key column to its type; ``values`` maps each other column to its type and fold.
-    """
-
-    target: Warehouse
-    name: str
-    keys: Mapping[str, str]
-    values: Mapping[str, tuple[str, str]]
-    fold_every: int = 50
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch's rows into the table."""
-        if batch_id and batch_id % self.fold_every == 0:
-            earlier = self._folded(self._partial_rows().where(f"batch < {batch_id}"))
-            self.target.write_partitions(self.name, project(earlier, "*", batch=str(batch_id - 1)), "batch")
-        append_batch(self.target, self.name, self._folded(rows), batch_id)
-
-    def current(self) -> DataFrame:
-        """The table after the last finished batch."""
-        return self._folded(self._partial_rows())
-
-    def _partial_rows(self) -> DataFrame:
-        types = {**self.keys, **{column: sql_type for column, (sql_type, _) in self.values.items()}}
-        return appended_rows(self.target, self.name, ", ".join(f"{column} {types[column]}" for column in types))
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        folds = {column: f"CAST({fold}({column}) AS {sql_type})" for column, (sql_type, fold) in self.values.items()}
-        return summarise(rows, list(self.keys), **folds)

@@ -3,14 +3,13 @@
 There is no watermark: a correction counts however old its order is.
 """
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from orderloom.functions.numbers import total
-from orderloom.functions.rules import IS_LATE, STATUS_BUCKET
+from orderloom.functions.dates import week_start
+from orderloom.functions.numbers import cents, from_cents, or_zero, ratio
+from orderloom.functions.rules import is_late, status_bucket
 from orderloom.jobs import job
-from orderloom.operators.frames import project, summarise
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.prediction import models
 from orderloom.prediction.features import ORDER_TIME
@@ -18,10 +17,8 @@ from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_CUSTOMER
 from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
 from orderloom.streaming.corrections import latest_changes
-from orderloom.streaming.running import FILES_PER_BATCH, RunningTable, arriving, run_stream
-
-COUNT = ("bigint", "sum")
-AMOUNT = ("decimal(28,2)", "sum")
+from orderloom.streaming.running import FILES_PER_BATCH, arriving, run_stream
+from orderloom.streaming.sinks import RunningTable
 
 
 def _arriving_lines(spark: SparkSession, data_dir: str, files_per_batch: int, *needed: str) -> DataFrame:
@@ -29,25 +26,9 @@ def _arriving_lines(spark: SparkSession, data_dir: str, files_per_batch: int, *n
     return lines.dropna(subset=list(needed))
 
 
-def _track(
-    name: str, stream: DataFrame, totals: RunningTable, present: Callable[[DataFrame], DataFrame], each_batch: bool
-) -> DataFrame:
-    """Merge a stream into running totals, and write their presentation as the plain table ``name``.
-
-    A small presentation is written after ``each_batch``. One with a row per order is written when the
-    run has caught up; until then ``totals.current()`` gives the same figures.
-    """
-
-    def publish() -> DataFrame:
-        return totals.target.write(name, present(totals.current()))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(batch, batch_id)
-        if each_batch:
-            publish()
-
-    run_stream(stream, totals.target, name, merge)
-    return totals.target[name] if each_batch and name in totals.target else publish()
+def _caught_up(table: RunningTable) -> DataFrame:
+    run_stream(table.stream, table.target, table.name, table.merge)
+    return table.current()
 
 
 @job
@@ -55,28 +36,23 @@ def stream_daily_late_rate(
     spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the late rate per order day and shipping mode current. A correction withdraws the earlier row."""
-    lines = project(
-        _arriving_lines(spark, data_dir, files_per_batch, "order_item_id"),
+    lines = _arriving_lines(spark, data_dir, files_per_batch, "order_item_id").select(
         "order_item_id",
         "export_row",
+        F.to_date("order_date").alias("order_day"),
         "shipping_mode",
-        order_day="date(order_date)",
-        late=f"int({IS_LATE})",
+        is_late().cast("int").alias("late"),
     )
-    changes = latest_changes(lines, ["order_item_id"], "export_row")
-    totals = RunningTable(
+    changes = latest_changes(lines, ["order_item_id"], "export_row").dropna(subset="order_day")
+    days = RunningTable(
         output_warehouse(spark, output),
-        "daily_late_rate_totals",
-        keys={"order_day": "date", "shipping_mode": "string"},
-        values={"order_lines": COUNT, "late_lines": COUNT},
+        "daily_late_rate",
+        changes.withColumns({"order_lines": F.col("sign"), "late_lines": F.col("sign") * F.col("late")}),
+        keys=["order_day", "shipping_mode"],
+        folds={"order_lines": F.sum("order_lines"), "late_lines": F.sum("late_lines")},
+        finish=lambda days: days.where("order_lines > 0").withColumn("late_rate", ratio("late_lines", "order_lines")),
     )
-
-    def rates(days: DataFrame) -> DataFrame:
-        dated = days.where("order_day IS NOT NULL AND order_lines > 0")
-        return project(dated, "*", late_rate="late_lines / order_lines")
-
-    signed = project(changes, *totals.keys, order_lines="sign", late_lines="sign * late")
-    return _track("daily_late_rate", signed, totals, rates, each_batch=True)
+    return _caught_up(days)
 
 
 @job
@@ -88,24 +64,33 @@ def stream_settlement_tracker(
     An order's latest row is always the latest of one of its lines, so it is among the changes.
     """
     line_key = ["order_id", "order_item_id"]
-    lines = _arriving_lines(spark, data_dir, files_per_batch, *line_key)
-    changes = latest_changes(lines.select(*line_key, "export_row", "order_status", "sales"), line_key, "export_row")
-    totals = RunningTable(
+    lines = _arriving_lines(spark, data_dir, files_per_batch, *line_key).select(
+        *line_key, "export_row", "order_status", or_zero(cents("sales")).alias("cents")
+    )
+    orders = RunningTable(
         output_warehouse(spark, output),
-        "order_settlement_totals",
-        keys={"order_id": "bigint"},
-        values={"latest": ("struct<export_row: bigint, order_status: string>", "max"), "order_value": AMOUNT},
+        "order_settlement",
+        latest_changes(lines, line_key, "export_row").withColumn("value_cents", F.col("sign") * F.col("cents")),
+        keys=["order_id"],
+        folds={
+            "export_row": F.max("export_row"),
+            "order_status": F.max_by("order_status", "export_row"),
+            "value_cents": F.sum("value_cents"),
+        },
+        grows=True,
     )
-
-    def order_states(orders: DataFrame) -> DataFrame:
-        return orders.selectExpr("order_id", "latest.order_status", "coalesce(order_value, 0) AS order_value")
-
-    signed = project(changes, "order_id", latest="struct(export_row, order_status)", order_value="sign * sales")
-    return summarise(
-        _track("order_settlement", signed, totals, order_states, each_batch=False),
-        ["order_status", f"{STATUS_BUCKET} AS status_bucket"],
-        orders="count(*)",
-        order_value=total("order_value"),
+    by_status = _caught_up(orders).groupBy("order_status", status_bucket().alias("status_bucket"))
+    return by_status.agg(F.count("*").alias("orders"), from_cents(F.sum("value_cents")).alias("order_value"))
+
+
+def _revenue_by_segment(totals: DataFrame, stored_customers: DataFrame) -> DataFrame:
+    matched = totals.join(stored_customers.withColumn("known", F.lit(True)), "customer_id", "left")
+    segment = F.when(F.col("known"), F.col("customer_segment")).otherwise(F.col("exported_segment"))
+    return matched.groupBy(segment.alias("customer_segment")).agg(
+        F.sum("lines").alias("order_lines"),
+        F.sum(F.when(F.col("known"), 0).otherwise(F.col("lines"))).alias("unknown_customer_lines"),
+        from_cents(F.sum("sales_cents")).alias("total_sales"),
+        from_cents(F.sum("late_cents")).alias("revenue_at_risk"),
     )
 
 
@@ -115,39 +100,36 @@ def stream_revenue_at_risk(
 ) -> DataFrame:
     """Keep revenue on late lines per segment current. Unknown customers keep their exported segment.
 
-    Totals are held per customer and matched to the stored customers afterwards. So the largest
-    customer joins as one row, and a withdrawal always meets its line, even if the segment has changed.
+    Batches keep totals per customer, and each run ends by matching these to the stored customers. So the
+    largest customer joins as one row, and a withdrawal meets its line even if the segment has changed.
     """
-    lines = project(
-        _arriving_lines(spark, data_dir, files_per_batch, "order_item_id"),
+    target = output_warehouse(spark, output)
+    lines = _arriving_lines(spark, data_dir, files_per_batch, "order_item_id").select(
         "order_item_id",
         "export_row",
         "customer_id",
-        "sales",
-        exported_segment="customer_segment",
-        late=f"int({IS_LATE})",
+        F.col("customer_segment").alias("exported_segment"),
+        cents("sales").alias("cents"),
+        is_late().cast("int").alias("late"),
     )
-    changes = latest_changes(lines, ["order_item_id"], "export_row")
-    totals = RunningTable(
-        output_warehouse(spark, output),
-        "revenue_at_risk_totals",
-        keys={"customer_id": "bigint", "exported_segment": "string"},
-        values={"lines": COUNT, "all_sales": AMOUNT, "late_sales": AMOUNT},
+    signed_cents = F.col("sign") * F.col("cents")
+    amounts = {"lines": F.col("sign"), "sales_cents": signed_cents, "late_cents": signed_cents * F.col("late")}
+    customers = RunningTable(
+        target,
+        "revenue_by_customer",
+        latest_changes(lines, ["order_item_id"], "export_row").withColumns(amounts),
+        keys=["customer_id", "exported_segment"],
+        folds={name: F.sum(name) for name in amounts},
+        grows=True,
     )
+    totals = _caught_up(customers).where("lines > 0")
+    return target.write("revenue_at_risk", _revenue_by_segment(totals, Warehouse(spark, data_dir)[DIM_CUSTOMER.name]))
 
-    def by_segment(customers: DataFrame) -> DataFrame:
-        stored = project(Warehouse(spark, data_dir)[DIM_CUSTOMER.name], "*", known="true")
-        return summarise(
-            customers.where("lines > 0").join(stored, "customer_id", "left"),
-            ["if(known, customer_segment, exported_segment) AS customer_segment"],
-            order_lines="sum(lines)",
-            unknown_customer_lines="sum(if(known, 0, lines))",
-            total_sales=total("all_sales"),
-            revenue_at_risk=total("late_sales"),
-        )
 
-    signed = project(changes, *totals.keys, lines="sign", all_sales="sign * sales", late_sales="sign * late * sales")
-    return _track("revenue_at_risk", signed, totals, by_segment, each_batch=True)
+def _against_last_week(weeks: DataFrame) -> DataFrame:
+    last_week = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    compared = weeks.withColumn("prev_week_orders", or_zero(F.sum("orders").over(last_week)))
+    return compared.withColumn("collapsed", 2 * F.col("orders") < F.col("prev_week_orders"))
 
 
 @job
@@ -158,28 +140,21 @@ def stream_capture_watch(
 
     Keeping the longest delay per order and week also counts each order exactly once in its week.
     """
-    monday = "date_sub(order_date, weekday(order_date))"
-    sightings = project(
-        _arriving_lines(spark, data_dir, files_per_batch, "order_id", "order_date"),
+    sightings = _arriving_lines(spark, data_dir, files_per_batch, "order_id", "order_date").select(
         "order_id",
-        week_no=f"unix_date({monday})",
-        week_start=monday,
-        max_delay_days="datediff(exported_at, order_date)",
+        F.unix_date(week_start("order_date")).alias("monday"),
+        F.datediff("exported_at", "order_date").alias("max_delay_days"),
     )
-    changes = latest_changes(sightings, ["order_id", "week_no"], "max_delay_days")
-    totals = RunningTable(
+    changes = latest_changes(sightings, ["order_id", "monday"], "max_delay_days")
+    weeks = RunningTable(
         output_warehouse(spark, output),
-        "capture_watch_totals",
-        keys={"week_start": "date"},
-        values={"orders": COUNT, "max_delay_days": ("int", "max")},
+        "capture_watch",
+        changes.withColumns({"week_start": F.date_from_unix_date("monday"), "orders": F.col("sign")}),
+        keys=["week_start"],
+        folds={"orders": F.sum("orders"), "max_delay_days": F.max("max_delay_days").cast("int")},
+        finish=_against_last_week,
     )
-
-    def against_last_week(weeks: DataFrame) -> DataFrame:
-        last_week = "sum(orders) OVER (ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-        compared = project(weeks, "*", prev_week_orders=f"coalesce({last_week}, 0)")
-        return project(compared, "*", collapsed="2 * orders < prev_week_orders")
-
-    return _track("capture_watch", project(changes, "*", orders="sign"), totals, against_last_week, each_batch=True)
+    return _caught_up(weeks)
 
 
 @job
@@ -197,25 +172,23 @@ def stream_late_risk_alerts(
     target = output_warehouse(spark, output)
     model = models.kept_model(Warehouse(spark, data_dir), target)
     lines = _arriving_lines(spark, data_dir, files_per_batch, "order_id")
-    scores = project(
-        models.scored(model, lines.select("order_id", "exported_at", *ORDER_TIME.columns)),
+    scores = models.scored(model, lines.select("order_id", "exported_at", *ORDER_TIME.columns)).select(
         "order_id",
-        scored_rows="1",
-        first_exported_at="exported_at",
-        max_late_probability="late_probability",
+        F.lit(1).alias("scored_rows"),
+        F.col("exported_at").alias("first_exported_at"),
+        F.col("late_probability").alias("max_late_probability"),
     )
-    totals = RunningTable(
+    alerts = RunningTable(
         target,
-        "late_risk_totals",
-        keys={"order_id": "bigint"},
-        values={
-            "scored_rows": COUNT,
-            "first_exported_at": ("timestamp_ntz", "min"),
-            "max_late_probability": ("double", "max"),
+        "late_risk_alerts",
+        scores,
+        keys=["order_id"],
+        folds={
+            "scored_rows": F.sum("scored_rows"),
+            "first_exported_at": F.min("first_exported_at"),
+            "max_late_probability": F.max("max_late_probability"),
         },
+        finish=lambda orders: orders.withColumn("alert", F.col("max_late_probability") >= threshold),
+        grows=True,
     )
-
-    def with_alert(orders: DataFrame) -> DataFrame:
-        return orders.withColumn("alert", orders.max_late_probability >= threshold)
-
-    return _track("late_risk_alerts", scores, totals, with_alert, each_batch=False)
+    return _caught_up(alerts)
