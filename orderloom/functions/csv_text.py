@@ -1,7 +1,8 @@
 """Taking lines of raw CSV apart.
 
 Spark's CSV reader binds fields by position and needs one layout for all files, whereas each export
-file brings its own header. These expressions split a line without knowing its layout.
+file brings its own header. Nor does it tell an open quote from a long field. These expressions split a
+line without knowing its layout, so that it can be judged and put in order before Spark parses it.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 # A field with its closing comma: quoted, bare or empty. Possessive, so long text cannot overflow the stack.
 FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),'
 QUOTED_PATTERN = r'\A"([^"]*+(?:""[^"]*+)*+)"'
-DOUBLE_PATTERN = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 # No line holds a line feed, so it can stand for the end of one among its fields.
 END_MARK = "\n"
@@ -53,14 +53,3 @@ def column_name(raw_name: Column | str) -> Column:
 def column_names(header: Column | str) -> Column:
     """The column names of a header line. They are converted together, which is faster than one by one."""
     return F.split(column_name(F.array_join(header_names(header), "\n")), "\n")
-
-
-def typed(text: Column, sql_type: str) -> Column:
-    """A field's text as a value of its type; null if unreadable.
-
-    A plain cast to double would also take words and Java literals such as ``inf`` and ``3d``.
-    """
-    if sql_type == "string":
-        return text
-    value = text.try_cast(sql_type)
-    return F.when(text.rlike(DOUBLE_PATTERN), value) if sql_type == "double" else value

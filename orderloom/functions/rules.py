@@ -16,10 +16,12 @@ LATE = "Late delivery"
 SHIPPING_CANCELED = "Shipping canceled"
 
 # Order statuses.
+PAYMENT_REVIEW = "PAYMENT_REVIEW"
 SUSPECTED_FRAUD = "SUSPECTED_FRAUD"
 SETTLED_STATUSES = ("COMPLETE", "CLOSED")
-UNSETTLED_STATUSES = ("PENDING", "PENDING_PAYMENT", "PROCESSING", "ON_HOLD", "PAYMENT_REVIEW")
+UNSETTLED_STATUSES = ("PENDING", "PENDING_PAYMENT", "PROCESSING", "ON_HOLD", PAYMENT_REVIEW)
 LOST_STATUSES = ("CANCELED", SUSPECTED_FRAUD)
+ORDER_STATUSES = (*SETTLED_STATUSES, *UNSETTLED_STATUSES, *LOST_STATUSES)
 
 IS_LATE_SQL = f"delivery_status <=> '{LATE}'"
 IS_LOSS_SQL = "coalesce(order_item_profit < 0, false)"

@@ -1,4 +1,4 @@
-"""Joining single rows to a dimension that may be too large to broadcast, when a few keys are hot."""
+"""Joining single rows to a lookup table that may be too large to broadcast, when a few keys are hot."""
 
 from collections.abc import Sequence
 
@@ -13,24 +13,32 @@ MIN_HOT_ROWS = 100_000
 SALTS = 1024
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int | None]]:
-    """Each column's hot keys, null among them, from one pass that shuffles nothing but a sketch."""
-    sketches = [most_frequent(column, round(1 / HOT_SHARE)) for column in columns]
-    row_count, *tops = rows.agg(F.count("*"), *sketches).first()
-    enough = max(MIN_HOT_ROWS, HOT_SHARE * row_count)
-    return {column: [key for key, count in top if count >= enough] for column, top in zip(columns, tops)}
+class HotKeys:
+    """The hot values of some columns, null among them, found in one pass that shuffles only a sketch."""
 
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self.values: dict[str, list[int | None]] = {}
+        if columns:
+            sketches = [most_frequent(column, round(1 / HOT_SHARE)) for column in columns]
+            row_count, *tops = rows.agg(F.count("*"), *sketches).first()
+            enough = max(MIN_HOT_ROWS, HOT_SHARE * row_count)
+            self.values = {column: [key for key, count in top if count >= enough] for column, top in zip(columns, tops)}
 
-def salted_left_join(rows: DataFrame, dimension: DataFrame, key: str, hot: Sequence[int | None]) -> DataFrame:
-    """A left join in which the rows of each hot key are spread over many tasks.
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+        """An inner, left or anti join that spreads the rows of each hot key over many tasks.
 
-    Only the dimension rows of hot keys are copied, once per salt. A row's salt is the partition that
-    it comes from. Unlike a hash of the row, that spreads identical rows too. Unlike a random number,
-    it makes a task that is run again send its rows where it sent them before.
-    """
-    if not hot:
-        return rows.join(dimension, key, "left")
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(*hot), SALTS).otherwise(1)
-    salted_rows = rows.withColumn("salt", F.spark_partition_id() % salts)
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(copies, [key, "salt"], "left").drop("salt")
+        Only the lookup rows of hot keys are copied, once per salt. A row's salt is the partition that
+        it comes from. Unlike a hash of the row, that spreads identical rows too. Unlike a random number,
+        it makes a task that is run again send its rows where it sent them before.
+        """
+        if not self.values.get(key):
+            return rows.join(lookup, key, how)
+        salts = F.when(F.isnull(key) | F.col(key).isin(self.values[key]), SALTS).otherwise(1)
+        salted_rows = rows.withColumn("salt", F.spark_partition_id() % salts)
+        copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted_rows.join(copies, [key, "salt"], how).drop("salt")
+
+
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Find the rows' hot keys and join with these salted."""
+    return HotKeys(rows, [key]).join(rows, lookup, key, how)

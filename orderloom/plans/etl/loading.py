@@ -1,11 +1,9 @@
 """Loading CSV files into typed tables that keep their declared constraints.
 
-Repeated keys and missing references are found on the key columns alone and staged. While faults are
-rare, Spark measures those lists as small and broadcasts them, so the wide rows are never shuffled.
+All rows of a key share its fate, so the constraints are checked on narrow rows and give a list of
+objected keys. While that list is short, Spark broadcasts it and the wide rows are never shuffled.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import cents, or_zero
 from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, union_all
+from orderloom.operators.joins import HotKeys
 from orderloom.operators.keys import distinct_versions, repeated_keys
-from orderloom.plans.quality.integrity import missing_references
 from orderloom.schema.star import (
     DIM_CATEGORY,
     DIM_CUSTOMER,
@@ -25,11 +23,12 @@ from orderloom.schema.star import (
     DIM_ORDER,
     DIM_PRODUCT,
     FACT,
+    GROWING_KEYS,
     STAR,
     Table,
 )
 from orderloom.sources.folders import staged
-from orderloom.sources.handover import read_csv, write_csv
+from orderloom.sources.handover import handover_of, read_csv, write_csv
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 # Tables that can load side by side, because they refer only to tables of earlier steps.
@@ -39,59 +38,43 @@ LOAD_STEPS = ((DIM_DATE, DIM_CATEGORY, DIM_DEPARTMENT, DIM_CUSTOMER), (DIM_PRODU
 REPEATED_ROW = "repeated_row"
 
 
-class Landed(NamedTuple):
-    """A table's rows as parsed from CSV, and the keys that repeat among them."""
-
-    table: Table
-    rows: DataFrame
-    repeated: DataFrame
-
-
-def land(handover: Warehouse, table: Table) -> Landed:
-    """Parse a table's CSV files once, for all later passes."""
-    rows = staged(read_csv(handover, table))
-    return Landed(table, rows, staged(repeated_keys(rows, table.key)))
-
-
-def rejected_rows(landed: Landed, loaded: Tables) -> DataFrame:
-    """Each distinct row that breaks a constraint, with its ``reason`` and its number of ``rejected_rows``."""
-    table, rows, repeated = landed
-    one = F.lit(1).cast("bigint")
-    single = rows.join(repeated, table.key, "left_anti").withColumns({"copies": one, "identical": one})
-    distinct = single.unionByName(distinct_versions(rows.join(repeated, table.key)))
-
-    faults = {"null_key": F.isnull(table.key), "conflicting_key": F.col("identical") < F.col("copies")}
-    faults |= {f"null_{field.name}": F.isnull(field.name) for field in table.fields if field.required}
+def objected_keys(rows: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -> DataFrame:
+    """The keys that repeat, with their ``copies``, or whose rows break a constraint, with these ``faults``."""
+    faults = {f"null_{field.name}": F.isnull(field.name) for field in table.fields if field.required}
     faults |= {f"too_long_{f.name}": F.length(f.name) > f.max_length for f in table.fields if f.max_length}
-    faults |= {f"unknown_{column}": F.col(f"unknown_{column}") for column in table.foreign_keys}
-    judged = _with_unknown_references(distinct, landed, loaded).withColumn("faults", names_where(faults))
-
-    sound = F.col("faults") == ""
-    return judged.select(
-        *table.columns,
-        F.when(sound, REPEATED_ROW).otherwise(F.col("faults")).alias("reason"),
-        (F.col("identical") - sound.cast("int")).alias("rejected_rows"),
-    ).where("rejected_rows > 0")
-
-
-def _with_unknown_references(rows: DataFrame, landed: Landed, loaded: Tables) -> DataFrame:
-    """Add ``unknown_<column>`` for each reference: true if it names a row that was not loaded."""
-    if not landed.table.foreign_keys:
-        return rows
-    missing = staged(missing_references(landed.rows, landed.table, loaded))
-    for column in landed.table.foreign_keys:
-        keys = missing.where(F.col("source_column") == column).select("missing_key", F.lit(True))
-        rows = rows.join(keys.toDF(column, f"unknown_{column}"), column, "left")
-    return rows
-
-
-def load_table(landed: Landed, target: Warehouse) -> DataFrame:
+    checked = rows.select(table.key, *table.foreign_keys, *aliased(faults))
+    faults = {name: F.col(name) for name in faults}
+    for column, dimension in table.foreign_keys.items():
+        members = loaded[dimension.name].select(dimension.key, F.lit(True)).toDF(column, f"known_{column}")
+        checked = hot.join(checked, members, column, "left")
+        faults[f"unknown_{column}"] = F.isnotnull(column) & F.isnull(f"known_{column}")
+
+    faulty = checked.select(table.key, names_where(faults).alias("faults")).where("faults != ''")
+    objections = union_all([faulty, repeated_keys(rows, table.key)])
+    return objections.groupBy(table.key).agg(F.max("copies").alias("copies"), F.max("faults").alias("faults"))
+
+
+def rejections(objected_rows: DataFrame, table: Table) -> DataFrame:
+    """Each distinct one of the objected rows, with its ``reason`` and its number of ``rejected_rows``."""
+    reason = (
+        F.when(F.isnull(table.key), "null_key")
+        .when(F.col("identical") < F.col("copies"), "conflicting_key")
+        .otherwise(F.coalesce("faults", F.lit(REPEATED_ROW)))
+    )
+    rejected_rows = F.col("identical") - (reason == REPEATED_ROW).cast("int")
+    versions = distinct_versions(objected_rows)
+    return versions.select(*table.columns, reason.alias("reason"), rejected_rows.alias("rejected_rows"))
+
+
+def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
     """Write a table and its ``rejected_<table>``, and return rows that add up to its line of the report."""
-    table, rows, _ = landed
-    rejected = target.write(f"rejected_{table.name}", rejected_rows(landed, target))
-    unobjected = rows.dropna(subset=table.key).join(rejected, table.key, "left_anti")
+    keyed, keyless = rows.where(F.isnotnull(table.key)), rows.where(F.isnull(table.key))
+    hot = HotKeys(keyed, [column for column in table.columns if column in GROWING_KEYS])
+    objected = staged(objected_keys(keyed, table, target, hot))
+    objected_rows = union_all([hot.join(keyed, objected, table.key, "inner"), keyless])
+    rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, table))
     first_copies = rejected.where(F.col("reason") == REPEATED_ROW).select(*table.columns)
-    loaded = target.write(table.name, unobjected.unionByName(first_copies))
+    loaded = target.write(table.name, hot.join(keyed, objected, table.key, "left_anti").unionByName(first_copies))
 
     sales = {"sales_cents": cents("sales")} if table is FACT else {}
     tallies = [
@@ -109,10 +92,10 @@ def load_tables(handover: Warehouse, target: Warehouse) -> DataFrame:
     along. The job fails unless every source row was either loaded or rejected.
     """
     spark = target.spark
-    landed = dict(zip(STAR.values(), concurrently(spark, lambda table: land(handover, table), STAR.values())))
+    parsed = dict(zip(STAR, concurrently(spark, lambda table: staged(read_csv(handover, table)), STAR.values())))
     tallies = [constant_rows(spark, [{"table_name": name} for name in STAR])]
     for step in LOAD_STEPS:
-        tallies += concurrently(spark, lambda table: load_table(landed[table], target), step)
+        tallies += concurrently(spark, lambda table: load_table(parsed[table.name], table, target), step)
 
     counts = [or_zero(F.sum(count)).alias(count) for count in ("source_rows", "loaded_rows", "rejected_rows")]
     totals = union_all(tallies).groupBy("table_name").agg(*counts, (F.sum("sales_cents") / 100).alias("loaded_sales"))
@@ -127,13 +110,24 @@ def hand_over(star: Tables, handover: Warehouse) -> None:
     concurrently(handover.spark, lambda table: write_csv(handover, table, star[table.name]), STAR.values())
 
 
+@job
+def write_star_as_csv(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+    """Write the seven tables as UTF-8 CSV for tools that read no Parquet, and count the rows in the files."""
+    handover = handover_of(output_warehouse(spark, output))
+    hand_over(input_tables(spark, data), handover)
+
+    def counted(table: Table) -> DataFrame:
+        return read_csv(handover, table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+
+    return union_all(concurrently(spark, counted, STAR.values()))
+
+
 @job
 def load_warehouse(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Hand the star over as CSV files and load them into typed tables, rejecting rows that break a rule."""
     target = output_warehouse(spark, output)
-    handover = Warehouse(spark, f"{target.root}/handover")
-    hand_over(input_tables(spark, data), handover)
-    return load_tables(handover, target)
+    hand_over(input_tables(spark, data), handover_of(target))
+    return load_tables(handover_of(target), target)
 
 
 @job

@@ -12,6 +12,7 @@ from orderloom.concurrency import concurrently
 from orderloom.errors import expect_equal
 from orderloom.jobs import job
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import balanced_join
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import first_members
@@ -46,7 +47,7 @@ def upsert(table: Table, stored: DataFrame, changes: DataFrame, target: Warehous
         rewritten = in_touched_ranges(changes, table.key)
         stored = read_ranges(target, table.name, table.ddl).where(rewritten)
     updated_keys = staged(changes.where(F.col(ACTION) == UPDATED).select(table.key))
-    kept = stored.join(updated_keys, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias(ACTION))
+    kept = balanced_join(stored, updated_keys, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias(ACTION))
     replace_ranges(target, table.name, kept.unionByName(changes.select(*kept.columns)), table.key)
 
     merged = read_ranges(target, table.name, f"{table.ddl}, {ACTION} string")

@@ -12,7 +12,7 @@ headers AS (
     SELECT file_id, record_no, well_formed,
            map_from_entries(cells) AS texts,
            map_from_entries([(cell.key, try_cast(cell.value AS BIGINT))
-                             FOR cell IN cells IF regexp_full_match(cell.value, ' *[+-]?\d+ *')]) AS whole,
+                             FOR cell IN cells IF regexp_full_match(cell.value, '[+-]?\d+')]) AS whole,
            map_from_entries([(cell.key, try_cast(cell.value AS DOUBLE))
                              FOR cell IN cells IF regexp_full_match(cell.value, '[ \d.eE+-]+')]) AS written
     FROM records

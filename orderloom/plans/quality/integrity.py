@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.labels import names_where, translated
 from orderloom.functions.numbers import or_zero, total
 from orderloom.jobs import job
-from orderloom.operators.frames import aliased, constant_rows, stacked, sums, union_all
+from orderloom.operators.frames import aliased, constant_rows, stacked, union_all
+from orderloom.operators.joins import balanced_join
 from orderloom.operators.keys import count_distinct_ids, distinct_versions, repeated_keys, varies
 from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import staged
@@ -22,9 +23,9 @@ def key_counts(star: Tables, tables: Iterable[Table]) -> DataFrame:
     counted = count_distinct_ids(keys, ["table_no"], "key", row_count=F.count("*"))
     even_if_empty = [{"table_no": no, "distinct_ids": 0, "row_count": 0} for no in numbered]
     listed = counted.unionByName(constant_rows(keys.sparkSession, even_if_empty))
-    return (
-        listed.groupBy(translated("table_no", {no: table.name for no, table in numbered.items()}).alias("table_name"))
-        .agg(*sums(["row_count"]), F.sum(F.col("row_count") - F.col("distinct_ids")).alias("duplicate_keys"))
+    table_name = translated("table_no", {no: table.name for no, table in numbered.items()})
+    return listed.groupBy(table_name.alias("table_name")).agg(
+        F.sum("row_count").alias("row_count"), (F.sum("row_count") - F.sum("distinct_ids")).alias("duplicate_keys")
     )
 
 
@@ -90,7 +91,7 @@ def duplicate_line_keys(spark: SparkSession, data: Input) -> DataFrame:
     The repeated ids are found on the key alone, so only their rows are compared in full.
     """
     fact = input_tables(spark, data)[FACT.name]
-    versions = distinct_versions(fact.join(staged(repeated_keys(fact, FACT.key)), FACT.key))
+    versions = distinct_versions(balanced_join(fact, staged(repeated_keys(fact, FACT.key)), FACT.key, "inner"))
     return versions.groupBy(FACT.key, "copies").agg(
         F.count("*").alias("versions"),
         names_where({column: varies(column) for column in FACT.attributes}).alias("differing_columns"),

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import cents, from_cents, mean, ratio, total
-from orderloom.functions.rules import is_loss
+from orderloom.functions.numbers import cents, from_cents, mean, or_zero, ratio, total
+from orderloom.functions.rules import discount_band, is_loss
 from orderloom.jobs import job
 from orderloom.operators.ranking import with_running_total
 from orderloom.schema.star import DIM_CATEGORY, DIM_PRODUCT, FACT
@@ -50,3 +50,17 @@ def discount_effect_by_category(spark: SparkSession, data: Input) -> DataFrame:
         slope("order_item_profit").alias("profit_slope"),
         slope("order_item_quantity").alias("quantity_slope"),
     )
+
+
+@job
+def losses_caused_by_discounts(spark: SparkSession, data: Input) -> DataFrame:
+    """Split each discount band's losing lines into those that the discount sank and those that lose anyway."""
+    losing = input_tables(spark, data)[FACT.name].where(F.col("order_item_profit") < 0)
+    loss = -cents("order_item_profit")
+    loss_at_full_price = F.greatest(loss - or_zero(cents("order_item_discount")), F.lit(0))
+    return losing.groupBy(discount_band().alias("discount_band")).agg(
+        F.count_if(loss_at_full_price == 0).alias("lines_sunk_by_discount"),
+        F.count_if(loss_at_full_price > 0).alias("lines_losing_anyway"),
+        from_cents(F.sum(loss)).alias("loss_amount"),
+        from_cents(F.sum(loss_at_full_price)).alias("loss_at_full_price"),
+    )

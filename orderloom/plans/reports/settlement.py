@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.labels import one_of
-from orderloom.functions.numbers import from_cents, mean, ratio
-from orderloom.functions.rules import LOST_STATUSES, SETTLED_STATUSES, UNSETTLED_STATUSES, is_unsettled, status_bucket
+from orderloom.functions.numbers import cents, from_cents, mean, or_zero, ratio
+from orderloom.functions.rules import (
+    ORDER_STATUSES,
+    PAYMENT_REVIEW,
+    SETTLED_STATUSES,
+    is_fraud,
+    is_unsettled,
+    status_bucket,
+)
 from orderloom.jobs import job
 from orderloom.operators.frames import sums
 from orderloom.operators.subtotals import LEVEL, subtotals
@@ -16,7 +23,6 @@ from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_ORDER, FACT
 from orderloom.sources.warehouse import Input, Tables, input_tables
 
-KNOWN_STATUSES = (*SETTLED_STATUSES, *UNSETTLED_STATUSES, *LOST_STATUSES)
 DEFAULT_AS_OF = date(2018, 1, 31)
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -52,12 +58,33 @@ def payment_status_crosstab(spark: SparkSession, data: Input) -> DataFrame:
     star = input_tables(spark, data)
     payments = star[FACT.name].select("order_id", "payment_type").distinct().join(star[DIM_ORDER.name], "order_id")
     return payments.groupBy("payment_type").agg(
-        *(F.count_if(F.col("order_status") == status).alias(status.lower()) for status in KNOWN_STATUSES),
-        F.count_if(~one_of("order_status", KNOWN_STATUSES)).alias("other_status"),
+        *(F.count_if(F.col("order_status") == status).alias(status.lower()) for status in ORDER_STATUSES),
+        F.count_if(~one_of("order_status", ORDER_STATUSES)).alias("other_status"),
         F.count("*").alias("all_orders"),
     )
 
 
+@job
+def fraud_rule_exposure(spark: SparkSession, data: Input) -> DataFrame:
+    """Show per payment type how much revenue fraud flags and payment reviews hold back.
+
+    A payment type with all the flags points to an automatic rule rather than to fraud.
+    """
+    star = input_tables(spark, data)
+    payments = star[FACT.name].groupBy("order_id", "payment_type").agg(F.sum(cents("sales")).alias("cents"))
+    payment_types = payments.join(star[DIM_ORDER.name], "order_id").groupBy("payment_type")
+    flagged_cents = or_zero(F.sum(F.when(is_fraud(), F.col("cents"))))
+    review_cents = or_zero(F.sum(F.when(F.col("order_status") == PAYMENT_REVIEW, F.col("cents"))))
+    exposure = payment_types.agg(
+        F.count_if(is_fraud()).alias("flagged_orders"),
+        from_cents(flagged_cents).alias("flagged_value"),
+        from_cents(review_cents).alias("value_in_review"),
+        ratio(flagged_cents + review_cents, F.sum("cents")).alias("held_share_of_sales"),
+    )
+    all_flags = F.sum("flagged_orders").over(Window.partitionBy())
+    return exposure.withColumn("share_of_all_flags", ratio("flagged_orders", all_flags))
+
+
 def unsettled_by_age(star: Tables, as_of: date | str) -> DataFrame:
     """The ``orders`` and their ``sales_cents`` per unsettled status and ``age`` in days on a given day."""
     unsettled = order_totals(star).where(is_unsettled())

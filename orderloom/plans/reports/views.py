@@ -60,24 +60,27 @@ MONTHLY_DELIVERY_TREND = f"""
     GROUP BY ALL
 """
 
+# Distinct orders are counted as bits, 64 neighbouring ids to a word, which shrinks the shuffle.
 CATEGORY_PERFORMANCE = f"""
-    WITH per_name AS (
+    WITH per_word AS (
         SELECT category_name,
+               count(*) AS lines,
+               count_if({IS_LATE_SQL}) AS late_lines,
                {summed_cents("sales")} AS sales_cents,
                {summed_cents("order_item_profit")} AS profit_cents,
-               count(DISTINCT order_id) AS orders,
-               {percent_of_rows(IS_LATE_SQL)} AS late_rate_pct
+               bit_count(bit_or(shiftleft(1L, int(order_id & 63)))) AS orders
         FROM $fact_order_items
         JOIN $dim_category USING (category_id)
-        GROUP BY ALL
+        GROUP BY category_name, shiftright(order_id, 6)
     )
     SELECT category_name,
-           {whole_units("sales_cents")} AS sales,
-           {whole_units("profit_cents")} AS profit,
-           {rounded_percent("profit_cents", "sales_cents")} AS net_margin_pct,
-           {rounded_ratio("sales_cents", "100 * orders", 0)} AS avg_order_value,
-           late_rate_pct
-    FROM per_name
+           {whole_units("sum(sales_cents)")} AS sales,
+           {whole_units("sum(profit_cents)")} AS profit,
+           {rounded_percent("sum(profit_cents)", "sum(sales_cents)")} AS net_margin_pct,
+           {rounded_ratio("sum(sales_cents)", "100 * sum(orders)", 0)} AS avg_order_value,
+           {rounded_percent("sum(late_lines)", "sum(lines)")} AS late_rate_pct
+    FROM per_word
+    GROUP BY category_name
 """
 
 ORDER_SETTLEMENT = f"""

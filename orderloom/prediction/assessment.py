@@ -90,7 +90,7 @@ def train_and_compare_late_models(spark: SparkSession, data: Input, output: Outp
     """Fit three classifiers side by side, compare them on the same held-out orders, and keep the logistic one."""
     target = output_warehouse(spark, output)
     patterns = _patterns(spark, data)
-    (base_rate,) = patterns.agg(F.sum(F.col("is_late") * F.col("lines")) / F.sum("lines")).first()
+    size = models.size_of(patterns)
 
     def assess(name: str) -> DataFrame:
         model = models.fit_on_training_side(COMPARED_MODELS[name], patterns)
@@ -100,4 +100,5 @@ def train_and_compare_late_models(spark: SparkSession, data: Input, output: Outp
         return metrics.confusion(test_scores).select(F.lit(name).alias("model"), "*")
 
     comparison = metrics.with_scores(union_all(concurrently(spark, assess, COMPARED_MODELS)))
+    base_rate = size.late_lines / size.lines
     return target.write("late_model_comparison", comparison.withColumn("base_rate", F.lit(base_rate)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.jobs import job
 from orderloom.operators.frames import sums
-from orderloom.operators.joins import hot_keys, salted_left_join
+from orderloom.operators.joins import balanced_join
 from orderloom.prediction.features import label
 from orderloom.schema.star import FACT
 from orderloom.sources.folders import staged
@@ -77,8 +77,7 @@ def with_side(fact: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> D
     units = staged(counts.groupBy("unit").agg(*sums(["late", "other"])).withColumn("cell", 3 * cell + outcome))
     picked, _ = _test_cells(units, share)
     test_units = units.where(F.col("cell").isin(picked)).select("unit", F.lit(True).alias("held_out"))
-    marked = salted_left_join(lines, test_units, "unit", hot_keys(lines, ["unit"])["unit"])
-    return marked.fillna({"held_out": False}).drop("unit")
+    return balanced_join(lines, test_units, "unit", "left").fillna({"held_out": False}).drop("unit")
 
 
 @job

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ WEIGHT_TOLERANCE = 1e-10
 def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = STRONGEST_FEATURES) -> DataFrame:
     """A logistic model's weights by rank, naming those that push most toward late and toward on time."""
     regression = model.stages[-1]
-    weights = zip(vector_positions(model), regression.coefficients.toArray().tolist(), strict=True)
+    # A multinomial model has terms for both classes. A binomial one has only their difference.
+    terms = np.column_stack([regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()])
+    *coefficients, intercept = np.diff(terms, axis=0, prepend=0)[-1].tolist()
+    weights = zip(vector_positions(model), coefficients, strict=True)
     by_rank = enumerate(sorted(weights, key=lambda pair: -pair[1]), start=1)
     rows = [(feature, level, weight, rank) for rank, ((feature, level), weight) in by_rank]
     ranked = spark.createDataFrame(
-        [*rows, ("intercept", None, regression.intercept, None)],
+        [*rows, ("intercept", None, intercept, None)],
         "feature string, feature_level string, weight double, weight_rank int",
     )
     rank = F.col("weight_rank")

@@ -59,11 +59,10 @@ EXPORT_COLUMNS = {
     "shipping_date": "string",
     "shipping_mode": "string",
 }
+EXPORT_DDL = ", ".join(f"{name} {sql_type}" for name, sql_type in EXPORT_COLUMNS.items())
 
 # export_row (the position in the export) and exported_at are stamped on each row as it arrives.
-ORDER_EXPORT_DDL = "export_row bigint, exported_at timestamp_ntz, " + ", ".join(
-    f"{name} {sql_type}" for name, sql_type in EXPORT_COLUMNS.items()
-)
+ORDER_EXPORT_DDL = f"export_row bigint, exported_at timestamp_ntz, {EXPORT_DDL}"
 EXPORT_FILES_DDL = "file_id bigint, file_name string, received_at timestamp_ntz, content binary"
 
 ENCODING = "ISO-8859-1"

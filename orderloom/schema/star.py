@@ -180,5 +180,8 @@ FACT = Table(
 DIMENSIONS = (DIM_DATE, DIM_CATEGORY, DIM_DEPARTMENT, DIM_CUSTOMER, DIM_PRODUCT, DIM_ORDER)
 STAR = {table.name: table for table in (*DIMENSIONS, FACT)}
 
+# The keys of the tables that are too large to broadcast.
+GROWING_KEYS = {table.key for table in STAR.values() if table.grows}
+
 # A column has the same type in every table that holds it.
 FIELDS = {field.name: field for table in STAR.values() for field in table.fields}

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import discount_band
 from orderloom.operators.frames import sums, union_all
-from orderloom.operators.joins import hot_keys, salted_left_join
+from orderloom.operators.joins import HotKeys
 from orderloom.operators.subtotals import Levels, subtotals
-from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT, STAR, Table
+from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT, GROWING_KEYS, Table
 from orderloom.semantic.context import COLUMN_HOMES, DATE_ROLES, Context, Filters
 from orderloom.semantic.measures import Total, measure
 from orderloom.sources.warehouse import Tables
 
-GROWING_KEYS = {table.key for table in STAR.values() if table.grows}
-
 # Counts the lines that pass every filter, including those that a total's own filter replaces.
 SELECTED_LINES = Total("selected_lines")
 
@@ -115,8 +113,8 @@ class _Pass:
     def _joined(self, rows: DataFrame, dimension: Table, salted: bool = False) -> DataFrame:
         key = DATE_ROLES[self.context.date_role] if dimension is DIM_DATE else dimension.key
         members = self.star[dimension.name].select(F.col(dimension.key).alias(key), *self._columns_of(dimension))
-        hot = hot_keys(self.star[FACT.name], [key])[key] if salted else []
-        return self._restricted(salted_left_join(rows, members, key, hot), dimension)
+        hot = HotKeys(self.star[FACT.name], [key] if salted else [])
+        return self._restricted(hot.join(rows, members, key, "left"), dimension)
 
     def _restricted(self, rows: DataFrame, table: Table) -> DataFrame:
         """Apply the query's filters and the totals' own filters that concern one table's columns."""

@@ -5,12 +5,14 @@ record. Files come either as a table of deliveries, with each file's bytes in a
 as plain files of any size.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
 from orderloom.operators.ranking import with_running_total
-from orderloom.schema.export import ENCODING, EXPORT_COLUMNS
+from orderloom.schema.export import ENCODING, EXPORT_COLUMNS, EXPORT_DDL
 from orderloom.sources.folders import staged
 
 FIRST_LINE_PATTERN = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
@@ -89,29 +91,34 @@ def _splits(lines: DataFrame) -> DataFrame:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Add, once per file, its header's width and each export column's index in it (-1 if absent)."""
-    names = F.col("names")
-    indexes = F.transform(F.lit(list(EXPORT_COLUMNS)), lambda wanted: F.array_position(names, wanted).cast("int") - 1)
-    layout = F.struct(F.size(names).alias("width"), indexes.alias("indexes"))
+    """Add, once per file, its header's width and each export column's index in it (-1 if absent).
+
+    A file with the usual columns in the usual order needs no indexes.
+    """
+    names, usual = F.col("names"), F.split(F.lit(",".join(EXPORT_COLUMNS)), ",")
+    indexes = F.transform(usual, lambda wanted: F.array_position(names, wanted).cast("int") - 1)
+    layout = F.struct(F.size(names).alias("width"), F.when(names != usual, indexes).alias("indexes"))
     return files.withColumn("names", csv_text.column_names("header")).withColumn("layout", layout)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Split each line, judge it against its file's layout, and pick and type the export columns."""
+    """Judge each line against its file's layout, and parse it under the declared schema.
+
+    Empty fields and unreadable numbers become null, and so do the words for NaN and infinity.
+    """
     field_count, width = F.size("tokens") - 1, F.col("layout.width")
     fault = (
         F.when(~csv_text.quotes_closed("tokens"), "open_quote")
         .when(field_count < width, "too_few_fields")
         .when(field_count > width, "too_many_fields")
     )
-    in_export_order = F.transform("layout.indexes", lambda index: csv_text.unquoted(F.get("tokens", index)))
-    split = (
+    reordered = F.array_join(F.transform("layout.indexes", lambda index: F.get("tokens", index)), ",", "")
+    in_usual_order = F.when(F.isnull("fault"), F.coalesce(reordered, "line"))
+    records = (
         lines.withColumn("tokens", csv_text.tokens("line"))
         .withColumn("fault", fault)
-        .withColumn("fields", F.when(F.isnull("fault"), in_export_order))
+        .withColumn("record", F.from_csv(in_usual_order, EXPORT_DDL, {"escape": '"'}))
+        .select(*RECORD_PLACE, "fault", "record.*")
     )
-    values = [
-        csv_text.typed(F.nullif(F.get("fields", index), F.lit("")), sql_type)
-        for index, sql_type in enumerate(EXPORT_COLUMNS.values())
-    ]
-    return split.select(*RECORD_PLACE, "fault", *values).toDF(*RECORD_PLACE, "fault", *EXPORT_COLUMNS)
+    doubles = [column for column, sql_type in EXPORT_COLUMNS.items() if sql_type == "double"]
+    return records.withColumns({column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles})

@@ -21,6 +21,11 @@ CSV_DIALECT = {
 RECORDS_PER_FILE = 500_000
 
 
+def handover_of(warehouse: Warehouse) -> Warehouse:
+    """The folder in which a warehouse keeps its CSV files."""
+    return Warehouse(warehouse.spark, f"{warehouse.root}/handover")
+
+
 def write_csv(handover: Warehouse, table: Table, frame: DataFrame) -> None:
     """Write a table's CSV files, replacing earlier ones. Null and empty text both give an empty field."""
     writer = frame.select(*table.columns).write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)

@@ -6,14 +6,18 @@ replaced. This operator does, from its own state, so that a batch never has to r
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Neighbouring ids share one state entry. That bounds an entry's size, and lets pandas work on many
+from orderloom.operators.frames import aliased
+
+# 2^12 neighbouring ids share one state entry. That bounds an entry's size, and lets numpy work on many
 # ids at a time instead of being called for each.
-IDS_PER_BLOCK = 1024
+BLOCK_BITS = 12
 
 
 def latest_changes(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -23,39 +27,43 @@ def latest_changes(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     Outdated and repeated rows change nothing, so the order of arrival does not matter. Keys and version
     must be whole numbers and never null.
     """
-    keys = list(keys)
     numbers = [*keys, version]
-    packed_columns = [*numbers, "payload"]
+    columns = [*numbers, "payload"]
 
     # The functions that run on executors are nested, so Spark ships them whole and needs no package there.
-    def newest(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.sort_values(version, ascending=False, kind="stable").drop_duplicates(keys)
+    def latest_positions(*number_columns: np.ndarray) -> np.ndarray:
+        *key_columns, versions = number_columns
+        newest_first = np.lexsort([~versions, *key_columns])
+        starts_key = np.diff(np.stack(key_columns)[:, newest_first]).any(axis=0)
+        return newest_first[np.r_[True, starts_key]]
 
-    def thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(newest, batches)
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.take(latest_positions(*(batch[column].to_numpy() for column in numbers)))
 
     def update_block(_block: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = pd.DataFrame(dict(zip(packed_columns, state.get))).assign(sign=-1) if state.exists else None
-        latest = known
+        *known_numbers, known_payloads = state.getOption or [[]] * len(columns)
+        known = [*(np.array(values, "int64") for values in known_numbers), np.array(known_payloads, object)]
         for batch in batches:
-            latest = newest(pd.concat([latest, batch[packed_columns].assign(sign=1)]))
-        is_new = latest["sign"].to_numpy() > 0
-        if is_new.any():
-            state.update(tuple(latest[column].tolist() for column in packed_columns))
-            replaced = None if known is None else known.drop(latest.index[~is_new])
-            yield pd.concat([replaced, latest[is_new]])
+            both = [np.concatenate([values, batch[column]]) for values, column in zip(known, columns)]
+            latest = latest_positions(*both[:-1])
+            # A known row that is still the latest comes to 0, and so does an arrival that is outdated.
+            sign = np.repeat([-1, 0], [len(known[0]), len(batch)])
+            sign[latest] += 1
+            yield pd.DataFrame({name: values[sign != 0] for name, values in zip([*columns, "sign"], [*both, sign])})
+            known = [values[latest] for values in both]
+        state.update(tuple(values.tolist() for values in known))
 
-    # As JSON, the other columns pass through pandas untouched: no null turns a large id into a float.
+    # As JSON, the other columns pass through Python untouched: no null turns a large id into a float.
     payload = rows.drop(*numbers).schema
-    blocks = {f"{key}_block": f"{key} DIV {IDS_PER_BLOCK}" for key in keys}
-    packed = rows.selectExpr(
-        *(f"{block} AS {name}" for name, block in blocks.items()),
-        *(f"bigint({column}) AS {column}" for column in numbers),
-        f"to_json(struct({', '.join(payload.names)})) AS payload",
+    packed = rows.select(
+        *(F.col(column).cast("bigint") for column in numbers), F.to_json(F.struct(*payload.names)).alias("payload")
     )
     # Thinning before the shuffle leaves a hot key one row per Arrow batch.
+    blocks = {f"{key}_block": F.shiftright(key, BLOCK_BITS) for key in keys}
     changes = (
-        packed.mapInPandas(thin_out, packed.schema)
+        packed.mapInArrow(thin_out, packed.schema)
+        .select(*aliased(blocks), "*")
         .groupBy(*blocks)
         .applyInPandasWithState(
             update_block,
