@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from orderloom.definitions import definition
@@ -20,6 +21,22 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows that a DuckDB statement gives for the tables of a data folder."""
+    with database(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def written_columns(folder: Path) -> set[str]:
+    """The names of all columns in all Parquet files under a folder."""
+    return {name for path in folder.rglob("part-*.parquet") for name in pq.read_schema(path).names}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]

@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from orderloom.sources import warehouse
 from orderloom.sources.warehouse import Warehouse
 from tests.samples import awkward_tables, data_folder
 
@@ -22,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -51,3 +54,36 @@ def empty_data(tmp_path_factory):
 @pytest.fixture
 def target(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change a session setting for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stopped_before_commit(monkeypatch):
+    """Make a job die when it has written a table's files, but has not yet marked them as complete."""
+    touch = warehouse.touch
+
+    @contextmanager
+    def stop_at(table):
+        def touch_or_die(spark, path):
+            if f"/{table}/v0" in path:
+                raise InterruptedError("stopped for the test")
+            touch(spark, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(warehouse, "touch", touch_or_die)
+            yield
+
+    return stop_at

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from orderloom.functions.rules import LOST_STATUSES, SETTLED_STATUSES, UNSETTLED_STATUSES
+from orderloom.functions.rules import ORDER_STATUSES
 from orderloom.schema.export import EXPORT_COLUMNS
 from orderloom.sources.warehouse import DECLARED_SCHEMAS
 
@@ -90,6 +90,31 @@ def export_row(position: int, **changes: object) -> dict:
     } | changes
 
 
+def fact_row(line_id: int, **changes: object) -> dict:
+    """A fact row that fits ``sound_dimensions``."""
+    return {
+        **dict.fromkeys(["order_id", "customer_id", "product_card_id", "category_id", "department_id"], 1),
+        "order_item_id": line_id,
+        "order_date_key": 20180209,
+        "shipping_date_key": 20180209,
+        "shipping_mode": "First Class",
+        "delivery_status": "Late delivery",
+        "sales": Decimal(10),
+    } | changes
+
+
+def sound_dimensions() -> dict[str, list[dict]]:
+    """The six dimensions with one sound member each."""
+    return {
+        "dim_date": [calendar_row(date(2018, 2, 9))],
+        "dim_category": [{"category_id": 1, "category_name": "Kites"}],
+        "dim_department": [{"department_id": 1, "department_name": "Outdoors"}],
+        "dim_customer": [{"customer_id": 1, "customer_segment": "Consumer", "customer_zipcode": -1}],
+        "dim_product": [{"product_card_id": 1, "category_id": 1}],
+        "dim_order": [{"order_id": 1, "order_status": "PENDING", "order_date_key": 20180209}],
+    }
+
+
 def calendar_row(day: date) -> dict:
     """A row of the date dimension."""
     return {
@@ -122,7 +147,7 @@ def delivery(file_id: int, lines: list[str], ending: str = "\n") -> dict:
 
 MODES = ["Standard Class", "First Class", "Second Class", "First Class ", "", "m" * 31]
 OUTCOMES = ["Late delivery", "Late delivery", "late delivery", "Shipping on time", "Shipping canceled", ""]
-STATUSES = [*SETTLED_STATUSES, *UNSETTLED_STATUSES, *LOST_STATUSES, "pending", "RETURNED"]
+STATUSES = [*ORDER_STATUSES, "pending", "RETURNED"]
 MARKETS = ["Europe", "Europe", "LATAM", "USCA", "europe"]
 SEGMENTS = ["Consumer", "Corporate", "Home Office", "Consumer "]
 NAMES = ["São Paulo", 'The "Big" One, Ltd', " padded ", "back\\slash", "~", "=", "～", "\U0001f4e6", "é" * 101]
