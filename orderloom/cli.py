@@ -85,6 +85,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     settable = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name, _ in options.set if name not in settable]:
         parser.error(f"{options.job} takes no {', '.join(unknown)}; it takes: {', '.join(settable) or 'nothing'}")
+    if options.database and not (options.output or "database" in settable):
+        parser.error(f"{options.job} needs --output to put anything into a database")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)

@@ -1,8 +1,8 @@
 """Taking lines of raw CSV apart.
 
 Spark's CSV reader binds fields by position and needs one layout for all files, whereas each export
-file brings its own header. Nor does it tell an open quote from a long field. These expressions split a
-line without knowing its layout, so that it can be judged and put in order before Spark parses it.
+file brings its own header. These expressions split a line without knowing its layout, so that it can
+be put in order before Spark parses it.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),'
 QUOTED_PATTERN = r'\A"([^"]*+(?:""[^"]*+)*+)"'
 
-# No line holds a line feed, so it can stand for the end of one among its fields.
-END_MARK = "\n"
+# Latin-1 has no such character, so it can stand for the end of a line among its fields.
+END_MARK = "\N{END OF PROOF}"
 
 # Remarks in raw header names, with what is left of them in the column name.
 HEADER_REMARKS = {"(DateOrders)": "", "(real)": "real", "(scheduled)": "scheduled"}
 
 
+def with_end_mark(line: Column | str) -> Column:
+    """A line with the end mark as one more field. An open quote swallows it."""
+    return F.concat(line, F.lit(f",{END_MARK}"))
+
+
 def tokens(line: Column | str) -> Column:
     """The fields of a line, still quoted, followed by the end mark if every quote was closed."""
-    return F.regexp_extract_all(F.concat(line, F.lit(f",{END_MARK},")), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(with_end_mark(line), F.lit(",")), F.lit(FIELD_PATTERN), 1)
 
 
 def quotes_closed(line_tokens: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Matching and producing fixed words."""
+"""Matching and producing fixed values."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -11,6 +11,11 @@ def one_of(column: str, words: Iterable[str]) -> Column:
     return F.coalesce(F.col(column).isin(*words), F.lit(False))
 
 
+def among(column: str, numbers: Sequence[int]) -> Column:
+    """Whether a column holds one of many whole numbers. ``isin`` would send them to the JVM one by one."""
+    return F.expr(f"{column} IN ({', '.join(f'{number:d}' for number in numbers)})") if numbers else F.lit(False)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, separated by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

@@ -7,6 +7,7 @@ copied afterwards, when few are left.
 A set of grouping columns is held as a bit mask, with one bit per column.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,7 +91,8 @@ def _once_per_entity(
 
     all_columns = (1 << len(by)) - 1
     masks_needed = [sorted({mask | (all_columns - varying) for mask in masks}) for varying in range(all_columns + 1)]
-    copies = _copied_per_mask(marked, by, F.get(F.lit(masks_needed), "varying"))
+    masks_by_varying = F.from_json(F.lit(json.dumps(masks_needed)), "array<array<int>>")
+    copies = _copied_per_mask(marked, by, F.get(masks_by_varying, "varying"))
     once = [F.max(count).alias(count) for count in entity_counts]
     return copies.groupBy(entity, "varying", "mask", *by).agg(*sums(amounts), *once)
 

@@ -4,6 +4,9 @@ All rows of a key share its fate, so the constraints are checked on narrow rows
 objected keys. While that list is short, Spark broadcasts it and the wide rows are never shuffled.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from orderloom.schema.star import (
     Table,
 )
 from orderloom.sources.folders import staged
-from orderloom.sources.handover import handover_of, read_csv, write_csv
+from orderloom.sources.handover import handover_of, read_csv, read_foreign_csv, write_csv
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 # Tables that can load side by side, because they refer only to tables of earlier steps.
@@ -85,14 +88,14 @@ def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
     return union_all(tallies).withColumn("table_name", F.lit(table.name))
 
 
-def load_tables(handover: Warehouse, target: Warehouse) -> DataFrame:
-    """Load the seven tables from CSV, dimensions first, and return the row counts.
+def load_tables(read: Callable[[Table], DataFrame], target: Warehouse) -> DataFrame:
+    """Read and load the seven tables, dimensions first, and return the row counts.
 
     References are checked against what was loaded, so a rejected row takes the rows that refer to it
     along. The job fails unless every source row was either loaded or rejected.
     """
     spark = target.spark
-    parsed = dict(zip(STAR, concurrently(spark, lambda table: staged(read_csv(handover, table)), STAR.values())))
+    parsed = dict(zip(STAR, concurrently(spark, lambda table: staged(read(table)), STAR.values())))
     tallies = [constant_rows(spark, [{"table_name": name} for name in STAR])]
     for step in LOAD_STEPS:
         tallies += concurrently(spark, lambda table: load_table(parsed[table.name], table, target), step)
@@ -127,10 +130,13 @@ def load_warehouse(spark: SparkSession, data: Input, output: Output = None) -> D
     """Hand the star over as CSV files and load them into typed tables, rejecting rows that break a rule."""
     target = output_warehouse(spark, output)
     hand_over(input_tables(spark, data), handover_of(target))
-    return load_tables(handover_of(target), target)
+    return load_tables(partial(read_csv, handover_of(target)), target)
 
 
 @job
-def load_warehouse_from_csv(spark: SparkSession, csv_dir: str, output: Output = None) -> DataFrame:
+def load_warehouse_from_csv(
+    spark: SparkSession, csv_dir: str, output: Output = None, line_breaks: bool = False
+) -> DataFrame:
     """Load a folder that holds one ``<table>.csv`` per star table, rejecting rows that break a rule."""
-    return load_tables(Warehouse(spark, csv_dir), output_warehouse(spark, output))
+    read = partial(read_foreign_csv, spark, csv_dir, line_breaks=line_breaks)
+    return load_tables(read, output_warehouse(spark, output))

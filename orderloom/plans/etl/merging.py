@@ -5,7 +5,7 @@ merges rewrite only the folders that hold a changed key, and these take effect t
 write finishes. So a stopped merge changes nothing and can simply be run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import concurrently
@@ -36,16 +36,21 @@ def current_rows(table: Table, source: Tables, target: Warehouse) -> DataFrame:
     return (target if table.name in target else source)[table.name]
 
 
+def _to_rewrite(table: Table, stored: DataFrame, changes: DataFrame, target: Warehouse) -> tuple[DataFrame, Column]:
+    """The stored rows that must be written again beside the changes, and the condition that selects them."""
+    if not target.is_partitioned_by(table.name, KEY_RANGE):
+        return stored, F.lit(True)
+    touched = in_touched_ranges(changes, table.key)
+    return read_ranges(target, table.name, table.ddl).where(touched).drop(KEY_RANGE), touched
+
+
 def upsert(table: Table, stored: DataFrame, changes: DataFrame, target: Warehouse) -> DataFrame:
     """Write the table with its changes, and return it as written, with each row's ``merge_action``.
 
     An updated row takes the place of all stored rows of its key. Only the updated keys are joined, and
     they are staged to be measured: while they are few, the stored rows need no shuffle for the join.
     """
-    rewritten = F.lit(True)
-    if target.is_partitioned_by(table.name, KEY_RANGE):
-        rewritten = in_touched_ranges(changes, table.key)
-        stored = read_ranges(target, table.name, table.ddl).where(rewritten)
+    stored, rewritten = _to_rewrite(table, stored, changes, target)
     updated_keys = staged(changes.where(F.col(ACTION) == UPDATED).select(table.key))
     kept = balanced_join(stored, updated_keys, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias(ACTION))
     replace_ranges(target, table.name, kept.unionByName(changes.select(*kept.columns)), table.key)
@@ -110,7 +115,8 @@ def extend_dimension(table: Table, lines: DataFrame, stored: DataFrame, target:
     members = staged(exported.join(stored.select(table.key, F.lit("known").alias("origin")), table.key, "left"))
     added = members.where(F.isnull("origin")).select(*table.columns)
     if table.grows:
-        upsert(table, stored, added.withColumn(ACTION, F.lit(INSERTED)), target)
+        neighbours, _ = _to_rewrite(table, stored, added, target)
+        replace_ranges(target, table.name, neighbours.unionByName(added), table.key)
     else:
         target.write(table.name, stored.unionByName(added))
     origins = members.select("origin").fillna("added").union(stored.select(F.lit("stored")))

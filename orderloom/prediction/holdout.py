@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.labels import among
 from orderloom.jobs import job
 from orderloom.operators.frames import sums
 from orderloom.operators.joins import balanced_join
@@ -66,18 +67,18 @@ def with_side(fact: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> D
     """
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    lines = fact.withColumn("unit", F.coalesce("order_id", "order_item_id"))
     cell = F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(CELLS))
-    counts = lines.select("unit", label().alias("late"), (1 - label()).alias("other"))
-    picked, miss = _test_cells(counts.withColumn("cell", cell), share)
+    lines = fact.withColumn("unit", F.coalesce("order_id", "order_item_id")).withColumn("cell", cell)
+    counts = lines.select("unit", "cell", label().alias("late"), (1 - label()).alias("other"))
+    picked, miss = _test_cells(counts, share)
     if miss <= SHARE_TOLERANCE:
-        return lines.withColumn("held_out", cell.isin(picked)).drop("unit")
+        return lines.withColumn("held_out", among("cell", picked)).drop("unit", "cell")
 
     outcome = F.when(F.col("late") == 0, 0).when(F.col("other") == 0, 1).otherwise(2)
     units = staged(counts.groupBy("unit").agg(*sums(["late", "other"])).withColumn("cell", 3 * cell + outcome))
     picked, _ = _test_cells(units, share)
-    test_units = units.where(F.col("cell").isin(picked)).select("unit", F.lit(True).alias("held_out"))
-    return balanced_join(lines, test_units, "unit", "left").fillna({"held_out": False}).drop("unit")
+    test_units = units.where(among("cell", picked)).select("unit", F.lit(True).alias("held_out"))
+    return balanced_join(lines, test_units, "unit", "left").fillna({"held_out": False}).drop("unit", "cell")
 
 
 @job

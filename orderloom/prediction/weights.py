@@ -3,8 +3,9 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.jobs import job
@@ -13,10 +14,11 @@ from orderloom.prediction.features import labelled_lines
 from orderloom.prediction.models import fit, logistic, patterns
 from orderloom.sources.warehouse import Input, input_tables
 
+INTERCEPT = "intercept"
 STRONGEST_FEATURES = 6
 
 # Predictions settle long before the weights of rare levels do, so ranking weights takes a finer fit.
-WEIGHT_TOLERANCE = 1e-10
+WEIGHT_TOLERANCE = 1e-8
 
 
 def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = STRONGEST_FEATURES) -> DataFrame:
@@ -24,16 +26,16 @@ def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = S
     regression = model.stages[-1]
     # A multinomial model has terms for both classes. A binomial one has only their difference.
     terms = np.column_stack([regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()])
-    *coefficients, intercept = np.diff(terms, axis=0, prepend=0)[-1].tolist()
-    weights = zip(vector_positions(model), coefficients, strict=True)
-    by_rank = enumerate(sorted(weights, key=lambda pair: -pair[1]), start=1)
-    rows = [(feature, level, weight, rank) for rank, ((feature, level), weight) in by_rank]
-    ranked = spark.createDataFrame(
-        [*rows, ("intercept", None, intercept, None)],
-        "feature string, feature_level string, weight double, weight_rank int",
+    weights = np.diff(terms, axis=0, prepend=0)[-1]
+    features, levels = zip(*vector_positions(model), (INTERCEPT, None))
+    table = spark.createDataFrame(
+        pa.table({"feature": features, "feature_level": pa.array(levels, pa.string()), "weight": weights})
     )
-    rank = F.col("weight_rank")
-    return ranked.withColumn("driver", F.when(rank <= strongest, "late").when(rank > len(rows) - strongest, "on time"))
+
+    is_ranked = F.col("feature") != INTERCEPT
+    rank = F.when(is_ranked, F.row_number().over(Window.partitionBy(is_ranked).orderBy(F.desc("weight"))))
+    pushes_toward = F.when(rank <= strongest, "late").when(rank >= len(features) - strongest, "on time")
+    return table.withColumns({"weight_rank": rank, "driver": pushes_toward})
 
 
 @job

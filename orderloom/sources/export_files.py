@@ -6,18 +6,20 @@ as plain files of any size.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
 from orderloom.operators.ranking import with_running_total
-from orderloom.schema.export import ENCODING, EXPORT_COLUMNS, EXPORT_DDL
+from orderloom.schema.export import ENCODING, EXPORT_COLUMNS, EXPORT_DDL, PERSONAL_COLUMNS
 from orderloom.sources.folders import staged
 
 FIRST_LINE_PATTERN = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 RECORD_PLACE = ("file_id", "file_name", "record_no")
 RECORDS_PER_RUN = 256
+OPEN_QUOTE = "open_quote"
 
 
 def delivered_headers(files: DataFrame) -> DataFrame:
@@ -41,27 +43,31 @@ def delivered_records(files: DataFrame) -> DataFrame:
         .select("file_id", "file_name", "layout", F.posexplode(after_header).alias("index", "line"))
         .withColumn("record_no", F.col("index").cast("bigint") + 1)
     )
-    return _parsed(lines.repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_RUN)))
+    return _parsed(lines.repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_RUN)), RECORD_PLACE)
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of plain CSV files, shaped like those of ``delivered_records``.
+    """The typed records of plain CSV files, like those of ``delivered_records`` but without personal data.
 
-    Files are numbered in name order. Spark reads a large file in many splits, so a first pass finds
-    each file's header and the number of lines before each split.
+    Files are numbered in name order. Spark reads a large file in many splits, so a first pass finds each
+    file's header. It may split the files differently each time, so the second pass is staged, and its
+    records are numbered afterwards.
     """
-    text = F.decode(F.col("value").cast("binary"), ENCODING)
-    all_lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.regexp_replace(text, r"\r\z", "").alias("line"),
+    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .select("_metadata.file_path", "_metadata.file_block_start", text)
+        .toDF("file_name", "split_start", "line")
+        .where("line != ''")
+        .withColumn("read_order", F.monotonically_increasing_id())
+    )
+    headers = lines.groupBy("file_name").agg(
+        F.min_by("line", F.struct("split_start", "read_order")).alias("header"), F.count("*").alias("lines")
     )
-    lines = all_lines.where("line != ''")
-    split = ["file_name", "split_start"]
-    placed = lines.withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
-    numbered = placed.join(_splits(lines), split).withColumn("record_no", F.col("lines_before") + F.col("place") - 1)
-    return _parsed(numbered.where("record_no > 0"))
+    files = _with_layout(with_running_total(headers, [F.asc("file_name")], "lines"))
+    laid_out = lines.join(files.select("file_name", "layout", F.col("rank").alias("file_id")), "file_name")
+    records = _parsed(laid_out, ["file_id", "file_name", "split_start", "read_order"])
+    return _numbered(staged(records.drop(*PERSONAL_COLUMNS))).where("record_no > 0")
 
 
 def malformed(records: DataFrame) -> DataFrame:
@@ -74,20 +80,14 @@ def well_formed(records: DataFrame) -> DataFrame:
     return records.where("fault IS NULL")
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split of a plain file, the ``lines_before`` it and its file's ``file_id`` and ``layout``."""
-    splits = staged(
-        lines.groupBy("file_name", "split_start").agg(
-            F.count("*").alias("lines"), F.min_by("line", "read_order").alias("first_line")
-        )
-    )
-    files = splits.groupBy("file_name").agg(
-        F.sum("lines").alias("lines"), F.min_by("first_line", "split_start").alias("header")
-    )
-    numbered_files = _with_layout(with_running_total(files, [F.asc("file_name")], "lines"))
-    up_to_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = splits.select("file_name", "split_start", (up_to_split - F.col("lines")).alias("lines_before"))
-    return offsets.join(numbered_files.select("file_name", "layout", F.col("rank").alias("file_id")), "file_name")
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Replace the ``read_order``, which counts on within a split, by a ``record_no`` from 0 within the file."""
+    split = ["file_id", "split_start"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+    last_record_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start")) - 1
+    offsets = splits.select(*split, (last_record_no - F.col("last_read")).alias("offset"))
+    numbered = lines.join(staged(offsets), split).withColumn("read_order", F.col("read_order") + F.col("offset"))
+    return numbered.withColumnRenamed("read_order", "record_no").drop("split_start", "offset")
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
@@ -101,24 +101,34 @@ def _with_layout(files: DataFrame) -> DataFrame:
     return files.withColumn("names", csv_text.column_names("header")).withColumn("layout", layout)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Judge each line against its file's layout, and parse it under the declared schema.
-
-    Empty fields and unreadable numbers become null, and so do the words for NaN and infinity.
-    """
-    field_count, width = F.size("tokens") - 1, F.col("layout.width")
-    fault = (
-        F.when(~csv_text.quotes_closed("tokens"), "open_quote")
+def _fault(tokens: Column) -> Column:
+    """What is wrong with a split line, judged against its file's layout; null if nothing is."""
+    field_count, width = F.size(tokens) - 1, F.col("layout.width")
+    return (
+        F.when(~csv_text.quotes_closed(tokens), OPEN_QUOTE)
         .when(field_count < width, "too_few_fields")
         .when(field_count > width, "too_many_fields")
     )
-    reordered = F.array_join(F.transform("layout.indexes", lambda index: F.get("tokens", index)), ",", "")
-    in_usual_order = F.when(F.isnull("fault"), F.coalesce(reordered, "line"))
+
+
+def _parsed(lines: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Put each line into the usual column order, and parse it under the declared schema.
+
+    A line is well formed if its end mark arrives in the column after the last. So a sound line of a usual
+    file is read only once. Empty fields, unreadable numbers, NaN and infinity become null.
+    """
+    is_usual, tokens = F.isnull("layout.indexes"), F.col("tokens")
+    reordered = F.array_join(F.transform("layout.indexes", lambda index: F.get(tokens, index)), ",", "")
+    in_usual_order = F.when(is_usual, F.col("line")).when(_fault(tokens).isNull(), reordered)
+    parsed = F.from_csv(csv_text.with_end_mark(in_usual_order), f"{EXPORT_DDL}, end_mark string", {"escape": '"'})
+
+    is_sound = F.col("parsed.end_mark").eqNullSafe(csv_text.END_MARK)
+    fault = F.when(~is_sound, F.coalesce(_fault(csv_text.tokens("line")), F.lit(OPEN_QUOTE)))
     records = (
-        lines.withColumn("tokens", csv_text.tokens("line"))
-        .withColumn("fault", fault)
-        .withColumn("record", F.from_csv(in_usual_order, EXPORT_DDL, {"escape": '"'}))
-        .select(*RECORD_PLACE, "fault", "record.*")
+        lines.withColumn("tokens", F.when(~is_usual, csv_text.tokens("line")))
+        .withColumn("parsed", parsed)
+        .withColumn("record", F.when(is_sound, F.col("parsed")))
+        .select(*place, fault.alias("fault"), *(f"record.{column}" for column in EXPORT_COLUMNS))
     )
     doubles = [column for column, sql_type in EXPORT_COLUMNS.items() if sql_type == "double"]
     return records.withColumns({column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles})

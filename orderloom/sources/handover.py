@@ -1,10 +1,9 @@
 """Star tables as UTF-8 CSV files with a header, for handing over to other systems and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.schema.star import Table
-from orderloom.sources.folders import matching
 from orderloom.sources.warehouse import Warehouse
 
 # Inner quotes are doubled, blanks belong to the value, and times keep their microseconds.
@@ -34,17 +33,17 @@ def write_csv(handover: Warehouse, table: Table, frame: DataFrame) -> None:
 
 
 def read_csv(handover: Warehouse, table: Table) -> DataFrame:
-    """Read a table from ``<name>.csv`` if there is one, or else from the files of ``write_csv``.
-
-    Columns are found by name, so their order in the files is free. Empty fields are null. A missing
-    column or a value that does not fit its type fails the read.
-    """
-    foreign_files = matching(handover.spark, f"{handover.root}/{table.name}.csv")
-    text = handover.spark.read.options(**CSV_DIALECT).csv(
-        foreign_files or handover.folders(table.name),
-        lineSep=None if foreign_files else "\n",
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    """Read back a table that ``write_csv`` has written."""
+    reader = handover.spark.read.options(multiLine=True, lineSep="\n")
+    return _by_column_name(reader, handover.folders(table.name), table)
+
+
+def read_foreign_csv(spark: SparkSession, folder: str, table: Table, line_breaks: bool = False) -> DataFrame:
+    """Read a table from ``<name>.csv``. The file is split among tasks, unless values hold ``line_breaks``."""
+    return _by_column_name(spark.read.options(multiLine=line_breaks), [f"{folder}/{table.name}.csv"], table)
+
+
+def _by_column_name(reader: DataFrameReader, paths: list[str], table: Table) -> DataFrame:
+    """Columns may come in any order, and empty fields are null. A missing column or unfit value fails the read."""
+    text = reader.options(**CSV_DIALECT).csv(paths, enforceSchema=False, mode="FAILFAST")
     return text.select(*(F.col(field.name).cast(field.sql_type) for field in table.fields))

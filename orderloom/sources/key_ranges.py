@@ -6,6 +6,7 @@ Ids grow over time, so the rows of a new export fall into a few ranges of a larg
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.labels import among
 from orderloom.functions.numbers import or_zero
 from orderloom.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def in_touched_ranges(changes: DataFrame, key: str) -> Column:
 
     The ranges, at most ``MAX_RANGES``, are collected, so that Spark skips the other folders unread.
     """
-    return F.col(KEY_RANGE).isin([number for (number,) in changes.select(key_range(key)).distinct().collect()])
+    return among(KEY_RANGE, [number for (number,) in changes.select(key_range(key)).distinct().collect()])
 
 
 def read_ranges(warehouse: Warehouse, name: str, schema: str) -> DataFrame:

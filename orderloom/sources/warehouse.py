@@ -13,6 +13,7 @@ just the partitions that it holds. Each table may have one writer at a time.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from os import PathLike
@@ -29,6 +30,8 @@ from orderloom.schema.export import EXPORT_FILES, EXPORT_FILES_DDL, ORDER_EXPORT
 from orderloom.schema.star import STAR
 from orderloom.sources.folders import absolute, matching, scratch_folder, touch
 
+log = logging.getLogger(__name__)
+
 DECLARED_SCHEMAS = {
     ORDER_EXPORT: ORDER_EXPORT_DDL,
     EXPORT_FILES: EXPORT_FILES_DDL,
@@ -176,9 +179,10 @@ def input_tables(spark: SparkSession, data: Input) -> Tables:
 
 def output_warehouse(spark: SparkSession, output: Output) -> Warehouse:
     """Where a job writes: the given warehouse or folder, or else a new folder in scratch space."""
-    if isinstance(output, Warehouse):
-        return output
-    return Warehouse(spark, output or scratch_folder(spark, "output"))
+    if output is None:
+        output = scratch_folder(spark, "output")
+        log.info("no output is named, so tables go to %s", output)
+    return output if isinstance(output, Warehouse) else Warehouse(spark, output)
 
 
 def _is_load(folder: str) -> bool:

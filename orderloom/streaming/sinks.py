@@ -12,6 +12,8 @@ from orderloom.sources.folders import staged
 from orderloom.sources.key_ranges import in_touched_ranges, read_ranges, replace_ranges
 from orderloom.sources.warehouse import Warehouse
 
+APPENDED = "appended"
+
 
 def _no_rows(target: Warehouse, schema: StructType | str) -> DataFrame:
     return target.spark.createDataFrame([], schema).where(F.lit(False))
@@ -19,7 +21,9 @@ def _no_rows(target: Warehouse, schema: StructType | str) -> DataFrame:
 
 def append_batch(target: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a table. A repeated batch replaces its own folder, so nothing doubles."""
-    target.write_partitions(name, rows.withColumn("batch", F.lit(batch_id)), "batch", keep_others=True)
+    if name in target and target.tag(name) != APPENDED:
+        raise ValueError(f"{name} in {target.root} was written by another job; give the stream an output of its own")
+    target.write_partitions(name, rows.withColumn("batch", F.lit(batch_id)), "batch", keep_others=True, tag=APPENDED)
 
 
 def appended_rows(target: Warehouse, name: str, schema: str) -> DataFrame:

@@ -44,6 +44,7 @@ def test_a_report_takes_settings_and_is_saved_under_its_name(star, target):
     [
         ("make_coffee", [], "name a job"),
         ("profit_headline", ["--set", "colour=red"], "takes no colour"),
+        ("refresh_end_to_end", ["--database", "sales"], "needs --output"),
         ("adhoc_measure_query", ["--set", 'measures=["sum_days_shipping_real"]'], "average only"),
     ],
 )

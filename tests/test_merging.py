@@ -56,5 +56,6 @@ def test_new_members_are_added_once_and_stored_ones_never_change(spark, awkward_
     again = add_new_dimension_members(spark, awkward_data, target)
     assert_rows(again, [(name, after, known + added, 0, after) for name, _, known, added, after in first])
     for table in EXTENDED_DIMENSIONS:
+        assert target.read(table.name).dtypes == [(field.name, field.sql_type) for field in table.fields]
         assert Warehouse(spark, awkward_data)[table.name].exceptAll(target[table.name]).isEmpty()
     assert target["dim_customer"].where("customer_zipcode IS NULL").isEmpty()

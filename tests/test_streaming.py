@@ -95,6 +95,13 @@ def test_a_content_loads_once_but_repeated_records_all_load(spark, tmp_path, tar
     assert_rows(target["malformed_records"], [(4, "f4.csv", 3, "too_few_fields")])
 
 
+def test_a_stream_does_not_take_the_place_of_a_fact_that_another_job_wrote(spark, awkward_data, target):
+    stored = target.write(FACT.name, Warehouse(spark, awkward_data)[FACT.name])
+    with pytest.raises(Exception, match="written by another job"):
+        intake.stream_files_to_fact(spark, awkward_data, target)
+    assert_rows(target[FACT.name], stored)
+
+
 def test_faulty_rows_are_quarantined_with_all_their_reasons(spark, tmp_path, target):
     rows = [export_row(1), export_row(2, order_id=None, sales=-1.0), export_row(3, shipping_date="2/30/2018 1:00")]
     intake.stream_quality_monitor(spark, data_folder(tmp_path / "in", order_export=rows), target)
