@@ -1,7 +1,8 @@
-"""Submitting independent Spark actions side by side."""
+"""Submitting independent Spark actions side by side, so that small jobs fill the gaps of large ones."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,15 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one action per item, so that small Spark jobs fill the gaps of large ones; results keep their order."""
+@contextmanager
+def action_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action in a thread, under the caller's job group and tags."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one action per item, and return the results in the items' order."""
+    with action_pool(spark) as start:
+        running = [start(action, item) for item in items]
+    return [one.result() for one in running]

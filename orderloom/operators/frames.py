@@ -26,9 +26,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def stacked(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator for ``select`` that turns each row into several, each given by its named columns.
 
-    If the columns are aggregates, the whole frame is reduced first, in a single pass.
+    A name must have the same type in all of them. If the columns are aggregates, the whole frame is
+    reduced first, in a single pass.
     """
-    return F.inline(F.array(*(F.struct(*aliased(row)) for row in rows)))
+    rows = list(rows)
+    names = list(rows[0])
+    return F.stack(F.lit(len(rows)), *(F.lit(row[name]) for row in rows for name in names)).alias(*names)
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The datasets behind the dashboard's cards, charts, map, matrix and slicers."""
+"""The datasets behind the dashboard's cards, charts, map, matrix and slicers.
+
+A ``selection`` is what a viewer has chosen in the slicers, in the form of the semantic layer's filters.
+"""
 
 from collections.abc import Iterable, Sequence
 from itertools import combinations
@@ -83,14 +86,16 @@ def check_column_types(star: Warehouse, tables: Iterable[Table]) -> None:
 
 
 @job
-def refresh_dashboard(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output: Output = None, selection: Filters | None = None
+) -> DataFrame:
     """Write one dataset for the KPI cards and one per chart, and show them all in long form."""
     star, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
     check_column_types(star, (FACT, DIM_CUSTOMER, DIM_DATE))
 
     def refresh(name: str) -> DataFrame:
         measures, by = VISUALS[name]
-        dataset = evaluate(star, measures, by).withColumn("label", row_label(by))
+        dataset = evaluate(star, measures, by, selection).withColumn("label", row_label(by))
         stored = target.write(f"dashboard_{name}", dataset).withColumn("visual", F.lit(name))
         return stored.unpivot(["visual", "label"], list(measures), "measure_name", "measure_value")
 
@@ -113,15 +118,15 @@ def slicer_summary_table(spark: SparkSession, data: Input, output: Output = None
 
 
 @job
-def late_rate_by_geography(spark: SparkSession, data: Input) -> DataFrame:
+def late_rate_by_geography(spark: SparkSession, data: Input, selection: Filters | None = None) -> DataFrame:
     """Give the map its late rate per destination country, per market and overall."""
     levels = {"country": ["market", "order_country"], "market": ["market"], "total": []}
     measures = ["order_lines", "late_deliveries", "late_rate"]
-    return evaluate(input_tables(spark, data), measures, levels["country"], levels=levels)
+    return evaluate(input_tables(spark, data), measures, levels["country"], selection, levels=levels)
 
 
 @job
-def category_matrix(spark: SparkSession, data: Input) -> DataFrame:
+def category_matrix(spark: SparkSession, data: Input, selection: Filters | None = None) -> DataFrame:
     """Give the category matrix, with a total row in which an order counts once."""
     by = ["category_name"]
-    return flag_total_row(evaluate(input_tables(spark, data), MATRIX_MEASURES, by, levels=with_total(by)))
+    return flag_total_row(evaluate(input_tables(spark, data), MATRIX_MEASURES, by, selection, levels=with_total(by)))

@@ -5,12 +5,13 @@ objected keys. While that list is short, Spark broadcasts it and the wide rows a
 """
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.concurrency import concurrently
+from orderloom.concurrency import action_pool, concurrently
 from orderloom.errors import expect_equal
 from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import cents, or_zero
@@ -18,25 +19,11 @@ from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, union_all
 from orderloom.operators.joins import HotKeys
 from orderloom.operators.keys import distinct_versions, repeated_keys
-from orderloom.schema.star import (
-    DIM_CATEGORY,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_DEPARTMENT,
-    DIM_ORDER,
-    DIM_PRODUCT,
-    FACT,
-    GROWING_KEYS,
-    STAR,
-    Table,
-)
+from orderloom.schema.star import FACT, GROWING_KEYS, STAR, Table
 from orderloom.sources.folders import staged
 from orderloom.sources.handover import handover_of, read_csv, read_foreign_csv, write_csv
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
-# Tables that can load side by side, because they refer only to tables of earlier steps.
-LOAD_STEPS = ((DIM_DATE, DIM_CATEGORY, DIM_DEPARTMENT, DIM_CUSTOMER), (DIM_PRODUCT, DIM_ORDER), (FACT,))
-
 # The reason against the extra copies of a row that is otherwise sound. One copy loads.
 REPEATED_ROW = "repeated_row"
 
@@ -89,19 +76,27 @@ def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
 
 
 def load_tables(read: Callable[[Table], DataFrame], target: Warehouse) -> DataFrame:
-    """Read and load the seven tables, dimensions first, and return the row counts.
+    """Read and load the seven tables, each after those it refers to, and return the row counts.
 
     References are checked against what was loaded, so a rejected row takes the rows that refer to it
     along. The job fails unless every source row was either loaded or rejected.
     """
-    spark = target.spark
-    parsed = dict(zip(STAR, concurrently(spark, lambda table: staged(read(table)), STAR.values())))
-    tallies = [constant_rows(spark, [{"table_name": name} for name in STAR])]
-    for step in LOAD_STEPS:
-        tallies += concurrently(spark, lambda table: load_table(parsed[table.name], table, target), step)
+    loads: dict[Table, Future] = {}
+
+    def load(table: Table) -> DataFrame:
+        rows = staged(read(table))
+        for dimension in table.foreign_keys.values():
+            loads[dimension].result()
+        return load_table(rows, table, target)
+
+    with action_pool(target.spark) as start:
+        for table in STAR.values():
+            loads[table] = start(load, table)
 
+    even_if_empty = constant_rows(target.spark, [{"table_name": name} for name in STAR])
+    tallies = union_all([even_if_empty, *(finished.result() for finished in loads.values())])
     counts = [or_zero(F.sum(count)).alias(count) for count in ("source_rows", "loaded_rows", "rejected_rows")]
-    totals = union_all(tallies).groupBy("table_name").agg(*counts, (F.sum("sales_cents") / 100).alias("loaded_sales"))
+    totals = tallies.groupBy("table_name").agg(*counts, (F.sum("sales_cents") / 100).alias("loaded_sales"))
     report = target.write("load_report", totals)
     for row in report.collect():
         expect_equal(f"{row.table_name} rows accounted for", row.loaded_rows + row.rejected_rows, row.source_rows)

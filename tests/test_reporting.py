@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.errors import ConsistencyError
-from orderloom.plans.dashboard.visuals import VISUALS, refresh_dashboard
+from orderloom.plans.dashboard import visuals
 from orderloom.plans.etl.merging import merge_export_into_fact
 from orderloom.plans.reports import business_review
 from orderloom.plans.reports.delivery import promise_reset_what_if
@@ -74,16 +74,27 @@ def test_any_report_can_be_limited_to_the_clean_window(spark, awkward_data):
 
 
 def test_a_refresh_replaces_the_dataset_of_each_visual(spark, tmp_path, one_line, target):
-    refresh_dashboard(spark, one_line, target)
+    visuals.refresh_dashboard(spark, one_line, target)
     add_file(tmp_path / "in", "fact_order_items", [fact_row(2)])
-    refresh_dashboard(spark, one_line, target)
-    assert [target[f"dashboard_{name}"].count() for name in VISUALS] == [1] * len(VISUALS)
+    visuals.refresh_dashboard(spark, one_line, target)
+    assert all(target[f"dashboard_{name}"].count() == 1 for name in visuals.VISUALS)
     assert target["dashboard_cards"].first().total_sales == 20
 
 
+def test_cards_map_and_matrix_agree_under_a_selection(spark, small_data, target):
+    selection = {"market": "Europe", "year": {"between": [2016, 2017]}}
+    cards = visuals.sliced_kpi_cards(spark, small_data, selection).first()
+    assert 0 < cards.order_lines < visuals.sliced_kpi_cards(spark, small_data, {}).first().order_lines
+    visuals.refresh_dashboard(spark, small_data, target, selection)
+    matrix = visuals.category_matrix(spark, small_data, selection).where("is_total").first()
+    world = visuals.late_rate_by_geography(spark, small_data, selection).where("row_level = 'total'").first()
+    assert cards.total_sales == matrix.total_sales == target["dashboard_cards"].first().total_sales
+    assert cards.order_lines == matrix.order_lines == world.order_lines
+
+
 def test_the_dashboard_refuses_tables_with_other_column_types(spark, tmp_path, one_line):
     customers = arrow_table("dim_customer", [{"customer_id": 1}]).drop(["customer_zipcode", "customer_city"])
     (file,) = (tmp_path / "in" / "dim_customer.parquet").iterdir()
     pq.write_table(customers.append_column("customer_zipcode", [["none"]]), file)
     with pytest.raises(ConsistencyError, match="customer_city is absent.*customer_zipcode is string, not int"):
-        refresh_dashboard(spark, one_line)
+        visuals.refresh_dashboard(spark, one_line)
