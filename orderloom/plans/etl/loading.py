@@ -28,8 +28,8 @@ from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_
 REPEATED_ROW = "repeated_row"
 
 
-def objected_keys(rows: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -> DataFrame:
-    """The keys that repeat, with their ``copies``, or whose rows break a constraint, with these ``faults``."""
+def objected_keys(rows: DataFrame, repeated: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -> DataFrame:
+    """The repeated keys, with their ``copies``, and those whose rows break a constraint, with these ``faults``."""
     faults = {f"null_{field.name}": F.isnull(field.name) for field in table.fields if field.required}
     faults |= {f"too_long_{f.name}": F.length(f.name) > f.max_length for f in table.fields if f.max_length}
     checked = rows.select(table.key, *table.foreign_keys, *aliased(faults))
@@ -40,7 +40,7 @@ def objected_keys(rows: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -
         faults[f"unknown_{column}"] = F.isnotnull(column) & F.isnull(f"known_{column}")
 
     faulty = checked.select(table.key, names_where(faults).alias("faults")).where("faults != ''")
-    objections = union_all([faulty, repeated_keys(rows, table.key)])
+    objections = union_all([faulty, repeated])
     return objections.groupBy(table.key).agg(F.max("copies").alias("copies"), F.max("faults").alias("faults"))
 
 
@@ -56,11 +56,11 @@ def rejections(objected_rows: DataFrame, table: Table) -> DataFrame:
     return versions.select(*table.columns, reason.alias("reason"), rejected_rows.alias("rejected_rows"))
 
 
-def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
+def load_table(rows: DataFrame, repeated: DataFrame, table: Table, target: Warehouse) -> DataFrame:
     """Write a table and its ``rejected_<table>``, and return rows that add up to its line of the report."""
     keyed, keyless = rows.where(F.isnotnull(table.key)), rows.where(F.isnull(table.key))
     hot = HotKeys(keyed, [column for column in table.columns if column in GROWING_KEYS])
-    objected = staged(objected_keys(keyed, table, target, hot))
+    objected = staged(objected_keys(keyed, repeated, table, target, hot))
     objected_rows = union_all([hot.join(keyed, objected, table.key, "inner"), keyless])
     rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, table))
     first_copies = rejected.where(F.col("reason") == REPEATED_ROW).select(*table.columns)
@@ -85,9 +85,10 @@ def load_tables(read: Callable[[Table], DataFrame], target: Warehouse) -> DataFr
 
     def load(table: Table) -> DataFrame:
         rows = staged(read(table))
+        repeated = staged(repeated_keys(rows, table.key))
         for dimension in table.foreign_keys.values():
             loads[dimension].result()
-        return load_table(rows, table, target)
+        return load_table(rows, repeated, table, target)
 
     with action_pool(target.spark) as start:
         for table in STAR.values():

@@ -1,6 +1,7 @@
 """Judging models on the held-out orders, and the job that trains and keeps one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,6 @@ from orderloom.sources.warehouse import Input, Output, Warehouse, input_tables,
 
 # The logistic model is kept because it does about as well as the others and can be explained.
 KEPT_MODEL = "Logistic Regression"
-COMPARED_MODELS = {
-    KEPT_MODEL: models.logistic,
-    "Decision Tree": models.decision_tree,
-    "Random Forest": models.random_forest,
-}
 
 WITH_ACTUAL_DAYS = FeatureSet(ORDER_TIME.text, (*ORDER_TIME.numbers, "days_shipping_real"), allow_leaks=True)
 WITH_OUTCOMES = FeatureSet((*ORDER_TIME.text, "delivery_status"), WITH_ACTUAL_DAYS.numbers, allow_leaks=True)
@@ -86,19 +82,25 @@ def keep_model(target: Warehouse, model: PipelineModel, test_scores: DataFrame)
 
 
 @job
-def train_and_compare_late_models(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def train_and_compare_late_models(
+    spark: SparkSession, data: Input, output: Output = None, forest_depth: int = models.FOREST_DEPTH
+) -> DataFrame:
     """Fit three classifiers side by side, compare them on the same held-out orders, and keep the logistic one."""
     target = output_warehouse(spark, output)
     patterns = _patterns(spark, data)
-    size = models.size_of(patterns)
+    learners = {
+        KEPT_MODEL: models.logistic,
+        "Decision Tree": models.decision_tree,
+        "Random Forest": partial(models.random_forest, depth=forest_depth),
+    }
 
     def assess(name: str) -> DataFrame:
-        model = models.fit_on_training_side(COMPARED_MODELS[name], patterns)
+        model = models.fit_on_training_side(learners[name], patterns)
         test_scores = models.scored(model, patterns.where("held_out"))
         if name == KEPT_MODEL:
             keep_model(target, model, test_scores)
         return metrics.confusion(test_scores).select(F.lit(name).alias("model"), "*")
 
-    comparison = metrics.with_scores(union_all(concurrently(spark, assess, COMPARED_MODELS)))
-    base_rate = size.late_lines / size.lines
-    return target.write("late_model_comparison", comparison.withColumn("base_rate", F.lit(base_rate)))
+    comparison = metrics.with_scores(union_all(concurrently(spark, assess, learners)))
+    _, lines, late_lines = models.size_of(patterns)
+    return target.write("late_model_comparison", comparison.withColumn("base_rate", F.lit(late_lines / lines)))

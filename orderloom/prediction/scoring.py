@@ -1,5 +1,7 @@
 """Giving lines their probability of being late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ def tree_late_scores(spark: SparkSession, data: Input) -> DataFrame:
 
 
 @job
-def forest_late_scores(spark: SparkSession, data: Input) -> DataFrame:
+def forest_late_scores(spark: SparkSession, data: Input, depth: int = models.FOREST_DEPTH) -> DataFrame:
     """Score every line with a random forest of 100 trees on order-time features."""
-    return scored_star(input_tables(spark, data), models.random_forest)
+    return scored_star(input_tables(spark, data), partial(models.random_forest, depth=depth))
 
 
 @job

@@ -263,3 +263,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for key in [*range(80), LARGE_ID]
         ],
     }
+
+
+def tables_with_a_signal(seed: int) -> dict[str, list[dict]]:
+    """The awkward tables, with more lines, of which the First Class ones are mostly late and the others mostly not."""
+    dice, tables = random.Random(seed), awkward_tables(seed)
+
+    def shipped(actual_days: str) -> dict:
+        mode = dice.choice(["First Class"] * 4 + ["Standard Class"] * 3 + [None])
+        late = dice.random() < (0.9 if mode == "First Class" else 0.1)
+        status = "Late delivery" if late else dice.choice(["Shipping on time", "late delivery", None])
+        return {"shipping_mode": mode, "delivery_status": status, actual_days: 5 if late else 1}
+
+    lines = [line | shipped("days_shipping_real") for line in tables["fact_order_items"] * 4]
+    return tables | {
+        "fact_order_items": [line | {"order_id": n // 2} if n % 4 else line for n, line in enumerate(lines)],
+        "order_export": [row | shipped("days_for_shipping_real") for row in tables["order_export"]],
+    }

@@ -1,12 +1,14 @@
 """The command line and its exit codes."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderloom import cli
 from orderloom.jobs import all_jobs
+from orderloom.semantic.measures import MEASURES
 from tests.comparing import assert_rows
 from tests.samples import add_file, data_folder, fact_row, sound_dimensions
 
@@ -54,6 +56,7 @@ def test_a_wrong_request_exits_with_2(star, capsys, job, options, complaint):
     assert complaint in capsys.readouterr().err
 
 
-def test_the_list_names_every_job(capsys):
+def test_every_job_and_measure_is_listed_and_documented(capsys):
     assert cli.main(["--list"]) == 0
-    assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+    assert {*all_jobs(), *MEASURES} <= set(capsys.readouterr().out.split())
+    assert {*all_jobs(), *MEASURES} <= set((Path(__file__).parents[1] / "docs" / "jobs.md").read_text().split("`"))

@@ -14,6 +14,7 @@ from orderloom.prediction.holdout import holdout_split
 from orderloom.prediction.weights import late_model_weights
 from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_rows, database
+from tests.samples import data_folder, tables_with_a_signal
 
 
 def feature_table(data_dir):
@@ -21,10 +22,18 @@ def feature_table(data_dir):
         return connection.sql(definition("late_feature_table")).df()
 
 
+@pytest.fixture(scope="module", params=["regular", "awkward"])
+def learnable_data(request, tmp_path_factory):
+    """Tables in which the shipping mode tells much about lateness."""
+    if request.param == "regular":
+        return request.getfixturevalue("medium_data")
+    return data_folder(tmp_path_factory.mktemp("signal"), **tables_with_a_signal(seed=1))
+
+
 @pytest.fixture(scope="module")
-def guess_by_mode(medium_data):
+def guess_by_mode(learnable_data):
     """The accuracy of guessing each shipping mode's commoner outcome, which a model should about reach."""
-    outcomes = feature_table(medium_data).groupby("shipping_mode", dropna=False).is_late
+    outcomes = feature_table(learnable_data).groupby("shipping_mode", dropna=False).is_late
     return np.maximum(outcomes.sum(), outcomes.size() - outcomes.sum()).sum() / outcomes.size().sum()
 
 
@@ -100,43 +109,44 @@ def checked_scores(spark, data_dir, job, least_accuracy):
     return lines[~lines.held_out]
 
 
-def test_the_logistic_model_is_accurate_and_calibrated(spark, medium_data, guess_by_mode):
-    training = checked_scores(spark, medium_data, scoring.logistic_late_scores, guess_by_mode - 0.07)
+def test_the_logistic_model_is_accurate_and_calibrated(spark, learnable_data, guess_by_mode):
+    training = checked_scores(spark, learnable_data, scoring.logistic_late_scores, guess_by_mode - 0.07)
     assert training.late_probability.mean() == pytest.approx(training.is_late.mean(), abs=0.001)
 
 
-def test_each_leaf_of_the_tree_gives_the_late_share_of_its_training_lines(spark, medium_data, guess_by_mode):
-    training = checked_scores(spark, medium_data, scoring.tree_late_scores, guess_by_mode - 0.07)
+def test_each_leaf_of_the_tree_gives_the_late_share_of_its_training_lines(spark, learnable_data, guess_by_mode):
+    training = checked_scores(spark, learnable_data, scoring.tree_late_scores, guess_by_mode - 0.07)
     leaves = training.groupby("late_probability").is_late.mean()
     assert len(leaves) <= 64 and np.allclose(leaves, leaves.index)
 
 
-def test_the_forest_is_accurate(spark, medium_data, guess_by_mode):
-    checked_scores(spark, medium_data, scoring.forest_late_scores, guess_by_mode - 0.11)
+def test_the_forest_is_accurate(spark, learnable_data, guess_by_mode):
+    checked_scores(spark, learnable_data, scoring.forest_late_scores, guess_by_mode - 0.11)
 
 
-def test_outcome_columns_inflate_accuracy(spark, medium_data, guess_by_mode):
-    honest, with_days, with_outcomes = assessment.leakage_comparison(spark, medium_data).sort("feature_count").collect()
+def test_outcome_columns_inflate_accuracy(spark, learnable_data, guess_by_mode):
+    comparison = assessment.leakage_comparison(spark, learnable_data)
+    honest, with_days, with_outcomes = comparison.sort("feature_count").collect()
     assert [row.leaks for row in (honest, with_days, with_outcomes)] == [False, True, True]
     assert honest.test_lines == with_days.test_lines == with_outcomes.test_lines
     assert guess_by_mode - 0.07 <= honest.accuracy < with_days.accuracy and with_outcomes.accuracy >= 0.99
 
 
-def test_the_kept_model_is_saved_with_its_reports_and_scores_exports(spark, medium_data, guess_by_mode, target):
-    compared = assessment.train_and_compare_late_models(spark, medium_data, target)
+def test_the_kept_model_is_saved_with_its_reports_and_scores_exports(spark, learnable_data, guess_by_mode, target):
+    compared = assessment.train_and_compare_late_models(spark, learnable_data, target)
     comparison = {row.model: row for row in compared.collect()}
-    assert set(comparison) == set(assessment.COMPARED_MODELS)
+    assert set(comparison) == {"Logistic Regression", "Decision Tree", "Random Forest"}
     assert len({(row.tp + row.fn, row.fp + row.tn) for row in comparison.values()}) == 1
     kept = comparison[assessment.KEPT_MODEL]
     assert kept.accuracy >= guess_by_mode - 0.07
-    assert kept.base_rate == pytest.approx(feature_table(medium_data).is_late.mean())
+    assert kept.base_rate == pytest.approx(feature_table(learnable_data).is_late.mean())
     assert target["late_class_report"].where("label = 'late'").first().class_f1 == pytest.approx(kept.late_f1)
     assert target["late_model_weights"].count() == len(encoding.vector_positions(models.load_model(target))) + 1
-    assert_rows(assessment.late_classification_report(spark, medium_data), target["late_class_report"])
-    assert_rows(assessment.late_threshold_sweep(spark, medium_data), target["late_threshold_sweep"])
-    assert assessment.cheapest_late_threshold(spark, medium_data, [1]).first().total_cost <= kept.fp + kept.fn
+    assert_rows(assessment.late_classification_report(spark, learnable_data), target["late_class_report"])
+    assert_rows(assessment.late_threshold_sweep(spark, learnable_data), target["late_threshold_sweep"])
+    assert assessment.cheapest_late_threshold(spark, learnable_data, [1]).first().total_cost <= kept.fp + kept.fn
 
-    export = Warehouse(spark, medium_data)["order_export"]
+    export = Warehouse(spark, learnable_data)["order_export"]
     scores = scoring.score_export_lines(spark, {"order_export": export}, target)
     hits = scores.join(export, "export_row").where(F.expr("flagged = (delivery_status <=> 'Late delivery')"))
     assert hits.count() / export.count() >= guess_by_mode - 0.07
