@@ -1,37 +1,58 @@
-"""Joining single rows to a lookup table that may be too large to broadcast, when a few keys are hot."""
+"""Joining single rows to a lookup table: by broadcast if it is measured as small, or else with hot keys salted."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.sketches import COUNT_ERROR, most_frequent
 
+# A table of at most this many stored bytes is always worth broadcasting. Beyond it, the cluster's settings decide.
+SMALL_TABLE_BYTES = 2 * 2**20
+
 # A key is hot from this share and this number of rows on, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 5 * COUNT_ERROR
 MIN_HOT_ROWS = 100_000
 SALTS = 1024
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether Spark, going by the size of its files, takes a frame to be small."""
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_TABLE_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup side of a join, marked for broadcast if it is small."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+@dataclass
 class HotKeys:
-    """The hot values of some columns, null among them, found in one pass that shuffles only a sketch."""
+    """The hot values of some columns of a frame, for joins of that frame or of frames made from it."""
+
+    frame: DataFrame
+    columns: Sequence[str]
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.values: dict[str, list[int | None]] = {}
-        if columns:
-            sketches = [most_frequent(column, round(1 / HOT_SHARE)) for column in columns]
-            row_count, *tops = rows.agg(F.count("*"), *sketches).first()
-            enough = max(MIN_HOT_ROWS, HOT_SHARE * row_count)
-            self.values = {column: [key for key, count in top if count >= enough] for column, top in zip(columns, tops)}
+    @cached_property
+    def values(self) -> dict[str, list[int | None]]:
+        """Each column's hot values, null among them, from one pass that shuffles only a sketch."""
+        sketches = [most_frequent(column, round(1 / HOT_SHARE)) for column in self.columns]
+        row_count, *tops = self.frame.agg(F.count("*"), *sketches).first()
+        enough = max(MIN_HOT_ROWS, HOT_SHARE * row_count)
+        return {column: [key for key, count in top if count >= enough] for column, top in zip(self.columns, tops)}
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-        """An inner, left or anti join that spreads the rows of each hot key over many tasks.
+        """An inner, left or anti join that gives no task all the rows of a hot key.
 
         Only the lookup rows of hot keys are copied, once per salt. A row's salt is the partition that
         it comes from. Unlike a hash of the row, that spreads identical rows too. Unlike a random number,
         it makes a task that is run again send its rows where it sent them before.
         """
-        if not self.values.get(key):
+        if is_small(lookup):
+            return rows.join(F.broadcast(lookup), key, how)
+        if key not in self.columns or not self.values[key]:
             return rows.join(lookup, key, how)
         salts = F.when(F.isnull(key) | F.col(key).isin(self.values[key]), SALTS).otherwise(1)
         salted_rows = rows.withColumn("salt", F.spark_partition_id() % salts)
@@ -40,5 +61,5 @@ class HotKeys:
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Find the rows' hot keys and join with these salted."""
+    """A single join that looks for the hot keys of its own rows."""
     return HotKeys(rows, [key]).join(rows, lookup, key, how)

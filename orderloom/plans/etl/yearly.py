@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import expect_equal
 from orderloom.functions.numbers import cents, from_cents
 from orderloom.jobs import job
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.keys import count_distinct_ids
 from orderloom.schema.star import DIM_DATE, FACT
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
@@ -15,7 +16,8 @@ FACT_BY_YEAR = "fact_by_year"
 
 def with_order_year(star: Tables) -> DataFrame:
     """The fact with each line's ``order_year``, null where the calendar lacks its day."""
-    dated = star[FACT.name].join(star[DIM_DATE.name], F.col("order_date_key") == F.col("date_key"), "left")
+    calendar = broadcast_if_small(star[DIM_DATE.name])
+    dated = star[FACT.name].join(calendar, F.col("order_date_key") == F.col("date_key"), "left")
     return dated.select(*FACT.columns, F.col("year").cast("int").alias("order_year"))
 
 

@@ -9,7 +9,7 @@ from orderloom.functions.labels import names_where, translated
 from orderloom.functions.numbers import or_zero, total
 from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, stacked, union_all
-from orderloom.operators.joins import balanced_join
+from orderloom.operators.joins import balanced_join, broadcast_if_small
 from orderloom.operators.keys import count_distinct_ids, distinct_versions, repeated_keys, varies
 from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import staged
@@ -42,7 +42,7 @@ def missing_references(
 
     def members(column: str) -> DataFrame:
         dimension = table.foreign_keys[column]
-        return star[dimension.name].select(F.col(dimension.key).alias("member"))
+        return broadcast_if_small(star[dimension.name].select(F.col(dimension.key).alias("member")))
 
     def is_member(value: Column) -> Column:
         return value.eqNullSafe(F.col("member")) if null_is_a_key else value == F.col("member")

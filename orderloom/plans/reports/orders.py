@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import cents
 from orderloom.functions.rules import is_late
 from orderloom.operators.frames import aliased, sums
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.schema.star import DIM_DATE, DIM_ORDER, FACT
 from orderloom.sources.warehouse import Tables
 
@@ -32,7 +33,8 @@ def order_totals(star: Tables, how: str = "inner") -> DataFrame:
 
 def dated_order_totals(star: Tables, how: str = "inner") -> DataFrame:
     """Order totals with the calendar attributes of the order's own date, not of its lines' keys."""
-    return order_totals(star, how).join(star[DIM_DATE.name], F.col("order_date_key") == F.col("date_key"), how)
+    calendar = broadcast_if_small(star[DIM_DATE.name])
+    return order_totals(star, how).join(calendar, F.col("order_date_key") == F.col("date_key"), how)
 
 
 def monthly_totals(star: Tables) -> DataFrame:
@@ -49,4 +51,4 @@ def month_before(column: str) -> Column:
 def lines_by_order_day(star: Tables) -> DataFrame:
     """The lines whose own date key is in the calendar, with that ``order_day``."""
     days = star[DIM_DATE.name].select("date_key", "full_date").toDF("order_date_key", "order_day")
-    return star[FACT.name].join(days, "order_date_key")
+    return star[FACT.name].join(broadcast_if_small(days), "order_date_key")

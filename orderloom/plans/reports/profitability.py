@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import cents, from_cents, mean, or_zero, ratio, total
 from orderloom.functions.rules import discount_band, is_loss
 from orderloom.jobs import job
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.operators.ranking import with_running_total
 from orderloom.schema.star import DIM_CATEGORY, DIM_PRODUCT, FACT
 from orderloom.sources.warehouse import Input, input_tables
@@ -43,7 +44,7 @@ def discount_effect_by_category(spark: SparkSession, data: Input) -> DataFrame:
     def slope(column: str) -> Column:
         return F.when(F.min(rate) < F.max(rate), F.regr_slope(column, rate))
 
-    lines = usable.join(star[DIM_CATEGORY.name], "category_id", "left")
+    lines = usable.join(broadcast_if_small(star[DIM_CATEGORY.name]), "category_id", "left")
     return lines.groupBy("category_name").agg(
         F.count("*").alias("order_lines"),
         mean(rate).alias("avg_discount_rate"),

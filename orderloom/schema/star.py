@@ -40,7 +40,7 @@ class Table:
     """A star table. Its first field is its primary key.
 
     ``grows`` tells whether its row count follows the number of orders. Jobs use that to decide
-    whether to aggregate before a join. Whether to broadcast is Spark's decision, by measured size.
+    whether to aggregate before a join. Whether to broadcast is decided by measured size.
     """
 
     name: str
@@ -180,7 +180,7 @@ FACT = Table(
 DIMENSIONS = (DIM_DATE, DIM_CATEGORY, DIM_DEPARTMENT, DIM_CUSTOMER, DIM_PRODUCT, DIM_ORDER)
 STAR = {table.name: table for table in (*DIMENSIONS, FACT)}
 
-# The keys of the tables that are too large to broadcast.
+# The keys of the tables that grow with the orders.
 GROWING_KEYS = {table.key for table in STAR.values() if table.grows}
 
 # A column has the same type in every table that holds it.

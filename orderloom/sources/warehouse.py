@@ -3,8 +3,8 @@
 A table that was put there from outside is ``<root>/<name>.parquet``. A table that a job writes goes
 to a new numbered folder, ``<root>/<name>/v00000001``, which gets a marker file once it is complete and
 checked. Readers take the newest marked folder. So a job that dies or fails its check leaves the
-previous table in place, and a merge can read the table that it replaces. Earlier folders are never
-removed here; expiring them is up to the owner.
+previous table in place, and a merge can read the table that it replaces. Superseded folders are
+only listed here; removing them is up to the owner.
 
 A partitioned table has one more level, ``v00000001/load=00000002/<column>=<value>``. A load replaces
 just the partitions that it holds. Each table may have one writer at a time.
@@ -85,6 +85,15 @@ class Warehouse:
         newest = {basename(path): path for path in partitions}
         return list(newest.values()) or writes[-1:]
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """A table's earlier versions and replaced partitions, which can go once their last readers have ended."""
+        if not self._markers(name):
+            return []
+        version, newest = self._version(name), {basename(folder): folder for folder in self.folders(name)}
+        versions = [path for path in matching(self.spark, f"{self.root}/{name}/v*") if path < version]
+        partitions = matching(self.spark, f"{version}/load=*/*=*")
+        return versions + [path for path in partitions if path < newest.get(basename(path), "")]
+
     def pattern(self, name: str) -> str:
         """One glob pattern for all of a table's current paths."""
         inside_root = ",".join(folder.removeprefix(f"{self.root}/") for folder in self.folders(name))

@@ -13,6 +13,9 @@ from orderloom.sources.warehouse import DECLARED_SCHEMAS, Warehouse
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a new file whose timestamp is a week older than that of the newest.
+MAX_FILE_AGE = "36500d"
+
 # No row is ever too late, so state is never dropped and must live on disk. Applied only where unset.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +28,7 @@ STATE_DEFAULTS = {
 def arriving(source: Warehouse, name: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of the Parquet files that it has and gains."""
     reader = source.spark.readStream.schema(DECLARED_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.pattern(name))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(source.pattern(name))
 
 
 def run_stream(stream: DataFrame, target: Warehouse, name: str, on_batch: Callable[[DataFrame, int], None]) -> None:

@@ -20,6 +20,8 @@ from orderloom.streaming.corrections import latest_changes
 from orderloom.streaming.running import FILES_PER_BATCH, arriving, run_stream
 from orderloom.streaming.sinks import RunningTable
 
+REVENUE_AT_RISK = "revenue_at_risk"
+
 
 def _arriving_lines(spark: SparkSession, data_dir: str, files_per_batch: int, *needed: str) -> DataFrame:
     lines = typed_lines(arriving(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch))
@@ -84,7 +86,7 @@ def stream_settlement_tracker(
 
 
 def _revenue_by_segment(totals: DataFrame, stored_customers: DataFrame) -> DataFrame:
-    matched = totals.join(stored_customers.withColumn("known", F.lit(True)), "customer_id", "left")
+    matched = totals.where("lines > 0").join(stored_customers.withColumn("known", F.lit(True)), "customer_id", "left")
     segment = F.when(F.col("known"), F.col("customer_segment")).otherwise(F.col("exported_segment"))
     return matched.groupBy(segment.alias("customer_segment")).agg(
         F.sum("lines").alias("order_lines"),
@@ -100,8 +102,8 @@ def stream_revenue_at_risk(
 ) -> DataFrame:
     """Keep revenue on late lines per segment current. Unknown customers keep their exported segment.
 
-    Batches keep totals per customer, and each run ends by matching these to the stored customers. So the
-    largest customer joins as one row, and a withdrawal meets its line even if the segment has changed.
+    Totals are kept per customer and matched to the stored customers after each batch. So the largest
+    customer joins as one row, and a withdrawal meets its line even if the segment has changed.
     """
     target = output_warehouse(spark, output)
     lines = _arriving_lines(spark, data_dir, files_per_batch, "order_item_id").select(
@@ -122,8 +124,16 @@ def stream_revenue_at_risk(
         folds={name: F.sum(name) for name in amounts},
         grows=True,
     )
-    totals = _caught_up(customers).where("lines > 0")
-    return target.write("revenue_at_risk", _revenue_by_segment(totals, Warehouse(spark, data_dir)[DIM_CUSTOMER.name]))
+
+    def segments() -> DataFrame:
+        return _revenue_by_segment(customers.current(), Warehouse(spark, data_dir)[DIM_CUSTOMER.name])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        customers.merge(batch, batch_id)
+        target.write(REVENUE_AT_RISK, segments())
+
+    run_stream(customers.stream, target, customers.name, update)
+    return target[REVENUE_AT_RISK] if REVENUE_AT_RISK in target else segments()
 
 
 def _against_last_week(weeks: DataFrame) -> DataFrame:

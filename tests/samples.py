@@ -49,11 +49,13 @@ def _decimal_type(kind: str) -> pa.DataType:
     return pa.decimal128(*map(int, re.findall(r"\d+", kind)))
 
 
-def add_file(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one Parquet file to a table of a data folder."""
+def add_file(folder: Path, name: str, rows: list[dict]) -> Path:
+    """Add one Parquet file to a table of a data folder, and return its path."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def data_folder(folder: Path, **tables: list[dict]) -> str:

@@ -11,7 +11,7 @@ from orderloom.operators import joins
 from orderloom.operators.keys import count_distinct_ids, first_per_key, latest_per_key
 from orderloom.operators.ranking import with_running_total
 from orderloom.operators.subtotals import subtotals
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 def test_a_chosen_row_is_whole_and_null_is_a_key(spark):
@@ -34,8 +34,9 @@ def test_distinct_ids_are_exact_for_serial_scattered_and_extreme_ids(spark):
 
 
 @pytest.fixture
-def lopsided(spark, configure):
-    """Rows of which a third have the key 7 and a third none, and a lookup that may not be broadcast."""
+def lopsided(spark, configure, monkeypatch):
+    """Rows of which a third have the key 7 and a third none, and a lookup that is too large to broadcast."""
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 10_000)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
     number = F.col("id")
@@ -60,6 +61,12 @@ def test_salting_spreads_hot_keys_even_if_their_rows_are_identical(lopsided):
     assert max(size for _, size in per_task) < rows.count() / 4
 
 
+def test_only_a_lookup_that_is_measured_as_small_is_broadcast(lopsided):
+    rows, lookup = lopsided
+    assert "Broadcast" not in physical_plan(joins.balanced_join(rows, lookup, "key", "left"))
+    assert "Broadcast" in physical_plan(joins.balanced_join(rows, lookup.limit(10), "key", "left"))
+
+
 def test_running_totals_continue_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     dice = random.Random(0)

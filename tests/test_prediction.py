@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderloom.definitions import definition
@@ -69,6 +70,14 @@ def test_training_lines_of_a_single_class_give_that_class(spark, learner, outcom
     assert models.scored(model, patterns).first().late_probability == outcome
 
 
+def test_a_model_scores_in_a_session_that_has_used_observations(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    patterns = session.range(2).selectExpr("string(id) AS market", "0 AS price", "id AS is_late", "9 AS lines")
+    model = models.fit(models.logistic, patterns, FeatureSet(("market",), ("price",)))
+    assert [round(row.late_probability) for row in models.scored(model, patterns).collect()] == [0, 1]
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_the_weights_minimise_the_penalised_loss(spark, request, data):
     data_dir = request.getfixturevalue(data)

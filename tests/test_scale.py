@@ -12,6 +12,7 @@ from tests.comparing import assert_as_defined, physical_plan
 @pytest.fixture(autouse=True)
 def nothing_is_small(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 4)
 
 

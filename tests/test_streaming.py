@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries and restarts change no result of a stream."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,13 @@ def test_a_correction_withdraws_its_line_and_an_outdated_row_changes_nothing(spa
     assert_rows(modes_after(export_row(8, order_item_id=1, order_date="unknown")), [])
 
 
+def test_a_file_counts_however_old_its_timestamp_is(spark, tmp_path, target):
+    data = data_folder(tmp_path / "in", order_export=[export_row(1)])
+    intake.stream_quality_monitor(spark, data, target)
+    os.utime(add_file(tmp_path / "in", "order_export", [export_row(2)]), (1_000_000, 1_000_000))
+    assert intake.stream_quality_monitor(spark, data, target).first().export_rows == 2
+
+
 def test_a_content_loads_once_but_repeated_records_all_load(spark, tmp_path, target):
     twice = csv_lines([export_row(1), export_row(1)])
     add_file(tmp_path / "in", "export_files", [delivery(1, twice), delivery(2, twice)])

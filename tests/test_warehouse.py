@@ -38,6 +38,20 @@ def test_a_load_replaces_only_its_own_partitions(spark, target):
     assert_rows(load([(5, 2)], keep_others=False), [(5, 2)])
 
 
+def test_superseded_folders_are_those_that_a_finished_write_replaced(spark, target, stopped_before_commit):
+    def load(parts):
+        target.write_partitions("parts", spark.range(parts).selectExpr("id", "id AS part"), "part", keep_others=True)
+
+    assert target.superseded_folders("parts") == []
+    target.write("parts", spark.range(1))
+    load(2)
+    load(1)
+    with stopped_before_commit("parts"):
+        load(3)
+    superseded = [folder.removeprefix(f"{target.root}/parts/") for folder in target.superseded_folders("parts")]
+    assert superseded == ["v00000001", "v00000002/load=00000001/part=0"]
+
+
 def test_jobs_take_data_frames_in_place_of_a_folder(spark, small_data):
     tables = {"fact_order_items": spark.read.parquet(f"{small_data}/fact_order_items.parquet")}
     assert_as_defined(profit_headline(spark, tables), small_data, "profit_headline")
