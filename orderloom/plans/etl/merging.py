@@ -12,7 +12,7 @@ from orderloom.concurrency import concurrently
 from orderloom.errors import expect_equal
 from orderloom.jobs import job
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import balanced_join
+from orderloom.operators.joins import balanced_join, is_small
 from orderloom.operators.keys import latest_per_key
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import first_members
@@ -20,7 +20,7 @@ from orderloom.plans.quality.integrity import key_counts
 from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_ORDER, DIMENSIONS, FACT, Table
 from orderloom.sources.folders import staged
-from orderloom.sources.key_ranges import KEY_RANGE, in_touched_ranges, read_ranges, replace_ranges
+from orderloom.sources.key_ranges import KEY_RANGE, in_touched_ranges, lie_by_range, read_ranges, replace_ranges
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 # What a merge did with a row.
@@ -48,12 +48,14 @@ def upsert(table: Table, stored: DataFrame, changes: DataFrame, target: Warehous
     """Write the table with its changes, and return it as written, with each row's ``merge_action``.
 
     An updated row takes the place of all stored rows of its key. Only the updated keys are joined, and
-    they are staged to be measured: while they are few, the stored rows need no shuffle for the join.
+    they are staged to be measured: while they are few and ids are serial, no stored row is shuffled.
     """
     stored, rewritten = _to_rewrite(table, stored, changes, target)
     updated_keys = staged(changes.where(F.col(ACTION) == UPDATED).select(table.key))
     kept = balanced_join(stored, updated_keys, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias(ACTION))
-    replace_ranges(target, table.name, kept.unionByName(changes.select(*kept.columns)), table.key)
+    rows = kept.unionByName(changes.select(*kept.columns))
+    in_place = is_small(updated_keys) and lie_by_range(rows, table.key)
+    replace_ranges(target, table.name, rows, table.key, gather=not in_place)
 
     merged = read_ranges(target, table.name, f"{table.ddl}, {ACTION} string")
     return merged.select(*table.columns, F.when(rewritten, F.col(ACTION)).otherwise(KEPT).alias(ACTION))

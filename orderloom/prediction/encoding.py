@@ -5,7 +5,7 @@ stock Spark ML stages are used, so a saved model loads anywhere, without this pa
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -73,6 +73,18 @@ def vector_positions(model: PipelineModel) -> list[tuple[str, str | None]]:
     return [(column, level) for column, known in levels.items() for level in known] + numbers
 
 
+def with_weighted_sum(model: PipelineModel, rows: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """The rows with the ``weighted_sum`` of their vector. Each level looks up its weight, so no vector is built."""
+    preparation, indexer, _, assembler, *_ = model.stages
+    remaining, terms = iter(weights), []
+    for column, known in known_levels(model).items():
+        per_level = F.lit([*islice(remaining, len(known)), 0.0])
+        terms.append(F.get(per_level, F.col(f"{column}_index").cast("int")))
+    numbers = assembler.getInputCols()[len(terms) :]
+    terms += [weight * F.col(column) for column, weight in zip(numbers, remaining, strict=True)]
+    return indexer.transform(preparation.transform(rows)).withColumn("weighted_sum", sum(terms))
+
+
 @job
 def encode_export_features(spark: SparkSession, data: Input) -> DataFrame:
     """Encode every export row with the warehouse's levels, and show the vector positions that it sets."""

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs import job
 from orderloom.prediction.encoding import vector_positions
 from orderloom.prediction.features import labelled_lines
-from orderloom.prediction.models import fit, logistic, patterns
+from orderloom.prediction.models import fit, logistic, logistic_weights, patterns
 from orderloom.sources.warehouse import Input, input_tables
 
 INTERCEPT = "intercept"
@@ -23,10 +22,7 @@ WEIGHT_TOLERANCE = 1e-8
 
 def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = STRONGEST_FEATURES) -> DataFrame:
     """A logistic model's weights by rank, naming those that push most toward late and toward on time."""
-    regression = model.stages[-1]
-    # A multinomial model has terms for both classes. A binomial one has only their difference.
-    terms = np.column_stack([regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()])
-    weights = np.diff(terms, axis=0, prepend=0)[-1]
+    weights = logistic_weights(model.stages[-1])
     features, levels = zip(*vector_positions(model), (INTERCEPT, None))
     table = spark.createDataFrame(
         pa.table({"feature": features, "feature_level": pa.array(levels, pa.string()), "weight": weights})

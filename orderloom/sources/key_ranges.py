@@ -15,6 +15,7 @@ KEY_RANGE = "key_range"
 # A range holds 2^24 neighbouring keys. The ranges wrap around, so that sparse keys cannot make more folders.
 RANGE_BITS = 24
 MAX_RANGES = 4096
+MAX_FILES_PER_TASK = 256
 
 
 def key_range(key: str) -> Column:
@@ -35,7 +36,19 @@ def read_ranges(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
     return warehouse.read_partitions(name, f"{schema}, {KEY_RANGE} bigint")
 
 
-def replace_ranges(warehouse: Warehouse, name: str, rows: DataFrame, key: str, tag: str = "") -> None:
-    """Replace, all at once, the ranges that the rows fall into. A range too large for one task is split."""
-    gathered = rows.withColumn(KEY_RANGE, key_range(key)).hint("rebalance", KEY_RANGE)
+def lie_by_range(rows: DataFrame, key: str) -> bool:
+    """Whether each task that reads the rows meets only a few ranges, so that it would write only a few files."""
+    per_task = rows.select(F.spark_partition_id().alias("task"), key_range(key)).distinct().groupBy("task").count()
+    return per_task.where(F.col("count") > MAX_FILES_PER_TASK).isEmpty()
+
+
+def replace_ranges(
+    warehouse: Warehouse, name: str, rows: DataFrame, key: str, tag: str = "", gather: bool = True
+) -> None:
+    """Replace, all at once, the ranges that the rows fall into.
+
+    Rows that do not yet lie by range need a shuffle to ``gather`` them, which splits a range too large for one task.
+    """
+    ranged = rows.withColumn(KEY_RANGE, key_range(key))
+    gathered = ranged.hint("rebalance", KEY_RANGE) if gather else ranged
     warehouse.write_partitions(name, gathered, KEY_RANGE, keep_others=True, tag=tag)

@@ -11,7 +11,7 @@ from orderloom.plans.etl.merging import (
     merge_export_into_orders,
 )
 from orderloom.schema.star import DIM_ORDER, FACT
-from orderloom.sources.key_ranges import RANGE_BITS
+from orderloom.sources.key_ranges import RANGE_BITS, lie_by_range
 from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_as_defined, assert_rows, sql_rows
 from tests.samples import data_folder, export_row, fact_row
@@ -51,6 +51,11 @@ def test_a_later_merge_rewrites_only_the_key_ranges_that_it_touches(spark, tmp_p
     assert merged.where(merged.order_item_id == far).first().sales == Decimal(7)
 
 
+def test_serial_keys_lie_by_range_and_scattered_ones_do_not(spark):
+    keys = spark.range(10_000, numPartitions=2).selectExpr("id AS serial", "xxhash64(id) AS scattered")
+    assert lie_by_range(keys, "serial") and not lie_by_range(keys, "scattered")
+
+
 def test_new_members_are_added_once_and_stored_ones_never_change(spark, awkward_data, target):
     first = add_new_dimension_members(spark, awkward_data, target).collect()
     again = add_new_dimension_members(spark, awkward_data, target)

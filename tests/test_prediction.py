@@ -9,6 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderloom.definitions import definition
+from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.prediction import assessment, encoding, metrics, models, scoring
 from orderloom.prediction.features import ORDER_TIME, OUTCOME_COLUMNS, FeatureSet
 from orderloom.prediction.holdout import holdout_split
@@ -70,11 +71,20 @@ def test_training_lines_of_a_single_class_give_that_class(spark, learner, outcom
     assert models.scored(model, patterns).first().late_probability == outcome
 
 
-def test_a_model_scores_in_a_session_that_has_used_observations(spark):
+def test_logistic_scores_equal_those_of_the_saved_pipeline(spark, awkward_data, target):
+    star = Warehouse(spark, awkward_data)
+    model = models.kept_model(star, target)
+    lines = typed_lines(star["order_export"]).select("export_row", *ORDER_TIME.columns)
+    by_pipeline = [(row.export_row, float(row.probability[1])) for row in model.transform(lines).collect()]
+    assert_rows(models.scored(model, lines).select("export_row", "late_probability"), by_pipeline)
+
+
+@pytest.mark.parametrize("learner", [models.logistic, models.random_forest])
+def test_a_model_scores_in_a_session_that_has_used_observations(spark, learner):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     patterns = session.range(2).selectExpr("string(id) AS market", "0 AS price", "id AS is_late", "9 AS lines")
-    model = models.fit(models.logistic, patterns, FeatureSet(("market",), ("price",)))
+    model = models.fit(learner, patterns, FeatureSet(("market",), ("price",)))
     assert [round(row.late_probability) for row in models.scored(model, patterns).collect()] == [0, 1]
 
 
