@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BUCKET_LIMITS = ("shuffle.partitions", "sources.bucketing.maxBuckets")
+
 
 def _on_file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,3 +67,19 @@ def staged(frame: DataFrame) -> DataFrame:
     file_system, hadoop_path = _on_file_system(spark, folder)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def staged_in_buckets(frame: DataFrame, key: str) -> DataFrame:
+    """Like ``staged``, with one bucket per shuffle partition, so that a join on the key shuffles only its other side.
+
+    Spark knows buckets only from the catalog, so the table is listed there until its plan has been read.
+    """
+    spark = frame.sparkSession
+    folder, name = scratch_folder(spark, "stage"), f"orderloom_stage_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get(f"spark.sql.{setting}")) for setting in BUCKET_LIMITS)
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=absolute(spark, folder))
+    file_system, hadoop_path = _on_file_system(spark, folder)
+    file_system.deleteOnExit(hadoop_path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
