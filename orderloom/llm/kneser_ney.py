@@ -28,7 +28,6 @@ BROADCAST_GRAMS = 2_000_000
 
 # No UTF-8 text holds this byte.
 BOUNDARY = b"\xff"
-EMPTY_GRAM = 1
 UNIFORM = 1 / 256
 NO_LANGUAGE = "und"
 
@@ -49,7 +48,10 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
-    """Estimate a model per ``lang`` from every n-gram of every ``text``. Null is empty text, or the language ``und``."""
+    """Estimate a model per ``lang`` from every n-gram of every ``text``.
+
+    A null text is empty, a null language is ``und``, and repeated rows count each time.
+    """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 2 to {MAX_ORDER}")
     counted = count_grams(docs.select(language_of("lang"), "text"), lambda texts: _grams(texts, order)[0])
@@ -60,12 +62,12 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
         return backoffs.where(F.col("n") == n + 1).select("lang", F.col("context").alias("gram"), "next_backoff")
 
     charge = F.coalesce(F.ln("next_backoff"), F.lit(0.0))
-    root = {"occurrences": F.lit(2**62), "probability": F.lit(UNIFORM), "weight": charge, "total": charge}
-    levels = [as_contexts(0).withColumns(root)]
+    empty_gram = {"occurrences": F.lit(2**62), "probability": F.lit(UNIFORM), "weight": charge, "total": charge}
+    levels = [as_contexts(0).withColumns(empty_gram)]
     for n in range(1, order + 1):
-        suffixes = levels[-1].select("lang", "gram", "probability", "total").toDF("lang", "suffix", "lower", "lower_total")
+        suffixes = levels[-1].selectExpr("lang", "gram AS suffix", "probability AS lower", "total AS lower_total")
         backed_off = F.col("backoff") * F.col("lower")
-        weight = F.ln(F.col("share") / backed_off + 1) + charge
+        weight = F.log1p(F.col("share") / backed_off) + charge
         level = (
             shares.where(F.col("n") == n)
             .join(as_contexts(n), ["lang", "gram"], "left")
@@ -74,20 +76,23 @@ def train_kneser_ney(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
             .withColumns({"probability": F.col("share") + backed_off, "weight": weight})
             .withColumn("total", F.col("lower_total") + F.col("weight"))
         )
-        levels.append(staged(level.select("lang", "gram", *root)))
-    return KneserNeyModel(order, union_all(level.select("lang", "gram", "occurrences", "weight", "total") for level in levels))
+        levels.append(staged(level.select("lang", "gram", *empty_gram)))
+    return KneserNeyModel(order, union_all(levels).select("lang", "gram", "occurrences", "weight", "total"))
 
 
-def log_perplexities(docs: DataFrame, model: KneserNeyModel, *carried: Column | str, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
-    """Each row's ``carried`` columns, as a struct of that name, its ``lang``, ``n_bytes`` and ``log_perplexity``.
+def log_probabilities(
+    docs: DataFrame, model: KneserNeyModel, *carried: Column | str, broadcast_grams: int = BROADCAST_GRAMS
+) -> DataFrame:
+    """Each row's ``carried`` columns, as a struct of that name, its ``lang``, ``n_bytes`` and ``log_probability``.
 
-    That is the natural log, per byte of the whole ``text`` and its closing boundary, under the model of the row's
-    ``lang``. A language without a model finds all bytes equally likely. At most ``broadcast_grams`` n-grams
-    are broadcast; the result does not depend on that number.
+    These are of the whole ``text`` with its closing boundary, under the model of the row's ``lang``. A language
+    without a model finds all bytes equally likely. At most ``broadcast_grams`` n-grams are broadcast; the result
+    does not depend on that number.
     """
     frequent, rare = _split_by_frequency(model.grams, broadcast_grams)
     has_rare = not rare.isEmpty()
-    shared = broadcast_model(docs.sparkSession, SortedHashArrays(frequent.select("lang", "gram", "total").toArrow(), model.order))
+    arrays = SortedHashArrays(frequent.select("lang", "gram", "total").toArrow(), model.order)
+    shared = broadcast_model(docs.sparkSession, arrays)
     sums = per_text(
         lambda texts, languages: shared.value.score(texts, languages, has_rare),
         "struct<n_bytes: bigint, weights: double, missed: array<bigint>>",
@@ -98,12 +103,12 @@ def log_perplexities(docs: DataFrame, model: KneserNeyModel, *carried: Column |
     scored = staged(rows.select("carried", "lang", "sums.*", F.monotonically_increasing_id().alias("row_id")))
     weights = F.col("weights")
     if has_rare:
-        found = scored.select("row_id", "lang", F.explode("missed").alias("gram")).join(rare, ["lang", "gram"])
-        rare_weights = found.groupBy("row_id").agg(F.sum("weight").alias("rare_weights"))
+        missed = scored.select("row_id", "lang", F.explode("missed").alias("gram"))
+        rare_weights = missed.join(rare, ["lang", "gram"]).groupBy("row_id").agg(F.sum("weight").alias("rare_weights"))
         scored = staged(scored.drop("missed").join(rare_weights, "row_id", "left"))
         weights += F.coalesce("rare_weights", F.lit(0.0))
-    log_perplexity = -math.log(UNIFORM) - weights / F.col("n_bytes")
-    return scored.select("carried", "lang", "n_bytes", log_perplexity.alias("log_perplexity"))
+    log_probability = F.col("n_bytes") * math.log(UNIFORM) + weights
+    return scored.select("carried", "lang", "n_bytes", log_probability.alias("log_probability"))
 
 
 def language_of(lang: str) -> Column:
@@ -118,7 +123,8 @@ class SortedHashArrays:
         languages = grams["lang"].combine_chunks().dictionary_encode()
         self.order = order
         self.language_nos = {language: no for no, language in enumerate(languages.dictionary.to_pylist(), 1)}
-        hashes = self._hashes(languages.indices.to_numpy().astype(np.uint64) + 1, grams["gram"].to_numpy().astype(np.uint64))
+        language_nos = languages.indices.to_numpy().astype(np.uint64) + 1
+        hashes = self._hashes(language_nos, grams["gram"].to_numpy().astype(np.uint64))
         rising = np.argsort(hashes)
         self.hashes = np.append(hashes[rising], np.uint64(2**64 - 1))
         self.totals = np.append(grams["total"].to_numpy()[rising], 0.0)
@@ -194,7 +200,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     return (
         counts.join(broadcast_if_small(by_order), ["lang", "n"])
         .withColumn("context", F.shiftright("gram", 8))
-        .withColumns({"share": (F.col("count") - discount) / context_count, "backoff": F.sum(discount).over(followers) / context_count})
+        .withColumn("share", (F.col("count") - discount) / context_count)
+        .withColumn("backoff", F.sum(discount).over(followers) / context_count)
         .drop("discounts", "count")
     )
 

@@ -2,16 +2,21 @@
 
 Text that is far less predictable than is usual for its language is noise. Text that is far more predictable is
 boilerplate or spam. Both limits come from the corpus itself.
+
+A model finds even noise predictable if it has counted that very noise. So unless a model is given, all documents
+are counted into two halves by the hash of their text, and each is scored by the half that holds no copy of it.
+The halves mix all languages, so that a quotation from another one is not taken for noise.
 """
 
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.kneser_ney import KneserNeyModel, log_perplexities
+from orderloom.llm.kneser_ney import KneserNeyModel, language_of, log_probabilities, train_kneser_ney
 from orderloom.llm.tasks import per_text
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.sources.folders import staged
@@ -22,12 +27,15 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 # How many standard deviations a log perplexity may lie below and above the median of its language.
-LOWER_DEVIATIONS = 4.0
-UPPER_DEVIATIONS = 6.0
+LOWER_DEVIATIONS = 3.0
+UPPER_DEVIATIONS = 4.0
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILE_RANGE = 1.349
-# Where most documents are copies of one, the quartiles meet. The deviation is never taken to be less than this.
-MIN_DEVIATION = 0.01
+# Where most documents are copies of one, the quartiles meet. So the deviation is at least this share of the median.
+MIN_RELATIVE_DEVIATION = 0.02
+
+# Languages that are written without spaces between words.
+UNSPACED_LANGUAGES = ("zh", "ja", "th", "lo", "km", "my")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -45,33 +53,35 @@ def text_counts(text: Column | str) -> Column:
 
 def judge_quality(
     docs: DataFrame,
-    model: KneserNeyModel,
+    model: KneserNeyModel | None = None,
     lower_deviations: float = LOWER_DEVIATIONS,
     upper_deviations: float = UPPER_DEVIATIONS,
+    unspaced_languages: Sequence[str] = UNSPACED_LANGUAGES,
 ) -> DataFrame:
     """Each row's ``doc_id``, text counts, ``base_failed``, ``kept``, and ``perplexity`` with the limits that it met.
 
     A text fails the base rules if it has under 10 words, as null and empty ones do, or if over a fifth of them
     repeat. Otherwise it is kept if its perplexity lies from ``min_perplexity`` to ``max_perplexity``, ties included.
+    Perplexity is per word, the end of the text being one, or per byte in the ``unspaced_languages``.
 
-    The band of a ``lang``, null being one, lies around the median of all its rows, repeated ones too. It widens
-    for texts shorter than the median, whose perplexity is less certain. Other columns are ignored.
+    The band of a ``lang``, null being one, lies around the median of all its rows that have a word, repeated ones
+    too. It widens for texts shorter than the median, whose perplexity is less certain. Other columns are ignored.
     """
-    scored = log_perplexities(docs, model, "doc_id", text_counts("text").alias("counts"))
+    words, repeated = F.col("carried.counts.n_words"), F.col("carried.counts.n_repeat_words")
+    units = F.when(F.col("lang").isin(*unspaced_languages), F.col("n_bytes")).otherwise(words + 1)
+    scored = _scored(docs, model).withColumn("log_perplexity", -F.col("log_probability") / units)
 
     # Rounded, the values are so few that their exact percentiles take little memory on any number of rows.
-    quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
-    usual = scored.groupBy("lang").agg(
-        quartiles[1].alias("median"),
-        F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_RANGE, F.lit(MIN_DEVIATION)).alias("deviation"),
-        F.exp(F.median(F.round(F.ln("n_bytes"), 2))).alias("median_bytes"),
-    )
-    deviation = F.col("deviation") * F.sqrt(F.greatest(F.col("median_bytes") / F.col("n_bytes"), F.lit(1.0)))
-    lowest, highest = F.col("median") - lower_deviations * deviation, F.col("median") + upper_deviations * deviation
-
-    words, repeated = F.col("carried.counts.n_words"), F.col("carried.counts.n_repeat_words")
+    quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75]).alias("quartiles")
+    median_bytes = F.exp(F.median(F.round(F.ln("n_bytes"), 2))).alias("median_bytes")
+    usual = scored.where(words > 0).groupBy("lang").agg(quartiles, median_bytes)
+
+    low, median, high = (F.col("quartiles")[at] for at in range(3))
+    spread = F.greatest((high - low) / QUARTILE_RANGE, MIN_RELATIVE_DEVIATION * median)
+    deviation = spread * F.sqrt(F.greatest(F.col("median_bytes") / F.col("n_bytes"), F.lit(1.0)))
+    lowest, highest = median - lower_deviations * deviation, median + upper_deviations * deviation
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    return scored.join(broadcast_if_small(staged(usual)), "lang").select(
+    return scored.join(broadcast_if_small(staged(usual)), "lang", "left").select(
         "carried.doc_id",
         "carried.counts.*",
         base_failed.alias("base_failed"),
@@ -82,6 +92,17 @@ def judge_quality(
     )
 
 
+def _scored(docs: DataFrame, model: KneserNeyModel | None) -> DataFrame:
+    rows = docs.select("doc_id", "text", "lang", language_of("lang").alias("own_lang"))
+    if model is None:
+        # Models are kept apart by ``lang``, so each half poses as a language.
+        half = F.pmod(F.xxhash64("text"), F.lit(2))
+        model = train_kneser_ney(rows.withColumn("lang", half.cast("string")))
+        rows = rows.withColumn("lang", (1 - half).cast("string"))
+    scored = log_probabilities(rows, model, "doc_id", "own_lang", text_counts("text").alias("counts"))
+    return scored.withColumn("lang", F.col("carried.own_lang"))
+
+
 def _counts(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]

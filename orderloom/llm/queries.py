@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import bpe
 from orderloom.llm.decontamination import find_benchmark_passages
-from orderloom.llm.kneser_ney import train_kneser_ney
 from orderloom.llm.language_id import identify_language, train_language_filters
 from orderloom.llm.pii import pii_spans
 from orderloom.llm.quality import judge_quality
@@ -44,7 +43,8 @@ def personal_data_report(spark: SparkSession, data: Input) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return (
         _documents(spark, data)
@@ -71,7 +71,8 @@ def bpe_round_trip(spark: SparkSession, data: Input, rank_file: str | None = Non
 
     @F.arrow_udf("string")
     def little_endian_sha256(id_lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists], pa.string())
+        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+        return pa.array(digests, pa.string())
 
     vocabulary = load_vocabulary(rank_file)
     return bpe.encode(_documents(spark, data), vocabulary).select(
@@ -105,9 +106,8 @@ def contamination_report(spark: SparkSession, data: Input) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data: Input) -> DataFrame:
-    """Each document's counts, its perplexity under a model of all documents of its language, and whether it is kept."""
-    docs = _documents(spark, data)
-    return judge_quality(docs, train_kneser_ney(docs))
+    """Each document's counts, its perplexity among the documents of its language, and whether it is kept."""
+    return judge_quality(_documents(spark, data))
 
 
 def _documents(spark: SparkSession, data: Input) -> DataFrame:
