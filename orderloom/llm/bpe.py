@@ -18,7 +18,6 @@ from itertools import chain, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +29,9 @@ from orderloom.llm.tasks import broadcast_model, runs_of_size, slabs, text_of
 from orderloom.llm.vocabulary import Vocabulary
 from orderloom.sources.folders import staged_in_buckets
 
+# A block is full with this many words, or with this many distinct words and documents together.
 BLOCK_WORDS = 2**23
-BLOCK_DISTINCT_WORDS = 2**19
+BLOCK_ENTRIES = 2**19
 # A bucket with more distinct words than this forgets the longest unused, and may have to encode them again.
 BUCKET_DISTINCT_WORDS = 2**20
 ITEMS_PER_BATCH = 2**18
@@ -39,7 +39,9 @@ ITEMS_PER_BATCH = 2**18
 # No UTF-8 text holds this byte.
 WORD_SEPARATOR = b"\xff"
 
-BLOCK_COLUMNS = "doc_words binary, occurrences binary, positions binary, parcels array<struct<bucket: int, words: binary>>"
+PARCEL_TYPE = "struct<bucket: int, words: binary>"
+BLOCK_COLUMNS = f"doc_words binary, occurrences binary, positions binary, parcels array<{PARCEL_TYPE}>"
+ENCODED_COLUMNS = "block bigint, bucket int, sizes binary, ids binary"
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -49,7 +51,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     are ignored. There is one bucket of words per shuffle partition.
     """
     spark = docs.sparkSession
-    shared, pattern = broadcast_model(spark, vocabulary), vocabulary.pattern
+    shared = broadcast_model(spark, vocabulary)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", text_of("text").alias("text"))
     id_type = texts.schema[0].dataType.simpleString()
@@ -57,7 +59,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     block_schema = to_arrow_schema(block_type)
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, pattern, block_words):
+        for block in _blocks(batches, shared.value, block_words):
             yield pa.RecordBatch.from_pylist([block.as_row(buckets)], block_schema)
 
     numbered = texts.mapInArrow(explode, block_type).withColumn("block", F.monotonically_increasing_id())
@@ -65,10 +67,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     encoded = (
         blocks.select("block", F.inline("parcels"))
         .repartitionById(buckets, "bucket")
-        .mapInArrow(lambda parcels: _encode_parcels(parcels, shared.value), "block bigint, bucket int, sizes binary, ids binary")
+        .mapInArrow(lambda parcels: _encode_parcels(parcels, shared.value), ENCODED_COLUMNS)
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "sizes", "ids"))).alias("encoded"))
     )
-    by_block = encoded.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "sizes", "ids"))).alias("encoded"))
-    joined = blocks.drop("parcels").join(by_block.hint("merge"), "block", "left")
+    joined = blocks.drop("parcels").join(encoded.hint("merge"), "block", "left")
     return joined.mapInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
 
 
@@ -83,8 +86,8 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
         table, flat = shared.value.token_bytes, id_lists.flatten()
         is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
         offsets = np.r_[0, np.cumsum(_sizes(id_lists))]
-        tokens = pa.ListArray.from_arrays(offsets, table.take(pc.if_else(is_known, flat, None)), mask=id_lists.is_null())
-        return pc.binary_join(tokens, b"")
+        tokens = table.take(pc.if_else(is_known, flat, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
 
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
@@ -128,13 +131,13 @@ class _Block:
         }
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], pattern: str, block_words: int) -> Iterator[_Block]:
-    split, block = regex.compile(pattern).findall, _Block()
+def _blocks(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, block_words: int) -> Iterator[_Block]:
+    block = _Block()
     for batch in batches:
         for rows in slabs(batch["text"]):
             for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), batch["text"][rows].to_pylist()):
-                block.add(doc_id, split(text, concurrent=False))
-                if len(block.positions) >= block_words or len(block.numbers) + len(block.doc_ids) >= BLOCK_DISTINCT_WORDS:
+                block.add(doc_id, vocabulary.split(text))
+                if len(block.positions) >= block_words or len(block.numbers) + len(block.doc_ids) >= BLOCK_ENTRIES:
                     yield block
                     block = _Block()
     if block.doc_ids:
@@ -158,8 +161,8 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the word at each position by its ids, and cut the result into documents."""
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
         parcels = block["encoded"].as_py() or []
-        sizes = _unpacked(*(parcel["sizes"] for parcel in parcels))
-        word_ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], _unpacked(*(parcel["ids"] for parcel in parcels)))
+        sizes, all_ids = (_unpacked(*(parcel[field] for parcel in parcels)) for field in ("sizes", "ids"))
+        word_ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], all_ids)
         ids_by_rank = word_ids.take(_by_frequency(_unpacked(block["occurrences"].as_py())))
 
         positions, doc_words = _unpacked(block["positions"].as_py()), _unpacked(block["doc_words"].as_py())

@@ -3,23 +3,31 @@
 import base64
 import heapq
 import os
+import re
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
+import regex
+import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How that vocabulary cuts a text into pre-tokens, which no token reaches beyond.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+NEVER_ASSIGNED = "\uffff"
+
 
 @dataclass
 class Vocabulary:
     """A token's rank is its id, and also the priority of the merge that makes it. Every single byte has one."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
+    pattern: str
+    new_characters: re.Pattern
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -27,6 +35,13 @@ class Vocabulary:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
+    def split(self, text: str) -> list[str]:
+        """A text's pre-tokens. Characters that are newer than tiktoken's Unicode tables count as unassigned."""
+        if text.isascii() or not self.new_characters.search(text):
+            return regex.findall(self.pattern, text, concurrent=False)
+        masked = self.new_characters.sub(NEVER_ASSIGNED, text)
+        return [text[slice(*match.span())] for match in regex.finditer(self.pattern, masked)]
+
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one pre-token: merge the neighbours of lowest rank, leftmost first, while any can merge.
 
@@ -62,4 +77,18 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{rank_file} lacks a token for some byte")
-    return Vocabulary(ranks, pattern)
+    return Vocabulary(ranks, pattern, _new_characters())
+
+
+@cache
+def _new_characters() -> re.Pattern:
+    """A pattern for the characters that the regex library knows and tiktoken's own pattern engine does not."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}+", mergeable_ranks=single_bytes, special_tokens={})
+    known = "".join(regex.findall(r"[^\p{Cn}\p{Co}]+", everything))
+    codes = map(ord, probe.decode(probe.encode_ordinary(known)))
+    runs = [[code for _, code in run] for _, run in groupby(enumerate(codes), lambda entry: entry[1] - entry[0])]
+    listed = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    # Testing for a character beyond Latin first spares most texts the long list.
+    return re.compile(f"[^\\x00-\u024f](?<=[{listed}{NEVER_ASSIGNED}])")
