@@ -109,9 +109,10 @@ def expand_replies(
     A null role or text is empty, and null ids are one conversation. Turns without a number come last, as a part of
     their own. Ties are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
     """
+    part = F.call_function("div", F.col("turn").cast("bigint"), F.lit(turns_per_part))
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.call_function("div", F.col("turn").cast("bigint"), F.lit(turns_per_part)), F.lit(LAST_PART)).alias("part"),
+        F.coalesce(part, F.lit(LAST_PART)).alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -143,7 +144,8 @@ def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame
     masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
 
     def in_order(is_wanted: Column, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("example_no", "part", value.alias("value")))))["value"]
+        placed = F.when(is_wanted, F.struct("example_no", "part", value.alias("value")))
+        return F.sort_array(F.collect_list(placed))["value"]
 
     return examples.groupBy("conv_id").agg(
         F.flatten(in_order(F.col("is_whole"), template.read_turns(F.col("text")))).alias("turns"),
@@ -172,7 +174,7 @@ def _formatted_parts(turns: DataFrame, template: Template) -> DataFrame:
 
 
 def _outline(turns: DataFrame) -> DataFrame:
-    """For each part, without any text: the ``replies_before`` it, ``all_replies``, and which is the ``whole_example``."""
+    """Per part, without any text: the ``replies_before`` it, ``all_replies``, and the ``whole_example``."""
     parts = turns.groupBy("conversation", "part").agg(
         F.count_if(F.col("role") == ASSISTANT).alias("own_replies"), F.max(F.struct("turn", "role")).alias("last")
     )

@@ -33,7 +33,7 @@ class DisjointSets:
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """Each ``node`` that a link from ``left`` to ``right`` ties to another, with a member of its component as ``label``.
+    """Each ``node`` that is linked, ``left`` to ``right``, to another, with a member of its component as ``label``.
 
     In every round each node merges into its neighbour with the lowest hash, itself included. The hash changes
     with the round, so the graph shrinks by a constant factor whatever its shape, and chains take logarithmically

@@ -186,7 +186,8 @@ def _matches(docs: DataFrame, block: DataFrame, rule: MatchRule) -> DataFrame:
 
     id_type = block.schema["item_id"].dataType.simpleString()
     match_type = f"struct<item_id: {id_type}, passage_no: int, edits: int, text_end: int>"
-    matches = staged(docs.select("doc_id", per_text(search, f"array<{match_type}>", "text").alias("found")).select("doc_id", F.inline("found")))
+    searched = docs.select("doc_id", per_text(search, f"array<{match_type}>", "text").alias("found"))
+    matches = staged(searched.select("doc_id", F.inline("found")))
     shared.destroy()
     return matches
 

@@ -67,17 +67,19 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     def piece(wide: Column, start: Column, end: Column) -> Column:
         return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
-    def rewrite(found: Column, wide: Column, reached: Column) -> Column:
-        def up_to_span(span: Column, at: Column) -> Column:
-            done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            return F.when(span["start"] >= done, F.concat(piece(wide, done, span["start"]), replacement(span)))
+    def rewrite(found: Column, wide: Column) -> Column:
+        def joined(reached: Column) -> Column:
+            def up_to_span(span: Column, at: Column) -> Column:
+                done = F.coalesce(F.get(reached, at - 1), F.lit(0))
+                return F.when(span["start"] >= done, F.concat(piece(wide, done, span["start"]), replacement(span)))
 
-        rest = piece(wide, F.element_at(reached, -1), F.length(text))
-        return F.concat(F.array_join(F.transform(found, up_to_span), ""), rest)
+            rest = piece(wide, F.element_at(reached, -1), F.length(text))
+            return F.concat(F.array_join(F.transform(found, up_to_span), ""), rest)
+
+        return let(running(found["end"], F.greatest), joined)
 
     def replaced(found: Column) -> Column:
-        furthest_ends = running(found["end"], F.greatest)
-        rewritten = let(F.encode(text, "UTF-32"), lambda wide: let(furthest_ends, lambda ends: rewrite(found, wide, ends)))
+        rewritten = let(F.encode(text, "UTF-32"), lambda wide: rewrite(found, wide))
         return F.when(F.size(found) > 0, rewritten).otherwise(text)
 
     return let(spans, replaced)

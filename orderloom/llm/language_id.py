@@ -92,7 +92,8 @@ def train_language_filters(
     languages = [row.lang for row in sorted(totals.collect(), key=lambda row: (-row.total, row.lang))]
 
     frequency = F.col("occurrences") / F.col("total")
-    enough = F.greatest(F.lit(min_frequency), min_relative_frequency * F.max(frequency).over(Window.partitionBy("gram")))
+    highest_frequency = F.max(frequency).over(Window.partitionBy("gram"))
+    enough = F.greatest(F.lit(min_frequency), min_relative_frequency * highest_frequency)
     contained = counts.join(broadcast_if_small(totals), "lang").withColumn("enough", enough)
     language_no = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     slots = [F.shiftright(F.col("gram") * multiplier % 2**32, 32 - slot_bits) for multiplier in SLOT_MULTIPLIERS]

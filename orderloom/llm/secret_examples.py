@@ -17,6 +17,7 @@ EXAMPLES = 6000
 SECRET_NAMES = "token api_key apiKey secret client_secret password passwd access_token auth_token SECRET_KEY".split()
 HARMLESS_NAMES = "sha1 sha256 md5 commit revision checksum digest etag request_id uuid hash public_key".split()
 PLAIN_NAMES = "name path class title url module author date type".split()
+SERVICE_PREFIXES = "ghp_ glpat- xoxb- sk_live_ sk- AIza hf_".split()
 PLACEHOLDERS = """
     changeme your_api_key_here YOUR_TOKEN_HERE xxxxxxxxxxxxxxxxxxxxxxxx ************ 0123456789abcdef 1234567890
     ${SECRET_KEY} $ACCESS_TOKEN process.env.API_KEY os.environ.get {{password}} example-password [SECRET] REDACTED
@@ -36,7 +37,9 @@ def starter_model(docs: DataFrame) -> SecretModel:
     return train_secret_model(starter_findings(docs.sparkSession, dictionary), dictionary)
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, examples: int = EXAMPLES) -> DataFrame:
+def starter_findings(
+    spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS, examples: int = EXAMPLES
+) -> DataFrame:
     """Candidates with ``is_secret``, the same on every call. The words around them come from the dictionary."""
 
     def words(purpose: str, count: int, separator: str) -> Column:
@@ -60,7 +63,7 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS
     service_key = _either(
         "service",
         F.concat(F.lit("AKIA"), F.upper(F.left(letters_and_digits, F.lit(16)))),
-        F.concat(_pick("prefix", "ghp_ glpat- xoxb- sk_live_ sk- AIza hf_".split()), F.left(letters_and_digits, length)),
+        F.concat(_pick("prefix", SERVICE_PREFIXES), F.left(letters_and_digits, length)),
         F.regexp_replace(letters_and_digits, "^(.{17})(.{24})(.{30}).*", "eyJ$1.eyJ$2.$3"),
         F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", base64),
     )
@@ -97,7 +100,7 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str] = CODE_WORDS
     opening, closing = F.concat_ws(" ", aside, words("opening", 3, " ")), words("closing", 4, " ")
     text = F.concat(opening, _pick("gap before", SEPARATORS), snippet, _pick("gap after", " \n"), closing)
 
-    docs = spark.range(examples).select(F.col("id").alias("doc_id"), text.alias("text"), _pick("path", PATHS).alias("path"))
+    docs = spark.range(examples).select("id", text, _pick("path", PATHS)).toDF("doc_id", "text", "path")
     return secret_candidates(staged(docs), "path").withColumn("is_secret", F.col("doc_id") % 2 == 0)
 
 

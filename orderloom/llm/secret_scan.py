@@ -42,7 +42,7 @@ CANDIDATE_FORMS = (
 
 # Words that speak for and against a secret in a candidate's neighbourhood, and in its path.
 SECRET_WORDS = "secret|token|passw|passphrase|pwd|key|credential|auth|bearer"
-HARMLESS_WORDS = "sha[0-9-]|md5|hash|digest|checksum|commit|revision|etag|uuid|(?<![a-z])id(?![a-z])|version|public|example"
+HARMLESS_WORDS = "sha[0-9-]|md5|hash|digest|checksum|commit|revision|etag|uuid|_id|version|public|example"
 SETTINGS_PATHS = r"\.env|config|setting|secret|credential|deploy|prod|\.ya?ml|\.ini|\.properties|\.pem"
 SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|readme|\.md|lock|\.sum"
 
@@ -67,7 +67,7 @@ class SecretModel:
 
 
 def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``size`` most frequent words of three or more ASCII letters in all ``text``, ties by spelling, and code words."""
+    """The code words, and the ``size`` commonest words of three or more ASCII letters; ties go by spelling."""
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,24}+"), 0)).alias("word"))
     counts = words.groupBy(F.lower("word").alias("word")).count()
     frequent = counts.orderBy(F.desc("count"), "word").limit(size).collect()
@@ -109,7 +109,7 @@ def scored_candidates(text: Column, path: Column, model: SecretModel) -> Column:
 
     def scored(candidate: Column) -> Column:
         probability = model.forest.probability(_features(candidate, path, model.dictionary))
-        return F.struct(candidate["start"].alias("start"), candidate["end"].alias("end"), probability.alias("probability"))
+        return F.struct(*(candidate[edge].alias(edge) for edge in ("start", "end")), probability.alias("probability"))
 
     return F.transform(_candidates(text), scored)
 
@@ -181,8 +181,8 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
     paths = [F.coalesce(path, F.lit("")).rlike(f"(?i){words}") for words in (SETTINGS_PATHS, SAMPLE_PATHS)]
 
     name = F.regexp_extract(before, r"([\w.-]*+)\W*+(?:is\W++)?\z", 1)
-    neighbourhood = F.concat_ws(" ", before, candidate["after"])
-    neighbours = [near.rlike(f"(?i){words}") for near in (name, neighbourhood) for words in (SECRET_WORDS, HARMLESS_WORDS)]
+    around = F.concat_ws(" ", before, candidate["after"])
+    neighbours = [near.rlike(f"(?i){words}") for near in (name, around) for words in (SECRET_WORDS, HARMLESS_WORDS)]
     syntax = [before.rlike(rf"{LEAD_IN}\z"), before.rlike(r"://[^\s/]*:\z"), value.rlike(f"^(?:{KEY_PREFIXES})")]
 
     features = [length, *transitions, coverage, *paths, *neighbours, *syntax]

@@ -123,9 +123,9 @@ def fingerprint_links(points: DataFrame, grids: PopcountGrids, cell_rows: int =
     cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("shares"))
     sized = balanced_join(placed, staged(cells.where("shares > 1")), "cell", "left").fillna(1, ["shares"])
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("shares")), F.col("other_share")
-    tiled = sized.withColumn("other_share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).select(
-        "cell", (F.least(own, other) * F.col("shares") + F.greatest(own, other)).alias("tile"), "is_visitor", "fingerprint"
-    )
+    tile = F.least(own, other) * F.col("shares") + F.greatest(own, other)
+    paired = sized.withColumn("other_share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    tiled = paired.select("cell", tile.alias("tile"), "is_visitor", "fingerprint")
     in_order = tiled.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "is_visitor")
     return in_order.mapInArrow(lambda rows: map(grids.spanning_links, _whole_tiles(rows)), "left bigint, right bigint")
 
@@ -144,7 +144,8 @@ def near_duplicate_groups(
     grids = PopcountGrids(max_distance, reach=1 if points.count() < MANY_POINTS else 2)
     labels = component_labels(fingerprint_links(points, grids)).withColumnRenamed("node", "fingerprint")
 
-    labelled = balanced_join(points, labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    labelled = balanced_join(points, labels, "fingerprint", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
     components = staged(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")))
     by_fingerprint = staged(balanced_join(labelled, components, "label", "inner").select("fingerprint", "component_id"))
     members = balanced_join(fingerprints, by_fingerprint, "fingerprint", "inner")
