@@ -83,7 +83,11 @@ def keep_model(target: Warehouse, model: PipelineModel, test_scores: DataFrame)
 
 @job
 def train_and_compare_late_models(
-    spark: SparkSession, data: Input, output: Output = None, forest_depth: int = models.FOREST_DEPTH
+    spark: SparkSession,
+    data: Input,
+    output: Output = None,
+    forest_depth: int = models.FOREST_DEPTH,
+    forest_lines: int = models.FOREST_LINES,
 ) -> DataFrame:
     """Fit three classifiers side by side, compare them on the same held-out orders, and keep the logistic one."""
     target = output_warehouse(spark, output)
@@ -95,7 +99,7 @@ def train_and_compare_late_models(
     }
 
     def assess(name: str) -> DataFrame:
-        model = models.fit_on_training_side(learners[name], patterns)
+        model = models.fit_on_training_side(learners[name], patterns, forest_lines=forest_lines)
         test_scores = models.scored(model, patterns.where("held_out"))
         if name == KEPT_MODEL:
             keep_model(target, model, test_scores)

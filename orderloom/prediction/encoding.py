@@ -19,9 +19,6 @@ from orderloom.schema.export import ORDER_EXPORT, WAREHOUSE_NAMES
 from orderloom.sources.folders import staged
 from orderloom.sources.warehouse import Input, input_tables
 
-# Every task holds all levels and one weight for each, so their number is checked first.
-MAX_LEVELS = 100_000
-
 # The indexer cannot index null. So text gets a mark in front, and null becomes a mark that sorts later.
 TEXT_MARK, NULL_MARK = "=", "~"
 
@@ -39,12 +36,6 @@ def _preparation(features: FeatureSet) -> SQLTransformer:
 
 def fit_encoder(rows: DataFrame, features: FeatureSet) -> PipelineModel:
     """Learn the rows' levels, by ascending code points with null last, as stages that add ``features``."""
-    row_count, level_count = rows.agg(F.count("*"), sum(F.approx_count_distinct(c, 0.1) for c in features.text)).first()
-    if not row_count:
-        raise ValueError("there are no lines to learn from")
-    if level_count > MAX_LEVELS:
-        raise ValueError(f"the text features have about {level_count} levels, too many for one-hot encoding")
-
     levels, indexes, vectors = (_suffixed(features.text, suffix) for suffix in ("level", "index", "hot"))
     stages = [
         _preparation(features),
@@ -89,18 +80,24 @@ def with_weighted_sum(model: PipelineModel, rows: DataFrame, weights: Sequence[f
 def encode_export_features(spark: SparkSession, data: Input) -> DataFrame:
     """Encode every export row with the warehouse's levels, and show the vector positions that it sets."""
     star = input_tables(spark, data)
+    export = star[ORDER_EXPORT].withColumnsRenamed(WAREHOUSE_NAMES).select("export_row", *ORDER_TIME.columns)
     combinations = staged(labelled_lines(star).select(*ORDER_TIME.text).distinct())
-    encoder = fit_encoder(combinations.withColumns(dict.fromkeys(ORDER_TIME.numbers, F.lit(0))), ORDER_TIME)
+    if combinations.isEmpty():
+        # Spark's encoder refuses to learn no level at all.
+        levels = dict.fromkeys(ORDER_TIME.text, [])
+        unseen = dict.fromkeys(_suffixed(ORDER_TIME.text, "index"), F.lit(0))
+        encoded = _preparation(ORDER_TIME).transform(export).withColumns(unseen)
+    else:
+        encoder = fit_encoder(combinations.withColumns(dict.fromkeys(ORDER_TIME.numbers, F.lit(0))), ORDER_TIME)
+        levels, encoded = known_levels(encoder), encoder.transform(export)
 
-    levels = known_levels(encoder)
     *starts, text_positions = accumulate(map(len, levels.values()), initial=0)
     positions = {}
     for (column, known), start in zip(levels.items(), starts):
         index = F.col(f"{column}_index").cast("int")
         positions[f"{column}_position"] = F.when(index < len(known), start + index)
 
-    export = star[ORDER_EXPORT].withColumnsRenamed(WAREHOUSE_NAMES).select("export_row", *ORDER_TIME.columns)
-    return encoder.transform(export).select(
+    return encoded.select(
         "export_row",
         F.lit(text_positions + len(ORDER_TIME.numbers)).alias("vector_size"),
         *aliased(positions),

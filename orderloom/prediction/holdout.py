@@ -2,8 +2,8 @@
 
 Lines of one order mostly share their outcome, so splitting by line would leak it into the test. A
 plain hash of the order id fails too, once a few orders hold many of the lines. So orders are hashed
-into a fixed number of cells, and whole cells are picked until both classes have their share. Only the
-cells' line counts are collected, however many orders there are.
+into a fixed number of cells, apart by whether none, all or some of their lines are late, and whole cells
+are picked until both classes have their share. Only the cells' line counts are collected.
 """
 
 import numpy as np
@@ -23,12 +23,9 @@ TEST_SHARE = 0.2
 SEED = 42
 CELLS = 2048
 
-# By how much the held-out share of a class may miss before the cells are split by outcome.
-SHARE_TOLERANCE = 0.005
 
-
-def pick_cells(lines_per_cell: dict[int, np.ndarray], share: float) -> tuple[list[int], float]:
-    """From each cell's late and other lines, the cells that hold a share of both, and the larger miss.
+def pick_cells(lines_per_cell: dict[int, np.ndarray], share: float) -> list[int]:
+    """From each cell's late and other lines, the cells that hold a share of both.
 
     The first pass takes every cell that still fits. The second takes cells that overshoot in one class,
     where that comes closer to the share on the whole.
@@ -50,35 +47,22 @@ def pick_cells(lines_per_cell: dict[int, np.ndarray], share: float) -> tuple[lis
             if acceptable(remaining[cell]):
                 wanted -= remaining.pop(cell)
                 picked.append(cell)
-    return picked, np.abs(wanted * weights).max()
-
-
-def _test_cells(counts: DataFrame, share: float) -> tuple[list[int], float]:
-    cells = counts.groupBy("cell").agg(*sums(["late", "other"])).collect()
-    return pick_cells({cell: np.array(lines) for cell, *lines in cells}, share)
+    return picked
 
 
 def with_side(fact: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """The fact with ``held_out``. Its unit is the order, or the line itself if it has no order.
-
-    As a rule the side follows from the unit's id alone, without any shuffle. An outsized order can tip
-    one class so far that no choice of mixed cells makes up for it. Then each cell is split in three by
-    its orders' outcomes, and the picked orders are joined to the lines.
-    """
+    """The fact with ``held_out``. Its unit is the order, or the line itself if it has no order."""
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    cell = F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(CELLS))
-    lines = fact.withColumn("unit", F.coalesce("order_id", "order_item_id")).withColumn("cell", cell)
-    counts = lines.select("unit", "cell", label().alias("late"), (1 - label()).alias("other"))
-    picked, miss = _test_cells(counts, share)
-    if miss <= SHARE_TOLERANCE:
-        return lines.withColumn("held_out", among("cell", picked)).drop("unit", "cell")
-
+    lines = fact.withColumn("unit", F.coalesce("order_id", "order_item_id"))
+    counts = lines.groupBy("unit").agg(F.sum(label()).alias("late"), F.sum(1 - label()).alias("other"))
     outcome = F.when(F.col("late") == 0, 0).when(F.col("other") == 0, 1).otherwise(2)
-    units = staged(counts.groupBy("unit").agg(*sums(["late", "other"])).withColumn("cell", 3 * cell + outcome))
-    picked, _ = _test_cells(units, share)
+    units = staged(counts.withColumn("cell", 3 * F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(CELLS)) + outcome))
+
+    cells = units.groupBy("cell").agg(*sums(["late", "other"])).collect()
+    picked = pick_cells({cell: np.array(sizes) for cell, *sizes in cells}, share)
     test_units = units.where(among("cell", picked)).select("unit", F.lit(True).alias("held_out"))
-    return balanced_join(lines, test_units, "unit", "left").fillna({"held_out": False}).drop("unit", "cell")
+    return balanced_join(lines, test_units, "unit", "left").fillna({"held_out": False}).drop("unit")
 
 
 @job

@@ -14,10 +14,10 @@ from orderloom.sources.folders import staged
 from orderloom.sources.warehouse import Input, Output, Tables, input_tables, output_warehouse
 
 
-def scored_star(star: Tables, learner: models.Learner) -> DataFrame:
+def scored_star(star: Tables, learner: models.Learner, forest_lines: int = models.FOREST_LINES) -> DataFrame:
     """Fit on the training orders and score every line. The joined lines are staged to serve both."""
     lines = staged(models.split_lines(star))
-    model = models.fit_on_training_side(learner, models.patterns(lines))
+    model = models.fit_on_training_side(learner, models.patterns(lines), forest_lines=forest_lines)
     scores = models.scored(model, lines).drop(*ORDER_TIME.columns)
     return scores.withColumn("predicted_late", models.predicted_late().cast("int"))
 
@@ -35,9 +35,14 @@ def tree_late_scores(spark: SparkSession, data: Input) -> DataFrame:
 
 
 @job
-def forest_late_scores(spark: SparkSession, data: Input, depth: int = models.FOREST_DEPTH) -> DataFrame:
-    """Score every line with a random forest of 100 trees on order-time features."""
-    return scored_star(input_tables(spark, data), partial(models.random_forest, depth=depth))
+def forest_late_scores(
+    spark: SparkSession, data: Input, depth: int = models.FOREST_DEPTH, max_lines: int = models.FOREST_LINES
+) -> DataFrame:
+    """Score every line with a random forest of 100 trees on order-time features.
+
+    Of more than ``max_lines`` training lines, the forest sees an even sample of about that size.
+    """
+    return scored_star(input_tables(spark, data), partial(models.random_forest, depth=depth), max_lines)
 
 
 @job

@@ -1,7 +1,5 @@
 """What the logistic model has learned."""
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +14,6 @@ from orderloom.sources.warehouse import Input, input_tables
 INTERCEPT = "intercept"
 STRONGEST_FEATURES = 6
 
-# Predictions settle long before the weights of rare levels do, so ranking weights takes a finer fit.
-WEIGHT_TOLERANCE = 1e-8
-
 
 def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = STRONGEST_FEATURES) -> DataFrame:
     """A logistic model's weights by rank, naming those that push most toward late and toward on time."""
@@ -38,4 +33,4 @@ def ranked_weights(spark: SparkSession, model: PipelineModel, strongest: int = S
 def late_model_weights(spark: SparkSession, data: Input, strongest: int = STRONGEST_FEATURES) -> DataFrame:
     """Fit the logistic model to convergence on all lines, and rank its weights. Positive pushes toward late."""
     all_lines = patterns(labelled_lines(input_tables(spark, data)))
-    return ranked_weights(spark, fit(partial(logistic, tolerance=WEIGHT_TOLERANCE), all_lines), strongest)
+    return ranked_weights(spark, fit(logistic, all_lines), strongest)

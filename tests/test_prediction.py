@@ -45,12 +45,27 @@ def test_outcome_columns_are_refused_as_features(column):
         FeatureSet(ORDER_TIME.text, (*ORDER_TIME.numbers, column))
 
 
-def test_an_encoder_needs_lines_and_a_bounded_number_of_levels(spark, empty_data, awkward_data, monkeypatch):
+def test_a_model_needs_lines(spark, empty_data):
     with pytest.raises(ValueError, match="no lines"):
-        encoding.encode_export_features(spark, empty_data)
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
-    with pytest.raises(ValueError, match="too many"):
-        encoding.encode_export_features(spark, awkward_data)
+        scoring.logistic_late_scores(spark, empty_data)
+
+
+@pytest.mark.parametrize(("lines", "forest_lines"), [(1000, models.FOREST_LINES), (10**12, 2000)])
+def test_the_forest_gives_large_patterns_their_late_share(spark, lines, forest_lines):
+    rows = [(market, 0.0, late, lines * tenths // 10) for market, late, tenths in zip("aabb", [1, 0] * 2, [9, 1, 1, 9])]
+    patterns = spark.createDataFrame(rows, "market string, price double, is_late int, lines bigint")
+    model = models.fit(models.random_forest, patterns, FeatureSet(("market",), ("price",)), forest_lines)
+    scores = dict(models.scored(model, patterns).select("market", "late_probability").collect())
+    assert scores == pytest.approx({"a": 0.9, "b": 0.1}, abs=0.03)
+
+
+def test_the_forest_does_not_depend_on_the_session_s_partitions(spark, small_data, configure):
+    def scores(partitions):
+        configure("spark.sql.shuffle.partitions", partitions)
+        return scoring.forest_late_scores(spark, small_data).collect()
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_rows(scores(4), scores(7))
 
 
 def test_levels_come_from_training_lines_and_unseen_ones_set_nothing(spark):
