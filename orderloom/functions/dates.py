@@ -1,21 +1,51 @@
 """Export dates and calendar attributes, independent of the session's time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# M/d/yyyy H:mm with optional leading zeros. There is no year 0.
-EXPORT_DATE_PATTERN = r"\A(\d{1,2})/(\d{1,2})/((?!0000)\d{4}) (\d{1,2}:\d{2})\z"
+DateFormats = Sequence[str] | str
+
+EXPORT_DATE_FORMAT = "M/d/yyyy H:mm"
+ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# The letters that a format may hold, with the digits that they stand for. There is no year 0.
+FORMAT_LETTERS = {
+    "yyyy": r"(?!0000)\d{4}",
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d{2}"),
+    **dict.fromkeys(["M", "d", "H"], r"\d{1,2}"),
+}
 
 
-def export_timestamp(text: Column | str) -> Column:
-    """An export date as a timestamp without zone; null for other text and impossible dates.
+def export_timestamp(text: Column | str, formats: DateFormats = EXPORT_DATE_FORMAT) -> Column:
+    """A date in the first format that fits, as a timestamp without zone; null for other text and impossible dates.
 
     ``try_to_timestamp`` would move times that fall into a daylight saving gap, and it raises on
     text that only its legacy parser accepts. So the text is put into ISO order and cast. The second
     branch of the pattern empties all other text, which then fails the cast.
     """
-    iso = F.regexp_replace(text, f"{EXPORT_DATE_PATTERN}|(?s).+", "$3-$1-$2 $4")
-    return iso.try_cast("timestamp_ntz")
+    rewrites = map(_iso_rewrite, [formats] if isinstance(formats, str) else formats)
+    readings = [F.regexp_replace(text, rf"\A{pattern}\z|(?s).+", iso) for pattern, iso in rewrites]
+    return F.coalesce(*(reading.try_cast("timestamp_ntz") for reading in readings))
+
+
+def _iso_rewrite(date_format: str) -> tuple[str, str]:
+    """The pattern of a format's dates, and the replacement that puts them into ISO order."""
+    pattern, fields = "", {}
+    for match in re.finditer(r"'([^']+)'|([A-Za-z])\2*|.", date_format):
+        quoted, letter = match.groups()
+        if not letter:
+            pattern += rf"\Q{quoted or match[0]}\E"
+        elif match[0] in FORMAT_LETTERS and letter not in fields:
+            pattern += f"({FORMAT_LETTERS[match[0]]})"
+            fields[letter] = f"${len(fields) + 1}"
+        else:
+            raise ValueError(f"the date format {date_format} may hold, once each, only {', '.join(FORMAT_LETTERS)}")
+    if not fields.keys() >= set("yMd"):
+        raise ValueError(f"the date format {date_format} needs a year, a month and a day")
+    return pattern, "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", "0") | fields)
 
 
 def date_key(moment: Column | str) -> Column:

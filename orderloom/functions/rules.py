@@ -32,13 +32,11 @@ STATUS_BUCKET_SQL = f"""
          WHEN order_status IN {UNSETTLED_STATUSES} THEN 'Stuck in pipeline'
          ELSE 'Lost' END"""
 
-# Discount bands with the test of their rate. The first that fits applies; TOP_BAND takes the rest.
-DISCOUNT_BANDS = {"0%": "= 0", "1-10%": "<= 0.10", "11-20%": "<= 0.20"}
-TOP_BAND = "21-25%"
-DISCOUNT_BAND_SQL = "CASE {} ELSE '{}' END".format(
-    " ".join(f"WHEN order_item_discount_rate {test} THEN '{band}'" for band, test in DISCOUNT_BANDS.items()),
-    TOP_BAND,
-)
+DISCOUNT_BAND_SQL = """
+    CASE WHEN order_item_discount_rate = 0 THEN '0%'
+         WHEN order_item_discount_rate <= 0.10 THEN '1-10%'
+         WHEN order_item_discount_rate <= 0.20 THEN '11-20%'
+         ELSE '21-25%' END"""
 
 
 def is_late() -> Column:

@@ -18,9 +18,14 @@ MIN_HOT_ROWS = 100_000
 SALTS = 1024
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """How large Spark takes a frame to be, going by the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(lookup: DataFrame) -> bool:
-    """Whether Spark, going by the size of its files, takes a frame to be small."""
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_TABLE_BYTES
+    """Whether a frame is small enough to broadcast on any cluster."""
+    return estimated_bytes(lookup) <= SMALL_TABLE_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ class HotKeys:
         return {column: [key for key, count in top if count >= enough] for column, top in zip(self.columns, tops)}
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-        """An inner, left or anti join that gives no task all the rows of a hot key.
+        """An inner, left, semi or anti join that gives no task all the rows of a hot key.
 
         Only the lookup rows of hot keys are copied, once per salt. A row's salt is the partition that
         it comes from. Unlike a hash of the row, that spreads identical rows too. Unlike a random number,

@@ -16,6 +16,7 @@ from orderloom.functions.labels import row_label
 from orderloom.jobs import job
 from orderloom.operators.frames import union_all
 from orderloom.operators.subtotals import LEVEL, flag_total_row, with_total
+from orderloom.plans.reports.windows import OptionalWindow, within_window
 from orderloom.schema.star import DIM_CUSTOMER, DIM_DATE, FACT, Table
 from orderloom.semantic.context import Filters
 from orderloom.semantic.evaluation import evaluate
@@ -87,10 +88,14 @@ def check_column_types(star: Warehouse, tables: Iterable[Table]) -> None:
 
 @job
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, output: Output = None, selection: Filters | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    selection: Filters | None = None,
+    window: OptionalWindow = None,
 ) -> DataFrame:
     """Write one dataset for the KPI cards and one per chart, and show them all in long form."""
-    star, target = Warehouse(spark, data_dir), output_warehouse(spark, output)
+    star, target = within_window(Warehouse(spark, data_dir), window), output_warehouse(spark, output)
     check_column_types(star, (FACT, DIM_CUSTOMER, DIM_DATE))
 
     def refresh(name: str) -> DataFrame:

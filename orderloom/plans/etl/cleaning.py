@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import date_key, export_timestamp
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats, date_key, export_timestamp
 from orderloom.jobs import job
 from orderloom.plans.quality.profiling import duplicate_shares
 from orderloom.schema.export import (
@@ -23,7 +23,7 @@ from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
 log = logging.getLogger(__name__)
 
 
-def cleaned(export: DataFrame) -> DataFrame:
+def cleaned(export: DataFrame, date_formats: DateFormats = EXPORT_DATE_FORMAT) -> DataFrame:
     """Drop personal, dead and duplicate columns, parse dates, add date keys and fill zip codes.
 
     No row is lost, and the columns to be dropped need not be there.
@@ -31,19 +31,19 @@ def cleaned(export: DataFrame) -> DataFrame:
     zipcode = F.coalesce(F.col("customer_zipcode").try_cast("int"), F.lit(UNKNOWN_ZIPCODE))
     return (
         export.drop(*PERSONAL_COLUMNS, *DEAD_COLUMNS, *DUPLICATE_COLUMNS)
-        .withColumns({column: export_timestamp(column) for column in DATE_COLUMNS})
+        .withColumns({column: export_timestamp(column, date_formats) for column in DATE_COLUMNS})
         .withColumns({f"{column}_key": date_key(column) for column in DATE_COLUMNS})
         .withColumn("customer_zipcode", zipcode)
     )
 
 
-def typed_lines(export: DataFrame) -> DataFrame:
+def typed_lines(export: DataFrame, date_formats: DateFormats = EXPORT_DATE_FORMAT) -> DataFrame:
     """The cleaned export under the warehouse's names and types; every star table is cut from this.
 
     A double becomes a decimal by rounding its shortest decimal form, which removes single-precision
     noise before any rate is compared with a band's edge. Numbers that do not fit become null.
     """
-    lines = cleaned(export).withColumnsRenamed(WAREHOUSE_NAMES)
+    lines = cleaned(export, date_formats).withColumnsRenamed(WAREHOUSE_NAMES)
     retyped = [name for name, sql_type in lines.dtypes if name in FIELDS and FIELDS[name].sql_type != sql_type]
     return lines.withColumns({name: F.col(name).try_cast(FIELDS[name].sql_type) for name in retyped})
 
@@ -58,13 +58,15 @@ def proven_duplicates(export: DataFrame) -> list[str]:
 
 
 @job
-def clean_export(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def clean_export(
+    spark: SparkSession, data_dir: str, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Clean the flat export, write it as ``cleaned_export`` and show the columns that cleaning changes.
 
     ``sales_per_customer`` is dropped if it only repeats ``sales``, and is then shown as null.
     """
     export = Warehouse(spark, data_dir).read(ORDER_EXPORT)
-    kept = cleaned(export).drop(*proven_duplicates(export))
+    kept = cleaned(export, date_formats).drop(*proven_duplicates(export))
     stored = output_warehouse(spark, output).write("cleaned_export", kept)
     dropped = {column: F.lit(None).cast("double") for column in PROBED_COLUMNS if column not in stored.columns}
     return stored.withColumns(dropped).select(

@@ -5,31 +5,64 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import concurrently
 from orderloom.errors import expect_equal
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats
 from orderloom.functions.numbers import equal_to_the_cent, mean, ratio, total
 from orderloom.jobs import job
+from orderloom.operators.joins import HotKeys
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import star_table
 from orderloom.plans.quality.integrity import integrity_summary
 from orderloom.schema.export import EXPORT_FILES
-from orderloom.schema.star import FACT, STAR
+from orderloom.schema.star import DIM_CUSTOMER, DIM_ORDER, DIM_PRODUCT, FACT, STAR, Table
 from orderloom.sources.export_files import csv_records, delivered_records, malformed, well_formed
 from orderloom.sources.folders import staged
+from orderloom.sources.handover import read_csv, write_csv
 from orderloom.sources.warehouse import Input, Output, Warehouse, input_tables, output_warehouse
 
 log = logging.getLogger(__name__)
 
+SHOWN_FACT_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "customer_id",
+    "product_card_id",
+    "order_date_key",
+    "shipping_date_key",
+    "shipping_mode",
+    "order_item_quantity",
+    "sales",
+    "order_item_profit",
+)
+SHOWN_ATTRIBUTES = {
+    DIM_ORDER: ("order_city", "order_status"),
+    DIM_CUSTOMER: ("customer_city", "customer_zipcode"),
+    DIM_PRODUCT: ("product_price",),
+}
 
-def records_to_star(records: DataFrame, target: Warehouse) -> DataFrame:
+
+def records_to_star(
+    records: DataFrame, target: Warehouse, date_formats: DateFormats, as_csv: bool = False
+) -> DataFrame:
     """Write the seven tables from parsed records, and return their validation.
 
     Also writes ``malformed_records``, the control figures ``etl_totals`` and ``etl_validation``. The
-    files are parsed once, into a staged table that no longer holds personal data.
+    files are parsed once, into a staged table that no longer holds personal data. Tables that are also
+    wanted ``as_csv`` are stored as they are read back from it, so that the validation covers both.
     """
     probed = records.withColumn("repeats_sales", equal_to_the_cent(F.col("sales_per_customer"), F.col("sales")))
-    parsed = staged(typed_lines(probed))
+    parsed = staged(typed_lines(probed, date_formats))
     lines = well_formed(parsed).withColumn("position", F.struct("file_id", "record_no"))
-    star = {name: star_table(lines, table, "position") for name, table in STAR.items()}
+
+    def modelled(table: Table) -> DataFrame:
+        rows = star_table(lines, table, "position")
+        if not as_csv:
+            return rows
+        write_csv(target, table, rows)
+        return read_csv(target, table)
+
+    star = dict(zip(STAR, concurrently(target.spark, modelled, STAR.values())))
     stored = target.write_all(star | {"malformed_records": malformed(parsed), "etl_totals": _control_totals(lines)})
 
     totals = stored["etl_totals"].first()
@@ -38,6 +71,18 @@ def records_to_star(records: DataFrame, target: Warehouse) -> DataFrame:
     return target.write("etl_validation", integrity_summary(stored))
 
 
+def _described_lines(star: Warehouse) -> DataFrame:
+    """The main columns of each line, with some of its order, customer and product. A null id names the null member."""
+    fact = star[FACT.name]
+    lines, hot = fact.select(*SHOWN_FACT_COLUMNS), HotKeys(fact, [dimension.key for dimension in SHOWN_ATTRIBUTES])
+    for dimension, columns in SHOWN_ATTRIBUTES.items():
+        members = star[dimension.name].select(dimension.key, F.struct(*columns).alias("member"))
+        null_member = members.where(F.isnull(dimension.key)).select("member").scalar()
+        joined = hot.join(lines, members, dimension.key, "left")
+        lines = joined.withColumn("member", F.coalesce("member", null_member)).select(*lines.columns, "member.*")
+    return lines
+
+
 def _control_totals(lines: DataFrame) -> DataFrame:
     return lines.agg(
         F.count("*").alias("well_formed_records"),
@@ -49,13 +94,22 @@ def _control_totals(lines: DataFrame) -> DataFrame:
 
 
 @job
-def etl_files_to_star(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def etl_files_to_star(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Turn the delivered export files into the seven star tables, and validate keys and references."""
     records = delivered_records(input_tables(spark, data)[EXPORT_FILES])
-    return records_to_star(records, output_warehouse(spark, output))
+    return records_to_star(records, output_warehouse(spark, output), date_formats)
 
 
 @job
-def etl_csv_to_star(spark: SparkSession, csv_path: str, output: Output = None) -> DataFrame:
-    """Turn a raw CSV file, or a folder of them, into the seven star tables, and validate them."""
-    return records_to_star(csv_records(spark, csv_path), output_warehouse(spark, output))
+def etl_csv_to_star(
+    spark: SparkSession, csv_path: str, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
+    """Turn a raw CSV file, or a folder of them, into the validated star as Parquet and CSV, and show its lines.
+
+    Where records disagree about an order, customer or product, the first in the first file by name counts.
+    """
+    target = output_warehouse(spark, output)
+    records_to_star(csv_records(spark, csv_path), target, date_formats, as_csv=True)
+    return _described_lines(target)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
-from orderloom.functions.dates import export_timestamp
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats, export_timestamp
 from orderloom.functions.labels import translated
 from orderloom.jobs import job
 from orderloom.schema import export
@@ -38,14 +38,16 @@ COLUMN_FATES = (
 
 
 @job
-def read_export_files(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def read_export_files(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Show the main columns of every delivered record, and set malformed records aside.
 
     A record is malformed if it leaves a quote open or has more or fewer fields than its header. It
     keeps its row, with null values, and its place is written to ``malformed_records``.
     """
     records = delivered_records(input_tables(spark, data)[export.EXPORT_FILES])
-    dated = records.withColumns({column: export_timestamp(column) for column in export.DATE_COLUMNS})
+    dated = records.withColumns({column: export_timestamp(column, date_formats) for column in export.DATE_COLUMNS})
     parsed = staged(dated.select(*RECORD_PLACE, "fault", *MAIN_COLUMNS))
     output_warehouse(spark, output).write("malformed_records", malformed(parsed))
     return parsed.select("file_id", "record_no", F.isnull("fault").alias("well_formed"), *MAIN_COLUMNS)

@@ -1,7 +1,8 @@
 """Loading CSV files into typed tables that keep their declared constraints.
 
 All rows of a key share its fate, so the constraints are checked on narrow rows and give a list of
-objected keys. While that list is short, Spark broadcasts it and the wide rows are never shuffled.
+objected keys. The wide rows meet that list in a single join, and one write splits them by fate.
+While the list is short it is broadcast, and they are never shuffled.
 """
 
 from collections.abc import Callable
@@ -17,18 +18,18 @@ from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import cents, or_zero
 from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, union_all
-from orderloom.operators.joins import HotKeys
+from orderloom.operators.joins import HotKeys, balanced_join
 from orderloom.operators.keys import distinct_versions, repeated_keys
 from orderloom.schema.star import FACT, GROWING_KEYS, STAR, Table
-from orderloom.sources.folders import staged
-from orderloom.sources.handover import handover_of, read_csv, read_foreign_csv, write_csv
+from orderloom.sources.folders import make_folder, move, staged
+from orderloom.sources.handover import read_csv, write_csv
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 # The reason against the extra copies of a row that is otherwise sound. One copy loads.
 REPEATED_ROW = "repeated_row"
 
 
-def objected_keys(rows: DataFrame, repeated: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -> DataFrame:
+def objected_keys(rows: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -> DataFrame:
     """The repeated keys, with their ``copies``, and those whose rows break a constraint, with these ``faults``."""
     faults = {f"null_{field.name}": F.isnull(field.name) for field in table.fields if field.required}
     faults |= {f"too_long_{f.name}": F.length(f.name) > f.max_length for f in table.fields if f.max_length}
@@ -40,11 +41,11 @@ def objected_keys(rows: DataFrame, repeated: DataFrame, table: Table, loaded: Ta
         faults[f"unknown_{column}"] = F.isnotnull(column) & F.isnull(f"known_{column}")
 
     faulty = checked.select(table.key, names_where(faults).alias("faults")).where("faults != ''")
-    objections = union_all([faulty, repeated])
+    objections = union_all([faulty, repeated_keys(rows, table.key)])
     return objections.groupBy(table.key).agg(F.max("copies").alias("copies"), F.max("faults").alias("faults"))
 
 
-def rejections(objected_rows: DataFrame, table: Table) -> DataFrame:
+def rejections(objected_rows: DataFrame, objected: DataFrame, table: Table) -> DataFrame:
     """Each distinct one of the objected rows, with its ``reason`` and its number of ``rejected_rows``."""
     reason = (
         F.when(F.isnull(table.key), "null_key")
@@ -52,19 +53,26 @@ def rejections(objected_rows: DataFrame, table: Table) -> DataFrame:
         .otherwise(F.coalesce("faults", F.lit(REPEATED_ROW)))
     )
     rejected_rows = F.col("identical") - (reason == REPEATED_ROW).cast("int")
-    versions = distinct_versions(objected_rows)
+    versions = distinct_versions(balanced_join(objected_rows, objected, table.key, "left"))
     return versions.select(*table.columns, reason.alias("reason"), rejected_rows.alias("rejected_rows"))
 
 
-def load_table(rows: DataFrame, repeated: DataFrame, table: Table, target: Warehouse) -> DataFrame:
+def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
     """Write a table and its ``rejected_<table>``, and return rows that add up to its line of the report."""
-    keyed, keyless = rows.where(F.isnotnull(table.key)), rows.where(F.isnull(table.key))
-    hot = HotKeys(keyed, [column for column in table.columns if column in GROWING_KEYS])
-    objected = staged(objected_keys(keyed, repeated, table, target, hot))
-    objected_rows = union_all([hot.join(keyed, objected, table.key, "inner"), keyless])
-    rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, table))
-    first_copies = rejected.where(F.col("reason") == REPEATED_ROW).select(*table.columns)
-    loaded = target.write(table.name, hot.join(keyed, objected, table.key, "left_anti").unionByName(first_copies))
+    spark, hot = target.spark, HotKeys(rows, [table.key, *table.foreign_keys])
+    objected = staged(objected_keys(rows, table, target, hot))
+    is_sound = F.isnotnull(table.key) & F.isnull("copies") & F.isnull("faults")
+    marked = hot.join(rows, objected, table.key, "left").select(*table.columns, is_sound.alias("sound"))
+
+    with target.replacing(table.name) as folder:
+        by_fate = f"{folder}_by_fate"
+        marked.write.partitionBy("sound").parquet(by_fate)
+        move(spark, f"{by_fate}/sound=true", folder)
+        make_folder(spark, f"{by_fate}/sound=false")
+        objected_rows = spark.read.schema(table.ddl).parquet(f"{by_fate}/sound=false")
+        rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, objected, table))
+        rejected.where(F.col("reason") == REPEATED_ROW).select(*table.columns).write.parquet(folder, mode="append")
+    loaded = target[table.name]
 
     sales = {"sales_cents": cents("sales")} if table is FACT else {}
     tallies = [
@@ -85,10 +93,9 @@ def load_tables(read: Callable[[Table], DataFrame], target: Warehouse) -> DataFr
 
     def load(table: Table) -> DataFrame:
         rows = staged(read(table))
-        repeated = staged(repeated_keys(rows, table.key))
         for dimension in table.foreign_keys.values():
             loads[dimension].result()
-        return load_table(rows, repeated, table, target)
+        return load_table(rows, table, target)
 
     with action_pool(target.spark) as start:
         for table in STAR.values():
@@ -111,8 +118,8 @@ def hand_over(star: Tables, handover: Warehouse) -> None:
 
 @job
 def write_star_as_csv(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
-    """Write the seven tables as UTF-8 CSV for tools that read no Parquet, and count the rows in the files."""
-    handover = handover_of(output_warehouse(spark, output))
+    """Write each table as UTF-8 CSV at ``<table>.csv`` for tools that read no Parquet, and count its rows."""
+    handover = output_warehouse(spark, output)
     hand_over(input_tables(spark, data), handover)
 
     def counted(table: Table) -> DataFrame:
@@ -125,8 +132,8 @@ def write_star_as_csv(spark: SparkSession, data: Input, output: Output = None) -
 def load_warehouse(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Hand the star over as CSV files and load them into typed tables, rejecting rows that break a rule."""
     target = output_warehouse(spark, output)
-    hand_over(input_tables(spark, data), handover_of(target))
-    return load_tables(partial(read_csv, handover_of(target)), target)
+    hand_over(input_tables(spark, data), target)
+    return load_tables(partial(read_csv, target), target)
 
 
 @job
@@ -134,5 +141,5 @@ def load_warehouse_from_csv(
     spark: SparkSession, csv_dir: str, output: Output = None, line_breaks: bool = False
 ) -> DataFrame:
     """Load a folder that holds one ``<table>.csv`` per star table, rejecting rows that break a rule."""
-    read = partial(read_foreign_csv, spark, csv_dir, line_breaks=line_breaks)
+    read = partial(read_csv, Warehouse(spark, csv_dir), line_breaks=line_breaks)
     return load_tables(read, output_warehouse(spark, output))

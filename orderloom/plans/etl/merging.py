@@ -1,26 +1,26 @@
 """Merging a new export into stored tables.
 
 The first merge copies a table from the input into the output, split into folders by key range. Later
-merges rewrite only the folders that hold a changed key, and these take effect together when the
-write finishes. So a stopped merge changes nothing and can simply be run again.
+merges read and rewrite only the folders that the export's keys fall into, and these take effect when
+the write finishes. So a stopped merge can simply be run again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import concurrently
 from orderloom.errors import expect_equal
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats
 from orderloom.jobs import job
-from orderloom.operators.frames import union_all
-from orderloom.operators.joins import balanced_join, is_small
-from orderloom.operators.keys import latest_per_key
+from orderloom.operators.frames import constant_rows
+from orderloom.operators.joins import balanced_join, broadcast_if_small, is_small
+from orderloom.operators.keys import latest_per_key, repeated_keys
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.plans.etl.star_tables import first_members
-from orderloom.plans.quality.integrity import key_counts
 from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_ORDER, DIMENSIONS, FACT, Table
 from orderloom.sources.folders import staged
-from orderloom.sources.key_ranges import KEY_RANGE, in_touched_ranges, lie_by_range, read_ranges, replace_ranges
+from orderloom.sources.key_ranges import RangedTable, lie_by_range
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
 
 # What a merge did with a row.
@@ -31,56 +31,53 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 EXTENDED_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension is not DIM_ORDER)
 
 
-def current_rows(table: Table, source: Tables, target: Warehouse) -> DataFrame:
+def current_rows(table: Table, source: Tables, target: Warehouse) -> RangedTable:
     """The table as earlier merges left it, or the source's table before the first merge."""
-    return (target if table.name in target else source)[table.name]
+    target.recover(table.name)
+    return RangedTable(target, table.name, table.key, (target if table.name in target else source)[table.name])
 
 
-def _to_rewrite(table: Table, stored: DataFrame, changes: DataFrame, target: Warehouse) -> tuple[DataFrame, Column]:
-    """The stored rows that must be written again beside the changes, and the condition that selects them."""
-    if not target.is_partitioned_by(table.name, KEY_RANGE):
-        return stored, F.lit(True)
-    touched = in_touched_ranges(changes, table.key)
-    return read_ranges(target, table.name, table.ddl).where(touched).drop(KEY_RANGE), touched
+def upsert(table: Table, lines: DataFrame, source: Tables, target: Warehouse) -> DataFrame:
+    """Let each key's latest typed line replace all its stored rows. Return the changes with their ``merge_action``.
 
-
-def upsert(table: Table, stored: DataFrame, changes: DataFrame, target: Warehouse) -> DataFrame:
-    """Write the table with its changes, and return it as written, with each row's ``merge_action``.
-
-    An updated row takes the place of all stored rows of its key. Only the updated keys are joined, and
-    they are staged to be measured: while they are few and ids are serial, no stored row is shuffled.
+    They are put on record as ``merged_into_<table>``, and the lines without a key as ``keyless_<table>``. An order
+    that equals its stored row is no change. Only keys are joined to the stored rows, and they are staged to be
+    measured: while they are few, no stored row is shuffled.
     """
-    stored, rewritten = _to_rewrite(table, stored, changes, target)
-    updated_keys = staged(changes.where(F.col(ACTION) == UPDATED).select(table.key))
-    kept = balanced_join(stored, updated_keys, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias(ACTION))
-    rows = kept.unionByName(changes.select(*kept.columns))
-    in_place = is_small(updated_keys) and lie_by_range(rows, table.key)
-    replace_ranges(target, table.name, rows, table.key, gather=not in_place)
-
-    merged = read_ranges(target, table.name, f"{table.ddl}, {ACTION} string")
-    return merged.select(*table.columns, F.when(rewritten, F.col(ACTION)).otherwise(KEPT).alias(ACTION))
-
-
-def _latest_and_keyless(export: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    rows = typed_lines(export).select("export_row", *table.columns)
-    return latest_per_key(rows.dropna(subset=table.key), [table.key], "export_row"), rows.where(F.isnull(table.key))
-
-
-def _merge(table: Table, stored: DataFrame, changes: DataFrame, keyless: DataFrame, target: Warehouse) -> DataFrame:
-    """Put the changes and the rows that are set aside on record, then apply the changes."""
-    changes, _ = target.write_all({f"merged_into_{table.name}": changes, f"keyless_{table.name}": keyless}).values()
-    return upsert(table, stored, changes, target)
+    key, stored = table.key, current_rows(table, source, target)
+    rows = lines.select("export_row", *table.columns)
+    latest = staged(latest_per_key(rows.dropna(subset=key), [key], "export_row"))
+
+    compared = F.struct(*table.attributes) if table is DIM_ORDER else F.lit(True)
+    matched = balanced_join(stored.near(latest), latest.select(key), key, "left_semi")
+    judged = latest.join(matched.select(key, compared.alias("before")).distinct(), key, "left")
+    if table is DIM_ORDER:
+        judged = judged.where(~compared.eqNullSafe(F.col("before")))
+    changes = judged.withColumn(ACTION, F.when(F.isnull("before"), INSERTED).otherwise(UPDATED)).drop("before")
+    records = {f"merged_into_{table.name}": changes, f"keyless_{table.name}": rows.where(F.isnull(key))}
+    changes, _ = target.write_all(records).values()
+
+    updated_keys = staged(changes.where(F.col(ACTION) == UPDATED).select(key))
+    kept = balanced_join(stored.near(changes), updated_keys, key, "left_anti")
+    merged = changes.select(*table.columns).unionByName(kept)
+    stored.replace(merged, gather=not (is_small(updated_keys) and lie_by_range(merged, key, stored.ranges)))
+    return changes
+
+
+def _merged(spark: SparkSession, data: Input, output: Output, table: Table, date_formats: DateFormats) -> DataFrame:
+    """Upsert the export, and return the whole table as written, with what the merge did to each row."""
+    source, target = input_tables(spark, data), output_warehouse(spark, output)
+    changes = upsert(table, typed_lines(source[ORDER_EXPORT], date_formats), source, target)
+    with_actions = balanced_join(target[table.name], changes.select(table.key, ACTION), table.key, "left")
+    return with_actions.fillna({ACTION: KEPT})
 
 
 @job
-def merge_export_into_fact(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def merge_export_into_fact(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Upsert the export into the fact: each line's latest row replaces all stored rows of its id."""
-    source, target = input_tables(spark, data), output_warehouse(spark, output)
-    stored = current_rows(FACT, source, target)
-    latest, keyless = _latest_and_keyless(source[ORDER_EXPORT], FACT)
-    known = stored.select(FACT.key).distinct().withColumn(ACTION, F.lit(UPDATED))
-    changes = latest.join(known, FACT.key, "left").fillna({ACTION: INSERTED})
-    return _merge(FACT, stored, changes, keyless, target).select(
+    return _merged(spark, data, output, FACT, date_formats).select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -95,53 +92,48 @@ def merge_export_into_fact(spark: SparkSession, data: Input, output: Output = No
 
 
 @job
-def merge_export_into_orders(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def merge_export_into_orders(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Upsert each order's latest exported state, so that settlement reports see status changes.
 
     An order counts as updated only if one of its attributes differs from the stored row.
     """
-    source, target = input_tables(spark, data), output_warehouse(spark, output)
-    stored = current_rows(DIM_ORDER, source, target)
-    latest, keyless = _latest_and_keyless(source[ORDER_EXPORT], DIM_ORDER)
-    attributes = F.struct(*DIM_ORDER.attributes)
-    compared = latest.join(stored.select("order_id", attributes.alias("before")), "order_id", "left")
-    changes = compared.where(~attributes.eqNullSafe(F.col("before"))).select(
-        *latest.columns, F.when(F.isnull("before"), INSERTED).otherwise(UPDATED).alias(ACTION)
-    )
-    return _merge(DIM_ORDER, stored, changes, keyless, target)
+    return _merged(spark, data, output, DIM_ORDER, date_formats)
+
 
+def extend_dimension(table: Table, lines: DataFrame, source: Tables, target: Warehouse) -> dict[str, int]:
+    """Add the members that only the typed lines name, unless a key would then repeat. Return the counts of that."""
+    dimension = current_rows(table, source, target)
+    exported = staged(first_members(lines, table).dropna(subset=table.key).select(*table.columns))
+    known = dimension.near(exported).join(broadcast_if_small(exported.select(table.key)), table.key, "left_semi")
+    added = staged(exported.join(known, table.key, "left_anti"))
+    rows_before, added_rows = dimension.stored.count(), added.count()
 
-def extend_dimension(table: Table, lines: DataFrame, stored: DataFrame, target: Warehouse) -> DataFrame:
-    """Add the members that only the lines name. Return the ``origin`` of every stored and exported member."""
-    exported = first_members(lines, table).dropna(subset=table.key)
-    members = staged(exported.join(stored.select(table.key, F.lit("known").alias("origin")), table.key, "left"))
-    added = members.where(F.isnull("origin")).select(*table.columns)
+    extended = dimension.near(added).unionByName(added)
+    expect_equal(f"repeated keys in {table.name}", repeated_keys(extended, table.key).count(), 0)
     if table.grows:
-        neighbours, _ = _to_rewrite(table, stored, added, target)
-        replace_ranges(target, table.name, neighbours.unionByName(added), table.key)
+        dimension.replace(extended)
     else:
-        target.write(table.name, stored.unionByName(added))
-    origins = members.select("origin").fillna("added").union(stored.select(F.lit("stored")))
-    return origins.withColumn("table_name", F.lit(table.name))
+        target.write(table.name, extended)
+    return {
+        "rows_before": rows_before,
+        "known_keys": exported.count() - added_rows,
+        "added_rows": added_rows,
+        "rows_after": target[table.name].count(),
+    }
 
 
 @job
-def add_new_dimension_members(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def add_new_dimension_members(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Add the export's new customers, products, categories, departments and days; change no known member."""
     source, target = input_tables(spark, data), output_warehouse(spark, output)
-    lines = typed_lines(source[ORDER_EXPORT])
+    lines = typed_lines(source[ORDER_EXPORT], date_formats)
 
-    def extend(table: Table) -> DataFrame:
-        return extend_dimension(table, lines, current_rows(table, source, target), target)
+    def extend(table: Table) -> dict[str, object]:
+        counts = extend_dimension(table, lines, source, target)
+        return {"table_name": table.name} | {name: F.lit(count).cast("bigint") for name, count in counts.items()}
 
-    origins = union_all(concurrently(spark, extend, EXTENDED_DIMENSIONS))
-    tallies = origins.groupBy("table_name").agg(
-        F.count_if(F.col("origin") == "stored").alias("rows_before"),
-        F.count_if(F.col("origin") == "known").alias("known_keys"),
-        F.count_if(F.col("origin") == "added").alias("added_rows"),
-    )
-    counted = key_counts(target, EXTENDED_DIMENSIONS).join(tallies, "table_name", "left").fillna(0)
-    report = target.write("new_members_report", counted.withColumnRenamed("row_count", "rows_after"))
-    for row in report.collect():
-        expect_equal(f"repeated keys in {row.table_name}", row.duplicate_keys, 0)
-    return report.select("table_name", "rows_before", "known_keys", "added_rows", "rows_after")
+    return target.write("new_members_report", constant_rows(spark, concurrently(spark, extend, EXTENDED_DIMENSIONS)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import concurrently
 from orderloom.errors import expect_equal
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats
 from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import or_zero
 from orderloom.functions.rules import VALUE_BOUNDS
@@ -32,9 +33,9 @@ from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
 log = logging.getLogger(__name__)
 
 
-def screened_lines(export: DataFrame) -> DataFrame:
+def screened_lines(export: DataFrame, date_formats: DateFormats = EXPORT_DATE_FORMAT) -> DataFrame:
     """Each line's latest row and all rows without a line id, with the ``reason`` against each, if any."""
-    lines = typed_lines(export)
+    lines = typed_lines(export, date_formats)
     latest = latest_per_key(lines.dropna(subset=FACT.key), [FACT.key], "export_row", superseded_rows=F.count("*") - 1)
     faults = {f"missing_{column}": F.isnull(column) for column in ID_COLUMNS}
     faults |= {f"bad_{column}": F.isnull(column) for column in DATE_COLUMNS}
@@ -45,8 +46,9 @@ def screened_lines(export: DataFrame) -> DataFrame:
 class Refresh:
     """The stages of one run. Runs with the same ``run_id`` continue each other."""
 
-    def __init__(self, export: DataFrame, target: Warehouse, run_id: str):
+    def __init__(self, export: DataFrame, target: Warehouse, run_id: str, date_formats: DateFormats):
         self.export = export
+        self.date_formats = date_formats
         self.target = target
         self.run_id = run_id
         self.work = Warehouse(target.spark, f"{target.root}/refresh_runs/{run_id}")
@@ -61,7 +63,7 @@ class Refresh:
 
     def clean(self) -> DataFrame:
         """Type and screen the export."""
-        return self._once("screened_lines", lambda: screened_lines(self.export))
+        return self._once("screened_lines", lambda: screened_lines(self.export, self.date_formats))
 
     def model(self, lines: DataFrame) -> dict[str, DataFrame]:
         """Build the dimensions. The fact is a plain projection and needs no copy of its own yet."""
@@ -101,7 +103,11 @@ class Refresh:
 
 @job
 def refresh_end_to_end(
-    spark: SparkSession, data_dir: str, output: Output = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    run_id: str | None = None,
+    date_formats: DateFormats = EXPORT_DATE_FORMAT,
 ) -> DataFrame:
     """Clean, model, check, load and publish the export in one restartable run; show the monthly view.
 
@@ -110,7 +116,7 @@ def refresh_end_to_end(
     """
     source = Warehouse(spark, data_dir)
     if run_id is None:
-        stamps = " ".join(change_stamp(spark, folder) for folder in source.folders(ORDER_EXPORT))
-        run_id = hashlib.sha256(stamps.encode()).hexdigest()[:16]
-    views = Refresh(source[ORDER_EXPORT], output_warehouse(spark, output), str(run_id)).run()
+        stamp = f"{change_stamp(spark, source.path(ORDER_EXPORT))} {date_formats}"
+        run_id = hashlib.sha256(stamp.encode()).hexdigest()[:16]
+    views = Refresh(source[ORDER_EXPORT], output_warehouse(spark, output), str(run_id), date_formats).run()
     return spark.table(views["v_monthly_delivery_trend"])

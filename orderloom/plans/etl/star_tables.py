@@ -40,7 +40,7 @@ def first_members(lines: DataFrame, dimension: Table, position: str = "export_ro
 
 
 def star_table(lines: DataFrame, table: Table, position: str = "export_row") -> DataFrame:
-    """A star table from typed lines; dimensions come in key order.
+    """A star table from typed lines.
 
     The two lookups keep every distinct pair of id and name. A renamed id then fails the key check
     and gets looked at, instead of losing one of its names unnoticed.
@@ -48,20 +48,21 @@ def star_table(lines: DataFrame, table: Table, position: str = "export_row") ->
     if table is FACT:
         return lines.select(*FACT.columns)
     if table in LOOKUPS:
-        return lines.select(*table.columns).distinct().orderBy(*table.columns)
-    return first_members(lines, table, position).orderBy(table.key)
+        return lines.select(*table.columns).distinct()
+    return first_members(lines, table, position)
 
 
 def _build(spark: SparkSession, data: Input, table: Table, output: Output) -> DataFrame:
     lines = typed_lines(input_tables(spark, data)[ORDER_EXPORT])
-    return output_warehouse(spark, output).write(table.name, star_table(lines, table))
+    return output_warehouse(spark, output).write(table.name, star_table(lines, table).orderBy(table.key))
 
 
 @job
 def build_lookup_dimensions(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write the category and department dimensions, and show which ids have more than one name."""
     lines = typed_lines(input_tables(spark, data)[ORDER_EXPORT])
-    stored = output_warehouse(spark, output).write_all({table.name: star_table(lines, table) for table in LOOKUPS})
+    in_key_order = {table.name: star_table(lines, table).orderBy(*table.columns) for table in LOOKUPS}
+    stored = output_warehouse(spark, output).write_all(in_key_order)
     members = union_all(
         rows.select(F.lit(name), "*").toDF("table_name", "member_id", "member_name") for name, rows in stored.items()
     )

@@ -21,10 +21,23 @@ def with_order_year(star: Tables) -> DataFrame:
     return dated.select(*FACT.columns, F.col("year").cast("int").alias("order_year"))
 
 
-def reload_year(star: Tables, target: Warehouse, year: int | None) -> None:
-    """Replace one stored year by the star's lines of that year. A year without lines stays as it is."""
+def lines_of_year(star: Tables, year: int | None) -> DataFrame:
+    """The lines of one ``order_year``. The scan is given the year's range of date keys, to skip other row groups."""
     lines = with_order_year(star).where(F.col("order_year").eqNullSafe(year))
-    target.write_partitions(FACT_BY_YEAR, lines, "order_year", keep_others=True)
+    if year is None:
+        return lines
+    key_range = star[DIM_DATE.name].where(F.col("year") == year).agg(F.min("date_key"), F.max("date_key")).first()
+    return lines.where(F.col("order_date_key").between(*key_range))
+
+
+def store_years(star: Tables, target: Warehouse) -> None:
+    """Replace all stored years by the star's lines."""
+    target.write_partitions(FACT_BY_YEAR, with_order_year(star), "order_year")
+
+
+def reload_year(star: Tables, target: Warehouse, year: int | None) -> None:
+    """Replace one stored year by the star's lines of that year, even if there are none."""
+    target.write_partitions(FACT_BY_YEAR, lines_of_year(star, year), "order_year", keep_others=True, cleared=[year])
 
 
 def stored_years(target: Warehouse) -> DataFrame:
@@ -36,7 +49,7 @@ def stored_years(target: Warehouse) -> DataFrame:
 def store_fact_by_year(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Store the fact by order year, reload the latest year, and total what is stored for each."""
     star, target = input_tables(spark, data), output_warehouse(spark, output)
-    target.write_partitions(FACT_BY_YEAR, with_order_year(star), "order_year")
+    store_years(star, target)
     (latest_year,) = stored_years(target).agg(F.max("order_year")).first()
     reload_year(star, target, latest_year)
 

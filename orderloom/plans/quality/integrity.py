@@ -9,7 +9,7 @@ from orderloom.functions.labels import names_where, translated
 from orderloom.functions.numbers import or_zero, total
 from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, stacked, union_all
-from orderloom.operators.joins import balanced_join, broadcast_if_small
+from orderloom.operators.joins import balanced_join, broadcast_if_small, is_small
 from orderloom.operators.keys import count_distinct_ids, distinct_versions, repeated_keys, varies
 from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import staged
@@ -35,8 +35,8 @@ def missing_references(
     """Per ``source_column`` and ``missing_key``, the ``row_count`` and aggregates of the rows that have it.
 
     A null reference is missing, unless ``null_is_a_key`` and the dimension has a null key. Towards a
-    growing dimension, rows are reduced to one per value before the join, which also flattens a hot
-    key. The small dimensions are all probed in one pass, and only faulty rows are aggregated.
+    large dimension, rows are reduced to one per value before the join, which also flattens a hot key.
+    Those that are measured to be small are all probed in one pass, and only faulty rows are aggregated.
     """
     figures = aliased({"row_count": F.count("*"), **aggregates})
 
@@ -58,9 +58,9 @@ def missing_references(
         probes = [{"source_column": c, "missing_key": F.col(c), "lacks": F.col(f"lacks_{c}")} for c in columns]
         return faulty.select("*", stacked(probes)).where("lacks").groupBy("source_column", "missing_key").agg(*figures)
 
-    growing = [column for column, dimension in table.foreign_keys.items() if dimension.grows]
-    small = [column for column in table.foreign_keys if column not in growing]
-    return union_all([probed_together(small), *map(reduced_first, growing)])
+    small = [column for column in table.foreign_keys if is_small(members(column))]
+    reduced = [reduced_first(column) for column in table.foreign_keys if column not in small]
+    return union_all([probed_together(small), *reduced] if small else reduced)
 
 
 def integrity_summary(star: Tables) -> DataFrame:

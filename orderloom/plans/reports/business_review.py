@@ -12,8 +12,9 @@ from orderloom.jobs import Job, job
 from orderloom.operators.frames import aliased, sums, union_all
 from orderloom.plans.reports.orders import line_totals, month_before, monthly_totals
 from orderloom.plans.reports.views import view_discount_impact
+from orderloom.plans.reports.windows import OptionalWindow, within_window
 from orderloom.schema.star import DIM_CUSTOMER, FACT
-from orderloom.sources.warehouse import Input, Output, input_tables, output_warehouse
+from orderloom.sources.warehouse import Input, Output, Warehouse, input_tables, output_warehouse
 
 
 @job
@@ -111,12 +112,14 @@ REVIEW = {
 
 
 @job
-def run_business_review(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+def run_business_review(
+    spark: SparkSession, data_dir: str, output: Output = None, window: OptionalWindow = None
+) -> DataFrame:
     """Run all seven reports of the review, save each as its own table, and show them in long form."""
-    target = output_warehouse(spark, output)
+    star, target = within_window(Warehouse(spark, data_dir), window), output_warehouse(spark, output)
 
     def save(report: Job) -> DataFrame:
-        saved = target.write(report.__name__, report(spark, data_dir))
+        saved = target.write(report.__name__, report(spark, star))
         metrics = [column for column in saved.columns if column not in REVIEW[report]]
         labelled = saved.withColumns({"report": F.lit(report.__name__), "label": row_label(REVIEW[report])})
         return labelled.unpivot(["report", "label"], metrics, "metric", "metric_value")

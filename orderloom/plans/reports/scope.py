@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import from_cents, or_zero, ratio
 from orderloom.jobs import job
 from orderloom.operators.frames import stacked, union_all
-from orderloom.operators.joins import balanced_join, broadcast_if_small
 from orderloom.plans.reports.orders import dated_order_totals, month_before, monthly_totals
-from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT
+from orderloom.plans.reports.windows import CLEAN_FROM, CLEAN_TO
 from orderloom.semantic.evaluation import evaluate
-from orderloom.sources.warehouse import Input, Tables, input_tables
-
-# The first and last order day of the window in which data capture was sound.
-CLEAN_FROM, CLEAN_TO = date(2015, 1, 1), date(2017, 9, 30)
+from orderloom.sources.warehouse import Input, input_tables
 
 SCANNED_DIMENSIONS = ("market", "customer_segment", "category_name", "day_of_week")
 
@@ -43,14 +39,6 @@ def volume_collapse_months(spark: SparkSession, data: Input) -> DataFrame:
     )
 
 
-def within_window(star: Tables, first_day: date | str = CLEAN_FROM, last_day: date | str = CLEAN_TO) -> Tables:
-    """The star with only the lines of orders placed in a window of days, as input for any other report."""
-    days = broadcast_if_small(star[DIM_DATE.name].where(F.col("full_date").between(first_day, last_day)))
-    orders = star[DIM_ORDER.name].join(days, F.col("order_date_key") == F.col("date_key")).select("order_id")
-    lines = balanced_join(star[FACT.name], orders, "order_id", "inner").select(*FACT.columns)
-    return {dimension.name: star[dimension.name] for dimension in DIMENSIONS} | {FACT.name: lines}
-
-
 @job
 def clean_window_headline(
     spark: SparkSession, data: Input, first_day: date | str = CLEAN_FROM, last_day: date | str = CLEAN_TO

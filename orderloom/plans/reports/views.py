@@ -4,13 +4,14 @@ They are SQL text rather than DataFrames, because Spark resolves a view's text a
 That is what makes them follow later changes of the tables, and lets a metastore keep them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import concurrently
+from orderloom.functions.labels import row_label
 from orderloom.functions.numbers import as_double, or_zero
 from orderloom.functions.rounding import (
     percent_of_rows,
@@ -30,7 +31,8 @@ from orderloom.functions.rules import (
 )
 from orderloom.jobs import job
 from orderloom.operators.frames import union_all
-from orderloom.sources.warehouse import Warehouse
+from orderloom.plans.reports.windows import OptionalWindow, within_window
+from orderloom.sources.warehouse import Warehouse, input_tables
 
 DELIVERY_BY_SHIPPING_MODE = f"""
     SELECT shipping_mode,
@@ -117,20 +119,21 @@ DISCOUNT_IMPACT = f"""
 
 
 class View(Template):
-    """A view's query, with ``$name`` for each star table, and the column that gives its control total."""
+    """A view's query, with ``$name`` for each star table, its key columns, and the column of its control total."""
 
-    def __init__(self, query: str, control_column: str):
+    def __init__(self, query: str, keys: list[str], control_column: str):
         super().__init__(query)
+        self.keys = keys
         self.control_column = control_column
 
 
 VIEWS = {
-    "v_delivery_by_shipping_mode": View(DELIVERY_BY_SHIPPING_MODE, "order_lines"),
-    "v_monthly_delivery_trend": View(MONTHLY_DELIVERY_TREND, "order_lines"),
-    "v_category_performance": View(CATEGORY_PERFORMANCE, "sales"),
-    "v_order_settlement": View(ORDER_SETTLEMENT, "order_value"),
-    "v_payment_fraud": View(PAYMENT_FRAUD, "orders"),
-    "v_discount_impact": View(DISCOUNT_IMPACT, "order_lines"),
+    "v_delivery_by_shipping_mode": View(DELIVERY_BY_SHIPPING_MODE, ["shipping_mode"], "order_lines"),
+    "v_monthly_delivery_trend": View(MONTHLY_DELIVERY_TREND, ["year", "month"], "order_lines"),
+    "v_category_performance": View(CATEGORY_PERFORMANCE, ["category_name"], "sales"),
+    "v_order_settlement": View(ORDER_SETTLEMENT, ["order_status"], "order_value"),
+    "v_payment_fraud": View(PAYMENT_FRAUD, ["payment_type"], "orders"),
+    "v_discount_impact": View(DISCOUNT_IMPACT, ["discount_band"], "order_lines"),
 }
 
 
@@ -146,17 +149,32 @@ def publish_views(warehouse: Warehouse, names: Iterable[str] = VIEWS) -> dict[st
     return dict(concurrently(warehouse.spark, publish, views))
 
 
-def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.table(publish_views(Warehouse(spark, data_dir), [name])[name])
+def view_figures(spark: SparkSession, published: Mapping[str, str]) -> DataFrame:
+    """What published views show, as one row per ``view_name``, row ``label`` and numeric ``metric``."""
+
+    def figures(name: str) -> DataFrame:
+        rows, keys = spark.table(published[name]), VIEWS[name].keys
+        metrics = [column for column, sql_type in rows.dtypes if column not in keys and sql_type != "string"]
+        labelled = rows.withColumns({"view_name": F.lit(name), "label": row_label(keys)})
+        return labelled.unpivot(["view_name", "label"], metrics, "metric", "metric_value")
+
+    return union_all(concurrently(spark, figures, published))
+
+
+def _published(spark: SparkSession, data: Warehouse | str, name: str) -> DataFrame:
+    return spark.table(publish_views(input_tables(spark, data), [name])[name])
 
 
 @job
-def publish_reporting_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def publish_reporting_views(
+    spark: SparkSession, data_dir: str, database: str | None = None, window: OptionalWindow = None
+) -> DataFrame:
     """Publish all six views, and read each back by name for its size and a control total.
 
-    The views last for the session, or for good if a ``database`` of a metastore is named.
+    The views last for the session, or for good if a ``database`` of a metastore is named. Those of a
+    ``window`` have ``_in_window`` after their names.
     """
-    published = publish_views(Warehouse(spark, data_dir, database))
+    published = publish_views(within_window(Warehouse(spark, data_dir, database), window))
 
     def control_figures(name: str) -> DataFrame:
         rows = spark.table(published[name])
@@ -171,36 +189,36 @@ def publish_reporting_views(spark: SparkSession, data_dir: str, database: str |
 
 
 @job
-def view_delivery_by_shipping_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_delivery_by_shipping_mode(spark: SparkSession, data: Warehouse | str) -> DataFrame:
     """Publish and read the late rate and the gap between promised and actual days per shipping mode."""
-    return _published(spark, data_dir, "v_delivery_by_shipping_mode")
+    return _published(spark, data, "v_delivery_by_shipping_mode")
 
 
 @job
-def view_monthly_delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_monthly_delivery_trend(spark: SparkSession, data: Warehouse | str) -> DataFrame:
     """Publish and read the lines, late rate and sales per order month."""
-    return _published(spark, data_dir, "v_monthly_delivery_trend")
+    return _published(spark, data, "v_monthly_delivery_trend")
 
 
 @job
-def view_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_category_performance(spark: SparkSession, data: Warehouse | str) -> DataFrame:
     """Publish and read the sales, profit, margin, order value and late rate per category name."""
-    return _published(spark, data_dir, "v_category_performance")
+    return _published(spark, data, "v_category_performance")
 
 
 @job
-def view_order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_order_settlement(spark: SparkSession, data: Warehouse | str) -> DataFrame:
     """Publish and read the orders and their value per status, bucketed as settled, stuck or lost."""
-    return _published(spark, data_dir, "v_order_settlement")
+    return _published(spark, data, "v_order_settlement")
 
 
 @job
-def view_payment_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_payment_fraud(spark: SparkSession, data: Warehouse | str) -> DataFrame:
     """Publish and read the share of orders flagged as suspected fraud per payment type."""
-    return _published(spark, data_dir, "v_payment_fraud")
+    return _published(spark, data, "v_payment_fraud")
 
 
 @job
-def view_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_discount_impact(spark: SparkSession, data: Warehouse | str) -> DataFrame:
     """Publish and read the profit per line and the share of losing lines per discount band."""
-    return _published(spark, data_dir, "v_discount_impact")
+    return _published(spark, data, "v_discount_impact")

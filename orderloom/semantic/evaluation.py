@@ -8,16 +8,17 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import discount_band
 from orderloom.operators.frames import sums, union_all
-from orderloom.operators.joins import HotKeys
+from orderloom.operators.joins import HotKeys, broadcast_if_small
 from orderloom.operators.subtotals import Levels, subtotals
 from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT, GROWING_KEYS, Table
 from orderloom.semantic.context import COLUMN_HOMES, DATE_ROLES, Context, Filters
 from orderloom.semantic.measures import Total, measure
+from orderloom.sources.folders import staged
 from orderloom.sources.warehouse import Tables
 
 # Counts the lines that pass every filter, including those that a total's own filter replaces.
@@ -138,9 +139,14 @@ class _Pass:
         return rows.groupBy(*by).agg(*sums([*self.amounts, *self.order_counts]))
 
     def _across_own_columns(self, groups: DataFrame) -> DataFrame:
-        """Show a total that filters on a grouping column in all rows that differ only in that column."""
+        """Show a total that filters on a grouping column in all rows that differ only in that column.
+
+        The column may have any number of values, so its rows are summed and joined rather than put in a window.
+        """
         for column in self.context.by:
-            alike_otherwise = Window.partitionBy(*(key for key in self.context.keys if key != column))
-            for total in self._filtering_on(column):
-                groups = groups.withColumn(total.name, F.sum(total.name).over(alike_otherwise))
+            if names := [total.name for total in self._filtering_on(column)]:
+                other_keys = F.struct(F.lit(0), *(key for key in self.context.keys if key != column))
+                keyed = staged(groups.withColumn("other_keys", other_keys))
+                across = broadcast_if_small(keyed.groupBy("other_keys").agg(*sums(names)))
+                groups = keyed.drop(*names).join(across, "other_keys").select(*groups.columns)
         return groups

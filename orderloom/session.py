@@ -20,6 +20,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Amounts are summed as bigint cents, which must fail rather than wrap around if they ever overflow.
+            "spark.sql.ansi.enabled": "true",
             # Recording the Python call site of every column triples the time to build a wide plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -30,3 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but with temporary views of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import csv_text
 from orderloom.operators.ranking import with_running_total
-from orderloom.schema.export import ENCODING, EXPORT_COLUMNS, EXPORT_DDL, PERSONAL_COLUMNS
+from orderloom.schema.export import ENCODING, EXPORT_COLUMNS, PERSONAL_COLUMNS
 from orderloom.sources.folders import staged
 
 FIRST_LINE_PATTERN = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
@@ -21,6 +21,11 @@ RECORD_PLACE = ("file_id", "file_name", "record_no")
 RECORDS_PER_RUN = 256
 OPEN_QUOTE = "open_quote"
 
+# Spark would take Java literals such as 12d or 0x1p3 for doubles, so these are read as text and checked first.
+DOUBLE_COLUMNS = [column for column, sql_type in EXPORT_COLUMNS.items() if sql_type == "double"]
+FIELD_TYPES = EXPORT_COLUMNS | dict.fromkeys([*DOUBLE_COLUMNS, "end_mark"], "string")
+NOT_IN_A_NUMBER = "[^0-9.eE +-]"
+
 
 def delivered_headers(files: DataFrame) -> DataFrame:
     """The ``header`` line of each delivery that has one."""
@@ -120,7 +125,8 @@ def _parsed(lines: DataFrame, place: Sequence[str]) -> DataFrame:
     is_usual, tokens = F.isnull("layout.indexes"), F.col("tokens")
     reordered = F.array_join(F.transform("layout.indexes", lambda index: F.get(tokens, index)), ",", "")
     in_usual_order = F.when(is_usual, F.col("line")).when(_fault(tokens).isNull(), reordered)
-    parsed = F.from_csv(csv_text.with_end_mark(in_usual_order), f"{EXPORT_DDL}, end_mark string", {"escape": '"'})
+    fields = ", ".join(f"{column} {sql_type}" for column, sql_type in FIELD_TYPES.items())
+    parsed = F.from_csv(csv_text.with_end_mark(in_usual_order), fields, {"escape": '"'})
 
     is_sound = F.col("parsed.end_mark").eqNullSafe(csv_text.END_MARK)
     fault = F.when(~is_sound, F.coalesce(_fault(csv_text.tokens("line")), F.lit(OPEN_QUOTE)))
@@ -130,5 +136,9 @@ def _parsed(lines: DataFrame, place: Sequence[str]) -> DataFrame:
         .withColumn("record", F.when(is_sound, F.col("parsed")))
         .select(*place, fault.alias("fault"), *(f"record.{column}" for column in EXPORT_COLUMNS))
     )
-    doubles = [column for column, sql_type in EXPORT_COLUMNS.items() if sql_type == "double"]
-    return records.withColumns({column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles})
+    return records.withColumns({column: _finite_number(F.col(column)) for column in DOUBLE_COLUMNS})
+
+
+def _finite_number(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when((F.abs(number) < math.inf) & ~text.rlike(NOT_IN_A_NUMBER), number)

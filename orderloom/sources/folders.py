@@ -19,10 +19,32 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    file_system, hadoop_path = _on_file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _on_file_system(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern, in order; none if there is no such folder."""
+    file_system, hadoop_path = _on_file_system(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(hadoop_path) or ())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    file_system, hadoop_path = _on_file_system(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Rename a file or folder, if there is one."""
+    file_system, source = _on_file_system(spark, path)
+    if file_system.exists(source):
+        _, destination = _on_file_system(spark, unused_path)
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise OSError(f"cannot move {path} to {unused_path}")
 
 
 def change_stamp(spark: SparkSession, path: str) -> str:

@@ -1,11 +1,14 @@
 """Star tables as UTF-8 CSV files with a header, for handing over to other systems and back."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.schema.star import Table
 from orderloom.sources.warehouse import Warehouse
 
+CSV = "csv"
+MAY_BREAK_LINES = "may-break-lines"
+
 # Inner quotes are doubled, blanks belong to the value, and times keep their microseconds.
 CSV_DIALECT = {
     "header": True,
@@ -20,30 +23,20 @@ CSV_DIALECT = {
 RECORDS_PER_FILE = 500_000
 
 
-def handover_of(warehouse: Warehouse) -> Warehouse:
-    """The folder in which a warehouse keeps its CSV files."""
-    return Warehouse(warehouse.spark, f"{warehouse.root}/handover")
-
-
-def write_csv(handover: Warehouse, table: Table, frame: DataFrame) -> None:
-    """Write a table's CSV files, replacing earlier ones. Null and empty text both give an empty field."""
+def write_csv(target: Warehouse, table: Table, frame: DataFrame) -> None:
+    """Write a table as the folder ``<name>.csv``, replacing an earlier one. Null and empty text give an empty field."""
     writer = frame.select(*table.columns).write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    with handover.new_version(table.name) as folder:
+    with target.replacing(table.name, CSV, tag=MAY_BREAK_LINES) as folder:
         writer.csv(folder, lineSep="\n", emptyValue="")
 
 
-def read_csv(handover: Warehouse, table: Table) -> DataFrame:
-    """Read back a table that ``write_csv`` has written."""
-    reader = handover.spark.read.options(multiLine=True, lineSep="\n")
-    return _by_column_name(reader, handover.folders(table.name), table)
-
-
-def read_foreign_csv(spark: SparkSession, folder: str, table: Table, line_breaks: bool = False) -> DataFrame:
-    """Read a table from ``<name>.csv``. The file is split among tasks, unless values hold ``line_breaks``."""
-    return _by_column_name(spark.read.options(multiLine=line_breaks), [f"{folder}/{table.name}.csv"], table)
-
+def read_csv(source: Warehouse, table: Table, line_breaks: bool = False) -> DataFrame:
+    """Read a table from the file or folder ``<name>.csv``, whether ``write_csv`` or another system wrote it.
 
-def _by_column_name(reader: DataFrameReader, paths: list[str], table: Table) -> DataFrame:
-    """Columns may come in any order, and empty fields are null. A missing column or unfit value fails the read."""
-    text = reader.options(**CSV_DIALECT).csv(paths, enforceSchema=False, mode="FAILFAST")
+    Columns may come in any order, and empty fields are null. A missing column or unfit value fails the read.
+    Another system's files are split among tasks, unless their values hold ``line_breaks``.
+    """
+    is_own = source.tag(table.name, CSV) == MAY_BREAK_LINES
+    reader = source.spark.read.options(**CSV_DIALECT, multiLine=is_own or line_breaks, mode="FAILFAST")
+    text = reader.csv(source.path(table.name, CSV), enforceSchema=False, lineSep="\n" if is_own else None)
     return text.select(*(F.col(field.name).cast(field.sql_type) for field in table.fields))

@@ -1,6 +1,6 @@
-"""Tables in one folder per range of their key, so that an upsert rewrites only the folders it touches.
+"""Tables in one folder per range of their key, so that an upsert reads and rewrites only the folders it touches.
 
-Ids grow over time, so the rows of a new export fall into a few ranges of a large table.
+Ids mostly grow over time, so the rows of a new export fall into a few ranges of a large table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,47 +8,59 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.labels import among
 from orderloom.functions.numbers import or_zero
+from orderloom.operators.joins import estimated_bytes
+from orderloom.sources.folders import entries
 from orderloom.sources.warehouse import Warehouse
 
-KEY_RANGE = "key_range"
-
-# A range holds 2^24 neighbouring keys. The ranges wrap around, so that sparse keys cannot make more folders.
+# A range holds runs of 2^24 neighbouring keys. The ranges wrap around, so that sparse keys cannot make more folders.
 RANGE_BITS = 24
-MAX_RANGES = 4096
-MAX_FILES_PER_TASK = 256
-
-
-def key_range(key: str) -> Column:
-    """The number of the range that a whole-number key falls into. Null goes with 0."""
-    return F.pmod(F.shiftright(or_zero(key), RANGE_BITS), F.lit(MAX_RANGES))
-
 
-def in_touched_ranges(changes: DataFrame, key: str) -> Column:
-    """Whether a stored row lies in a range that one of the changes falls into.
+# A table has the fewest ranges that keep them below this size on average, and is rewritten when it outgrows them.
+RANGE_COUNTS = (16, 256, 4096)
+RANGE_BYTES = 2**30
 
-    The ranges, at most ``MAX_RANGES``, are collected, so that Spark skips the other folders unread.
-    """
-    return among(KEY_RANGE, [number for (number,) in changes.select(key_range(key)).distinct().collect()])
+MAX_FILES_PER_TASK = 256
 
 
-def read_ranges(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
-    """A table with its ``key_range`` column."""
-    return warehouse.read_partitions(name, f"{schema}, {KEY_RANGE} bigint")
+def key_range(key: str, ranges: int) -> Column:
+    """The number of the range that a whole-number key falls into. Null goes with 0."""
+    return F.pmod(F.shiftright(or_zero(key), RANGE_BITS), F.lit(ranges))
 
 
-def lie_by_range(rows: DataFrame, key: str) -> bool:
+def lie_by_range(rows: DataFrame, key: str, ranges: int = RANGE_COUNTS[-1]) -> bool:
     """Whether each task that reads the rows meets only a few ranges, so that it would write only a few files."""
-    per_task = rows.select(F.spark_partition_id().alias("task"), key_range(key)).distinct().groupBy("task").count()
-    return per_task.where(F.col("count") > MAX_FILES_PER_TASK).isEmpty()
-
-
-def replace_ranges(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, tag: str = "", gather: bool = True
-) -> None:
-    """Replace, all at once, the ranges that the rows fall into.
-
-    Rows that do not yet lie by range need a shuffle to ``gather`` them, which splits a range too large for one task.
-    """
-    ranged = rows.withColumn(KEY_RANGE, key_range(key))
-    gathered = ranged.hint("rebalance", KEY_RANGE) if gather else ranged
-    warehouse.write_partitions(name, gathered, KEY_RANGE, keep_others=True, tag=tag)
+    met = rows.select(F.spark_partition_id().alias("task"), key_range(key, ranges)).distinct().groupBy("task").count()
+    return ranges <= MAX_FILES_PER_TASK or met.where(F.col("count") > MAX_FILES_PER_TASK).isEmpty()
+
+
+class RangedTable:
+    """One upsert into a table, given its ``stored`` rows. Before the first one, these may come from anywhere."""
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, stored: DataFrame):
+        self.warehouse, self.name, self.key, self.stored = warehouse, name, key, stored
+        folders = entries(warehouse.spark, warehouse.path(name), "key_range_of_*")
+        stored_ranges = int(folders[0].removeprefix("key_range_of_").partition("=")[0]) if folders else 0
+        needed = max(stored_ranges, estimated_bytes(stored) // RANGE_BYTES)
+        self.ranges = next((count for count in RANGE_COUNTS if count >= needed), RANGE_COUNTS[-1])
+        self.column = f"key_range_of_{self.ranges}"
+        self.is_in_ranges = self.ranges == stored_ranges
+
+    def near(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the ranges that the changes fall into; all of them if they do not lie in ranges yet.
+
+        The numbers of the ranges are collected, so that Spark skips the other folders unread.
+        """
+        if not self.is_in_ranges:
+            return self.stored
+        touched = [number for (number,) in changes.select(key_range(self.key, self.ranges)).distinct().collect()]
+        ranged = self.warehouse.read_partitions(self.name, f"{self.stored.schema.toDDL()}, {self.column} bigint")
+        return ranged.where(among(self.column, touched)).drop(self.column)
+
+    def replace(self, rows: DataFrame, tag: str = "", gather: bool = True) -> None:
+        """Replace the rows that ``near`` gave by these, all at once.
+
+        Rows that do not lie by range need a shuffle to ``gather`` them, which splits a range too large for one task.
+        """
+        ranged = rows.withColumn(self.column, key_range(self.key, self.ranges))
+        gathered = ranged.hint("rebalance", self.column) if gather else ranged
+        self.warehouse.write_partitions(self.name, gathered, self.column, keep_others=self.is_in_ranges, tag=tag)

@@ -1,23 +1,21 @@
-"""A folder of named Parquet tables.
+"""A folder of named tables, each at the fixed path ``<root>/<name>.parquet`` where any tool can read it.
 
-A table that was put there from outside is ``<root>/<name>.parquet``. A table that a job writes goes
-to a new numbered folder, ``<root>/<name>/v00000001``, which gets a marker file once it is complete and
-checked. Readers take the newest marked folder. So a job that dies or fails its check leaves the
-previous table in place, and a merge can read the table that it replaces. Superseded folders are
-only listed here; removing them is up to the owner.
+A write goes to a new folder under ``_writes`` first. Once it is complete and checked it gets a marker under
+``_pending``, and is then renamed into place: as the whole table, or partition by partition. So a job that dies or
+fails its check leaves the table as it was, a merge can read the table that it replaces, and renames that were cut
+short are finished by the table's next writer. Each table may have one writer at a time.
 
-A partitioned table has one more level, ``v00000001/load=00000002/<column>=<value>``. A load replaces
-just the partitions that it holds. Each table may have one writer at a time.
+What a write replaces is kept in that write's folder. Removing it is up to the warehouse's owner.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from os import PathLike
-from posixpath import basename, dirname
 from typing import Protocol
 from urllib.parse import quote, unquote
 
@@ -28,7 +26,7 @@ from orderloom.concurrency import concurrently
 from orderloom.errors import expect_equal
 from orderloom.schema.export import EXPORT_FILES, EXPORT_FILES_DDL, ORDER_EXPORT, ORDER_EXPORT_DDL
 from orderloom.schema.star import STAR
-from orderloom.sources.folders import absolute, matching, scratch_folder, touch
+from orderloom.sources.folders import absolute, entries, exists, make_folder, move, scratch_folder, touch
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +36,8 @@ DECLARED_SCHEMAS = {
     **{name: table.ddl for name, table in STAR.items()},
 }
 
-# The name of the marker file, up to the tag by which a writer can know its own work after a restart.
-MARKER = "_COMMITTED_"
+PARQUET = "parquet"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Tables(Protocol):
@@ -61,68 +59,72 @@ class Warehouse:
         self.database = database
 
     def __contains__(self, name: str) -> bool:
-        return bool(self._markers(name) or matching(self.spark, f"{self.root}/{name}.parquet"))
+        return exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its declared schema, or under its stored one if none is declared."""
         return self.read(name, DECLARED_SCHEMAS.get(name))
 
+    def path(self, name: str, kind: str = PARQUET) -> str:
+        """Where a table's current rows are. Other kinds of output, such as CSV files, differ in their extension."""
+        return f"{self.root}/{name}.{kind}"
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table's rows without any partition column; by default under the stored schema."""
-        return self.spark.read.load(self.folders(name), format="parquet", schema=schema)
+        return self.spark.read.load(self.path(name), PARQUET, schema, recursiveFileLookup=True)
 
     def read_partitions(self, name: str, schema: str) -> DataFrame:
         """A partitioned table with its partition column, so that filters on it skip whole folders."""
-        reader = self.spark.read.schema(schema).option("basePath", self._version(name))
-        return reader.parquet(*self.folders(name)).drop("load")
-
-    def folders(self, name: str) -> list[str]:
-        """The paths that hold a table's current rows."""
-        writes = [dirname(marker) for marker in self._markers(name)]
-        if not writes:
-            return [f"{self.root}/{name}.parquet"]
-        partitions = [path for write in writes if _is_load(write) for path in matching(self.spark, f"{write}/*=*")]
-        newest = {basename(path): path for path in partitions}
-        return list(newest.values()) or writes[-1:]
-
-    def superseded_folders(self, name: str) -> list[str]:
-        """A table's earlier versions and replaced partitions, which can go once their last readers have ended."""
-        if not self._markers(name):
-            return []
-        version, newest = self._version(name), {basename(folder): folder for folder in self.folders(name)}
-        versions = [path for path in matching(self.spark, f"{self.root}/{name}/v*") if path < version]
-        partitions = matching(self.spark, f"{version}/load=*/*=*")
-        return versions + [path for path in partitions if path < newest.get(basename(path), "")]
-
-    def pattern(self, name: str) -> str:
-        """One glob pattern for all of a table's current paths."""
-        inside_root = ",".join(folder.removeprefix(f"{self.root}/") for folder in self.folders(name))
-        return f"{self.root}/{{{inside_root}}}"
-
-    def is_partitioned_by(self, name: str, column: str) -> bool:
-        """Whether the table's rows lie in one folder per value of this column."""
-        return basename(self.folders(name)[0]).startswith(f"{column}=")
-
-    def tag(self, name: str) -> str | None:
-        """The tag of the table's last write, or None if no job has written it."""
-        markers = self._markers(name)
-        return unquote(basename(markers[-1]).removeprefix(MARKER)) if markers else None
+        return self.spark.read.load(self.path(name), PARQUET, schema)
+
+    def tag(self, name: str, kind: str = PARQUET) -> str | None:
+        """The tag by which a table's writer can know its own work after a restart, if it left one."""
+        return next(map(unquote, entries(self.spark, f"{self.path(name, kind)}/_tag")), None)
+
+    def superseded_folders(self, name: str, kind: str = PARQUET) -> list[str]:
+        """The folders of a table's finished writes. They hold only what was replaced, which no view or job reads."""
+        writes = f"{self.root}/_writes/{name}.{kind}"
+        folders = (f"{writes}/{write}" for write in entries(self.spark, writes))
+        return [folder for folder in folders if exists(self.spark, f"{folder}/finished")]
 
     @contextmanager
-    def new_version(self, name: str, tag: str = "") -> Iterator[str]:
-        """Give a folder to write to, which replaces the table if the block ends without an error."""
-        folder = self._next_numbered(f"{self.root}/{name}/v")
+    def replacing(self, name: str, kind: str = PARQUET, tag: str = "", whole: bool = True) -> Iterator[str]:
+        """Give an unused path to write to, which takes effect if the block ends without an error.
+
+        It replaces the ``whole`` table, or else only those of its folders that it holds itself.
+        """
+        self.recover(name, kind)
+        write = f"{name}.{kind}/{uuid.uuid4().hex}"
+        folder = f"{self.root}/_writes/{write}/{'table' if whole else 'partitions'}"
         yield folder
-        self._commit(name, folder, tag)
+        if tag:
+            make_folder(self.spark, f"{folder}/_tag/{quote(tag, safe='')}")
+        touch(self.spark, f"{self.root}/_pending/{write}")
+        self.recover(name, kind)
+        if self.database and name in STAR and kind == PARQUET:
+            self.expose(name)
+
+    def recover(self, name: str, kind: str = PARQUET) -> None:
+        """Put a table's pending write in place. A writer that builds on the stored rows or tag calls this first."""
+        table, markers = self.path(name, kind), f"{self.root}/_pending/{name}.{kind}"
+        for write in entries(self.spark, markers):
+            folder = f"{self.root}/_writes/{name}.{kind}/{write}"
+            places = {f"partitions/{part}": f"{table}/{part}" for part in entries(self.spark, f"{folder}/partitions")}
+            if exists(self.spark, f"{folder}/table"):
+                places["table"] = table
+            for written, place in places.items():
+                move(self.spark, place, f"{folder}/replaced/{written}")
+                move(self.spark, f"{folder}/{written}", place)
+            move(self.spark, f"{markers}/{write}", f"{folder}/finished")
 
     def write(self, name: str, frame: DataFrame, expected_rows: int | None = None, tag: str = "") -> DataFrame:
         """Replace a table, unless the rows written differ from those expected, and return it as stored."""
-        with self.new_version(name, tag) as folder:
+        with self.replacing(name, tag=tag) as folder:
             frame.write.parquet(folder)
-            stored = self.spark.read.schema(frame.schema).parquet(folder)
             if expected_rows is not None:
-                expect_equal(f"rows of {name}", stored.count(), expected_rows)
-        return stored
+                written = self.spark.read.schema(frame.schema).parquet(folder)
+                expect_equal(f"rows of {name}", written.count(), expected_rows)
+        return self.read(name, frame.schema)
 
     def write_all(self, frames: Mapping[str, DataFrame], tag: str = "") -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as stored."""
@@ -130,16 +132,19 @@ class Warehouse:
         return dict(zip(frames, stored))
 
     def write_partitions(
-        self, name: str, frame: DataFrame, column: str, keep_others: bool = False, tag: str = ""
+        self, name: str, frame: DataFrame, column: str, keep_others: bool = False, tag: str = "", cleared: Iterable = ()
     ) -> None:
-        """Write one folder per value of a column, replacing the whole table or only those folders."""
-        if keep_others and self.is_partitioned_by(name, column):
-            version = self._version(name)
-        else:
-            version = self._next_numbered(f"{self.root}/{name}/v")
-        folder = self._next_numbered(f"{version}/load=")
-        frame.write.partitionBy(column).parquet(folder)
-        self._commit(name, folder, tag)
+        """Write one folder per value of a whole-number column, replacing the whole table or only those folders.
+
+        The folders of the ``cleared`` values are replaced even if the frame has no rows for them.
+        """
+        with self.replacing(name, tag=tag, whole=not keep_others) as folder:
+            frame.write.partitionBy(column).parquet(folder)
+            for value in cleared:
+                make_folder(self.spark, f"{folder}/{column}={NULL_PARTITION if value is None else value}")
+            if not keep_others and not entries(self.spark, folder, f"{column}=*"):
+                # A table without any file would have no columns for other readers.
+                frame.drop(column).where("false").write.parquet(f"{folder}/{column}={NULL_PARTITION}")
 
     def create_view(self, name: str, select: str) -> str:
         """Create or replace a SQL view, and return the name to query it by."""
@@ -150,31 +155,19 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{name} AS {select}")
         return f"{_quoted(self.database)}.{name}"
 
-    def expose(self, name: str) -> str:
-        """Give a star table a SQL name that follows later writes, and return that name."""
-        select = f"SELECT {', '.join(STAR[name].columns)} FROM parquet.{_quoted(self.pattern(name))}"
-        return self.create_view(self._sql_name(name), select)
-
-    def _sql_name(self, name: str) -> str:
-        """Temporary views share one namespace, so their names carry a digest of the root."""
-        return name if self.database else f"{name}_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+    def relation(self, name: str) -> str:
+        """How SQL names a table's path. Spark lists it afresh at every use, so it follows any session's writes."""
+        return f"{PARQUET}.{_quoted(self.path(name))}"
 
-    def _commit(self, name: str, folder: str, tag: str) -> None:
-        touch(self.spark, f"{folder}/{MARKER}{quote(tag, safe='')}")
-        if name in STAR and (self.database or self.spark.catalog.tableExists(self._sql_name(name))):
-            self.expose(name)
+    def select(self, name: str) -> str:
+        """The SQL query that gives a star table."""
+        return f"SELECT {', '.join(STAR[name].columns)} FROM {self.relation(name)}"
 
-    def _markers(self, name: str) -> list[str]:
-        """The markers of the newest version that has any: its own, or those of its loads, oldest first."""
-        markers = matching(self.spark, f"{self.root}/{name}/{{v*,v*/load=*}}/{MARKER}*")
-        return [marker for marker in markers if _version_of(marker) == _version_of(markers[-1])]
-
-    def _version(self, name: str) -> str:
-        return _version_of(self._markers(name)[-1])
-
-    def _next_numbered(self, prefix: str) -> str:
-        taken = matching(self.spark, prefix + "[0-9]" * 8)
-        return f"{prefix}{int(taken[-1][-8:]) + 1 if taken else 1:08d}"
+    def expose(self, name: str) -> str:
+        """Give a star table a SQL name, and return it. Temporary views share a namespace, so theirs has a digest."""
+        select = self.select(name)
+        digest = hashlib.sha256(select.encode()).hexdigest()[:12]
+        return self.create_view(name if self.database else f"{name}_{digest}", select)
 
 
 Input = Tables | str
@@ -194,14 +187,5 @@ def output_warehouse(spark: SparkSession, output: Output) -> Warehouse:
     return output if isinstance(output, Warehouse) else Warehouse(spark, output)
 
 
-def _is_load(folder: str) -> bool:
-    return basename(folder).startswith("load=")
-
-
-def _version_of(marker: str) -> str:
-    folder = dirname(marker)
-    return dirname(folder) if _is_load(folder) else folder
-
-
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

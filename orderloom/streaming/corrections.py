@@ -1,76 +1,60 @@
 """Turning a stream of re-sent rows into additions and withdrawals, which totals can simply add up.
 
-Spark's streaming aggregates can keep each key's latest row, but they do not tell which row it
-replaced. This operator does, from its own state, so that a batch never has to read earlier output.
+Spark's streaming aggregates can keep each key's latest row, but they do not tell which row it replaced. So the
+latest rows are kept in a table by key range, and each batch is compared with the ranges that it touches.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderloom.operators.frames import aliased
+from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming.running import persisted
+from orderloom.streaming.sinks import RunningTable
 
-# 2^12 neighbouring ids share one state entry. That bounds an entry's size, and lets numpy work on many
-# ids at a time instead of being called for each.
-BLOCK_BITS = 12
 
+class LatestRows:
+    """Each key's row with the highest version, of a ``stream`` in which neither is ever null.
 
-def latest_changes(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The changes to "each key's row with the highest version", as the input's columns and a ``sign``.
-
-    A row that becomes its key's latest comes with sign 1, and the row that it replaces with sign -1.
-    Outdated and repeated rows change nothing, so the order of arrival does not matter. Keys and version
-    must be whole numbers and never null.
+    Its changes have the stream's columns and a ``sign``: 1 for a row that becomes its key's latest, and -1 for the
+    row that it replaces. ``weigh`` turns them into what a table of totals folds. Outdated and repeated rows change
+    nothing, so the order of arrival does not matter.
     """
-    numbers = [*keys, version]
-    columns = [*numbers, "payload"]
-
-    # The functions that run on executors are nested, so Spark ships them whole and needs no package there.
-    def latest_positions(*number_columns: np.ndarray) -> np.ndarray:
-        *key_columns, versions = number_columns
-        newest_first = np.lexsort([~versions, *key_columns])
-        starts_key = np.diff(np.stack(key_columns)[:, newest_first]).any(axis=0)
-        return newest_first[np.r_[True, starts_key]]
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.take(latest_positions(*(batch[column].to_numpy() for column in numbers)))
-
-    def update_block(_block: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *known_numbers, known_payloads = state.getOption or [[]] * len(columns)
-        known = [*(np.array(values, "int64") for values in known_numbers), np.array(known_payloads, object)]
-        for batch in batches:
-            both = [np.concatenate([values, batch[column]]) for values, column in zip(known, columns)]
-            latest = latest_positions(*both[:-1])
-            # A known row that is still the latest comes to 0, and so does an arrival that is outdated.
-            sign = np.repeat([-1, 0], [len(known[0]), len(batch)])
-            sign[latest] += 1
-            yield pd.DataFrame({name: values[sign != 0] for name, values in zip([*columns, "sign"], [*both, sign])})
-            known = [values[latest] for values in both]
-        state.update(tuple(values.tolist() for values in known))
 
-    # As JSON, the other columns pass through Python untouched: no null turns a large id into a float.
-    payload = rows.drop(*numbers).schema
-    packed = rows.select(
-        *(F.col(column).cast("bigint") for column in numbers), F.to_json(F.struct(*payload.names)).alias("payload")
-    )
-    # Thinning before the shuffle leaves a hot key one row per Arrow batch.
-    blocks = {f"{key}_block": F.shiftright(key, BLOCK_BITS) for key in keys}
-    changes = (
-        packed.mapInArrow(thin_out, packed.schema)
-        .select(*aliased(blocks), "*")
-        .groupBy(*blocks)
-        .applyInPandasWithState(
-            update_block,
-            outputStructType=", ".join([*(f"{column} bigint" for column in numbers), "payload string, sign bigint"]),
-            stateStructType=", ".join([*(f"{column} array<bigint>" for column in numbers), "payload array<string>"]),
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return changes.withColumn("payload", F.from_json("payload", payload)).select(*numbers, "payload.*", "sign")
+    def __init__(
+        self,
+        target: Warehouse,
+        name: str,
+        stream: DataFrame,
+        keys: Sequence[str],
+        version: str,
+        weigh: Callable[[DataFrame], DataFrame],
+    ):
+        self.stream, self.keys, self.version, self.weigh = stream, list(keys), version, weigh
+        folds = {column: F.max_by(column, version) for column in stream.columns if column not in keys}
+        self.table = RunningTable(target, name, stream, keys, folds, grows=True)
+
+    def weighed(self) -> DataFrame:
+        """A stream with the columns of the weighed changes."""
+        return self.weigh(self.stream.withColumn("sign", F.lit(1)))
+
+    def merge(self, totals: RunningTable, batch: DataFrame, batch_id: int) -> None:
+        """Fold a batch's changes into the totals, and only then its rows into the latest ones.
+
+        A batch that is repeated after a stop thus either finds the totals done, or finds the same changes again.
+        """
+        self.table.target.recover(self.table.name)
+        with persisted(self.table.folded(batch)) as arrived:
+            totals.merge(self.weigh(self.changes(arrived)), batch_id)
+            self.table.merge(arrived, batch_id)
+
+    def changes(self, arrived: DataFrame) -> DataFrame:
+        """The signed changes that rows with distinct keys make."""
+
+        def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
+            return rows.select(*self.keys, F.struct(*self.table.folds, F.lit(sign).alias("sign")).alias(name))
+
+        paired = signed(arrived, 1, "new").join(signed(self.table.near(arrived), -1, "old"), self.keys, "left")
+        newer = paired.where(F.isnull("old") | (F.col("new")[self.version] > F.col("old")[self.version]))
+        return newer.select(*self.keys, F.inline(F.array("new", "old"))).dropna(subset="sign")

@@ -9,31 +9,30 @@ from orderloom.functions.numbers import total
 from orderloom.functions.rules import QUANTITY_BOUND, RATE_BOUND, SALES_BOUND, is_late
 from orderloom.jobs import job
 from orderloom.operators.frames import any_of
+from orderloom.operators.joins import broadcast_if_small
 from orderloom.plans.etl.cleaning import typed_lines
 from orderloom.schema.export import DATE_COLUMNS, EXPORT_FILES, ID_COLUMNS, ORDER_EXPORT, PERSONAL_COLUMNS
 from orderloom.schema.star import FACT
 from orderloom.sources.export_files import RECORD_PLACE, delivered_records, malformed, well_formed
 from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
-from orderloom.streaming.running import FILES_PER_BATCH, arriving, persisted, run_stream
+from orderloom.streaming.running import FILES_PER_BATCH, Arrivals, persisted
 from orderloom.streaming.sinks import RunningTable, append_batch, appended_rows
 
-LOADED_DELIVERIES = "loaded_deliveries"
-LOADED_DELIVERIES_DDL = "digest string, file_id bigint"
-
 
 def new_deliveries(files: DataFrame, batch_id: int, target: Warehouse) -> DataFrame:
     """One file of the batch for each content that no earlier batch has loaded; these are put on record.
 
-    Only digests are compared and shuffled, so any number of copies of one file costs next to nothing.
+    Only digests are compared and shuffled, so any number of copies of one file costs next to nothing. They are
+    kept in a fixed number of folders by their hash, however many batches there have been.
     """
-
-    def on_record(batches: Column) -> DataFrame:
-        return appended_rows(target, LOADED_DELIVERIES, LOADED_DELIVERIES_DDL).where(batches)
-
-    contents = files.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("file_id").alias("file_id"))
-    unseen = contents.join(on_record(F.col("batch") < batch_id), "digest", "left_anti")
-    append_batch(target, LOADED_DELIVERIES, unseen, batch_id)
-    return files.join(on_record(F.col("batch") == batch_id), "file_id", "left_semi")
+    digest = F.sha2("content", 256)
+    delivery = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), "file_id").alias("first")
+    contents = files.select(F.xxhash64(digest).alias("digest_hash"), digest.alias("digest"), delivery)
+    keys, folds = ["digest_hash", "digest"], {"first": F.min("first")}
+    loaded = RunningTable(target, "loaded_deliveries", contents, keys, folds, grows=True)
+    loaded.merge(contents, batch_id)
+    first_seen = loaded.current().where(F.col("first.batch") == batch_id).select("first.file_id").distinct()
+    return files.join(broadcast_if_small(first_seen), "file_id", "left_semi")
 
 
 @job
@@ -49,7 +48,8 @@ def stream_files_to_fact(
             append_batch(target, FACT.name, well_formed(parsed).select(*FACT.columns), batch_id)
             append_batch(target, "malformed_records", malformed(parsed), batch_id)
 
-    run_stream(arriving(Warehouse(spark, data_dir), EXPORT_FILES, files_per_batch), target, "files_to_fact", load)
+    deliveries = Arrivals(Warehouse(spark, data_dir), EXPORT_FILES, files_per_batch)
+    deliveries.run(deliveries.rows(), target, "files_to_fact", load)
     fact = appended_rows(target, FACT.name, FACT.ddl)
     return fact.groupBy("order_date_key").agg(
         F.count("*").alias("order_lines"),
@@ -74,7 +74,8 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Check arriving export rows, quarantine faulty ones without personal data, and count faults per day."""
     target = output_warehouse(spark, output)
-    rows = arriving(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch).drop(*PERSONAL_COLUMNS)
+    export = Arrivals(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch)
+    rows = export.rows().drop(*PERSONAL_COLUMNS)
     faults, is_faulty = row_faults(), F.col("reasons") != ""
     counts = {
         "export_rows": F.lit(True),
@@ -95,5 +96,5 @@ def stream_quality_monitor(
             append_batch(target, "quarantined_export_rows", faulty, batch_id)
             daily.merge(batch, batch_id)
 
-    run_stream(checked, target, daily.name, record)
+    export.run(checked, target, daily.name, record)
     return daily.current()

@@ -6,9 +6,12 @@ are new, and finishes any batch that was cut short.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderloom.sources.folders import make_folder
 from orderloom.sources.warehouse import DECLARED_SCHEMAS, Warehouse
 
 FILES_PER_BATCH = 1000
@@ -16,34 +19,43 @@ FILES_PER_BATCH = 1000
 # By default Spark skips a new file whose timestamp is a week older than that of the newest.
 MAX_FILE_AGE = "36500d"
 
-# No row is ever too late, so state is never dropped and must live on disk. Applied only where unset.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SOURCE_MARK = "source"
 
 
-def arriving(source: Warehouse, name: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of the Parquet files that it has and gains."""
-    reader = source.spark.readStream.schema(DECLARED_SCHEMAS[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(source.pattern(name))
+@dataclass(frozen=True)
+class Arrivals:
+    """The Parquet files that a table has and gains."""
 
+    source: Warehouse
+    name: str
+    files_per_batch: int
 
-def run_stream(stream: DataFrame, target: Warehouse, name: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch and its number to ``on_batch``, which must tolerate a repeat of the last one."""
-    settings = stream.sparkSession.conf
-    defaults = {key: value for key, value in STATE_DEFAULTS.items() if settings.get(key, None) is None}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    try:
-        for key, value in defaults.items():
-            settings.set(key, value)
-        query = writer.start(checkpointLocation=f"{target.root}/checkpoints/{name}")
-    finally:
-        for key in defaults:
-            settings.unset(key)
-    query.awaitTermination()
+    def rows(self) -> DataFrame:
+        """The table as a stream."""
+        reader = self.source.spark.readStream.schema(DECLARED_SCHEMAS[self.name])
+        # Only as a glob may the path of a stream be a single file.
+        pattern = f"{self.source.root}/{{{self.name}.parquet}}"
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(pattern)
+
+    def run(self, stream: DataFrame, target: Warehouse, name: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch of a stream of these rows to ``on_batch``, which must tolerate a repeat of the last one."""
+        checkpoints = Warehouse(target.spark, f"{target.root}/checkpoints")
+        self._refuse_if_replaced(checkpoints, name)
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{checkpoints.root}/{name}").awaitTermination()
+
+    def _refuse_if_replaced(self, checkpoints: Warehouse, name: str) -> None:
+        """A rewritten table has its old rows in new files. It is known by the loss of the last run's newest file."""
+        files = self.source.spark.read.format("binaryFile").load(self.source.path(self.name))
+        stamp = F.md5(F.concat_ws(" ", "_metadata.file_name", "length", F.unix_micros("modificationTime")))
+        checkpoints.recover(name, SOURCE_MARK)
+        last_seen = checkpoints.tag(name, SOURCE_MARK)
+        newest, is_lost = files.agg(F.max_by(stamp, "modificationTime"), F.every(stamp != last_seen)).first()
+        if is_lost:
+            raise ValueError(f"{self.name} was replaced, so its rows would count twice; give the stream a new output")
+        if newest != last_seen:
+            with checkpoints.replacing(name, SOURCE_MARK, tag=newest) as folder:
+                make_folder(checkpoints.spark, folder)
 
 
 @contextmanager

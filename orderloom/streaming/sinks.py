@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import aliased
-from orderloom.sources.folders import staged
-from orderloom.sources.key_ranges import in_touched_ranges, read_ranges, replace_ranges
+from orderloom.sources.key_ranges import RangedTable
 from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming.running import persisted
 
 APPENDED = "appended"
 
@@ -21,6 +21,7 @@ def _no_rows(target: Warehouse, schema: StructType | str) -> DataFrame:
 
 def append_batch(target: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a table. A repeated batch replaces its own folder, so nothing doubles."""
+    target.recover(name)
     if name in target and target.tag(name) != APPENDED:
         raise ValueError(f"{name} in {target.root} was written by another job; give the stream an output of its own")
     target.write_partitions(name, rows.withColumn("batch", F.lit(batch_id)), "batch", keep_others=True, tag=APPENDED)
@@ -34,7 +35,7 @@ def appended_rows(target: Warehouse, name: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A table with one row per key, into which the rows of a ``stream`` are folded.
+    """A table with one row per key, into which batches with the columns of ``stream`` are folded.
 
     Each of the ``folds`` aggregates a column into itself, as a sum or a maximum does, so that stored and
     new rows fold alike. ``finish`` may then add columns and drop rows that have come to nothing. A table
@@ -52,31 +53,36 @@ class RunningTable:
 
     def current(self) -> DataFrame:
         """The table after the last finished batch."""
-        schema = self.finish(self._folded(self.stream)).schema
+        schema = self.finish(self.folded(self.stream)).schema
         return self.target.read(self.name, schema) if self.name in self.target else _no_rows(self.target, schema)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The part of the table in which the keys of some rows can be."""
+        return self._ranged().near(rows)
+
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether the table's last write was that of this batch."""
+        self.target.recover(self.name)
+        return self.target.tag(self.name) == str(batch_id)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold a batch into the table, unless the table's last write carries this batch's tag."""
-        tag = f"batch-{batch_id}"
-        if self.target.tag(self.name) == tag:
-            # The batch must run all the same, or the stream's state would not move on.
-            batch.write.format("noop").mode("append").save()
-        elif self.grows:
-            replace_ranges(self.target, self.name, self._touched_ranges_with(batch), self.keys[0], tag)
-        else:
-            self.target.write(self.name, self._merged(self.current(), batch), tag=tag)
-
-    def _touched_ranges_with(self, batch: DataFrame) -> DataFrame:
-        stored = self.current()
-        if self.name in self.target:
-            batch = staged(self._folded(batch))
-            stored = read_ranges(self.target, self.name, stored.schema.toDDL())
-            stored = stored.where(in_touched_ranges(batch, self.keys[0]))
-        return self._merged(stored, batch)
+        """Fold a batch into the table, unless that has been done."""
+        if self.has_merged(batch_id):
+            return
+        if not self.grows:
+            self.target.write(self.name, self._merged(self.current(), batch), tag=str(batch_id))
+            return
+        with persisted(self.folded(batch)) as folded:
+            table = self._ranged()
+            table.replace(self._merged(table.near(folded), folded), str(batch_id))
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        return rows.groupBy(*self.keys).agg(*aliased(self.folds))
+
+    def _ranged(self) -> RangedTable:
+        return RangedTable(self.target, self.name, self.keys[0], self.current())
 
     def _merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         columns = [*self.keys, *self.folds]
-        return self.finish(self._folded(stored.select(*columns).union(batch.select(*columns))))
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*aliased(self.folds))
+        return self.finish(self.folded(stored.select(*columns).union(batch.select(*columns))))

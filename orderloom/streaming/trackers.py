@@ -3,6 +3,8 @@
 There is no watermark: a correction counts however old its order is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +18,24 @@ from orderloom.prediction.features import ORDER_TIME
 from orderloom.schema.export import ORDER_EXPORT
 from orderloom.schema.star import DIM_CUSTOMER
 from orderloom.sources.warehouse import Output, Warehouse, output_warehouse
-from orderloom.streaming.corrections import latest_changes
-from orderloom.streaming.running import FILES_PER_BATCH, arriving, run_stream
+from orderloom.streaming.corrections import LatestRows
+from orderloom.streaming.running import FILES_PER_BATCH, Arrivals
 from orderloom.streaming.sinks import RunningTable
 
 REVENUE_AT_RISK = "revenue_at_risk"
 
 
-def _arriving_lines(spark: SparkSession, data_dir: str, files_per_batch: int, *needed: str) -> DataFrame:
-    lines = typed_lines(arriving(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch))
-    return lines.dropna(subset=list(needed))
+def _export(spark: SparkSession, data_dir: str, files_per_batch: int) -> Arrivals:
+    return Arrivals(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch)
+
+
+def _lines(export: Arrivals, *needed: str) -> DataFrame:
+    return typed_lines(export.rows()).dropna(subset=list(needed))
 
 
-def _caught_up(table: RunningTable) -> DataFrame:
-    run_stream(table.stream, table.target, table.name, table.merge)
-    return table.current()
+def _caught_up(export: Arrivals, latest: LatestRows, totals: RunningTable) -> DataFrame:
+    export.run(latest.stream, totals.target, totals.name, partial(latest.merge, totals))
+    return totals.current()
 
 
 @job
@@ -38,23 +43,29 @@ def stream_daily_late_rate(
     spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the late rate per order day and shipping mode current. A correction withdraws the earlier row."""
-    lines = _arriving_lines(spark, data_dir, files_per_batch, "order_item_id").select(
+    export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
+    lines = _lines(export, "order_item_id").select(
         "order_item_id",
         "export_row",
         F.to_date("order_date").alias("order_day"),
         "shipping_mode",
         is_late().cast("int").alias("late"),
     )
-    changes = latest_changes(lines, ["order_item_id"], "export_row").dropna(subset="order_day")
+
+    def counted(changes: DataFrame) -> DataFrame:
+        dated = changes.dropna(subset="order_day")
+        return dated.withColumns({"order_lines": F.col("sign"), "late_lines": F.col("sign") * F.col("late")})
+
+    latest = LatestRows(target, "latest_line_outcomes", lines, ["order_item_id"], "export_row", counted)
     days = RunningTable(
-        output_warehouse(spark, output),
+        target,
         "daily_late_rate",
-        changes.withColumns({"order_lines": F.col("sign"), "late_lines": F.col("sign") * F.col("late")}),
+        latest.weighed(),
         keys=["order_day", "shipping_mode"],
         folds={"order_lines": F.sum("order_lines"), "late_lines": F.sum("late_lines")},
         finish=lambda days: days.where("order_lines > 0").withColumn("late_rate", ratio("late_lines", "order_lines")),
     )
-    return _caught_up(days)
+    return _caught_up(export, latest, days)
 
 
 @job
@@ -65,14 +76,20 @@ def stream_settlement_tracker(
 
     An order's latest row is always the latest of one of its lines, so it is among the changes.
     """
+    export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
     line_key = ["order_id", "order_item_id"]
-    lines = _arriving_lines(spark, data_dir, files_per_batch, *line_key).select(
+    lines = _lines(export, *line_key).select(
         *line_key, "export_row", "order_status", or_zero(cents("sales")).alias("cents")
     )
+
+    def valued(changes: DataFrame) -> DataFrame:
+        return changes.withColumn("value_cents", F.col("sign") * F.col("cents"))
+
+    latest = LatestRows(target, "latest_line_values", lines, line_key, "export_row", valued)
     orders = RunningTable(
-        output_warehouse(spark, output),
+        target,
         "order_settlement",
-        latest_changes(lines, line_key, "export_row").withColumn("value_cents", F.col("sign") * F.col("cents")),
+        latest.weighed(),
         keys=["order_id"],
         folds={
             "export_row": F.max("export_row"),
@@ -81,7 +98,7 @@ def stream_settlement_tracker(
         },
         grows=True,
     )
-    by_status = _caught_up(orders).groupBy("order_status", status_bucket().alias("status_bucket"))
+    by_status = _caught_up(export, latest, orders).groupBy("order_status", status_bucket().alias("status_bucket"))
     return by_status.agg(F.count("*").alias("orders"), from_cents(F.sum("value_cents")).alias("order_value"))
 
 
@@ -102,11 +119,11 @@ def stream_revenue_at_risk(
 ) -> DataFrame:
     """Keep revenue on late lines per segment current. Unknown customers keep their exported segment.
 
-    Totals are kept per customer and matched to the stored customers after each batch. So the largest
-    customer joins as one row, and a withdrawal meets its line even if the segment has changed.
+    Totals are kept per customer and matched to the stored customers at the end of every run. So the
+    largest customer joins as one row, and a changed customer shows even if no line has arrived.
     """
-    target = output_warehouse(spark, output)
-    lines = _arriving_lines(spark, data_dir, files_per_batch, "order_item_id").select(
+    export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
+    lines = _lines(export, "order_item_id").select(
         "order_item_id",
         "export_row",
         "customer_id",
@@ -114,26 +131,22 @@ def stream_revenue_at_risk(
         cents("sales").alias("cents"),
         is_late().cast("int").alias("late"),
     )
-    signed_cents = F.col("sign") * F.col("cents")
-    amounts = {"lines": F.col("sign"), "sales_cents": signed_cents, "late_cents": signed_cents * F.col("late")}
+
+    def valued(changes: DataFrame) -> DataFrame:
+        value = F.col("sign") * F.col("cents")
+        return changes.withColumns({"lines": F.col("sign"), "sales_cents": value, "late_cents": value * F.col("late")})
+
+    latest = LatestRows(target, "latest_line_revenue", lines, ["order_item_id"], "export_row", valued)
     customers = RunningTable(
         target,
         "revenue_by_customer",
-        latest_changes(lines, ["order_item_id"], "export_row").withColumns(amounts),
+        latest.weighed(),
         keys=["customer_id", "exported_segment"],
-        folds={name: F.sum(name) for name in amounts},
+        folds={name: F.sum(name) for name in ("lines", "sales_cents", "late_cents")},
         grows=True,
     )
-
-    def segments() -> DataFrame:
-        return _revenue_by_segment(customers.current(), Warehouse(spark, data_dir)[DIM_CUSTOMER.name])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        customers.merge(batch, batch_id)
-        target.write(REVENUE_AT_RISK, segments())
-
-    run_stream(customers.stream, target, customers.name, update)
-    return target[REVENUE_AT_RISK] if REVENUE_AT_RISK in target else segments()
+    segments = _revenue_by_segment(_caught_up(export, latest, customers), export.source[DIM_CUSTOMER.name])
+    return target.write(REVENUE_AT_RISK, segments)
 
 
 def _against_last_week(weeks: DataFrame) -> DataFrame:
@@ -150,21 +163,26 @@ def stream_capture_watch(
 
     Keeping the longest delay per order and week also counts each order exactly once in its week.
     """
-    sightings = _arriving_lines(spark, data_dir, files_per_batch, "order_id", "order_date").select(
+    export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
+    sightings = _lines(export, "order_id", "order_date").select(
         "order_id",
-        F.unix_date(week_start("order_date")).alias("monday"),
+        week_start("order_date").alias("week_start"),
         F.datediff("exported_at", "order_date").alias("max_delay_days"),
     )
-    changes = latest_changes(sightings, ["order_id", "monday"], "max_delay_days")
+
+    def counted(changes: DataFrame) -> DataFrame:
+        return changes.withColumnRenamed("sign", "orders")
+
+    latest = LatestRows(target, "longest_delays", sightings, ["order_id", "week_start"], "max_delay_days", counted)
     weeks = RunningTable(
-        output_warehouse(spark, output),
+        target,
         "capture_watch",
-        changes.withColumns({"week_start": F.date_from_unix_date("monday"), "orders": F.col("sign")}),
+        latest.weighed(),
         keys=["week_start"],
         folds={"orders": F.sum("orders"), "max_delay_days": F.max("max_delay_days").cast("int")},
         finish=_against_last_week,
     )
-    return _caught_up(weeks)
+    return _caught_up(export, latest, weeks)
 
 
 @job
@@ -179,9 +197,9 @@ def stream_late_risk_alerts(
 
     If the output holds no model yet, one is fitted on the star and saved there first.
     """
-    target = output_warehouse(spark, output)
-    model = models.kept_model(Warehouse(spark, data_dir), target)
-    lines = _arriving_lines(spark, data_dir, files_per_batch, "order_id")
+    export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
+    model = models.kept_model(export.source, target)
+    lines = _lines(export, "order_id")
     scores = models.scored(model, lines.select("order_id", "exported_at", *ORDER_TIME.columns)).select(
         "order_id",
         F.lit(1).alias("scored_rows"),
@@ -201,4 +219,5 @@ def stream_late_risk_alerts(
         finish=lambda orders: orders.withColumn("alert", F.col("max_late_probability") >= threshold),
         grows=True,
     )
-    return _caught_up(alerts)
+    export.run(scores, target, alerts.name, alerts.merge)
+    return alerts.current()

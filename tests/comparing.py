@@ -32,6 +32,11 @@ def written_columns(folder: Path) -> set[str]:
     return {name for path in folder.rglob("part-*.parquet") for name in pq.read_schema(path).names}
 
 
+def folders_of(files: Iterable[str]) -> set[str]:
+    """The names of the folders that directly hold some files."""
+    return {file.split("/")[-2] for file in files}
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of a frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -5,10 +5,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from orderloom.sources import warehouse
 from orderloom.sources.warehouse import Warehouse
+from tests.comparing import physical_plan
 from tests.samples import awkward_tables, data_folder
 
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -70,6 +72,19 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the frames that are written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def stopped_before_commit(monkeypatch):
     """Make a job die when it has written a table's files, but has not yet marked them as complete."""
@@ -78,7 +93,7 @@ def stopped_before_commit(monkeypatch):
     @contextmanager
     def stop_at(table):
         def touch_or_die(spark, path):
-            if f"/{table}/v0" in path:
+            if f"/_pending/{table}." in path:
                 raise InterruptedError("stopped for the test")
             touch(spark, path)
 

@@ -1,7 +1,11 @@
 """Reading raw CSV files. The broken lines in here are made up for the tests."""
 
 import random
+from datetime import datetime
 
+import pytest
+
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, ISO_DATE_FORMAT, export_timestamp
 from orderloom.plans.etl.files_to_star import etl_csv_to_star
 from orderloom.plans.etl.ingest import export_header_audit, read_export_files
 from orderloom.schema.export import EXPORT_COLUMNS, PERSONAL_COLUMNS
@@ -45,6 +49,7 @@ def test_malformed_records_keep_their_place_and_lose_their_values(spark, tmp_pat
 def test_an_unreadable_number_costs_only_its_own_field(spark, tmp_path):
     numbers = {"7": (7, 7.0), "1.5": (None, 1.5), "1e3": (None, 1000.0), "3000000000": (None, 3e9)}
     numbers |= dict.fromkeys(["n/a", '"12,50"', "NaN", "Inf", "-Infinity", '""'], (None, None))
+    numbers |= dict.fromkeys(["12d", "7F", "0x1p3", "1e999", "1-2", "."], (None, None))
     lines = ["Order Item Quantity,Sales,Market", *(f"{text},{text},Europe" for text in numbers)]
     records = records_of(spark, tmp_path, delivery(1, lines)).select("order_item_quantity", "sales", "market")
     assert records.collect() == [(*read, "Europe") for read in numbers.values()]
@@ -73,5 +78,29 @@ def test_plain_files_give_the_records_of_deliveries_however_they_are_split(spark
     assert_rows(plain.withColumn("file_id", plain.file_id - 1).drop("file_name"), delivered.drop("file_name"))
 
 
-def test_plain_files_give_the_same_star_as_deliveries(spark, tmp_path, awkward_data):
-    assert_as_defined(etl_csv_to_star(spark, plain_files(tmp_path / "raw")), awkward_data, "etl_files_to_star")
+def test_plain_files_give_the_same_star_as_deliveries(spark, tmp_path, awkward_data, target):
+    etl_csv_to_star(spark, plain_files(tmp_path / "raw"), target)
+    assert_as_defined(target["etl_validation"], awkward_data, "etl_files_to_star")
+
+
+def test_lines_get_the_first_record_of_their_order_and_dates_of_any_given_format(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    header = "Order Item Id,Order Id,Order City,order date (DateOrders)\n"
+    (tmp_path / "raw" / "b.csv").write_text(header + "3,7,Oslo,2018-02-10 07:05:09\n4,,Bern,10.2.2018\n")
+    (tmp_path / "raw" / "a.csv").write_text(header + "1,7,São Paulo,2/9/2018 7:05\n2,,Rome,\n", "latin-1")
+    lines = etl_csv_to_star(spark, str(tmp_path / "raw"), tmp_path / "out", [EXPORT_DATE_FORMAT, ISO_DATE_FORMAT])
+    assert_rows(
+        lines.select("order_item_id", "order_city", "order_date_key"),
+        [(1, "São Paulo", 20180209), (2, "Rome", None), (3, "São Paulo", 20180210), (4, "Rome", None)],
+    )
+    assert any("São Paulo" in file.read_text("utf-8") for file in (tmp_path / "out" / "dim_order.csv").glob("*.csv"))
+
+
+def test_a_date_format_is_read_strictly(spark):
+    texts = ["11.03.2018T02:30", "11.3.2018T02:30", "30.02.2018T02:30", "11-03-2018T02:30"]
+    dates = spark.createDataFrame([(text,) for text in texts], "text string")
+    read = dates.select(export_timestamp("text", "dd.MM.yyyy'T'HH:mm")).collect()
+    assert [moment for (moment,) in read] == [datetime(2018, 3, 11, 2, 30), None, None, None]
+    for unknown in ("MMM d yyyy", "H:mm"):
+        with pytest.raises(ValueError, match="date format"):
+            export_timestamp("text", unknown)

@@ -6,11 +6,11 @@ from decimal import Decimal
 import pyarrow.csv
 import pytest
 
-from orderloom.plans.etl.loading import load_warehouse_from_csv
+from orderloom.plans.etl.loading import load_warehouse_from_csv, write_star_as_csv
 from orderloom.schema.star import DIM_CATEGORY, DIM_ORDER
-from orderloom.sources.handover import read_csv, read_foreign_csv, write_csv
+from orderloom.sources.handover import read_csv, write_csv
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_rows
+from tests.comparing import assert_as_defined, assert_rows
 from tests.samples import NAMES, arrow_table, data_folder, fact_row, sound_dimensions
 
 
@@ -26,14 +26,14 @@ def test_values_survive_the_handover_and_empty_text_becomes_null(spark, tmp_path
 def test_a_value_that_does_not_fit_its_type_fails_the_read(spark, tmp_path):
     (tmp_path / "dim_category.csv").write_text("category_id,category_name\nseven,Kites\n")
     with pytest.raises(Exception, match="seven"):
-        read_foreign_csv(spark, str(tmp_path), DIM_CATEGORY).collect()
+        read_csv(Warehouse(spark, tmp_path), DIM_CATEGORY).collect()
 
 
 def test_line_breaks_in_foreign_files_fail_the_read_unless_they_are_announced(spark, tmp_path):
     (tmp_path / "dim_category.csv").write_text('category_id,category_name\n7,"Kites\nand lines"\n')
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        read_foreign_csv(spark, str(tmp_path), DIM_CATEGORY).collect()
-    assert_rows(read_foreign_csv(spark, str(tmp_path), DIM_CATEGORY, line_breaks=True), [(7, "Kites\nand lines")])
+        read_csv(Warehouse(spark, tmp_path), DIM_CATEGORY).collect()
+    assert_rows(read_csv(Warehouse(spark, tmp_path), DIM_CATEGORY, line_breaks=True), [(7, "Kites\nand lines")])
 
 
 def test_files_load_by_column_name_and_each_rejected_row_has_its_reason(spark, tmp_path, target):
@@ -67,3 +67,8 @@ def test_files_load_by_column_name_and_each_rejected_row_has_its_reason(spark, t
             (None, "null_key", 1),
         ],
     )
+
+
+def test_the_loader_reads_the_written_star_where_it_lies(spark, awkward_data, target):
+    write_star_as_csv(spark, awkward_data, target)
+    assert_as_defined(load_warehouse_from_csv(spark, target.root), awkward_data, "load_warehouse")

@@ -1,19 +1,23 @@
 """Merges can be repeated and stopped, and rewrite no more than they must."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
+from orderloom.definitions import definition
+from orderloom.plans.etl.live_refresh import apply_export, refresh_live_warehouse
 from orderloom.plans.etl.merging import (
     EXTENDED_DIMENSIONS,
     add_new_dimension_members,
     merge_export_into_fact,
     merge_export_into_orders,
 )
-from orderloom.schema.star import DIM_ORDER, FACT
+from orderloom.schema.star import DIM_ORDER, FACT, STAR
+from orderloom.sources import key_ranges
 from orderloom.sources.key_ranges import RANGE_BITS, lie_by_range
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_as_defined, assert_rows, sql_rows
+from tests.comparing import assert_as_defined, assert_rows, folders_of, sql_rows
 from tests.samples import data_folder, export_row, fact_row
 
 
@@ -40,10 +44,11 @@ def test_a_later_merge_rewrites_only_the_key_ranges_that_it_touches(spark, tmp_p
     first = data_folder(tmp_path / "first", fact_order_items=stored, order_export=[export_row(2)])
     second = data_folder(tmp_path / "second", order_export=[export_row(far, sales=7.0), export_row(far + 2)])
     merge_export_into_fact(spark, first, target)
-    before = set(target.folders(FACT.name))
+    before = set(target[FACT.name].inputFiles())
 
     merged = merge_export_into_fact(spark, second, target)
-    assert [folder.rpartition("/")[2] for folder in set(target.folders(FACT.name)) - before] == ["key_range=5"]
+    assert folders_of(set(target[FACT.name].inputFiles()) ^ before) == {"key_range_of_16=5"}
+    assert target.read(FACT.name).columns == FACT.columns
     assert_rows(
         merged.select("order_item_id", "merge_action"),
         [(1, "kept"), (2, "kept"), (far, "updated"), (far + 1, "kept"), (far + 2, "inserted")],
@@ -51,6 +56,45 @@ def test_a_later_merge_rewrites_only_the_key_ranges_that_it_touches(spark, tmp_p
     assert merged.where(merged.order_item_id == far).first().sales == Decimal(7)
 
 
+@pytest.mark.parametrize(
+    ("merge", "name"),
+    [
+        (merge_export_into_fact, "fact_order_items"),
+        (merge_export_into_orders, "dim_order"),
+        (add_new_dimension_members, "dim_customer"),
+    ],
+)
+def test_a_later_merge_reads_only_the_key_ranges_that_it_touches(spark, tmp_path, target, written_plans, merge, name):
+    far = 5 << RANGE_BITS
+    merge(spark, data_folder(tmp_path / "first", order_export=[export_row(1)]), target)
+    written_plans.clear()
+    merge(spark, data_folder(tmp_path / "second", order_export=[export_row(far, customer_id=far)]), target)
+    scans = [line for plan in written_plans for line in plan.splitlines() if target.path(name) in line]
+    assert len(scans) >= 2 and all(re.search(r"PartitionFilters: \[.*key_range_of_16#\d+L = 5", scan) for scan in scans)
+
+
+def test_a_table_that_outgrows_its_ranges_gets_more_of_them(spark, tmp_path, target, monkeypatch):
+    keys = [1, 17 << RANGE_BITS]
+    merge_export_into_fact(spark, data_folder(tmp_path / "first", order_export=list(map(export_row, keys))), target)
+    monkeypatch.setattr(key_ranges, "RANGE_BYTES", 1)
+    merged = merge_export_into_fact(spark, data_folder(tmp_path / "second", order_export=[export_row(2)]), target)
+    assert_rows(merged.select("order_item_id"), [(key,) for key in [*keys, 2]])
+    assert folders_of(target[FACT.name].inputFiles()) == {"key_range_of_4096=0", "key_range_of_4096=17"}
+
+
+def test_applying_an_export_after_a_stop_or_twice_gives_the_same_warehouse(
+    spark, awkward_data, target, stopped_before_commit
+):
+    target.write_all({name: Warehouse(spark, awkward_data)[name] for name in STAR})
+    with stopped_before_commit(FACT.name):
+        refresh_live_warehouse(spark, awkward_data, target)
+    apply_export(spark, {"order_export": Warehouse(spark, awkward_data)["order_export"]}, target)
+    again = refresh_live_warehouse(spark, awkward_data, target)
+    expected = f"SELECT * REPLACE (value_after AS value_before) FROM ({definition('refresh_live_warehouse')})"
+    assert_rows(again.dropna(subset="value_after"), sql_rows(awkward_data, f"{expected} WHERE value_after IS NOT NULL"))
+    assert not target["gate_report"].where("NOT passed").isEmpty()
+
+
 def test_serial_keys_lie_by_range_and_scattered_ones_do_not(spark):
     keys = spark.range(10_000, numPartitions=2).selectExpr("id AS serial", "xxhash64(id) AS scattered")
     assert lie_by_range(keys, "serial") and not lie_by_range(keys, "scattered")

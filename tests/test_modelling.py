@@ -6,11 +6,11 @@ import pytest
 from orderloom.plans.etl.cleaning import clean_export
 from orderloom.plans.etl.files_to_star import etl_files_to_star
 from orderloom.plans.etl.star_tables import build_dim_order
-from orderloom.plans.etl.yearly import FACT_BY_YEAR, reload_year, store_fact_by_year, stored_years
+from orderloom.plans.etl.yearly import lines_of_year, reload_year, store_fact_by_year, store_years, stored_years
 from orderloom.schema.export import DEAD_COLUMNS, DUPLICATE_COLUMNS, PERSONAL_COLUMNS
 from orderloom.schema.star import STAR
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_rows, written_columns
+from tests.comparing import assert_rows, folders_of, physical_plan, written_columns
 from tests.samples import arrow_table, csv_lines, data_folder, delivery, export_row
 
 DROPPED = {*PERSONAL_COLUMNS, *DEAD_COLUMNS, *DUPLICATE_COLUMNS}
@@ -61,9 +61,19 @@ def test_a_dimension_is_written_in_key_order_across_its_files(spark, tmp_path, t
 def test_reloading_a_year_doubles_nothing_and_touches_no_other_year(spark, target, awkward_data):
     star = Warehouse(spark, awkward_data)
     store_fact_by_year(spark, star, target)
-    before = set(target.folders(FACT_BY_YEAR))
+    before = set(stored_years(target).inputFiles())
     reload_year(star, target, 2016)
 
-    (reloaded,) = set(target.folders(FACT_BY_YEAR)) - before
-    assert reloaded.endswith("order_year=2016")
+    assert folders_of(set(stored_years(target).inputFiles()) ^ before) == {"order_year=2016"}
     assert_rows(stored_years(target).drop("order_year"), star["fact_order_items"])
+    plan = physical_plan(lines_of_year(star, 2016))
+    assert "GreaterThanOrEqual(order_date_key,2016" in plan and "LessThanOrEqual(order_date_key,2016" in plan
+
+
+@pytest.mark.parametrize("year", [2016, None, 1999])
+def test_reloading_a_year_that_has_no_lines_any_more_empties_it(spark, target, awkward_data, year):
+    star = Warehouse(spark, awkward_data)
+    store_years(star, target)
+    others = [row for row in stored_years(target).collect() if row.order_year != year]
+    reload_year({"dim_date": star["dim_date"], "fact_order_items": star["fact_order_items"].limit(0)}, target, year)
+    assert_rows(stored_years(target), others)

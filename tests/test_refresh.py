@@ -8,7 +8,7 @@ from orderloom.plans.etl.refresh import refresh_end_to_end
 from orderloom.plans.etl.star_tables import first_members
 from orderloom.schema.export import PERSONAL_COLUMNS
 from orderloom.schema.star import STAR
-from orderloom.sources.warehouse import MARKER, Warehouse
+from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_as_defined, assert_rows, written_columns
 from tests.samples import add_file, data_folder, export_row
 
@@ -41,8 +41,8 @@ def test_a_run_that_is_stopped_in_every_stage_redoes_no_finished_table(
         with stopped_before_commit(table):
             refresh_end_to_end(spark, awkward_data, target)
     assert_as_defined(refresh_end_to_end(spark, awkward_data, target), awkward_data, "refresh_end_to_end")
-    finished = [marker.parents[1] for marker in (tmp_path / "output").rglob(f"{MARKER}*")]
-    assert len(finished) == len(set(finished))
+    finished = [marker.parents[1] for marker in (tmp_path / "output").rglob("finished")]
+    assert finished and len(finished) == len(set(finished))
 
 
 def test_nothing_is_loaded_or_published_if_the_gate_fails(spark, tmp_path, monkeypatch):

@@ -1,5 +1,7 @@
 """What reports, views and the dashboard leave behind, beyond the rows that they return."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,12 +9,14 @@ from orderloom.errors import ConsistencyError
 from orderloom.plans.dashboard import visuals
 from orderloom.plans.etl.merging import merge_export_into_fact
 from orderloom.plans.reports import business_review
+from orderloom.plans.reports.clean_window import report_on_clean_window
 from orderloom.plans.reports.delivery import promise_reset_what_if
-from orderloom.plans.reports.scope import clean_window_headline, within_window
+from orderloom.plans.reports.scope import clean_window_headline
 from orderloom.plans.reports.views import VIEWS, publish_reporting_views
+from orderloom.plans.reports.windows import within_window
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_as_defined, assert_rows
-from tests.samples import add_file, arrow_table, data_folder, export_row, fact_row, sound_dimensions
+from tests.comparing import assert_as_defined, assert_rows, physical_plan
+from tests.samples import add_file, arrow_table, calendar_row, data_folder, export_row, fact_row, sound_dimensions
 
 
 @pytest.fixture
@@ -34,7 +38,7 @@ def test_views_are_queried_by_name_and_follow_their_tables(spark, tmp_path, one_
     assert lines() == 1
     add_file(tmp_path / "in", "fact_order_items", [fact_row(2)])
     assert lines() == 2
-    merge_export_into_fact(spark, one_line, Warehouse(spark, one_line, database))
+    merge_export_into_fact(spark.newSession(), one_line, one_line)
     assert lines() == 3
 
 
@@ -67,10 +71,23 @@ def test_the_clean_window_can_be_moved_and_includes_both_ends(spark, one_line):
     assert_rows(headline.select("data_scope", "order_lines"), [("all_lines", 1), ("clean_window", 1)])
 
 
-def test_any_report_can_be_limited_to_the_clean_window(spark, awkward_data):
-    star = Warehouse(spark, awkward_data)
-    inside = clean_window_headline(spark, star).where("data_scope = 'clean_window'").drop("data_scope").first()
-    assert_rows(clean_window_headline(spark, within_window(star)).drop("data_scope"), [inside, inside])
+def test_a_window_includes_both_ends_reads_only_its_years_and_leaves_the_other_views(spark, tmp_path, target):
+    days = [calendar_row(date.fromisoformat(day)) for day in ("2014-12-31", "2015-01-01", "2017-09-30", "2017-10-01")]
+    keys = [*(day["date_key"] for day in days), 20160101, None]
+    lines = [fact_row(number, order_date_key=key) for number, key in enumerate(keys)]
+    data = data_folder(tmp_path / "in", **sound_dimensions() | {"dim_date": days}, fact_order_items=lines)
+    publish_reporting_views(spark, data)
+    report_on_clean_window(spark, data, target)
+
+    assert_rows(target["window_coverage"], [(2, 4)])
+    assert target["profit_headline"].first().total_sales == target["dashboard_cards"].first().total_sales == 20
+    assert spark.table("v_discount_impact").first().order_lines == 6
+    windowed = spark.table("v_discount_impact_in_window")
+    assert windowed.first().order_lines == 2
+    assert "PartitionFilters: [isnotnull(order_year" in physical_plan(windowed)
+
+    one_day = within_window(Warehouse(spark, data), ["2017-10-01", "2017-10-01"])
+    assert_rows(one_day["fact_order_items"].select("order_item_id"), [(3,)])
 
 
 def test_a_refresh_replaces_the_dataset_of_each_visual(spark, tmp_path, one_line, target):

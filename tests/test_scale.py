@@ -59,3 +59,14 @@ def test_reducing_lines_to_orders_shares_its_shuffle_with_the_join(spark, awkwar
 def test_slicers_are_pushed_down_to_the_scans(spark, awkward_data):
     plan = physical_plan(all_jobs()["sliced_kpi_cards"](spark, awkward_data))
     assert all(f"In({slicer}," in plan for slicer in ("year", "market", "customer_segment", "shipping_mode"))
+
+
+def test_the_loader_shuffles_the_whole_fact_only_once(spark, awkward_data, written_plans):
+    all_jobs()["load_warehouse"](spark, awkward_data)
+    wide_scan = r"FileScan parquet \[[^]]*store_longitude.*orderloom-stage"
+    assert sum(len(re.findall(wide_scan, plan)) for plan in written_plans) == 1
+
+
+def test_a_measure_grouped_by_the_column_that_it_filters_on_stays_distributed(spark, awkward_data):
+    result = all_jobs()["adhoc_measure_query"](spark, awkward_data, ["lines_at_loss"], ["order_item_profit"])
+    assert "Window" not in physical_plan(result)

@@ -1,6 +1,7 @@
 """Arrival order, batch boundaries and restarts change no result of a stream."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.prediction.scoring import score_export_lines
 from orderloom.schema.export import PERSONAL_COLUMNS
 from orderloom.schema.star import FACT
+from orderloom.sources import folders
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import intake, trackers
 from tests.comparing import assert_as_defined, assert_rows, written_columns
@@ -40,6 +42,7 @@ def run_in_pieces(spark, tmp_path, target, stopped_before_commit):
         (intake.stream_files_to_fact, "malformed_records"),
         (intake.stream_quality_monitor, "daily_faults"),
         (trackers.stream_daily_late_rate, "daily_late_rate"),
+        (trackers.stream_daily_late_rate, "latest_line_outcomes"),
         (trackers.stream_settlement_tracker, "order_settlement"),
         (trackers.stream_revenue_at_risk, "revenue_by_customer"),
         (trackers.stream_capture_watch, "capture_watch"),
@@ -87,6 +90,45 @@ def test_a_correction_withdraws_its_line_and_an_outdated_row_changes_nothing(spa
     assert_rows(modes_after(export_row(8, order_item_id=1, order_date="unknown")), [])
 
 
+def test_a_changed_customer_shows_without_a_new_batch(spark, tmp_path, target, written_plans):
+    def segments():
+        return trackers.stream_revenue_at_risk(spark, data, target).select("customer_segment", "unknown_customer_lines")
+
+    data = data_folder(tmp_path / "in", order_export=[export_row(1, customer_segment="Consumer")])
+    assert_rows(segments(), [("Consumer", 1)])
+    add_file(tmp_path / "in", "dim_customer", [{"customer_id": 1, "customer_segment": "Corporate"}])
+    assert_rows(segments(), [("Corporate", 0)])
+    assert not re.search("EvalPython|InPandas|InArrow", "".join(written_plans))
+
+
+def test_a_source_that_was_rewritten_is_refused(spark, tmp_path, target):
+    source = Warehouse(spark, data_folder(tmp_path / "in", order_export=[export_row(1)]))
+    intake.stream_quality_monitor(spark, source.root, target)
+    source.write("order_export", source["order_export"])
+    with pytest.raises(ValueError, match="count twice"):
+        intake.stream_quality_monitor(spark, source.root, target)
+    assert target["daily_faults"].first().export_rows == 1
+
+
+def test_a_batch_asks_no_more_of_the_file_system_than_those_before_it(spark, tmp_path, target, monkeypatch):
+    paths, on_file_system = [], folders._on_file_system
+
+    def record(session, path):
+        paths.append(path)
+        return on_file_system(session, path)
+
+    def calls_of_batch(number):
+        paths.clear()
+        add_file(tmp_path / "in", "export_files", [delivery(number, csv_lines([export_row(number)]))])
+        intake.stream_files_to_fact(spark, str(tmp_path / "in"), target)
+        assert not [path for path in paths if "orderloom-stage" in path]
+        return len([path for path in paths if "/replaced/" not in path])
+
+    monkeypatch.setattr(folders, "_on_file_system", record)
+    _, *later = map(calls_of_batch, range(5))
+    assert len(set(later)) == 1
+
+
 def test_a_file_counts_however_old_its_timestamp_is(spark, tmp_path, target):
     data = data_folder(tmp_path / "in", order_export=[export_row(1)])
     intake.stream_quality_monitor(spark, data, target)

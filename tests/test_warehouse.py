@@ -1,13 +1,17 @@
 """Tables are replaced whole or not at all, and scratch data goes where executors can see it."""
 
+from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.errors import ConsistencyError
 from orderloom.plans.reports.business_review import profit_headline
-from orderloom.sources.folders import scratch_folder, staged
-from tests.comparing import assert_as_defined, assert_rows
+from orderloom.sources import warehouse
+from orderloom.sources.folders import move, scratch_folder, staged, staged_in_buckets
+from tests.comparing import assert_as_defined, assert_rows, physical_plan
 
 
 def test_a_table_can_be_replaced_by_a_result_of_itself(spark, target):
@@ -38,18 +42,50 @@ def test_a_load_replaces_only_its_own_partitions(spark, target):
     assert_rows(load([(5, 2)], keep_others=False), [(5, 2)])
 
 
-def test_superseded_folders_are_those_that_a_finished_write_replaced(spark, target, stopped_before_commit):
-    def load(parts):
-        target.write_partitions("parts", spark.range(parts).selectExpr("id", "id AS part"), "part", keep_others=True)
+def test_other_tools_find_the_current_rows_at_a_fixed_path(spark, tmp_path, target):
+    def stored():
+        return sorted(pq.read_table(tmp_path / "output" / "parts.parquet")["id"].to_pylist())
+
+    target.write("parts", spark.range(1), tag="first")
+    assert stored() == [0]
+    target.write_partitions("parts", spark.range(1, 3).selectExpr("id", "id AS part"), "part")
+    target.write_partitions("parts", spark.range(7, 8).selectExpr("id", "2 AS part"), "part", keep_others=True, tag="x")
+    assert stored() == [1, 7]
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_renames_that_were_cut_short_are_finished_by_the_next_writer(spark, target, monkeypatch, renames):
+    def load(first_id, tag):
+        rows = spark.range(first_id, first_id + 2, numPartitions=1).selectExpr("id", "id % 2 AS part")
+        target.write_partitions("parts", rows, "part", keep_others=True, tag=tag)
+
+    def move_or_die(*arguments):
+        if next(moves) == renames:
+            raise InterruptedError("stopped for the test")
+        move(*arguments)
+
+    load(0, "old")
+    moves = count()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "move", move_or_die)
+        load(10, "new")
+    target.recover("parts")
+    assert_rows(target["parts"], [(10,), (11,)])
+    assert target.tag("parts") == "new"
+
+
+def test_superseded_folders_hold_what_finished_writes_replaced_and_nothing_in_use(spark, target, stopped_before_commit):
+    def load(ids):
+        target.write_partitions("parts", spark.range(*ids).selectExpr("id", "id % 2 AS part"), "part", keep_others=True)
 
     assert target.superseded_folders("parts") == []
-    target.write("parts", spark.range(1))
-    load(2)
-    load(1)
+    load((0, 2))
+    load((2, 3))
     with stopped_before_commit("parts"):
-        load(3)
-    superseded = [folder.removeprefix(f"{target.root}/parts/") for folder in target.superseded_folders("parts")]
-    assert superseded == ["v00000001", "v00000002/load=00000001/part=0"]
+        load((4, 6))
+    folders = [Path(folder.removeprefix("file:")) for folder in target.superseded_folders("parts")]
+    assert [pq.read_table(file)["id"].to_pylist() for folder in folders for file in folder.rglob("part-*")] == [[0]]
+    assert_rows(target["parts"], [(1,), (2,)])
 
 
 def test_jobs_take_data_frames_in_place_of_a_folder(spark, small_data):
@@ -62,6 +98,13 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_table_in_buckets_is_grouped_without_a_shuffle_and_stays_out_of_the_catalog(spark):
+    counts = staged_in_buckets(spark.range(4).selectExpr("id % 2 AS key"), "key").groupBy("key").count()
+    assert "Exchange" not in physical_plan(counts)
+    assert_rows(counts, [(0, 2), (1, 2)])
+    assert spark.sql("SHOW TABLES LIKE 'orderloom_stage*'").isEmpty()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
