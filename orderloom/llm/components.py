@@ -1,35 +1,49 @@
-"""Connected components of a graph of any size, and the spanning forest of one that fits in a task."""
+"""Connected components of a graph of any size, and thinning out the links that a task finds."""
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import balanced_join
 from orderloom.sources.folders import staged
 
+LINKS_AT_ONCE = 2**19
 
-class DisjointSets:
-    """Union-find over the numbers below ``size``, many links at a time."""
 
-    def __init__(self, size: int):
-        self.parents = np.arange(size)
+def spanning_links(pair_arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Links from ``left`` to ``right`` that connect the same nodes as the columns of some two-row arrays.
 
-    def roots(self, nodes: np.ndarray) -> np.ndarray:
-        """The lowest member of each node's set."""
-        roots = self.parents[nodes]
-        while not np.array_equal(higher := self.parents[roots], roots):
-            self.parents[nodes] = roots = higher
-        return roots
-
-    def unite(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Merge the sets of each pair."""
-        while len(left):
-            left, right = self.roots(left), self.roots(right)
-            are_apart = left != right
-            left, right = left[are_apart], right[are_apart]
-            np.minimum.at(self.parents, np.maximum(left, right), np.minimum(left, right))
+    Pairs are gathered and reduced to trees, which are handed on when they grow large. So memory stays bounded, and
+    a cluster in which all pairs are linked leaves as one link per node.
+    """
+    gathered, size = [np.empty((2, 0), np.int64)], 0
+    for pairs in pair_arrays:
+        gathered.append(pairs)
+        size += pairs.shape[1]
+        if size > LINKS_AT_ONCE:
+            trees = _trees(np.hstack(gathered))
+            if trees.shape[1] > LINKS_AT_ONCE // 2:
+                yield pa.record_batch(list(trees), ["left", "right"])
+                trees = trees[:, :0]
+            gathered, size = [trees], trees.shape[1]
+    yield pa.record_batch(list(_trees(np.hstack(gathered))), ["left", "right"])
+
+
+def _trees(pairs: np.ndarray) -> np.ndarray:
+    """Pair each node with the lowest of its component, by a union-find that takes all pairs at a time."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
 
 
 def component_labels(links: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ A fingerprint is cut into segments, and the bit counts of its segments make a po
 point by one step, so the Manhattan distance of two points is a lower bound of the fingerprints' Hamming distance.
 A grid range-join finds the points that are close, and only their fingerprints are compared.
 
-One grid over all coordinates would give each cell far too many neighbours. So the coordinates are dealt out to
-a few grids with small radii, which together exceed the distance: a close pair is within the radius in at least one.
+One grid over all coordinates would give each cell far too many neighbours. So there are several grids, each on
+some of the coordinates and with a small radius, such that a close pair is within the radius in at least one.
 """
 
-import math
+import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.components import DisjointSets, component_labels
+from orderloom.llm.components import component_labels, spanning_links
 from orderloom.llm.tasks import per_text
+from orderloom.operators.frames import stacked
 from orderloom.operators.joins import balanced_join
 from orderloom.sources.folders import staged
 
@@ -29,8 +30,8 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 
 SEGMENT_BITS = 2
-# From this many points on, visiting more cells of fewer and finer grids costs less than comparing more pairs.
-MANY_POINTS = 50_000_000
+# From each of these numbers of points on, more and finer grids cost less than the comparisons that they save.
+MANY_POINTS, VERY_MANY_POINTS = 30_000_000, 8_000_000_000
 # A cell with more rows than this is cut into tiles, which different tasks work on.
 CELL_ROWS = 1024
 
@@ -54,37 +55,45 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
 @dataclass(frozen=True)
 class PopcountGrids:
-    """The grids in which points at most ``max_distance`` apart are at most ``reach`` cells apart at least once."""
+    """Grids that bring together all points at most ``max_distance`` apart. Their shape affects only the cost.
+
+    The coordinates are dealt into ``groups``. If these are few, each is a grid, and the radii are such that a pair
+    cannot exceed them all. If they outnumber the distance, a close pair must agree in the surplus groups, and each
+    choice of those is a grid of radius 0.
+    """
 
     max_distance: int = MAX_DISTANCE
+    groups: int = 3
     segment_bits: int = SEGMENT_BITS
-    reach: int = 1
 
     def __post_init__(self) -> None:
-        if self.segment_bits not in (2, 4, 8, 16, 32) or self.max_distance < 0:
-            raise ValueError("segments take 2, 4, 8, 16 or 32 bits, and the distance cannot be negative")
+        if self.segment_bits not in (2, 4, 8, 16, 32) or self.max_distance < 0 or self.groups < 2:
+            raise ValueError("grids need segments of 2, 4, 8, 16 or 32 bits, a distance from 0, and two groups or more")
+
+    @classmethod
+    def for_points(cls, points: int, max_distance: int) -> "PopcountGrids":
+        """The grids that suit a number of points."""
+        if points < MANY_POINTS:
+            return cls(max_distance, max(2, max_distance // 2 + 1))
+        return cls(max_distance, max_distance + (4 if points < VERY_MANY_POINTS else 6))
 
     def placements(self, points: DataFrame) -> DataFrame:
         """Each ``fingerprint`` in its home ``cell`` of every grid, and as a visitor in the higher cells nearby."""
-        grid_count = max(2, math.ceil((self.max_distance + 1) / (self.reach + 1)))
-        segment = 2**self.segment_bits - 1
         counts = [
-            F.bit_count(F.shiftrightunsigned("fingerprint", shift).bitwiseAND(segment)).cast("bigint")
+            F.bit_count(F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**self.segment_bits - 1)).cast("bigint")
             for shift in range(0, 64, self.segment_bits)
         ]
-        grids = []
-        for grid_no in range(grid_count):
-            coordinates = counts[grid_no::grid_count]
-            radius = max(0, (self.max_distance - grid_no) // grid_count)
-            strides = [grid_count * (self.segment_bits + 2) ** axis for axis in range(len(coordinates))]
-            home = sum((count * stride for count, stride in zip(coordinates, strides)), F.lit(grid_no).cast("bigint"))
-            steps = F.lit(_steps_up(strides, radius)).cast("array<bigint>")
-            grids.append(F.struct(home.alias("home"), steps.alias("steps")))
-        return (
-            points.select("fingerprint", F.inline(F.array(*grids)))
-            .withColumn("step", F.explode("steps"))
-            .select("fingerprint", F.expr("home + step AS cell"), F.expr("step > 0 AS is_visitor"))
-        )
+        # A group's coordinates are the digits of one number, so a step to a neighbouring cell is an addition.
+        strides = [(self.segment_bits + 2) ** axis for axis in range(len(counts[:: self.groups]))]
+        numbers = [sum(map(operator.mul, counts[no :: self.groups], strides), F.lit(0)) for no in range(self.groups)]
+
+        cells = []
+        for grid_no, chosen in enumerate(combinations(range(self.groups), max(1, self.groups - self.max_distance))):
+            for step in _steps_up(strides, radius=(self.max_distance - grid_no) // self.groups):
+                cell = F.xxhash64(F.lit(grid_no), *(F.col(f"group_{no}") + step for no in chosen))
+                cells.append({"cell": cell, "is_visitor": step > 0})
+        grouped = points.withColumns({f"group_{no}": number for no, number in enumerate(numbers)})
+        return grouped.select("fingerprint", stacked(cells))
 
     def embedded(self, fingerprints: np.ndarray) -> np.ndarray:
         """The points, with each count written in unary, so that the bits in which two differ count their distance."""
@@ -94,24 +103,20 @@ class PopcountGrids:
             points |= ((one << count) - one) << shift
         return points
 
-    def spanning_links(self, rows: pa.Table) -> pa.RecordBatch:
-        """Enough links to connect all close fingerprints of whole tiles, given in order and with visitors last."""
+    def close_pairs(self, rows: pa.Table) -> Iterator[np.ndarray]:
+        """The close fingerprints of whole tiles, given in order and with visitors last, a few pairs at a time."""
         fingerprints = rows["fingerprint"].to_numpy().view(np.uint64)
         points, tile_edges = self.embedded(fingerprints), _tile_edges(rows)
         tile_ends = np.repeat(tile_edges[1:], np.diff(tile_edges))
-        nodes, node_of_row = np.unique(fingerprints.view(np.int64), return_inverse=True)
-        sets = DisjointSets(len(nodes))
 
         residents, gap = np.flatnonzero(~rows["is_visitor"].to_numpy()), 1
         while len(residents := residents[residents + gap < tile_ends[residents]]):
             near = residents[np.bitwise_count(points[residents] ^ points[residents + gap]) <= self.max_distance]
-            linked = near[np.bitwise_count(fingerprints[near] ^ fingerprints[near + gap]) <= self.max_distance]
-            sets.unite(node_of_row[linked], node_of_row[linked + gap])
+            if len(near):
+                pairs = fingerprints[[near, near + gap]]
+                yield pairs[:, np.bitwise_count(pairs[0] ^ pairs[1]) <= self.max_distance].view(np.int64)
             gap += 1
 
-        roots = nodes[sets.roots(np.arange(len(nodes)))]
-        return pa.record_batch({"left": nodes[roots != nodes], "right": roots[roots != nodes]})
-
 
 def fingerprint_links(points: DataFrame, grids: PopcountGrids, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links from ``left`` to ``right`` with the same components as all close pairs of distinct ``fingerprint`` rows.
@@ -127,7 +132,11 @@ def fingerprint_links(points: DataFrame, grids: PopcountGrids, cell_rows: int =
     paired = sized.withColumn("other_share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     tiled = paired.select("cell", tile.alias("tile"), "is_visitor", "fingerprint")
     in_order = tiled.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "is_visitor")
-    return in_order.mapInArrow(lambda rows: map(grids.spanning_links, _whole_tiles(rows)), "left bigint, right bigint")
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return spanning_links(pairs for rows in _whole_tiles(batches) for pairs in grids.close_pairs(rows))
+
+    return in_order.mapInArrow(link, "left bigint, right bigint")
 
 
 def near_duplicate_groups(
@@ -141,7 +150,7 @@ def near_duplicate_groups(
     """
     fingerprints = staged(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     points = staged(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    grids = PopcountGrids(max_distance, reach=1 if points.count() < MANY_POINTS else 2)
+    grids = PopcountGrids.for_points(points.count(), max_distance)
     labels = component_labels(fingerprint_links(points, grids)).withColumnRenamed("node", "fingerprint")
 
     labelled = balanced_join(points, labels, "fingerprint", "left")

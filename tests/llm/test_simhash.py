@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from orderloom.llm.components import component_labels
+from orderloom.llm import components
+from orderloom.llm.components import component_labels, spanning_links
 from orderloom.llm.queries import simhash_groups
 from orderloom.llm.simhash import PopcountGrids, drop_near_duplicates, fingerprint_links
 from tests.comparing import assert_rows
@@ -62,7 +63,9 @@ def test_near_copies_join_their_original(spark, given_documents):
     [
         (PopcountGrids(), 1024),
         (PopcountGrids(), 16),
-        (PopcountGrids(reach=2), 1024),
+        (PopcountGrids(groups=2, segment_bits=4), 1024),
+        (PopcountGrids.for_points(10**8, 4), 1024),
+        (PopcountGrids.for_points(10**11, 4), 1024),
         (PopcountGrids(max_distance=3, segment_bits=8), 64),
         (PopcountGrids(max_distance=6, segment_bits=4), 1024),
         (PopcountGrids(max_distance=1), 1024),
@@ -94,6 +97,13 @@ def test_the_embedding_gives_the_manhattan_distance_of_the_segment_popcounts():
     assert (distances <= np.bitwise_count(left ^ right)).all()
 
 
+def test_a_task_that_finds_more_links_than_it_can_hold_loses_none(monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 50)
+    pairs = np.random.default_rng(1).integers(-400, 400, size=(2, 400))
+    links = [tuple(link.values()) for batch in spanning_links(np.hsplit(pairs, 40)) for link in batch.to_pylist()]
+    assert groups_of(links) == groups_of(pairs.T.tolist())
+
+
 def test_long_chains_and_large_stars_become_one_component_each(spark):
     links = [(at, at + 1) for at in range(100)] + [(-1, -at) for at in range(2, 500)] + [(700, 700), (800, 801)] * 2
     labels = component_labels(spark.createDataFrame(links, "left bigint, right bigint")).collect()
