@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.characters import FoldedTexts, fold, gram_hashes
-from orderloom.llm.tasks import broadcast_model, count_grams, per_text
+from orderloom.llm.tasks import MAX_BROADCAST_BYTES, broadcast_model, count_grams, per_text
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.sources.folders import staged
 
@@ -89,6 +89,8 @@ def train_language_filters(
 
     counts = staged(count_grams(docs.where("lang IS NOT NULL"), hashes_of))
     totals = staged(counts.groupBy("lang").agg(F.sum("occurrences").alias("total")))
+    if totals.count() * 2**slot_bits > 8 * MAX_BROADCAST_BYTES:
+        raise ValueError(f"{totals.count()} languages are too many for filters of 2^{slot_bits} slots")
     languages = [row.lang for row in sorted(totals.collect(), key=lambda row: (-row.total, row.lang))]
 
     frequency = F.col("occurrences") / F.col("total")
