@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 return the columns that they were given. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from orderloom.llm.secret_examples import starter_model
 from orderloom.llm.secret_scan import redact_secrets
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.llm.vocabulary import load_vocabulary
+from orderloom.session import build_session
 from orderloom.sources.folders import staged
-from orderloom.sources.warehouse import input_tables
+from orderloom.sources.warehouse import Warehouse, input_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for token_ids.parquet")
+    options = parser.parse_args()
+    spark = build_session()
+    Warehouse(spark, options.output).write("token_ids", run(spark, options.data))
+
+
+if __name__ == "__main__":
+    main()
