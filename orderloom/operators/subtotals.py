@@ -7,7 +7,6 @@ copied afterwards, when few are left.
 A set of grouping columns is held as a bit mask, with one bit per column.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,10 +88,10 @@ def _once_per_entity(
     anchored = frame.withColumn("anchor", F.first(F.struct(*by)).over(own_rows))
     marked = anchored.withColumn("varying", F.bit_or(differences).over(own_rows))
 
-    all_columns = (1 << len(by)) - 1
-    masks_needed = [sorted({mask | (all_columns - varying) for mask in masks}) for varying in range(all_columns + 1)]
-    masks_by_varying = F.from_json(F.lit(json.dumps(masks_needed)), "array<array<int>>")
-    copies = _copied_per_mask(marked, by, F.get(masks_by_varying, "varying"))
+    constant = (1 << len(by)) - 1 - F.col("varying")
+    differing_levels = F.array_distinct(F.transform(F.lit(masks), lambda mask: mask.bitwiseOR(constant)))
+    needed = F.when(F.col("varying") == NO_COLUMNS, F.array(constant)).otherwise(differing_levels)
+    copies = _copied_per_mask(marked, by, needed)
     once = [F.max(count).alias(count) for count in entity_counts]
     return copies.groupBy(entity, "varying", "mask", *by).agg(*sums(amounts), *once)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import calendar_attributes
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats, calendar_attributes
 from orderloom.jobs import job
 from orderloom.operators.frames import union_all
 from orderloom.operators.keys import first_per_key
@@ -52,8 +52,10 @@ def star_table(lines: DataFrame, table: Table, position: str = "export_row") ->
     return first_members(lines, table, position)
 
 
-def _build(spark: SparkSession, data: Input, table: Table, output: Output) -> DataFrame:
-    lines = typed_lines(input_tables(spark, data)[ORDER_EXPORT])
+def _build(
+    spark: SparkSession, data: Input, table: Table, output: Output, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
+    lines = typed_lines(input_tables(spark, data)[ORDER_EXPORT], date_formats)
     return output_warehouse(spark, output).write(table.name, star_table(lines, table).orderBy(table.key))
 
 
@@ -85,20 +87,26 @@ def build_dim_product(spark: SparkSession, data: Input, output: Output = None) -
 
 
 @job
-def build_dim_order(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def build_dim_order(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Write the order dimension from each order's first export row."""
-    return _build(spark, data, DIM_ORDER, output)
+    return _build(spark, data, DIM_ORDER, output, date_formats)
 
 
 @job
-def build_dim_date(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def build_dim_date(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Write the date dimension from the export's readable order and shipping dates."""
-    return _build(spark, data, DIM_DATE, output)
+    return _build(spark, data, DIM_DATE, output, date_formats)
 
 
 @job
-def build_fact_order_items(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
+def build_fact_order_items(
+    spark: SparkSession, data: Input, output: Output = None, date_formats: DateFormats = EXPORT_DATE_FORMAT
+) -> DataFrame:
     """Write the fact with one row per export row, keeping ``export_row`` to trace each line back."""
     export = input_tables(spark, data)[ORDER_EXPORT]
-    fact = typed_lines(export).select("export_row", *FACT.columns)
+    fact = typed_lines(export, date_formats).select("export_row", *FACT.columns)
     return output_warehouse(spark, output).write(FACT.name, fact, expected_rows=export.count())

@@ -10,7 +10,7 @@ from orderloom.functions.labels import among
 from orderloom.functions.numbers import or_zero
 from orderloom.operators.joins import estimated_bytes
 from orderloom.sources.folders import entries
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import KEY_RANGE, Warehouse
 
 # A range holds runs of 2^24 neighbouring keys. The ranges wrap around, so that sparse keys cannot make more folders.
 RANGE_BITS = 24
@@ -38,11 +38,11 @@ class RangedTable:
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, stored: DataFrame):
         self.warehouse, self.name, self.key, self.stored = warehouse, name, key, stored
-        folders = entries(warehouse.spark, warehouse.path(name), "key_range_of_*")
-        stored_ranges = int(folders[0].removeprefix("key_range_of_").partition("=")[0]) if folders else 0
+        folders = entries(warehouse.spark, warehouse.path(name), f"{KEY_RANGE}*")
+        stored_ranges = int(folders[0].removeprefix(KEY_RANGE).partition("=")[0]) if folders else 0
         needed = max(stored_ranges, estimated_bytes(stored) // RANGE_BYTES)
         self.ranges = next((count for count in RANGE_COUNTS if count >= needed), RANGE_COUNTS[-1])
-        self.column = f"key_range_of_{self.ranges}"
+        self.column = f"{KEY_RANGE}{self.ranges}"
         self.is_in_ranges = self.ranges == stored_ranges
 
     def near(self, changes: DataFrame) -> DataFrame:

@@ -39,6 +39,9 @@ DECLARED_SCHEMAS = {
 PARQUET = "parquet"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How the partition columns of merged and of appended tables begin.
+KEY_RANGE, STREAM_BATCH = "key_range_of_", "stream_batch"
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table name: a warehouse, or a plain dict."""
@@ -70,11 +73,12 @@ class Warehouse:
         return f"{self.root}/{name}.{kind}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table's rows without any partition column; by default under the stored schema."""
-        return self.spark.read.load(self.path(name), PARQUET, schema, recursiveFileLookup=True)
+        """A table's rows, without the columns that only number its folders; by default under the stored schema."""
+        rows = self.read_partitions(name, schema)
+        return rows.drop(*(column for column in rows.columns if column.startswith((KEY_RANGE, STREAM_BATCH))))
 
-    def read_partitions(self, name: str, schema: str) -> DataFrame:
-        """A partitioned table with its partition column, so that filters on it skip whole folders."""
+    def read_partitions(self, name: str, schema: StructType | str | None) -> DataFrame:
+        """A table with any partition column, so that filters on it skip whole folders."""
         return self.spark.read.load(self.path(name), PARQUET, schema)
 
     def tag(self, name: str, kind: str = PARQUET) -> str | None:

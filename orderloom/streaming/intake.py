@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import export_timestamp
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats, export_timestamp
 from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import total
 from orderloom.functions.rules import QUANTITY_BOUND, RATE_BOUND, SALES_BOUND, is_late
@@ -37,13 +37,17 @@ def new_deliveries(files: DataFrame, batch_id: int, target: Warehouse) -> DataFr
 
 @job
 def stream_files_to_fact(
-    spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    date_formats: DateFormats = EXPORT_DATE_FORMAT,
 ) -> DataFrame:
     """Append arriving export files to the fact, each content once, and total the fact per order day."""
     target = output_warehouse(spark, output)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        records = typed_lines(delivered_records(new_deliveries(files, batch_id, target)))
+        records = typed_lines(delivered_records(new_deliveries(files, batch_id, target)), date_formats)
         with persisted(records.select(*RECORD_PLACE, "fault", *FACT.columns)) as parsed:
             append_batch(target, FACT.name, well_formed(parsed).select(*FACT.columns), batch_id)
             append_batch(target, "malformed_records", malformed(parsed), batch_id)
@@ -58,11 +62,11 @@ def stream_files_to_fact(
     )
 
 
-def row_faults() -> dict[str, Column]:
+def row_faults(date_formats: DateFormats) -> dict[str, Column]:
     """The faults that an export row can have, judged on its values as they arrive."""
     return {
         "missing_id": any_of(F.isnull(column) for column in ID_COLUMNS),
-        "bad_date": any_of(export_timestamp(column).isNull() for column in DATE_COLUMNS),
+        "bad_date": any_of(export_timestamp(column, date_formats).isNull() for column in DATE_COLUMNS),
         "negative": SALES_BOUND.is_broken() | QUANTITY_BOUND.is_broken(),
         "bad_rate": RATE_BOUND.is_broken(),
     }
@@ -70,13 +74,17 @@ def row_faults() -> dict[str, Column]:
 
 @job
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    date_formats: DateFormats = EXPORT_DATE_FORMAT,
 ) -> DataFrame:
     """Check arriving export rows, quarantine faulty ones without personal data, and count faults per day."""
     target = output_warehouse(spark, output)
     export = Arrivals(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch)
     rows = export.rows().drop(*PERSONAL_COLUMNS)
-    faults, is_faulty = row_faults(), F.col("reasons") != ""
+    faults, is_faulty = row_faults(date_formats), F.col("reasons") != ""
     counts = {
         "export_rows": F.lit(True),
         **{f"{fault}_rows": F.find_in_set(F.lit(fault), "reasons") > 0 for fault in faults},

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.frames import aliased
 from orderloom.sources.key_ranges import RangedTable
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import STREAM_BATCH, Warehouse
 from orderloom.streaming.running import persisted
 
 APPENDED = "appended"
@@ -24,13 +24,13 @@ def append_batch(target: Warehouse, name: str, rows: DataFrame, batch_id: int) -
     target.recover(name)
     if name in target and target.tag(name) != APPENDED:
         raise ValueError(f"{name} in {target.root} was written by another job; give the stream an output of its own")
-    target.write_partitions(name, rows.withColumn("batch", F.lit(batch_id)), "batch", keep_others=True, tag=APPENDED)
+    numbered = rows.withColumn(STREAM_BATCH, F.lit(batch_id))
+    target.write_partitions(name, numbered, STREAM_BATCH, keep_others=True, tag=APPENDED)
 
 
 def appended_rows(target: Warehouse, name: str, schema: str) -> DataFrame:
-    """The rows appended so far, each with its ``batch``; no rows before the first batch."""
-    schema = f"{schema}, batch bigint"
-    return target.read_partitions(name, schema) if name in target else _no_rows(target, schema)
+    """The rows appended so far; none before the first batch."""
+    return target.read(name, schema) if name in target else _no_rows(target, schema)
 
 
 @dataclass(frozen=True)

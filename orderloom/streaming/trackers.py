@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import week_start
+from orderloom.functions.dates import EXPORT_DATE_FORMAT, DateFormats, week_start
 from orderloom.functions.numbers import cents, from_cents, or_zero, ratio
 from orderloom.functions.rules import is_late, status_bucket
 from orderloom.jobs import job
@@ -29,8 +29,8 @@ def _export(spark: SparkSession, data_dir: str, files_per_batch: int) -> Arrival
     return Arrivals(Warehouse(spark, data_dir), ORDER_EXPORT, files_per_batch)
 
 
-def _lines(export: Arrivals, *needed: str) -> DataFrame:
-    return typed_lines(export.rows()).dropna(subset=list(needed))
+def _lines(export: Arrivals, *needed: str, date_formats: DateFormats = EXPORT_DATE_FORMAT) -> DataFrame:
+    return typed_lines(export.rows(), date_formats).dropna(subset=list(needed))
 
 
 def _caught_up(export: Arrivals, latest: LatestRows, totals: RunningTable) -> DataFrame:
@@ -40,11 +40,15 @@ def _caught_up(export: Arrivals, latest: LatestRows, totals: RunningTable) -> Da
 
 @job
 def stream_daily_late_rate(
-    spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    date_formats: DateFormats = EXPORT_DATE_FORMAT,
 ) -> DataFrame:
     """Keep the late rate per order day and shipping mode current. A correction withdraws the earlier row."""
     export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
-    lines = _lines(export, "order_item_id").select(
+    lines = _lines(export, "order_item_id", date_formats=date_formats).select(
         "order_item_id",
         "export_row",
         F.to_date("order_date").alias("order_day"),
@@ -157,14 +161,18 @@ def _against_last_week(weeks: DataFrame) -> DataFrame:
 
 @job
 def stream_capture_watch(
-    spark: SparkSession, data_dir: str, output: Output = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    date_formats: DateFormats = EXPORT_DATE_FORMAT,
 ) -> DataFrame:
     """Watch weekly order volume and arrival delay, and flag weeks with under half the orders of the last.
 
     Keeping the longest delay per order and week also counts each order exactly once in its week.
     """
     export, target = _export(spark, data_dir, files_per_batch), output_warehouse(spark, output)
-    sightings = _lines(export, "order_id", "order_date").select(
+    sightings = _lines(export, "order_id", "order_date", date_formats=date_formats).select(
         "order_id",
         week_start("order_date").alias("week_start"),
         F.datediff("exported_at", "order_date").alias("max_delay_days"),

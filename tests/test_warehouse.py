@@ -70,7 +70,7 @@ def test_renames_that_were_cut_short_are_finished_by_the_next_writer(spark, targ
         patch.setattr(warehouse, "move", move_or_die)
         load(10, "new")
     target.recover("parts")
-    assert_rows(target["parts"], [(10,), (11,)])
+    assert_rows(target["parts"], [(10, 0), (11, 1)])
     assert target.tag("parts") == "new"
 
 
@@ -85,7 +85,7 @@ def test_superseded_folders_hold_what_finished_writes_replaced_and_nothing_in_us
         load((4, 6))
     folders = [Path(folder.removeprefix("file:")) for folder in target.superseded_folders("parts")]
     assert [pq.read_table(file)["id"].to_pylist() for folder in folders for file in folder.rglob("part-*")] == [[0]]
-    assert_rows(target["parts"], [(1,), (2,)])
+    assert_rows(target["parts"], [(1, 1), (2, 0)])
 
 
 def test_jobs_take_data_frames_in_place_of_a_folder(spark, small_data):
