@@ -13,9 +13,11 @@ from orderloom.llm.expressions import running
 
 ASSISTANT = "assistant"
 
-# Turns are gathered in ranges of this many turn numbers, so that no task has to hold an endless conversation.
+# Turns are gathered this many at a time, so that no task has to hold an endless conversation.
 TURNS_PER_PART = 1024
-LAST_PART = 2**63 - 1
+LAST_RANGE = 2**63 - 1
+
+RANGE = ["conversation", "turn_range"]
 
 # Control strings of widely used chat templates and tokenizers, which no text may smuggle in either.
 COMMON_CONTROL_STRINGS = (
@@ -103,21 +105,26 @@ def expand_replies(
     last turn. With ``keep_unanswered``, a conversation that does not end in a reply gets one more example, which
     holds all its turns under an empty mask.
 
-    An example is one row, unless its turn numbers reach beyond ``turns_per_part``. Then it has a row for each
-    ``part``, to be read in that order, and only the last one has a mask.
+    An example is one row, unless its turns or their numbers reach beyond ``turns_per_part``. Then it has a row for
+    each ``part`` from 0, to be read in that order, and only the last one has a mask.
 
     A null role or text is empty, and null ids are one conversation. Turns without a number come last, as a part of
     their own. Ties are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
     """
-    part = F.call_function("div", F.col("turn").cast("bigint"), F.lit(turns_per_part))
+    turn_range = F.call_function("div", F.col("turn").cast("bigint"), F.lit(turns_per_part))
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(part, F.lit(LAST_PART)).alias("part"),
+        F.coalesce(turn_range, F.lit(LAST_RANGE)).alias("turn_range"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = _formatted_parts(turns, template).join(_outline(turns), ["conversation", "part"])
+    parts = (
+        _formatted_parts(turns, template, turns_per_part)
+        .join(_outline(turns, turns_per_part), RANGE)
+        .withColumn("part", F.col("parts_before_range") + F.col("part_in_range"))
+        .withColumn("replies_before", F.col("replies_before_range") + F.col("replies_before_in_range"))
+    )
 
     # A part is cut short in the examples of its own replies, and is whole in all later ones.
     last_example = F.col("whole_example") if keep_unanswered else F.col("all_replies") - 1
@@ -154,8 +161,11 @@ def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame
     )
 
 
-def _formatted_parts(turns: DataFrame, template: Template) -> DataFrame:
-    """Each part's formatted ``text``, and the ``start`` and ``end`` of the ``replies`` in it."""
+def _formatted_parts(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    """Each part's formatted ``text``, and the ``start`` and ``end`` of the ``replies`` in it.
+
+    A range of turn numbers is one part, unless numbers repeat so often that it overflows.
+    """
 
     def written(turn: Column) -> Column:
         body = template.escape(turn["text"])
@@ -166,25 +176,36 @@ def _formatted_parts(turns: DataFrame, template: Template) -> DataFrame:
         end = turn_end - len(template.turn_end)
         return F.struct((end - turn["reply_chars"]).alias("start"), end.alias("end"))
 
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    parts = turns.groupBy("conversation", "part").agg(F.transform(in_order, written).alias("turns"))
+    earlier = Window.partitionBy(*RANGE).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    placed = turns.withColumns(
+        {
+            "part_in_range": F.floor(F.count("*").over(earlier) / turns_per_part),
+            "earlier_replies": F.count_if(F.col("role") == ASSISTANT).over(earlier),
+        }
+    )
+    parts = placed.groupBy(*RANGE, "part_in_range").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))), written).alias("turns"),
+        F.min("earlier_replies").alias("replies_before_in_range"),
+    )
     spans = F.zip_with("turns", running(F.transform("turns.whole", lambda whole: F.length(whole))), reply_span)
     replies = F.filter(spans, lambda span: span["start"].isNotNull())
-    return parts.select("conversation", "part", F.array_join("turns.whole", "").alias("text"), replies.alias("replies"))
+    return parts.withColumns({"text": F.array_join("turns.whole", ""), "replies": replies}).drop("turns")
 
 
-def _outline(turns: DataFrame) -> DataFrame:
-    """Per part, without any text: the ``replies_before`` it, ``all_replies``, and the ``whole_example``."""
-    parts = turns.groupBy("conversation", "part").agg(
-        F.count_if(F.col("role") == ASSISTANT).alias("own_replies"), F.max(F.struct("turn", "role")).alias("last")
+def _outline(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per range, without any text: what comes before it, ``all_replies``, and which is the ``whole_example``."""
+    ranges = turns.groupBy(*RANGE).agg(
+        F.ceil(F.count("*") / turns_per_part).alias("parts"),
+        F.count_if(F.col("role") == ASSISTANT).alias("replies"),
+        F.max(F.struct("turn", "role")).alias("last"),
     )
-    conversation = Window.partitionBy("conversation")
-    all_replies = F.sum("own_replies").over(conversation)
-    ends_in_reply = F.max_by("last.role", "part").over(conversation) == ASSISTANT
-    return parts.select(
-        "conversation",
-        "part",
-        (F.sum("own_replies").over(conversation.orderBy("part")) - F.col("own_replies")).alias("replies_before"),
+    so_far = Window.partitionBy("conversation").orderBy("turn_range")
+    conversation = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_replies = F.sum("replies").over(conversation)
+    ends_in_reply = F.last("last.role").over(conversation) == ASSISTANT
+    return ranges.select(
+        *RANGE,
+        *((F.sum(count).over(so_far) - F.col(count)).alias(f"{count}_before_range") for count in ("parts", "replies")),
         all_replies.alias("all_replies"),
         (all_replies - ends_in_reply.cast("int")).alias("whole_example"),
     )

@@ -64,8 +64,10 @@ def test_any_conversation_is_read_back_whole(spark, template, turns_per_part):
     assert {row.conv_id: (row.turns, row.trained_text) for row in found} == {row[0]: expected(row[0]) for row in rows}
 
 
-def test_the_parts_of_a_long_conversation_make_up_the_same_examples(spark):
-    turns = spark.createDataFrame([(7, no, "user" if no % 3 else "assistant", str(no)) for no in range(50)], TURNS)
+@pytest.mark.parametrize("numbers", [range(50), [5] * 30 + [None] * 20])
+def test_the_parts_of_a_long_conversation_make_up_the_same_examples(spark, numbers):
+    rows = [(7, number, "user" if no % 3 else "assistant", str(no)) for no, number in enumerate(numbers)]
+    turns = spark.createDataFrame(rows, TURNS)
 
     def examples(turns_per_part):
         rows = expand_replies(turns, turns_per_part=turns_per_part).orderBy("example_no", "part").collect()
