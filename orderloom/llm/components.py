@@ -49,18 +49,18 @@ def _trees(pairs: np.ndarray) -> np.ndarray:
 def component_labels(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked, ``left`` to ``right``, to another, with a member of its component as ``label``.
 
-    In every round each node merges into its neighbour with the lowest hash, itself included. The hash changes
-    with the round, so the graph shrinks by a constant factor whatever its shape, and chains take logarithmically
-    many rounds. Every round is written to shared storage.
+    In every pass each node merges into its neighbour with the lowest hash, itself included. The hash changes
+    with the pass, so the graph shrinks by a constant factor whatever its shape, and chains take logarithmically
+    many passes. Every pass is written to shared storage.
     """
     links, merges = staged(_simple(links)), []
-    for round_no in count():
+    for pass_no in count():
         if links.isEmpty():
             break
         ends = F.array("left", "right")
         neighbours = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
         neighbours = neighbours.select("node", F.explode("ends").alias("neighbour"))
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(round_no), "neighbour"))
+        lowest = F.min_by("neighbour", F.xxhash64(F.lit(pass_no), "neighbour"))
         merges.append(staged(neighbours.groupBy("node").agg(lowest.alias("label"))))
         links = staged(_simple(_relabelled(_relabelled(links, "left", merges[-1]), "right", merges[-1])))
 

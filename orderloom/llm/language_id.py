@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.characters import FoldedTexts, fold, gram_hashes
@@ -111,6 +111,19 @@ def train_language_filters(
     return LanguageFilters(languages, orders, planes)
 
 
+def save_language_filters(spark: SparkSession, filters: LanguageFilters, path: str) -> None:
+    """Write filters as one Parquet row at an unused path."""
+    planes = [plane.tobytes() for plane in filters.planes]
+    row = pa.table({"languages": [filters.languages], "orders": [filters.orders], "planes": [planes]})
+    spark.createDataFrame(row, "languages array<string>, orders array<int>, planes array<binary>").write.parquet(path)
+
+
+def load_language_filters(spark: SparkSession, path: str) -> LanguageFilters:
+    """Read saved filters."""
+    languages, orders, planes = spark.read.parquet(path).first()
+    return LanguageFilters(languages, orders, np.array([np.frombuffer(plane, np.uint8) for plane in planes], ndmin=2))
+
+
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred`` and ``score`` from 0 to 1, judged by its whole ``text`` alone.
 

@@ -5,7 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.language_id import identify_language, keep_identified, train_language_filters
+from orderloom.llm.language_id import (
+    identify_language,
+    keep_identified,
+    load_language_filters,
+    save_language_filters,
+    train_language_filters,
+)
 from orderloom.llm.queries import language_predictions
 from tests.comparing import assert_rows
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -45,6 +51,13 @@ def test_the_whole_text_decides(spark, filters):
     assert identify_language(documents(spark, [text]), filters).first().lang_pred == "ru"
 
 
+def test_saved_filters_predict_the_same(spark, tmp_path, filters):
+    docs = documents(spark, [prose(20, 100, lang) for lang in LANGUAGES])
+    save_language_filters(spark, filters, str(tmp_path / "filters"))
+    loaded = load_language_filters(spark, str(tmp_path / "filters"))
+    assert_rows(identify_language(docs, loaded), identify_language(docs, filters))
+
+
 def test_only_learned_languages_are_kept(spark, filters):
     docs = documents(spark, [prose(12, 100, "de"), scribble(ord("α"), 20, 300, 1), "1234", None], awkward=True)
     expected = [row for row in docs.collect() if row.text and row.doc_id not in (1, 2)]
