@@ -20,7 +20,7 @@ from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, union_all
 from orderloom.operators.joins import HotKeys, balanced_join
 from orderloom.operators.keys import distinct_versions, repeated_keys
-from orderloom.schema.star import FACT, GROWING_KEYS, STAR, Table
+from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import make_folder, move, staged
 from orderloom.sources.handover import read_csv, write_csv
 from orderloom.sources.warehouse import Input, Output, Tables, Warehouse, input_tables, output_warehouse
@@ -111,19 +111,20 @@ def load_tables(read: Callable[[Table], DataFrame], target: Warehouse) -> DataFr
     return report
 
 
-def hand_over(star: Tables, handover: Warehouse) -> None:
-    """Write the seven tables as CSV files."""
-    concurrently(handover.spark, lambda table: write_csv(handover, table, star[table.name]), STAR.values())
+def handed_over(star: Tables, handover: Warehouse, table: Table) -> DataFrame:
+    """Write a table as CSV files, and return what they hold."""
+    write_csv(handover, table, star[table.name])
+    return read_csv(handover, table)
 
 
 @job
 def write_star_as_csv(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Write each table as UTF-8 CSV at ``<table>.csv`` for tools that read no Parquet, and count its rows."""
-    handover = output_warehouse(spark, output)
-    hand_over(input_tables(spark, data), handover)
+    star, handover = input_tables(spark, data), output_warehouse(spark, output)
 
     def counted(table: Table) -> DataFrame:
-        return read_csv(handover, table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        rows = handed_over(star, handover, table)
+        return rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
 
     return union_all(concurrently(spark, counted, STAR.values()))
 
@@ -132,8 +133,7 @@ def write_star_as_csv(spark: SparkSession, data: Input, output: Output = None) -
 def load_warehouse(spark: SparkSession, data: Input, output: Output = None) -> DataFrame:
     """Hand the star over as CSV files and load them into typed tables, rejecting rows that break a rule."""
     target = output_warehouse(spark, output)
-    hand_over(input_tables(spark, data), target)
-    return load_tables(partial(read_csv, target), target)
+    return load_tables(partial(handed_over, input_tables(spark, data), target), target)
 
 
 @job

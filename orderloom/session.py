@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Jobs run on any session and change no setting of it."""
+"""The Spark session that the command line uses. Jobs run on any other session too."""
 
 from collections.abc import Mapping
 

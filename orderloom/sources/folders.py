@@ -9,7 +9,7 @@ BUCKET_LIMITS = ("shuffle.partitions", "sources.bucketing.maxBuckets")
 
 
 def _on_file_system(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

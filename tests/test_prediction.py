@@ -185,7 +185,8 @@ def test_the_kept_model_is_saved_with_its_reports_and_scores_exports(spark, lear
     hits = scores.join(export, "export_row").where(F.expr("flagged = (delivery_status <=> 'Late delivery')"))
     assert hits.count() / export.count() >= guess_by_mode - 0.07
     blind = export.withColumns({"delivery_status": F.lit(""), "days_for_shipping_real": F.lit(0)})
-    assert_rows(scoring.score_export_lines(spark, {"order_export": blind}, target), scores)
+    with_outcomes = scores.collect()
+    assert_rows(scoring.score_export_lines(spark, {"order_export": blind}, target), with_outcomes)
 
 
 @pytest.fixture(scope="module")
