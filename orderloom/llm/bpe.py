@@ -11,8 +11,8 @@ wait in a bucketed table that the ids are shuffled to.
 
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 from itertools import chain, count
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.llm.tasks import broadcast_model, runs_of_size, slabs, text_of
+from orderloom.llm.tasks import broadcast_model, runs_of_size, slabs, text_of, use_small_batches
 from orderloom.llm.vocabulary import Vocabulary
 from orderloom.sources.folders import staged_in_buckets
 
@@ -39,18 +39,25 @@ ITEMS_PER_BATCH = 2**18
 # No UTF-8 text holds this byte.
 WORD_SEPARATOR = b"\xff"
 
+FORM_TYPES = {"ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 PARCEL_TYPE = "struct<bucket: int, words: binary>"
 BLOCK_COLUMNS = f"doc_words binary, occurrences binary, positions binary, parcels array<{PARCEL_TYPE}>"
 ENCODED_COLUMNS = "block bigint, bucket int, sizes binary, ids binary"
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Each row's ``doc_id`` and the token ``ids`` of its whole ``text``, without special tokens.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, forms: Sequence[str] = ("ids",), block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """Each row's ``doc_id`` and the tokens of its whole ``text``, without special ones, in the chosen ``forms``.
+
+    These are ``ids``, ``packed_ids`` as little-endian unsigned 32-bit integers, and the bytes ``decoded`` from the
+    ids. Asking for the last here saves each task the second Python process that ``decode`` would need.
 
     A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, and other columns
     are ignored. There is one bucket of words per shuffle partition.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     shared = broadcast_model(spark, vocabulary)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", text_of("text").alias("text"))
@@ -72,7 +79,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "sizes", "ids"))).alias("encoded"))
     )
     joined = blocks.drop("parcels").join(encoded.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        makers = {"ids": lambda ids: ids, "packed_ids": _as_bytes, "decoded": partial(_decoded, shared.value)}
+        for doc_ids, ids in _reassembled(batches):
+            yield pa.record_batch({"doc_id": doc_ids, **{form: makers[form](ids) for form in forms}})
+
+    form_columns = ", ".join(f"{form} {FORM_TYPES[form]}" for form in forms)
+    return joined.mapInArrow(finish, f"doc_id {id_type}, {form_columns}")
 
 
 def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -82,16 +96,9 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
     """
     shared = broadcast_model(spark, vocabulary)
 
-    def joined(id_lists: pa.Array) -> pa.Array:
-        table, flat = shared.value.token_bytes, id_lists.flatten()
-        is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-        offsets = np.r_[0, np.cumsum(_sizes(id_lists))]
-        tokens = table.take(pc.if_else(is_known, flat, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
-
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        pieces = [joined(id_lists[rows]) for rows in runs_of_size(_sizes(id_lists), ITEMS_PER_BATCH)]
+        pieces = [_decoded(shared.value, id_lists[rows]) for rows in runs_of_size(_sizes(id_lists), ITEMS_PER_BATCH)]
         return pa.chunked_array(pieces, pa.binary()).combine_chunks()
 
     return decoded(ids)
@@ -157,8 +164,8 @@ def _encode_parcels(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -
         yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], **answers})
 
 
-def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the word at each position by its ids, and cut the result into documents."""
+def _reassembled(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Replace the word at each position by its ids, and give runs of documents with theirs."""
     for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
         parcels = block["encoded"].as_py() or []
         sizes, all_ids = (_unpacked(*(parcel[field] for parcel in parcels)) for field in ("sizes", "ids"))
@@ -171,7 +178,19 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = doc_starts[docs.start : docs.stop + 1]
             in_order = ids_by_rank.take(positions[starts[0] : starts[-1]])
             ids = pa.ListArray.from_arrays(in_order.offsets.take(starts - starts[0]), in_order.values)
-            yield pa.record_batch({"doc_id": block["doc_ids"].values[docs], "ids": ids})
+            yield block["doc_ids"].values[docs], ids
+
+
+def _decoded(vocabulary: Vocabulary, id_lists: pa.ListArray) -> pa.Array:
+    """Join each id to its row of the token-byte table, and run each list's bytes together."""
+    table, flat = vocabulary.token_bytes, id_lists.flatten()
+    is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
+    offsets, tokens = np.r_[0, np.cumsum(_sizes(id_lists))], table.take(pc.if_else(is_known, flat, None))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
+
+
+def _as_bytes(id_lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists], pa.binary())
 
 
 def _by_frequency(occurrences: np.ndarray) -> np.ndarray:

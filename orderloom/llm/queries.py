@@ -1,8 +1,5 @@
 """The operators applied to all ``documents`` of a data folder, with one row of figures and digests per document."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,18 +65,11 @@ def language_predictions(spark: SparkSession, data: Input) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data: Input, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def little_endian_sha256(id_lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-        return pa.array(digests, pa.string())
-
-    vocabulary = load_vocabulary(rank_file)
-    return bpe.encode(_documents(spark, data), vocabulary).select(
+    return bpe.encode(_documents(spark, data), load_vocabulary(rank_file), ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        little_endian_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -20,6 +20,17 @@ COUNTING_SLAB_BYTES = 2**21
 
 MAX_BROADCAST_BYTES = 2**28
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both sides hold several copies of a batch, and keep that memory after the task has ended.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_of(text: Column | str) -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -48,6 +59,7 @@ def expanded_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 def per_text(compute: Callable[..., Iterable], returns: str, text: Column | str, *others: Column | str) -> Column:
     """A column of type ``returns`` with the values that ``compute`` gives for each slab of texts and other columns."""
+    use_small_batches(SparkSession.active())
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_slabs(*columns: pa.Array) -> pa.Array:
@@ -73,6 +85,7 @@ def count_grams(docs: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) ->
                     languages = pa.repeat(language, len(grams))
                     yield pa.record_batch({"lang": languages, "gram": grams.astype(np.int64), "occurrences": counts})
 
+    use_small_batches(docs.sparkSession)
     texts_by_language = docs.select("lang", text_of("text").alias("text"))
     counted = texts_by_language.mapInArrow(count, "lang string, gram bigint, occurrences bigint")
     return counted.groupBy("lang", "gram").agg(F.sum("occurrences").alias("occurrences"))

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.llm.html_text import Page, read_page
+from orderloom.llm.tasks import use_small_batches
 from orderloom.llm.warc_records import (
     RECORD_END,
     MalformedRecord,
@@ -80,6 +81,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         sources = (record.as_py() or b"" for batch in batches for record in batch["record"])
         return _in_batches((row for source in sources for row in _derivatives(source)), arrow_schema)
 
+    use_small_batches(records.sparkSession)
     return records.select("record").mapInArrow(derive, schema)
 
 
