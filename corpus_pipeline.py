@@ -46,12 +46,11 @@ def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, none for a null text, with the digest of what they decode to."""
-    vocabulary = load_vocabulary()
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, load_vocabulary(), ["ids", "decoded"]).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
-        F.sha2(bpe.decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
