@@ -30,8 +30,8 @@ from orderloom.llm.vocabulary import Vocabulary
 from orderloom.sources.folders import staged_in_buckets
 
 # A block is full with this many words, or with this many distinct words and documents together.
-BLOCK_WORDS = 2**23
-BLOCK_ENTRIES = 2**19
+BLOCK_WORDS = 2**21
+BLOCK_ENTRIES = 2**18
 # A bucket with more distinct words than this forgets the longest unused, and may have to encode them again.
 BUCKET_DISTINCT_WORDS = 2**20
 ITEMS_PER_BATCH = 2**18
@@ -66,8 +66,8 @@ def encode(
     block_schema = to_arrow_schema(block_type)
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, shared.value, block_words):
-            yield pa.RecordBatch.from_pylist([block.as_row(buckets)], block_schema)
+        for row in _block_rows(batches, shared.value, block_words, buckets):
+            yield pa.RecordBatch.from_pylist([row], block_schema)
 
     numbered = texts.mapInArrow(explode, block_type).withColumn("block", F.monotonically_increasing_id())
     blocks = staged_in_buckets(numbered, "block")
@@ -138,17 +138,19 @@ class _Block:
         }
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, block_words: int) -> Iterator[_Block]:
+def _block_rows(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, block_words: int, buckets: int
+) -> Iterator[dict]:
     block = _Block()
     for batch in batches:
         for rows in slabs(batch["text"]):
             for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), batch["text"][rows].to_pylist()):
                 block.add(doc_id, vocabulary.split(text))
                 if len(block.positions) >= block_words or len(block.numbers) + len(block.doc_ids) >= BLOCK_ENTRIES:
-                    yield block
+                    yield block.as_row(buckets)
                     block = _Block()
     if block.doc_ids:
-        yield block
+        yield block.as_row(buckets)
 
 
 def _encode_parcels(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
