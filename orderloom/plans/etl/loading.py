@@ -1,8 +1,8 @@
 """Loading CSV files into typed tables that keep their declared constraints.
 
 All rows of a key share its fate, so the constraints are checked on narrow rows and give a list of
-objected keys. The wide rows meet that list in a single join, and one write splits them by fate.
-While the list is short it is broadcast, and they are never shuffled.
+objected keys. While that list is short it is broadcast, and the wide rows are never shuffled. A long
+one meets them in a single join, and one write splits them by fate.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from orderloom.functions.labels import names_where
 from orderloom.functions.numbers import cents, or_zero
 from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, union_all
-from orderloom.operators.joins import HotKeys, balanced_join
+from orderloom.operators.joins import HotKeys, is_small
 from orderloom.operators.keys import distinct_versions, repeated_keys
 from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import make_folder, move, staged
@@ -45,7 +45,7 @@ def objected_keys(rows: DataFrame, table: Table, loaded: Tables, hot: HotKeys) -
     return objections.groupBy(table.key).agg(F.max("copies").alias("copies"), F.max("faults").alias("faults"))
 
 
-def rejections(objected_rows: DataFrame, objected: DataFrame, table: Table) -> DataFrame:
+def rejections(objected_rows: DataFrame, table: Table) -> DataFrame:
     """Each distinct one of the objected rows, with its ``reason`` and its number of ``rejected_rows``."""
     reason = (
         F.when(F.isnull(table.key), "null_key")
@@ -53,25 +53,35 @@ def rejections(objected_rows: DataFrame, objected: DataFrame, table: Table) -> D
         .otherwise(F.coalesce("faults", F.lit(REPEATED_ROW)))
     )
     rejected_rows = F.col("identical") - (reason == REPEATED_ROW).cast("int")
-    versions = distinct_versions(balanced_join(objected_rows, objected, table.key, "left"))
+    versions = distinct_versions(objected_rows)
     return versions.select(*table.columns, reason.alias("reason"), rejected_rows.alias("rejected_rows"))
 
 
+def _write_sound_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """In one pass, write the rows that are ``sound`` to an unused folder, and the others beside it. Return those."""
+    spark, by_fate = rows.sparkSession, f"{folder}_by_fate"
+    rows.write.partitionBy("sound").parquet(by_fate)
+    move(spark, f"{by_fate}/sound=true", folder)
+    make_folder(spark, f"{by_fate}/sound=false")
+    return spark.read.schema(rows.drop("sound").schema).parquet(f"{by_fate}/sound=false")
+
+
 def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
     """Write a table and its ``rejected_<table>``, and return rows that add up to its line of the report."""
-    spark, hot = target.spark, HotKeys(rows, [table.key, *table.foreign_keys])
+    hot = HotKeys(rows, [table.key, *table.foreign_keys])
     objected = staged(objected_keys(rows, table, target, hot))
     is_sound = F.isnotnull(table.key) & F.isnull("copies") & F.isnull("faults")
-    marked = hot.join(rows, objected, table.key, "left").select(*table.columns, is_sound.alias("sound"))
+    marked = hot.join(rows, objected, table.key, "left")
 
     with target.replacing(table.name) as folder:
-        by_fate = f"{folder}_by_fate"
-        marked.write.partitionBy("sound").parquet(by_fate)
-        move(spark, f"{by_fate}/sound=true", folder)
-        make_folder(spark, f"{by_fate}/sound=false")
-        objected_rows = spark.read.schema(table.ddl).parquet(f"{by_fate}/sound=false")
-        rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, objected, table))
-        rejected.where(F.col("reason") == REPEATED_ROW).select(*table.columns).write.parquet(folder, mode="append")
+        if is_small(objected):
+            unwritten, objected_rows = [marked.where(is_sound)], marked.where(~is_sound)
+        else:
+            others = _write_sound_rows(marked.select(*table.columns, is_sound.alias("sound")), folder)
+            unwritten, objected_rows = [], hot.join(others, objected, table.key, "left")
+        rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, table))
+        first_copies = rejected.where(F.col("reason") == REPEATED_ROW)
+        union_all([*unwritten, first_copies]).select(*table.columns).write.parquet(folder, mode="append")
     loaded = target[table.name]
 
     sales = {"sales_cents": cents("sales")} if table is FACT else {}
