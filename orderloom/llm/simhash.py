@@ -77,24 +77,6 @@ class PopcountGrids:
             return cls(max_distance, max(2, max_distance // 2 + 1))
         return cls(max_distance, max_distance + (4 if points < VERY_MANY_POINTS else 6))
 
-    def placements(self, points: DataFrame) -> DataFrame:
-        """Each ``fingerprint`` in its home ``cell`` of every grid, and as a visitor in the higher cells nearby."""
-        counts = [
-            F.bit_count(F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**self.segment_bits - 1)).cast("bigint")
-            for shift in range(0, 64, self.segment_bits)
-        ]
-        # A group's coordinates are the digits of one number, so a step to a neighbouring cell is an addition.
-        strides = [(self.segment_bits + 2) ** axis for axis in range(len(counts[:: self.groups]))]
-        numbers = [sum(map(operator.mul, counts[no :: self.groups], strides), F.lit(0)) for no in range(self.groups)]
-
-        cells = []
-        for grid_no, chosen in enumerate(combinations(range(self.groups), max(1, self.groups - self.max_distance))):
-            for step in _steps_up(strides, radius=(self.max_distance - grid_no) // self.groups):
-                cell = F.xxhash64(F.lit(grid_no), *(F.col(f"group_{no}") + step for no in chosen))
-                cells.append({"cell": cell, "is_visitor": step > 0})
-        grouped = points.withColumns({f"group_{no}": number for no, number in enumerate(numbers)})
-        return grouped.select("fingerprint", stacked(cells))
-
     def embedded(self, fingerprints: np.ndarray) -> np.ndarray:
         """The points, with each count written in unary, so that the bits in which two differ count their distance."""
         points, one = np.zeros_like(fingerprints), np.uint64(1)
@@ -124,7 +106,7 @@ def fingerprint_links(points: DataFrame, grids: PopcountGrids, cell_rows: int =
     A crowded cell is dealt into shares, and each pair of shares is a tile, so that every two of its rows still
     meet. Tasks return spanning trees instead of pairs, which keeps a dense cluster's links linear in its size.
     """
-    placed = grids.placements(points)
+    placed = _placements(points, grids)
     cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("shares"))
     sized = balanced_join(placed, staged(cells.where("shares > 1")), "cell", "left").fillna(1, ["shares"])
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("shares")), F.col("other_share")
@@ -193,6 +175,25 @@ def _id_key() -> Column:
     return F.concat_ws(":", F.isnull("doc_id").cast("int"), "doc_id").alias("id")
 
 
+def _placements(points: DataFrame, grids: PopcountGrids) -> DataFrame:
+    """Each ``fingerprint`` in its home ``cell`` of every grid, and as a visitor in the higher cells nearby."""
+    counts = [
+        F.bit_count(F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**grids.segment_bits - 1)).cast("bigint")
+        for shift in range(0, 64, grids.segment_bits)
+    ]
+    # A group's coordinates are the digits of one number, so a step to a neighbouring cell is an addition.
+    strides = [(grids.segment_bits + 2) ** axis for axis in range(len(counts[:: grids.groups]))]
+    numbers = [sum(map(operator.mul, counts[no :: grids.groups], strides), F.lit(0)) for no in range(grids.groups)]
+
+    cells = []
+    for grid_no, chosen in enumerate(combinations(range(grids.groups), max(1, grids.groups - grids.max_distance))):
+        for step in _steps_up(strides, radius=(grids.max_distance - grid_no) // grids.groups):
+            cell = F.xxhash64(F.lit(grid_no), *(F.col(f"group_{no}") + step for no in chosen))
+            cells.append({"cell": cell, "is_visitor": step > 0})
+    grouped = points.withColumns({f"group_{no}": number for no, number in enumerate(numbers)})
+    return grouped.select("fingerprint", stacked(cells))
+
+
 def _steps_up(strides: list[int], radius: int) -> list[int]:
     """How much higher the numbers of the cells within a Manhattan radius are. Lower cells come to visit themselves."""
     steps = {0}
