@@ -42,19 +42,54 @@ def starter_findings(
 ) -> DataFrame:
     """Candidates with ``is_secret``, the same on every call. The words around them come from the dictionary."""
 
-    def words(purpose: str, count: int, separator: str) -> Column:
-        return F.concat_ws(separator, *(_pick(f"{purpose} {number}", dictionary) for number in range(count)))
-
     def assigned(names: Sequence[str], value: Column) -> Column:
         name = _either("case", _pick("name", names), _pick("name", names), F.upper(_pick("name", names)))
         return F.printf(_pick("assignment", ASSIGNMENTS), name, value)
 
+    values = _made_up_values(spark, dictionary, examples)
+    random_key, service_key, password = values.random_key, values.service_key, values.password
+    identifier, uuid, long_number = values.identifier, values.uuid, values.long_number
+    secrets = [
+        assigned(SECRET_NAMES, random_key),
+        assigned(SECRET_NAMES, _either("value", random_key, uuid, password, service_key)),
+        assigned(["password", "passwd", "db_password", "pwd"], password),
+        _either("place", service_key, assigned(PLAIN_NAMES, service_key)),
+        F.concat(_pick("phrase", ["Authorization: Bearer ", "my token is ", "the api key is "]), random_key),
+        F.format_string("postgres://%s:%s@db.example.com/main", values.user, password),
+    ]
+    false_positives = [
+        assigned(HARMLESS_NAMES, _either("value", random_key, random_key, uuid, long_number)),
+        assigned(SECRET_NAMES, _either("value", _pick("placeholder", PLACEHOLDERS), identifier)),
+        assigned(PLAIN_NAMES, _either("value", identifier, identifier, uuid, long_number)),
+        F.concat(_pick("name", HARMLESS_NAMES), F.lit(" "), random_key),
+        _either("value", identifier, identifier, uuid, long_number, values.checksum),
+        F.format_string("postgres://user:%s@db.example.com/main", _pick("placeholder", ["password", *PLACEHOLDERS])),
+    ]
+    snippet = F.when(F.col("id") % 2 == 0, _either("form", *secrets)).otherwise(_either("form", *false_positives))
+    # A telling word now and then stands nearby by chance, which must not outweigh the candidate's own name.
+    aside = F.when(_number("aside", 5) == 0, _pick("aside word", SECRET_NAMES + HARMLESS_NAMES))
+    opening = F.concat_ws(" ", aside, values.opening)
+    text = F.concat(opening, _pick("gap before", SEPARATORS), snippet, _pick("gap after", " \n"), values.closing)
+
+    docs = values.select("id", text, _pick("path", PATHS)).toDF("doc_id", "text", "path")
+    return secret_candidates(staged(docs), "path").withColumn("is_secret", F.col("doc_id") % 2 == 0)
+
+
+def _made_up_values(spark: SparkSession, dictionary: Sequence[str], examples: int) -> DataFrame:
+    """Per ``id``, one value of each kind and the words around it.
+
+    As columns they stand in the plan once, with their dictionary, however many forms of example use them.
+    """
+
+    def words(purpose: str, count: int, separator: str) -> Column:
+        purposes = F.lit([f"{purpose} {number}" for number in range(count)])
+        return F.array_join(F.transform(purposes, lambda numbered: _pick(numbered, dictionary)), separator)
+
     digest = F.sha2(F.col("id").cast("string"), 512)
     base64 = F.base64(F.unhex(F.left(digest, F.lit(112))))
     letters_and_digits = F.translate(base64, "+/", "xQ")
     length = _pick("length", ["20", "24", "32", "32", "40", "40", "48", "64"]).cast("int")
     random_key = F.left(_either("alphabet", digest, digest, F.upper(digest), base64, letters_and_digits), length)
-    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     password = _either(
         "password",
         F.left(F.translate(base64, "+/AaBb", "!#$%*_"), _number("password length", 10) + 10),
@@ -76,40 +111,28 @@ def starter_findings(
         F.concat(words("path", 4, "/"), F.lit("/v"), _number("version", 20)),
         F.concat(words("slug", 4, "-"), F.lit("-"), _number("year", 40) + 1990),
     )
-    long_number = F.left(F.translate(digest, "abcdef", "271828"), length)
-
-    secrets = [
-        assigned(SECRET_NAMES, random_key),
-        assigned(SECRET_NAMES, _either("value", random_key, uuid, password, service_key)),
-        assigned(["password", "passwd", "db_password", "pwd"], password),
-        _either("place", service_key, assigned(PLAIN_NAMES, service_key)),
-        F.concat(_pick("phrase", ["Authorization: Bearer ", "my token is ", "the api key is "]), random_key),
-        F.format_string("postgres://%s:%s@db.example.com/main", words("user", 1, ""), password),
-    ]
-    false_positives = [
-        assigned(HARMLESS_NAMES, _either("value", random_key, random_key, uuid, long_number)),
-        assigned(SECRET_NAMES, _either("value", _pick("placeholder", PLACEHOLDERS), identifier)),
-        assigned(PLAIN_NAMES, _either("value", identifier, identifier, uuid, long_number)),
-        F.concat(_pick("name", HARMLESS_NAMES), F.lit(" "), random_key),
-        _either("value", identifier, identifier, uuid, long_number, F.left(digest, length)),
-        F.format_string("postgres://user:%s@db.example.com/main", _pick("placeholder", ["password", *PLACEHOLDERS])),
-    ]
-    snippet = F.when(F.col("id") % 2 == 0, _either("form", *secrets)).otherwise(_either("form", *false_positives))
-    # A telling word now and then stands nearby by chance, which must not outweigh the candidate's own name.
-    aside = F.when(_number("aside", 5) == 0, _pick("aside word", SECRET_NAMES + HARMLESS_NAMES))
-    opening, closing = F.concat_ws(" ", aside, words("opening", 3, " ")), words("closing", 4, " ")
-    text = F.concat(opening, _pick("gap before", SEPARATORS), snippet, _pick("gap after", " \n"), closing)
-
-    docs = spark.range(examples).select("id", text, _pick("path", PATHS)).toDF("doc_id", "text", "path")
-    return secret_candidates(staged(docs), "path").withColumn("is_secret", F.col("doc_id") % 2 == 0)
+    return spark.range(examples).withColumns(
+        {
+            "random_key": random_key,
+            "service_key": service_key,
+            "password": password,
+            "identifier": identifier,
+            "uuid": F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
+            "long_number": F.left(F.translate(digest, "abcdef", "271828"), length),
+            "checksum": F.left(digest, length),
+            "user": words("user", 1, ""),
+            "opening": words("opening", 3, " "),
+            "closing": words("closing", 4, " "),
+        }
+    )
 
 
-def _number(purpose: str, below: int) -> Column:
+def _number(purpose: Column | str, below: int) -> Column:
     """A number that is fixed by the row's ``id``, and independent of those for other purposes."""
     return F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(below)).cast("int")
 
 
-def _pick(purpose: str, choices: Sequence[str]) -> Column:
+def _pick(purpose: Column | str, choices: Sequence[str]) -> Column:
     return F.split(F.lit("\t".join(choices)), "\t")[_number(purpose, len(choices))]
 
 

@@ -113,3 +113,10 @@ def test_given_documents_are_scanned_without_python_or_a_shuffle(spark, given_do
 def test_the_dictionary_has_the_commonest_words(spark):
     docs = documents(spark, ["Plum plum fig, pear is is is", None, "PLUM pear yam fig kiwi"])
     assert set(corpus_dictionary(docs, size=4)) - set(CODE_WORDS) == {"plum", "fig", "pear", "kiwi"}
+
+
+def test_the_dictionary_is_not_copied_into_every_form_of_example(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr("orderloom.llm.secret_examples.staged", lambda docs: plans.append(physical_plan(docs)) or docs)
+    starter_findings(spark, ["aardvark", "zebra"])
+    assert 0 < plans[0].count("aardvark") < 20
