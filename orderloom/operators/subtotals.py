@@ -43,17 +43,20 @@ def subtotals(
     """One row per ``row_level`` and combination of its columns' values; the other columns are null.
 
     ``amounts`` are summed over rows. Each of ``entity_counts`` is 1 on the rows whose ``entity`` it
-    counts and null on the others, and counts an entity once per result row. A level without columns
-    has its row even if the frame is empty.
+    counts and null on the others, and counts an entity, null being one, once per result row. A level
+    without columns has its row even if the frame is empty.
     """
     names = {sum(1 << by.index(column) for column in set(columns)): name for name, columns in levels.items()}
     masks = sorted(names)
     totals = [*amounts, *entity_counts]
     if entity_counts:
         parts = _once_per_entity(frame, by, masks, amounts, entity, entity_counts)
+        counts = [F.when(F.col("is_null"), F.max(one)).otherwise(F.sum(one)).alias(one) for one in entity_counts]
+        groups = parts.withColumn("is_null", F.isnull(entity)).groupBy("is_null", "varying", "mask", *by)
+        reduced = groups.agg(*sums(amounts), *counts)
     else:
         parts = frame.withColumns({"varying": F.lit(NO_COLUMNS), "mask": F.lit(NO_COLUMNS)})
-    reduced = parts.groupBy("varying", "mask", *by).agg(*sums(totals))
+        reduced = parts.groupBy("varying", "mask", *by).agg(*sums(totals))
 
     def agrees_in_varying_columns(mask: Column) -> Column:
         return mask.bitwiseXOR(F.col("mask")).bitwiseAND(F.col("varying")) == NO_COLUMNS
@@ -79,21 +82,26 @@ def _once_per_entity(
     rows are copied only for the levels that differ in its ``varying`` columns: an order whose lines
     differ just in category is copied twice, however many levels there are.
 
-    The frame must hold one row per entity and combination, which bounds an entity's window.
+    The frame must hold one row per entity and combination, which bounds an entity's window. Only the null
+    entity can occur in any number of combinations. So it is cut into pieces that are taken to vary in
+    every column, and that remain to be merged.
     """
-    own_rows = Window.partitionBy(entity)
+    all_columns = (1 << len(by)) - 1
+    pieces = frame.withColumn("piece", F.when(F.isnull(entity), F.hash(*by)))
+    own_rows = Window.partitionBy(entity, "piece")
     differences = sum(
         F.when(F.equal_null(column, f"anchor.{column}"), 0).otherwise(1 << bit) for bit, column in enumerate(by)
     )
-    anchored = frame.withColumn("anchor", F.first(F.struct(*by)).over(own_rows))
-    marked = anchored.withColumn("varying", F.bit_or(differences).over(own_rows))
+    anchored = pieces.withColumn("anchor", F.first(F.struct(*by)).over(own_rows))
+    varying = F.when(F.isnull(entity), all_columns).otherwise(F.bit_or(differences).over(own_rows))
+    marked = anchored.withColumn("varying", varying)
 
-    constant = (1 << len(by)) - 1 - F.col("varying")
+    constant = all_columns - F.col("varying")
     differing_levels = F.array_distinct(F.transform(F.lit(masks), lambda mask: mask.bitwiseOR(constant)))
     needed = F.when(F.col("varying") == NO_COLUMNS, F.array(constant)).otherwise(differing_levels)
     copies = _copied_per_mask(marked, by, needed)
     once = [F.max(count).alias(count) for count in entity_counts]
-    return copies.groupBy(entity, "varying", "mask", *by).agg(*sums(amounts), *once)
+    return copies.groupBy(entity, "piece", "varying", "mask", *by).agg(*sums(amounts), *once)
 
 
 def _copied_per_mask(frame: DataFrame, by: Sequence[str], masks: Column) -> DataFrame:

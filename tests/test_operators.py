@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins
 from orderloom.operators.keys import count_distinct_ids, first_per_key, latest_per_key
 from orderloom.operators.ranking import with_running_total
-from orderloom.operators.subtotals import subtotals
+from orderloom.operators.subtotals import _once_per_entity, subtotals, with_total
 from tests.comparing import assert_rows, physical_plan
 
 
@@ -98,3 +98,14 @@ def test_subtotals_count_an_entity_once_per_row(spark, levels):
             groups[level, *(v if column in kept else None for column, v in zip("abc", values))] += [entity] * size
     expected = [(*key, len(members), len(set(members))) for key, members in groups.items()]
     assert_rows(subtotals(frame, list("abc"), levels, ["size"], "id", ["ids"]), expected)
+
+
+def test_rows_without_an_entity_are_spread_over_tasks_and_still_count_once(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    frame = spark.range(4000).selectExpr("bigint(null) AS order_id", "id AS customer_id", "2 AS lines", "1 AS orders")
+    by, counted = ["customer_id"], (["lines"], "order_id", ["orders"])
+
+    per_task = _once_per_entity(frame, by, [0, 1], *counted).select(F.spark_partition_id()).collect()
+    assert max(Counter(per_task).values()) < len(per_task) / 4
+    totals = subtotals(frame, by, with_total(by), *counted)
+    assert_rows(totals, [("total", None, 8000, 1), *(("member", customer, 2, 1) for customer in range(4000))])
