@@ -8,6 +8,8 @@ are counted into two halves by the hash of their text, and each is scored by the
 The halves mix all languages, so that a quotation from another one is not taken for noise.
 """
 
+import re
+import string
 from collections import Counter
 from collections.abc import Sequence
 
@@ -26,6 +28,10 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
+# Marks that say nothing on their own: those of ASCII, and in UTF-8 the signs of Latin-1 and U+2000 to U+2BFF.
+ASCII_MARKS = string.punctuation.encode()
+OTHER_MARKS = re.compile(rb"\xc2[\xa0-\xbf]|\xe2[\x80-\xaf][\x80-\xbf]")
+
 # How many standard deviations a log perplexity may lie below and above the median of its language.
 LOWER_DEVIATIONS = 3.0
 UPPER_DEVIATIONS = 4.0
@@ -45,9 +51,10 @@ def text_counts(text: Column | str) -> Column:
 
     ``n_words`` and ``word_chars`` count words and their code points, ``n_symbols`` the characters ``#*$%&|<>``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words that lie in
-    a five-word window that the text holds more than once.
+    a five-word window that the text holds more than once. ``n_content_words`` leaves out the words that are all
+    punctuation or symbols.
     """
-    fields = ", ".join(f"{name}: bigint" for name in COUNTS)
+    fields = ", ".join(f"{name}: bigint" for name in (*COUNTS, "n_content_words"))
     return per_text(lambda texts: map(_counts, texts.cast(pa.binary()).to_pylist()), f"struct<{fields}>", text)
 
 
@@ -62,13 +69,15 @@ def judge_quality(
 
     A text fails the base rules if it has under 10 words, as null and empty ones do, or if over a fifth of them
     repeat. Otherwise it is kept if its perplexity lies from ``min_perplexity`` to ``max_perplexity``, ties included.
-    Perplexity is per word, the end of the text being one, or per byte in the ``unspaced_languages``.
+    Perplexity is per content word, the end of the text being one, or per byte in the ``unspaced_languages``. So bars
+    and bullets between words add to it instead of thinning it out.
 
     The band of a ``lang``, null being one, lies around the median of all its rows that have a word, repeated ones
     too. It widens for texts shorter than the median, whose perplexity is less certain. Other columns are ignored.
     """
     words, repeated = F.col("carried.counts.n_words"), F.col("carried.counts.n_repeat_words")
-    units = F.when(F.col("lang").isin(*unspaced_languages), F.col("n_bytes")).otherwise(words + 1)
+    content_words = F.col("carried.counts.n_content_words")
+    units = F.when(F.col("lang").isin(*unspaced_languages), F.col("n_bytes")).otherwise(content_words + 1)
     scored = _scored(docs, model).withColumn("log_perplexity", -F.col("log_probability") / units)
 
     # Rounded, the values are so few that their exact percentiles take little memory on any number of rows.
@@ -83,12 +92,13 @@ def judge_quality(
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
     return scored.join(broadcast_if_small(staged(usual)), "lang", "left").select(
         "carried.doc_id",
-        "carried.counts.*",
+        *(f"carried.counts.{name}" for name in COUNTS),
         base_failed.alias("base_failed"),
         (~base_failed & F.col("log_perplexity").between(lowest, highest)).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
         F.exp(lowest).alias("min_perplexity"),
         F.exp(highest).alias("max_perplexity"),
+        content_words,
     )
 
 
@@ -107,7 +117,9 @@ def _counts(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     symbols = len(text) - len(text.translate(None, SYMBOLS))
-    return len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), _repeated_words(words)
+    word_chars, repeated_lines = len(b"".join(words).decode()), len(lines) - len(set(lines))
+    content_words = OTHER_MARKS.sub(b"", text.translate(None, ASCII_MARKS)).split()
+    return len(words), word_chars, symbols, repeated_lines, _repeated_words(words), len(content_words)
 
 
 def _repeated_words(words: list[bytes]) -> int:

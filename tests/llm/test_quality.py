@@ -111,6 +111,18 @@ def test_both_bands_reject_and_good_documents_stay(spark, medium_data, given_doc
     assert_rows(verdicts, [(-1, False, False, True), (-2, False, False, False), (-3, False, True, False)])
     labelled = report.where("NOT base_failed").join(spark.read.parquet(f"{medium_data}/labels.parquet"), "doc_id")
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept_share[1] > 0.98 and kept_share[0] < 0.6
+    assert kept_share[1] > 0.98 and kept_share[0] < 0.2
     counts = [row[:7] for row in report.where("doc_id >= 0").collect()]
     assert_rows(counts, [plain_counts(row.doc_id, row.text) for row in given_documents.collect()])
+
+
+def test_padding_with_lone_symbols_does_not_make_a_text_look_usual(spark, model):
+    # Deliberately corrupted text: random words, plain and with a symbol between each two.
+    chance = random.Random(1)
+    noise = ["".join(chance.choices("bcdfgjkqvwxz", k=20)) for _ in range(100)]
+    texts = [separator.join(noise) for separator in (" ", " | ", " • ", " · ", " — ")]
+    docs = documents(spark, [*texts, "| -- • ***", *(prose(200, seed) for seed in range(10, 40))])
+    plain, *padded, symbols = judge_quality(docs, model).where("doc_id < 6").orderBy("doc_id").collect()
+    assert all(row.perplexity > plain.perplexity and not row.kept for row in padded)
+    assert {(row.n_words, row.n_content_words) for row in padded} == {(199, 100)}
+    assert (symbols.n_words, symbols.n_content_words, symbols.kept) == (4, 0, False)
