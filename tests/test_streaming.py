@@ -129,6 +129,26 @@ def test_a_batch_asks_no_more_of_the_file_system_than_those_before_it(spark, tmp
     assert len(set(later)) == 1
 
 
+def test_the_fiftieth_batch_of_a_run_asks_as_much_of_it_as_the_fifth(spark, tmp_path, target, monkeypatch):
+    calls, on_file_system, new_deliveries = [0], folders._on_file_system, intake.new_deliveries
+
+    def count(session, path):
+        calls[-1] += "/replaced/" not in path
+        return on_file_system(session, path)
+
+    def begin_batch(*arguments):
+        calls.append(0)
+        return new_deliveries(*arguments)
+
+    for number in range(51):
+        add_file(tmp_path / "in", "export_files", [delivery(number, csv_lines([export_row(number)]))])
+    monkeypatch.setattr(folders, "_on_file_system", count)
+    monkeypatch.setattr(intake, "new_deliveries", begin_batch)
+    days = intake.stream_files_to_fact(spark, str(tmp_path / "in"), target, files_per_batch=1)
+    assert days.first().order_lines == 51
+    assert calls[50] == calls[5] > 0
+
+
 def test_a_file_counts_however_old_its_timestamp_is(spark, tmp_path, target):
     data = data_folder(tmp_path / "in", order_export=[export_row(1)])
     intake.stream_quality_monitor(spark, data, target)
