@@ -1,11 +1,13 @@
-"""Finding benchmark items in documents, even with typos, by the q-gram lemma and banded alignment.
+"""Finding quotes of benchmark items in documents, even with typos, by the q-gram lemma and banded alignment.
 
 Both sides are compared without case, with each run of characters other than letters and digits as one space.
-Items are cut into passages that overlap by half, so that a document need not quote all of a long item.
+A passage is any stretch of an item from a least length on, wherever it begins and ends.
 
 If a passage of m characters occurs with at most k edits, then at least m - q + 1 - kq of its q-grams are intact,
-and they lie on k + 1 neighbouring diagonals of the comparison matrix. So shared q-grams are counted in overlapping
-bands of diagonals, and only the bands that reach this number are aligned. The filter loses no match.
+and they lie on k + 1 neighbouring diagonals of the comparison matrix. So a window slides along overlapping bands of
+diagonals, and wherever it holds that many shared q-grams, the item is aligned outwards from the first of them.
+A match of twice the least length or more has a half that matches too, which bounds the window and the band.
+The filter loses no match.
 """
 
 import math
@@ -28,26 +30,32 @@ BLOCK_CHARS = 4_000_000
 
 MAX_SLOT_BITS = 23
 HITS_AT_ONCE = 2**19
-BANDS_AT_ONCE = 2**11
+SEEDS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A passage of up to ``passage_chars`` matches with at most ``error_rate`` edits per character.
+    """Any stretch of ``passage_chars`` or more of an item matches with at most ``error_rate`` edits per character.
 
-    Items below ``min_chars`` are not looked for, since clean text holds them by chance.
+    A shorter item must match as a whole. Items below ``min_chars`` are not looked for, since clean text holds them
+    by chance.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 50
     min_chars: int = 32
     error_rate: float = 0.1
     q: int = 8
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not len(lengths) or self.error_rate < 0 or self.intact_grams(lengths).min() < 1:
+        fewest = self.intact_grams(np.arange(self.min_chars, self.window + 1))
+        if self.min_chars > self.passage_chars or self.error_rate < 0 or fewest.min() < 1:
             raise ValueError("every passage must keep a q-gram intact: lower q or the error rate, or raise min_chars")
 
+    @property
+    def window(self) -> int:
+        """Every match holds one of at most this length."""
+        return 2 * self.passage_chars - 1
+
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         """The most edits with which a passage of this length matches."""
         return np.floor(np.round(length * self.error_rate, 9)).astype(np.int64)
@@ -56,57 +64,49 @@ class MatchRule:
         """The fewest q-grams that such a passage shares with a match."""
         return length - self.q + 1 - self.edit_budget(length) * self.q
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where the passages of an item begin. The last one ends with the item."""
-        last = max(0, length - self.passage_chars)
-        return [*range(0, last, math.ceil(self.passage_chars / 2)), last] if length >= self.min_chars else []
-
 
 class PassageIndex:
-    """The q-grams of some items' passages, grouped by the high bits of their hash."""
+    """The q-grams of some whole items, grouped by the high bits of their hash."""
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
         folded = _comparable(items)
-        self.rule, self.codes = rule, folded.codes
-        passages = [
-            (item_no, passage_no, item_start + 1 + offset, min(length, rule.passage_chars))
-            for item_no, (item_start, length) in enumerate(zip(folded.starts, np.diff(folded.starts) - 2))
-            for passage_no, offset in enumerate(rule.passage_starts(length))
-        ]
-        self.item_nos, self.passage_nos, self.starts, self.lengths = np.array(passages, np.int64).reshape(-1, 4).T
-        self.needed = rule.intact_grams(self.lengths)
-        # Two neighbouring strips of this many diagonals make a band, which can hold any alignment within budget.
-        self.strip = max(1, int(rule.edit_budget(rule.passage_chars)))
-
-        passage, position = expanded_ranges(self.starts, self.lengths - rule.q + 1)
-        hashes = gram_hashes(self.codes, rule.q)[position]
+        self.rule, self.codes, self.item_nos = rule, folded.codes, folded.text_numbers()
+        self.original_offsets = (folded.places - folded.places[folded.starts[self.item_nos]] - 1).astype(np.int32)
+        self.starts, self.ends = folded.starts[:-1] + 1, folded.starts[1:] - 1
+        lengths = self.ends - self.starts
+        self.shortest = np.minimum(lengths, rule.passage_chars)
+        in_any_passage = rule.intact_grams(np.arange(rule.passage_chars, rule.window + 1)).min()
+        self.needed = np.where(lengths > rule.passage_chars, in_any_passage, rule.intact_grams(lengths))
+        self.least_needed = int(self.needed[lengths >= rule.min_chars].min(initial=in_any_passage))
+        self.max_edits = int(rule.edit_budget(rule.window))
+
+        _, places = expanded_ranges(self.starts, np.where(lengths >= rule.min_chars, lengths - rule.q + 1, 0))
+        hashes = gram_hashes(self.codes, rule.q)[places]
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.passages = passage[order].astype(np.int32)
-        self.offsets = (position - self.starts[passage])[order].astype(np.int32)
+        self.hashes, self.places = hashes[order], places[order].astype(np.int32)
         slot_bits = min(MAX_SLOT_BITS, len(hashes).bit_length() + 4)
         self.shift = 32 - slot_bits
         self.slot_starts = np.searchsorted(self.hashes >> self.shift, np.arange(2**slot_bits + 1)).astype(np.int32)
         self.is_used = np.diff(self.slot_starts) > 0
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
-        """Per text, each matching passage with its fewest edits and the end of the first such occurrence."""
+        """Per text, each item that it quotes, with the best passage's start in the item, edits and end in the text."""
         folded = _comparable(texts.to_pylist())
         best = [{} for _ in range(len(texts))]
-        for bands in self._full_bands(folded):
-            for at in range(0, bands.shape[1], BANDS_AT_ONCE):
-                for text_no, passage, edits, end in self._aligned(folded, *bands[:, at : at + BANDS_AT_ONCE]):
-                    best[text_no][passage] = min(best[text_no].get(passage, (edits, end)), (edits, end))
+        for seeds in self._seeds(folded):
+            for at in range(0, seeds.shape[1], SEEDS_AT_ONCE):
+                for text_no, item_no, match in self._aligned(folded, *seeds[:, at : at + SEEDS_AT_ONCE]):
+                    best[text_no][item_no] = min(best[text_no].get(item_no, match), match)
         return [
             [
-                (self.item_nos[passage], self.passage_nos[passage], edits, folded.original_offset(text_no, end - 1) + 1)
-                for passage, (edits, end) in sorted(found.items())
+                (item_no, self.original_offsets[start], edits, folded.original_offset(text_no, end - 1) + 1)
+                for item_no, (edits, _, end, start) in sorted(found.items())
             ]
             for text_no, found in enumerate(best)
         ]
 
-    def _full_bands(self, texts: FoldedTexts) -> Iterator[np.ndarray]:
-        """The text, passage and lowest diagonal of each band that holds as many q-grams as the lemma asks for."""
+    def _seeds(self, texts: FoldedTexts) -> Iterator[np.ndarray]:
+        """The text, position in the texts and place in the items of each q-gram that can be the first of a match."""
         hashes = gram_hashes(texts.codes, self.rule.q)
         positions = np.flatnonzero(self.is_used.take(hashes >> self.shift))
         hashes = hashes[positions]
@@ -114,52 +114,113 @@ class PassageIndex:
         first = self.slot_starts[slots]
         sizes = self.slot_starts[slots + 1] - first
 
-        # Texts are moved apart, so that no band reaches into two of them.
-        reach = self.rule.passage_chars + 2 * self.strip
-        moves = reach * np.arange(1, len(texts.starts))
-        positions += np.repeat(moves, np.diff(np.searchsorted(positions, texts.starts)))
-        strips = (len(texts.codes) + moves[-1]) // self.strip + 2
-
         for run in runs_of_size(sizes, HITS_AT_ONCE):
-            rows = slice(run.start, np.searchsorted(positions, positions[run.stop - 1] + reach))
+            last = positions[run.stop - 1]
+            rows = slice(run.start, np.searchsorted(positions, last + self.rule.window + self.max_edits))
             row, entry = expanded_ranges(first[rows], sizes[rows])
-            strip_nos = (positions[rows][row] - self.offsets[entry]) // self.strip
-            keys = (self.passages[entry] * strips + strip_nos)[self.hashes[entry] == hashes[rows][row]]
-            keys, shared = np.unique(keys, return_counts=True)
-            shared[:-1] += shared[1:] * (np.diff(keys) == 1)
-            passage, strip_no = np.divmod(keys[shared >= self.needed[keys // strips]], strips)
-            text_no = np.searchsorted(texts.starts[1:] + moves, strip_no * self.strip)
-            yield np.stack([text_no, passage, strip_no * self.strip - moves[text_no]])
-
-    def _aligned(self, texts: FoldedTexts, text_no: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> list:
-        """Align whole passages within their widened bands. Give text, passage, edits and end of those in budget."""
-        width, lengths = 4 * self.strip, self.lengths[passage]
-        lowest, text_starts, text_ends = diagonal - self.strip, texts.starts[text_no], texts.starts[text_no + 1]
-        places = lowest + np.arange(lengths.max() + width)[:, None]
-        window = np.where((places >= text_starts) & (places < text_ends), texts.codes.take(places, mode="clip"), 0)
-
-        # One row of the edit matrix per band, along the first axis. A match may begin on any diagonal.
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(passage)), np.int32)
-        final = costs.copy()
-        for row in range(lengths.max()):
-            ahead = costs + (window[row : row + width] != self.codes.take(self.starts[passage] + row, mode="clip"))
-            np.minimum(ahead[:-1], costs[1:] + 1, out=ahead[:-1])
-            costs = np.minimum.accumulate(ahead - steps) + steps
-            final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-
-        edits, ends = final.min(axis=0), np.minimum(lowest + final.argmin(axis=0) + lengths, text_ends - 1)
-        return np.stack([text_no, passage, edits, ends], axis=1)[edits <= self.rule.edit_budget(lengths)].tolist()
+            shared = np.flatnonzero(self.hashes[entry] == hashes[rows][row])
+            position, place = self._full_windows(positions[rows][row[shared]], self.places[entry[shared]])
+
+            # A match loses nothing by taking in the equal characters before a q-gram, so one seed serves a whole run.
+            text_no = np.searchsorted(texts.starts, position, "right") - 1
+            is_at_start = (position == texts.starts[text_no]) | (place == self.starts[self.item_nos[place]])
+            begins_run = is_at_start | (texts.codes[position - 1] != self.codes[place - 1])
+            yield np.stack([text_no, position, place])[:, begins_run & (position <= last)]
+
+    def _full_windows(self, position: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those shared q-grams from which on a window of their band holds as many as the lemma asks for."""
+        # Bands overlap by half, and a half is wider than any alignment within budget can drift.
+        band_bits, place_bits = self.max_edits.bit_length() + 1, (len(self.codes) + self.rule.window).bit_length()
+        in_band, in_items = 2**band_bits - 1, 2**place_bits - 1
+        span = (self.rule.window - self.rule.q + 1) << band_bits
+        found = []
+        for move in (len(self.codes), len(self.codes) + 2 ** (band_bits - 1)):
+            diagonal = position - place + move
+            keys = np.sort((diagonal >> band_bits << place_bits | place) << band_bits | diagonal & in_band)
+            later = keys[self.least_needed - 1 :]
+            at = np.flatnonzero(later - keys[: len(later)] < span)
+            firsts = keys[at]
+            places = firsts >> band_bits & in_items
+            last = at + self.needed[self.item_nos[places]] - 1
+            is_full = (last < len(keys)) & (keys.take(last, mode="clip") - firsts < span)
+            positions = (firsts >> (band_bits + place_bits) << band_bits | firsts & in_band) - move + places
+            found.append((positions << place_bits | places)[is_full])
+        pairs = np.sort(np.concatenate(found))
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        return pairs >> place_bits, pairs & in_items
+
+    def _aligned(self, texts: FoldedTexts, text_no: np.ndarray, position: np.ndarray, place: np.ndarray) -> Iterator:
+        """Per seed in a match: text, item, and the best match as edits, negated length, text end and item start."""
+        item_no = self.item_nos[place]
+        text_ends, item_ends = texts.starts[text_no + 1], self.ends[item_no]
+        backwards = (position - 1, place - 1, position - texts.starts[text_no], place - self.starts[item_no])
+        forwards = (position, place, text_ends - position, item_ends - place)
+        reach, drift = self._extended(texts, np.repeat([-1, 1], len(place)), *np.hstack([backwards, forwards]))
+        (before, after), drift = np.hsplit(reach, 2), drift[:, len(place) :]
+
+        # The edits may be split between the two sides in any way.
+        seeds = np.flatnonzero(before.max(axis=0) + after.max(axis=0) >= self.shortest[item_no])
+        edits, edits_before = np.tril_indices(self.max_edits + 1)
+        edits_after = edits - edits_before
+        lengths = (before[:, seeds][edits_before] + after[:, seeds][edits_after]).T
+        fits = (lengths >= self.shortest[item_no[seeds], None]) & (edits <= self.rule.edit_budget(lengths))
+        for no in np.flatnonzero(fits.any(axis=1)):
+            split = np.lexsort((-lengths[no], edits, ~fits[no]))[0]
+            seed, behind = seeds[no], before[edits_before[split], seeds[no]]
+            ahead = after[edits_after[split], seed]
+            if ahead == self.rule.window and not edits[split]:
+                rest = self.codes[place[seed] : item_ends[seed]]
+                ahead = _common_prefix(rest, texts.codes[position[seed] : text_ends[seed]])
+            end = min(position[seed] + ahead + drift[edits_after[split], seed], text_ends[seed] - 1)
+            yield text_no[seed], item_no[seed], (edits[split], -(behind + ahead), end, place[seed] - behind)
+
+    def _extended(self, texts: FoldedTexts, *walks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Align within a band from fixed points on, until the edits exceed every budget or the window ends.
+
+        A walk has a direction, a position in the texts, a place in the items, and the room left in its text and item.
+        Per number of edits, give how many characters of the item it covers, and how many more of the text.
+        """
+        most, count = self.max_edits, len(walks[0])
+        reach, drift = np.zeros((2, most + 2, count), np.int32)
+        walks = np.stack([np.arange(count), *walks])
+
+        def text_at(offset: np.ndarray | int) -> np.ndarray:
+            _, step, position, _, text_room, _ = walks
+            return texts.codes.take(position + step * offset, mode="clip") * (offset < text_room)
+
+        # One row of the edit matrix per walk, along the first axis, with the walk's own diagonal in the middle.
+        cost_type = np.min_scalar_type(self.rule.window + 2 * most + 2)
+        falling = np.arange(2 * most, -1, -1).astype(cost_type)[:, None]
+        costs = np.r_[np.full(most, most + 1), : most + 1].astype(cost_type)[:, None].repeat(count, axis=1)
+        window = np.vstack([np.zeros((most + 1, count), np.uint32), text_at(np.arange(most)[:, None])])
+        for row in range(self.rule.window):
+            number, step, _, place, _, item_room = walks
+            window[:-1], window[-1] = window[1:], text_at(row + most)
+            above, costs = costs, costs + (window != self.codes.take(place + step * row, mode="clip")).view(np.uint8)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for gap in (2**bit for bit in range(most.bit_length())):
+                np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
+
+            edits = costs.min(axis=0)
+            goes_on = (edits <= most) & (row < item_room)
+            cell = np.where(goes_on, edits, np.intp(most + 1)) * count + number
+            reach.put(cell, row + 1)
+            drift.put(cell, most - ((costs == edits).view(np.uint8) * falling).max(axis=0).astype(np.int32))
+            if not (left := np.count_nonzero(goes_on)):
+                break
+            if 3 * left < 2 * len(number):
+                walks, costs, window = (values.compress(goes_on, axis=1) for values in (walks, costs, window))
+        return reach[:-1], drift[:-1]
 
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """One row per document row and passage that its ``text`` holds, of the ``item_id`` and ``text`` of a benchmark.
+    """One row per document row and item that its ``text`` quotes, of the ``item_id`` and ``text`` of a benchmark.
 
-    The columns are ``doc_id``, ``item_id``, ``passage_no``, the fewest ``edits``, and the ``text_end`` of the first
-    occurrence with so few. Null and empty texts match nothing, a repeated item counts once, and other columns are
-    ignored. Documents are not shuffled.
+    The columns are ``doc_id``, ``item_id``, and the ``item_start``, ``edits`` and ``text_end`` of the best passage:
+    the longest of those with the fewest edits. Null and empty texts match nothing, a repeated item counts once, and
+    other columns are ignored. Documents are not shuffled.
     """
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
@@ -185,12 +246,16 @@ def _matches(docs: DataFrame, block: DataFrame, rule: MatchRule) -> DataFrame:
         return [[(ids[item_no], *match) for item_no, *match in found] for found in index.search(texts)]
 
     id_type = block.schema["item_id"].dataType.simpleString()
-    match_type = f"struct<item_id: {id_type}, passage_no: int, edits: int, text_end: int>"
+    match_type = f"struct<item_id: {id_type}, item_start: int, edits: int, text_end: int>"
     searched = docs.select("doc_id", per_text(search, f"array<{match_type}>", "text").alias("found"))
     matches = staged(searched.select("doc_id", F.inline("found")))
     shared.destroy()
     return matches
 
 
+def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
+    return int(np.r_[one[: len(other)] != other[: len(one)], True].argmax())
+
+
 def _comparable(texts: Sequence[str]) -> FoldedTexts:
     return fold(texts, lambda character: character.casefold() if character.isalnum() else " ")

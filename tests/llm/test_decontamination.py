@@ -29,14 +29,18 @@ def comparable(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage, text):
-    """The edit distance from a passage to the closest stretch of a text, by the whole matrix."""
+def best_passages(item, text, rule):
+    """The fewest edits of any matching stretch of an item, and where the longest such begin, by whole matrices."""
     codes, steps = np.array([ord(character) for character in text]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for no, character in enumerate(passage, 1):
-        row = np.r_[no, np.minimum(row[:-1] + (codes != ord(character)), row[1:] + 1)]
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+    letters = np.array([ord(character) for character in item])[:, None]
+    rows, best = np.zeros((len(item) + 1, len(text) + 1), int), None
+    for length in range(1, len(item) + 1):
+        rows = np.minimum(rows[:-1, :-1] + (codes != letters[length - 1 :]), rows[:-1, 1:] + 1)
+        rows = np.minimum.accumulate(np.c_[np.full(len(rows), length), rows] - steps, axis=1) + steps
+        is_passage, edits = length >= max(rule.min_chars, min(rule.passage_chars, len(item))), rows.min()
+        if is_passage and edits <= (best[0] if best else rule.edit_budget(length)):
+            best = edits, np.flatnonzero(rows.min(axis=1) == edits)
+    return best
 
 
 @pytest.mark.parametrize(
@@ -48,24 +52,45 @@ def test_no_match_is_lost_and_none_made_up(monkeypatch, rule, hits_at_once):
     chance = random.Random(1)
     items = [prose(words, words) for words in (2, 8, 14, 30)] + ["ab" * 30]
     quotes = [with_typos(chance.choice(items), chance.randint(0, 16), chance) for _ in range(160)]
+    excerpts = [items[3][chance.randrange(100) :][: chance.randint(35, 110)] for _ in range(80)]
+    quotes += [with_typos(excerpt, chance.randint(0, 10), chance) for excerpt in excerpts]
     texts = [prose(no % 2 * 20, 100 + no) + quote + prose(no % 3 * 5, 99) for no, quote in enumerate(quotes)]
     found = PassageIndex(items, rule).search(pa.array(texts))
 
-    passages = [
-        (item_no, passage_no, item[start : start + rule.passage_chars])
-        for item_no, item in enumerate(map(comparable, items))
-        for passage_no, start in enumerate(rule.passage_starts(len(item)))
-    ]
     for text, matches in zip(texts, found):
-        expected = [
-            (item_no, passage_no, edits)
-            for item_no, passage_no, passage in passages
-            if (edits := fewest_edits(passage, f" {comparable(text)} ")) <= rule.edit_budget(len(passage))
-        ]
-        assert [match[:3] for match in matches] == expected
+        expected = {
+            item_no: best
+            for item_no, item in enumerate(items)
+            if (best := best_passages(comparable(item), f" {comparable(text)} ", rule))
+        }
+        assert [(match[0], match[2]) for match in matches] == [(no, edits) for no, (edits, _) in expected.items()]
+        for item_no, item_start, *_ in matches:
+            assert len(comparable(items[item_no][:item_start] + "x")) - 1 in expected[item_no][1]
     assert 5 < sum(map(bool, found)) < len(texts)
 
 
+@pytest.mark.parametrize("length", [50, 64, 105, 149])
+def test_part_of_an_item_is_found_at_every_offset(length):
+    item = comparable(prose(70, 7)).replace(" ", "")[:224]
+    starts = range(len(item) - length + 1)
+    texts = [f"000{item[start : start + length]}000" for start in starts]
+    found = PassageIndex([item], MatchRule()).search(pa.array(texts))
+    assert found == [[(0, start, 0, 3 + length)] for start in starts]
+
+
+@pytest.mark.parametrize(("typos", "expected"), [(8, [(0, 0, 8, 81)]), (9, [])])
+def test_a_longer_passage_may_have_more_edits_in_one_place_than_the_shortest(typos, expected):
+    item = comparable(prose(30, 8)).replace(" ", "")[:81]
+    text = item[:36] + "0" * typos + item[36 + typos :]
+    assert PassageIndex([item], MatchRule()).search(pa.array([text])) == [expected]
+
+
+def test_a_document_that_quotes_the_middle_of_an_item_is_dropped(spark):
+    item = comparable(prose(70, 7))[:224]
+    texts = [f"{prose(20, 1)} {quote} {prose(20, 2)}" for quote in (item[25:130], item[25:55])]
+    assert_rows(drop_contaminated(documents(spark, texts), benchmark(spark, [item])).select("doc_id"), [(1,)])
+
+
 def test_case_and_punctuation_hide_nothing_and_texts_do_not_run_together(spark):
     item = "Which of the four moons is larger than the planet Mercury"
     shouted = "😀 " + item.upper().replace(" ", "!! ")
