@@ -143,21 +143,40 @@ def expand_replies(
     )
 
 
-def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame:
-    """Per ``conv_id``, what its examples say: all ``turns``, the ``trained_text`` and the ``formatted_chars``.
+def read_parts(examples: DataFrame, template: Template = Template()) -> DataFrame:
+    """What each row of the examples says: its ``turns``, its ``trained_text`` and its ``formatted_chars``.
 
-    This is for checking an output against its source. It puts each conversation into a single row.
+    Turns are null outside a conversation's whole example, and trained text is null without a mask. So in the order
+    of ``example_no`` and ``part``, a ``conv_id`` has each turn and each reply once. Nothing is shuffled.
     """
     masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    return examples.select(
+        "conv_id",
+        "example_no",
+        "part",
+        F.when(F.col("is_whole"), template.read_turns(F.col("text"))).alias("turns"),
+        F.when(F.col("loss_end") > 0, template.unescape(masked)).alias("trained_text"),
+        F.length("text").alias("formatted_chars"),
+    )
 
-    def in_order(is_wanted: Column, value: Column) -> Column:
-        placed = F.when(is_wanted, F.struct("example_no", "part", value.alias("value")))
-        return F.sort_array(F.collect_list(placed))["value"]
 
-    return examples.groupBy("conv_id").agg(
-        F.flatten(in_order(F.col("is_whole"), template.read_turns(F.col("text")))).alias("turns"),
-        F.array_join(in_order(F.col("loss_end") > 0, template.unescape(masked)), "").alias("trained_text"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+def in_reading_order(column: str) -> Column:
+    """An aggregate over ``read_parts``: a column's values that are not null, by example and part."""
+    placed = F.when(F.isnotnull(column), F.struct("example_no", "part", column))
+    return F.sort_array(F.collect_list(placed))[column]
+
+
+def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame:
+    """Per ``conv_id``, what its examples say: all ``turns``, the ``trained_text`` and the ``formatted_chars``.
+
+    This is for checking an output against its source. It puts each conversation into a single row; for very long
+    ones, use ``read_parts``.
+    """
+    parts = read_parts(examples, template)
+    return parts.groupBy("conv_id").agg(
+        F.flatten(in_reading_order("turns")).alias("turns"),
+        F.array_join(in_reading_order("trained_text"), "").alias("trained_text"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
 
 

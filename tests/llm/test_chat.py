@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.chat import Template, expand_replies, read_back
+from orderloom.llm.chat import Template, expand_replies, read_back, read_parts
 from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import CLASHING_NAMES
 
@@ -78,6 +78,15 @@ def test_the_parts_of_a_long_conversation_make_up_the_same_examples(spark, numbe
     assert examples(4) == examples(1024) and len(examples(4)) == 17
 
 
+def test_a_long_conversation_can_be_read_back_part_by_part(spark):
+    said = [("assistant" if no % 2 else "user", f"{no}</s>") for no in range(21)]
+    turns = spark.createDataFrame([(7, no, *turn) for no, turn in enumerate(said)], TURNS)
+    examples = expand_replies(turns, keep_unanswered=True, turns_per_part=4)
+    parts = read_parts(examples).orderBy("example_no", "part").collect()
+    assert [part.turns for part in parts if part.turns] == [said[at : at + 4] for at in range(0, 21, 4)]
+    assert [part.trained_text for part in parts if part.trained_text] == [text for _, text in said[1::2]]
+
+
 def test_no_turns_and_no_replies_give_no_examples(spark):
     for rows in ([], [(1, 0, "user", "Anyone?")]):
         assert expand_replies(spark.createDataFrame(rows, TURNS)).isEmpty()
