@@ -20,6 +20,7 @@ from orderloom.jobs import job
 from orderloom.operators.frames import aliased, constant_rows, union_all
 from orderloom.operators.joins import HotKeys, is_small
 from orderloom.operators.keys import distinct_versions, repeated_keys
+from orderloom.operators.sizing import Workload
 from orderloom.schema.star import FACT, STAR, Table
 from orderloom.sources.folders import make_folder, move, staged
 from orderloom.sources.handover import read_csv, write_csv
@@ -68,8 +69,8 @@ def _write_sound_rows(rows: DataFrame, folder: str) -> DataFrame:
 
 def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
     """Write a table and its ``rejected_<table>``, and return rows that add up to its line of the report."""
-    hot = HotKeys(rows, [table.key, *table.foreign_keys])
-    objected = staged(objected_keys(rows, table, target, hot))
+    hot, work = HotKeys(rows, [table.key, *table.foreign_keys]), Workload(rows)
+    objected = work.staged(objected_keys(rows, table, target, hot))
     is_sound = F.isnotnull(table.key) & F.isnull("copies") & F.isnull("faults")
     marked = hot.join(rows, objected, table.key, "left")
 
@@ -77,9 +78,9 @@ def load_table(rows: DataFrame, table: Table, target: Warehouse) -> DataFrame:
         if is_small(objected):
             unwritten, objected_rows = [marked.where(is_sound)], marked.where(~is_sound)
         else:
-            others = _write_sound_rows(marked.select(*table.columns, is_sound.alias("sound")), folder)
+            others = _write_sound_rows(work.sized(marked.select(*table.columns, is_sound.alias("sound"))), folder)
             unwritten, objected_rows = [], hot.join(others, objected, table.key, "left")
-        rejected = target.write(f"rejected_{table.name}", rejections(objected_rows, table))
+        rejected = target.write(f"rejected_{table.name}", work.sized(rejections(objected_rows, table)))
         first_copies = rejected.where(F.col("reason") == REPEATED_ROW)
         union_all([*unwritten, first_copies]).select(*table.columns).write.parquet(folder, mode="append")
     loaded = target[table.name]
