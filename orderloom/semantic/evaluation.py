@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rules import discount_band
 from orderloom.operators.frames import sums, union_all
 from orderloom.operators.joins import HotKeys, broadcast_if_small
+from orderloom.operators.sizing import Workload
 from orderloom.operators.subtotals import Levels, subtotals
 from orderloom.schema.star import DIM_DATE, DIM_ORDER, DIMENSIONS, FACT, GROWING_KEYS, Table
 from orderloom.semantic.context import COLUMN_HOMES, DATE_ROLES, Context, Filters
@@ -83,20 +84,28 @@ class _Pass:
         for dimension in DIMENSIONS:
             if self._columns_of(dimension) and not dimension.grows:
                 rows = self._joined(rows, dimension)
-        groups = self._across_own_columns(self._grouped(self._through_growing_dimensions(rows)))
+        groups = self._grouped(self._through_growing_dimensions(rows))
+        work = Workload(self.star[FACT.name])
+        if self._growing_dimensions() and work.is_large:
+            groups = work.staged(groups)
+        groups = self._across_own_columns(groups)
         return groups.where(F.col(SELECTED_LINES.name) > 0) if self.replaced and self.context.by else groups
 
+    def _growing_dimensions(self) -> list[Table]:
+        """The dimensions by whose keys the lines are shuffled."""
+        return [
+            table
+            for table in DIMENSIONS
+            if table.grows and (self._columns_of(table) or (table is DIM_ORDER and self.order_counts))
+        ]
+
     def _through_growing_dimensions(self, rows: DataFrame) -> DataFrame:
         """Join the dimensions that cannot be broadcast, and reduce to orders if these are counted.
 
         Before the last join, lines are reduced to that dimension's key, which shrinks the join and
         flattens a hot key. Rows that still carry another growing key get a salted join instead.
         """
-        needed = [
-            table
-            for table in DIMENSIONS
-            if table.grows and (self._columns_of(table) or (table is DIM_ORDER and self.order_counts))
-        ]
+        needed = self._growing_dimensions()
         if not needed:
             return rows
         *earlier, last = needed

@@ -52,3 +52,10 @@ def test_the_loader_s_tasks_follow_the_lines(spark, awkward_data, make_large, wr
     assert_as_defined(all_jobs()["load_warehouse"](spark, awkward_data), awkward_data, "load_warehouse")
     of_the_fact = [plan for plan in written_plans if "order_item_id" in plan]
     assert all(fewest_tasks(of_the_fact, key) >= TASKS for key in ("order_item_id", "order_id", "customer_id"))
+
+
+@pytest.mark.parametrize("name", ["slicer_summary_table", "category_matrix"])
+def test_the_tasks_that_count_orders_follow_the_lines(spark, awkward_data, make_large, written_plans, name):
+    make_large()
+    assert_as_defined(all_jobs()[name](spark, awkward_data), awkward_data, name)
+    assert fewest_tasks(written_plans, "order_id") >= TASKS
