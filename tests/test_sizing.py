@@ -6,7 +6,9 @@ import pytest
 
 from orderloom.jobs import all_jobs
 from orderloom.operators import joins, sizing
-from orderloom.schema.star import FACT
+from orderloom.prediction import models, scoring
+from orderloom.prediction.features import ORDER_TIME, labelled_lines
+from orderloom.schema.star import FACT, STAR
 from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_as_defined, assert_rows
 
@@ -59,3 +61,21 @@ def test_the_tasks_that_count_orders_follow_the_lines(spark, awkward_data, make_
     make_large()
     assert_as_defined(all_jobs()[name](spark, awkward_data), awkward_data, name)
     assert fewest_tasks(written_plans, "order_id") >= TASKS
+
+
+def test_a_forest_scores_equal_features_once(spark, awkward_data, make_large, monkeypatch):
+    star = Warehouse(spark, awkward_data)
+    tables = {name: star[name] for name in STAR} | {FACT.name: star[FACT.name].union(star[FACT.name])}
+    by_line = scoring.forest_late_scores(spark, tables, depth=3)
+    scored_rows, scored = [], models.scored
+
+    def count_and_score(model, rows):
+        scored_rows.append(rows.count())
+        return scored(model, rows)
+
+    make_large()
+    monkeypatch.setattr(models, "scored", count_and_score)
+    by_features = scoring.forest_late_scores(spark, tables, depth=3)
+    assert by_features.dtypes == by_line.dtypes
+    assert_rows(by_features, by_line)
+    assert scored_rows == [labelled_lines(star).select(*ORDER_TIME.columns).distinct().count()]
