@@ -6,13 +6,14 @@ import pytest
 
 from orderloom.jobs import all_jobs
 from orderloom.operators import joins, sizing
-from orderloom.prediction import models, scoring
+from orderloom.prediction import assessment, models, scoring
 from orderloom.prediction.features import ORDER_TIME, labelled_lines
 from orderloom.schema.star import FACT, STAR
 from orderloom.sources.warehouse import Warehouse
 from tests.comparing import assert_as_defined, assert_rows
 
 TASKS = 11
+MODEL_KEYS = ("order_id", "customer_id", "shipping_mode")
 
 
 @pytest.fixture
@@ -79,3 +80,10 @@ def test_a_forest_scores_equal_features_once(spark, awkward_data, make_large, mo
     assert by_features.dtypes == by_line.dtypes
     assert_rows(by_features, by_line)
     assert scored_rows == [labelled_lines(star).select(*ORDER_TIME.columns).distinct().count()]
+
+
+def test_the_tasks_that_reduce_lines_to_patterns_follow_the_lines(spark, awkward_data, make_large, written_plans):
+    expected = assessment._patterns(spark, awkward_data, assessment.WITH_OUTCOMES).collect()
+    make_large()
+    assert_rows(assessment._patterns(spark, awkward_data, assessment.WITH_OUTCOMES), expected)
+    assert all(fewest_tasks(written_plans, key) >= TASKS for key in ("unit", *MODEL_KEYS))
