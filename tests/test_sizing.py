@@ -87,3 +87,16 @@ def test_the_tasks_that_reduce_lines_to_patterns_follow_the_lines(spark, awkward
     make_large()
     assert_rows(assessment._patterns(spark, awkward_data, assessment.WITH_OUTCOMES), expected)
     assert all(fewest_tasks(written_plans, key) >= TASKS for key in ("unit", *MODEL_KEYS))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "late_model_weights",
+    ],
+)
+def test_the_tasks_of_a_model_job_follow_the_lines(spark, awkward_data, make_large, written_plans, name):
+    make_large()
+    assert all_jobs()[name](spark, awkward_data).collect()
+    on_the_star = [plan for plan in written_plans if "is_late" in plan]
+    assert all(fewest_tasks(on_the_star, key) >= TASKS for key in MODEL_KEYS)
