@@ -93,6 +93,7 @@ def test_the_tasks_that_reduce_lines_to_patterns_follow_the_lines(spark, awkward
     "name",
     [
         "late_model_weights",
+        "cheapest_late_threshold",
     ],
 )
 def test_the_tasks_of_a_model_job_follow_the_lines(spark, awkward_data, make_large, written_plans, name):
