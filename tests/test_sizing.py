@@ -96,6 +96,7 @@ def test_the_tasks_that_reduce_lines_to_patterns_follow_the_lines(spark, awkward
         "cheapest_late_threshold",
         "late_classification_report",
         "late_threshold_sweep",
+        "score_export_lines",
     ],
 )
 def test_the_tasks_of_a_model_job_follow_the_lines(spark, awkward_data, make_large, written_plans, name):
