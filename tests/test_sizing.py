@@ -97,6 +97,7 @@ def test_the_tasks_that_reduce_lines_to_patterns_follow_the_lines(spark, awkward
         "late_classification_report",
         "late_threshold_sweep",
         "score_export_lines",
+        "stream_late_risk_alerts",
     ],
 )
 def test_the_tasks_of_a_model_job_follow_the_lines(spark, awkward_data, make_large, written_plans, name):
