@@ -105,3 +105,10 @@ def test_the_tasks_of_a_model_job_follow_the_lines(spark, awkward_data, make_lar
     assert all_jobs()[name](spark, awkward_data).collect()
     on_the_star = [plan for plan in written_plans if "is_late" in plan]
     assert all(fewest_tasks(on_the_star, key) >= TASKS for key in MODEL_KEYS)
+
+
+def test_the_feature_table_s_tasks_follow_the_lines(spark, awkward_data, make_large, written_plans):
+    make_large()
+    assert_as_defined(all_jobs()["late_feature_table"](spark, awkward_data), awkward_data, "late_feature_table")
+    assert all(fewest_tasks(written_plans, key) >= TASKS for key in ("order_id", "customer_id"))
+    assert not any("Broadcast" in plan for plan in written_plans)
