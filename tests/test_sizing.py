@@ -99,6 +99,7 @@ def test_the_tasks_that_reduce_lines_to_patterns_follow_the_lines(spark, awkward
         "score_export_lines",
         "stream_late_risk_alerts",
         "logistic_late_scores",
+        "tree_late_scores",
     ],
 )
 def test_the_tasks_of_a_model_job_follow_the_lines(spark, awkward_data, make_large, written_plans, name):
