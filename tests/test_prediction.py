@@ -235,3 +235,20 @@ def test_the_cheapest_threshold_is_the_highest_of_equally_cheap_ones(scored_patt
 
     costs = [0.0, 0.5, 1.0, 4.0, 1000.0]
     assert_rows(metrics.cheapest_thresholds(frame, costs), map(cheapest, costs))
+
+
+def test_the_forest_remembers_each_line_s_nodes_and_grows_the_same_trees(spark):
+    patterns = spark.range(300).selectExpr(
+        "string(nullif(id % 5, 0)) AS market", "id % 37 AS price", "int(hash(id) > 0) AS is_late", "id % 3 + 1 AS lines"
+    )
+
+    def from_the_roots(size):
+        return models.random_forest(size).setCacheNodeIds(False)
+
+    remembered, walked = (
+        models.fit(learner, patterns, FeatureSet(("market",), ("price",))).stages[-1]
+        for learner in (models.random_forest, from_the_roots)
+    )
+    assert remembered.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert max(tree.depth for tree in remembered.trees) == models.FOREST_DEPTH
+    assert remembered.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
