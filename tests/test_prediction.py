@@ -1,6 +1,7 @@
 """The late-delivery models, against a Newton solver, brute-force counts and held-out accuracy."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from orderloom.prediction.features import ORDER_TIME, OUTCOME_COLUMNS, FeatureSe
 from orderloom.prediction.holdout import holdout_split
 from orderloom.prediction.weights import late_model_weights
 from orderloom.sources.warehouse import Warehouse
-from tests.comparing import assert_rows, database
+from tests.comparing import assert_rows, database, physical_plan
 from tests.samples import data_folder, tables_with_a_signal
 
 
@@ -252,3 +253,12 @@ def test_the_forest_remembers_each_line_s_nodes_and_grows_the_same_trees(spark):
     assert remembered.getCacheNodeIds() and not walked.getCacheNodeIds()
     assert max(tree.depth for tree in remembered.trees) == models.FOREST_DEPTH
     assert remembered.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
+
+
+def shuffle_keys(frame):
+    return set(re.findall(r"hashpartitioning\((\w+)#", physical_plan(frame)))
+
+
+def test_the_cheapest_threshold_shuffles_no_row_per_probability(scored_patterns):
+    _, frame = scored_patterns
+    assert shuffle_keys(metrics.cheapest_thresholds(frame, assessment.MISS_COSTS)) - {"miss_cost"} == {"threshold"}
