@@ -262,3 +262,8 @@ def shuffle_keys(frame):
 def test_the_cheapest_threshold_shuffles_no_row_per_probability(scored_patterns):
     _, frame = scored_patterns
     assert shuffle_keys(metrics.cheapest_thresholds(frame, assessment.MISS_COSTS)) - {"miss_cost"} == {"threshold"}
+
+
+def test_the_sweep_shuffles_no_row_per_probability(scored_patterns):
+    _, frame = scored_patterns
+    assert shuffle_keys(metrics.threshold_sweep(frame)) == {"threshold"}
