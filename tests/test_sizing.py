@@ -1,11 +1,14 @@
 """Large plans get more tasks as their input grows, and give the same rows."""
 
 import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.jobs import all_jobs
 from orderloom.operators import joins, sizing
+from orderloom.plans.reports.windows import CLEAN_FROM, CLEAN_TO, within_window
 from orderloom.prediction import assessment, models, scoring
 from orderloom.prediction.features import ORDER_TIME, labelled_lines
 from orderloom.schema.star import FACT, STAR
@@ -29,6 +32,25 @@ def make_large(spark, awkward_data, monkeypatch, written_plans):
     return shrink_tasks
 
 
+@pytest.fixture
+def scanned_splits(spark, configure, monkeypatch):
+    """Per table, the splits of each scan in the frames that are written. The session itself reads files whole."""
+    splits, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if table := re.search(r"/(\w+)\.parquet", scan.toString()):
+                splits[table[1]].append(scan.inputRDD().getNumPartitions())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    configure("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield splits
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def fewest_tasks(plans, key):
     """The lowest number of partitions among the shuffles whose first key is the given one."""
     return min(map(int, re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), ENSURE", "\n".join(plans))))
@@ -114,3 +136,35 @@ def test_the_feature_table_s_tasks_follow_the_lines(spark, awkward_data, make_la
     assert_as_defined(all_jobs()["late_feature_table"](spark, awkward_data), awkward_data, "late_feature_table")
     assert all(fewest_tasks(written_plans, key) >= TASKS for key in ("order_id", "customer_id"))
     assert not any("Broadcast" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("name", ["late_threshold_sweep", "late_feature_table", "holdout_split"])
+def test_the_tasks_that_read_a_table_follow_its_rows(spark, awkward_data, make_large, scanned_splits, name):
+    star, settings = Warehouse(spark, awkward_data), spark.conf.getAll
+    expected = all_jobs()[name](spark, awkward_data).collect()
+    make_large()
+    scanned_splits.clear()
+    result = all_jobs()[name](spark, awkward_data)
+    assert_rows(result, expected)
+    assert FACT.name in scanned_splits
+    for table, splits in scanned_splits.items():
+        assert min(splits) >= star[table].count() / sizing.ROWS_PER_TASK, table
+    assert result.sparkSession is spark
+    assert spark.conf.getAll == settings
+
+
+def test_a_caller_s_finer_splits_and_own_frames_are_kept(spark, awkward_data, make_large, scanned_splits, configure):
+    make_large()
+    configure("spark.sql.files.maxPartitionBytes", "256")
+    star = Warehouse(spark, awkward_data)
+    fact = star[FACT.name]
+    assert sizing.sized_scan(star, FACT.name).rdd.getNumPartitions() == fact.rdd.getNumPartitions() > 2 * TASKS
+    assert sizing.sized_scan({FACT.name: fact}, FACT.name) is fact
+
+
+def test_a_sized_scan_keeps_a_warehouse_s_window(spark, awkward_data, make_large, scanned_splits):
+    make_large()
+    whole = Warehouse(spark, awkward_data)
+    star = within_window(whole, (CLEAN_FROM, CLEAN_TO))
+    assert sizing.ROWS_PER_TASK < star[FACT.name].count() < whole[FACT.name].count()
+    assert_rows(sizing.sized_scan(star, FACT.name), star[FACT.name])
